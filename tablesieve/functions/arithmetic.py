@@ -9,11 +9,6 @@ from pyspark.sql import functions as F
 _WHOLE_DOUBLES_FROM = 2.0**52
 
 
-def is_finite(number: Column) -> Column:
-    """Whether the number is neither null, NaN nor infinite. Never null itself."""
-    return F.isnotnull(number) & (F.abs(number.cast("double")) < float("inf"))
-
-
 def finite_or_null(number: Column) -> Column:
     """The floating-point number, or null in place of NaN and the infinities."""
     # Subtracting a number from itself gives NaN exactly when it is not finite, and zero otherwise.

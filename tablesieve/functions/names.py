@@ -1,6 +1,11 @@
-"""Refer to columns by their literal names, dots and backticks included."""
+"""Column names and lists of constants in expressions.
 
-from collections.abc import Iterable, Sequence
+Every ``Column`` method is a call to the JVM. Expressions that repeat for each of 80 columns or 400
+levels are therefore written as SQL text, which takes one call, with these functions quoting for it.
+"""
+
+import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,11 +16,38 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """Any text as a SQL constant. Unusual text is given by its bytes, which no parser setting alters."""
+    return f"'{text}'" if re.fullmatch(r"[\w .,:/-]*", text) else f"string(X'{text.encode().hex()}')"
+
+
+def one_of(name: str, texts: Iterable[str]) -> str:
+    """SQL for whether the named column, as text, is among ``texts``."""
+    listed = ", ".join(map(literal, texts))
+    return f"string({quoted(name)}) IN ({listed})" if listed else "false"
+
+
 def column(name: str) -> Column:
     """The top-level column with exactly this name."""
     return F.expr(quoted(name))
 
 
+def text_array(texts: Iterable[str | None]) -> Column:
+    """The texts as a constant array."""
+    listed = ", ".join("NULL" if text is None else literal(text) for text in texts)
+    return F.expr(f"cast(array({listed}) AS array<string>)")
+
+
+def name_at(names: Iterable[str], index: str) -> Column:
+    """The name at the 0-based position in column ``index``; shuffles then carry numbers, not names."""
+    return F.get(text_array(names), index)
+
+
+def position_in(names: Iterable[str], name: str) -> Column:
+    """The position among ``names``, counted from 1, of the name in column ``name``."""
+    return F.array_position(text_array(names), column(name)).cast("int")
+
+
 def unique_names(names: Iterable[str]) -> list[str]:
     """The names, with underscores added to any that Spark could not tell from an earlier one."""
     taken: dict[str, str] = {}
@@ -24,8 +56,3 @@ def unique_names(names: Iterable[str]) -> list[str]:
             name += "_"
         taken[name.lower()] = name
     return list(taken.values())
-
-
-def name_at(names: Sequence[str], index: str) -> Column:
-    """The name at the 0-based position in column ``index``; shuffles then carry numbers, not names."""
-    return F.get(F.lit(list(names)).cast("array<string>"), index)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablesieve.functions.names import quoted
+from tablesieve.functions.names import one_of, quoted
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
@@ -29,9 +29,9 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | ~text.rlike(r"\P{IsWhite_Space}")
 
 
-def is_missing(text: Column, placeholders: Sequence[str] = PLACEHOLDERS) -> Column:
-    """Whether the text is null or exactly one of the placeholders."""
-    return F.isnull(text) | text.isin(*placeholders)
+def missing_sql(name: str, placeholders: Sequence[str] = PLACEHOLDERS) -> str:
+    """SQL for whether the named column is null or exactly one of the placeholders."""
+    return f"({quoted(name)} IS NULL OR {one_of(name, placeholders)})"
 
 
 def split_plain(line: Column, sep: str = ",") -> Column:

@@ -1,7 +1,6 @@
 """Training and applying binary classifiers."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
@@ -18,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesieve.functions.names import column
+from tablesieve.functions.names import column, quoted
 from tablesieve.ml.encoding import FeatureEncoder
 from tablesieve.ml.splitting import SEED
 from tablesieve.operators.columns import Roles, all_finite
@@ -40,8 +39,9 @@ _KINDS = {
 }
 KINDS = tuple(_KINDS)
 
-# Declaring two classes saves MLlib a pass over the labels.
-_BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+# The label as MLlib takes it. Declaring its two classes saves a pass over the rows.
+TARGET = "_target"
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 def check_kind(kind: str) -> None:
@@ -73,7 +73,7 @@ class Classifier:
 
         Both are null in rows with a numeric that is not finite. Works on streams too.
         """
-        scored = self.score(df if self.model is None else self.encoder.transform(df), "probability")
+        scored = self.score(self.encoder.transform(df), "probability")
         probability = F.when(all_finite(df, self.encoder.numeric), F.col("probability"))
         scored = scored.drop("features").withColumn("probability", probability)
         return scored.withColumn("prediction", predicted_class(F.col("probability")))
@@ -109,7 +109,7 @@ class Classifier:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Train rows as ``label`` and ``features``, encoded once for any number of fits."""
+    """Cached train rows from ``encode_rows``, for any number of fits."""
 
     encoder: FeatureEncoder
     rows: DataFrame
@@ -118,7 +118,7 @@ class TrainingSet:
 
     @classmethod
     def counted(cls, encoder: FeatureEncoder, rows: DataFrame) -> "TrainingSet":
-        return cls(encoder, rows, *rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first())
+        return cls(encoder, rows, *rows.agg(F.count("*"), F.count_if(F.col(TARGET) == 1)).first())
 
     def where(self, condition: Column) -> "TrainingSet":
         return self.counted(self.encoder, self.rows.where(condition))
@@ -128,28 +128,29 @@ class TrainingSet:
         check_kind(kind)
         model = None
         if 0 < self.positives < self.row_count and self.encoder.slot_names:
-            model = _KINDS[kind].estimator(**_KINDS[kind].defaults | params).fit(self.rows)
+            model = _KINDS[kind].estimator(labelCol=TARGET, **_KINDS[kind].defaults | params).fit(self.rows)
             model.setRawPredictionCol("").setPredictionCol("").setProbabilityCol("_chances")
         return Classifier(kind, self.encoder, model, self.positives / self.row_count if self.row_count else 0.5)
 
 
-@contextmanager
-def training_set(train: DataFrame, roles: Roles, **extra: Column) -> Iterator[TrainingSet]:
-    """Learn the encoding from the trainable rows, and cache them encoded, with any ``extra`` columns."""
-    train = train.where(is_trainable(train, roles))
-    encoder = FeatureEncoder.fit(train, roles)
-    label = column(roles.label).cast("double").alias("label", metadata=_BINARY_LABEL)
-    outputs = [label, *(value.alias(name) for name, value in extra.items())]
-    rows = encoder.transform(train).select(*outputs, "features") if encoder.slot_names else train.select(outputs)
-    with cached(rows):
-        yield TrainingSet.counted(encoder, rows)
+def encode_rows(df: DataFrame, encoder: FeatureEncoder, label: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns ``keep``, and the label and features in the form that a ``TrainingSet`` takes."""
+    target = column(label).cast("double").alias(TARGET, metadata=_TWO_CLASSES)
+    return encoder.transform(df).select(*map(quoted, keep), target, "features")
+
 
+def fit_classifier(
+    train: DataFrame, roles: Roles, kind: str, encoder: FeatureEncoder | None = None, **params
+) -> Classifier:
+    """Fit a ``logistic``, ``tree`` or ``forest`` model on the trainable rows of ``train``.
 
-def fit_classifier(train: DataFrame, roles: Roles, kind: str, **params) -> Classifier:
-    """Learn the encoding and fit a ``logistic``, ``tree`` or ``forest`` model, from ``train`` alone."""
+    The encoding is learned from the same rows, unless an ``encoder`` is given.
+    """
     check_kind(kind)
-    with training_set(train, roles) as rows:
-        return rows.fit(kind, **params)
+    train = train.where(is_trainable(train, roles))
+    encoder = encoder or FeatureEncoder.fit(train, roles)
+    with cached(encode_rows(train, encoder, roles.label)) as rows:
+        return TrainingSet.counted(encoder, rows).fit(kind, **params)
 
 
 def predicted_class(probability: Column) -> Column:

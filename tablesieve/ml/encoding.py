@@ -2,11 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tablesieve.functions.names import quoted
 from tablesieve.operators.columns import Roles
@@ -29,13 +32,19 @@ class FeatureEncoder:
 
     @classmethod
     def fit(cls, train: DataFrame, roles: Roles) -> "FeatureEncoder":
+        if not roles.categorical:
+            return cls(list(roles.numeric), {})
+        return cls.from_levels(value_counts(train, roles.categorical), roles)
+
+    @classmethod
+    def from_levels(cls, train_levels: DataFrame, roles: Roles) -> "FeatureEncoder":
+        """Learn from the level table of the train rows."""
+        counts = train_levels.where(F.isnotnull("level_value")).take(MAX_SLOTS + 1)
+        if len(counts) > MAX_SLOTS:
+            raise ValueError(f"over {MAX_SLOTS} levels to encode; screen or collapse the columns first")
         levels: dict[str, list[str]] = {name: [] for name in roles.categorical}
-        if levels:
-            counts = value_counts(train, roles.categorical).where(F.isnotnull("level_value")).take(MAX_SLOTS + 1)
-            if len(counts) > MAX_SLOTS:
-                raise ValueError(f"more than {MAX_SLOTS} levels to encode; screen or collapse the columns first")
-            for row in sorted(counts, key=lambda row: (-row.row_count, row.level_value)):
-                levels[row.column_name].append(row.level_value)
+        for row in sorted(counts, key=lambda row: (-row.row_count, row.level_value)):
+            levels[row.column_name].append(row.level_value)
         return cls(list(roles.numeric), levels)
 
     @property
@@ -46,30 +55,50 @@ class FeatureEncoder:
     @property
     def slot_names(self) -> list[str]:
         """Each slot's name: a numeric's own, or ``column=level``."""
-        return [*self.numeric, *(f"{name}={level}" for name, levels in self.levels.items() for level in levels)]
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Add the vector column ``features``. A null numeric becomes NaN. Works on streams too."""
-        inputs = {f"_numeric_{i}": F.expr(f"double({quoted(name)})") for i, name in enumerate(self.numeric)}
-        parts = list(inputs)
-        df = df.withColumns(inputs)
-        if any(self.levels.values()):
-            tokens = (f"concat('{block}=', string({quoted(name)}))" for block, name in enumerate(self.levels))
-            df = self._one_hot.transform(df.withColumn("_tokens", F.expr(f"array({', '.join(tokens)})")))
-            parts.append("_one_hot")
-        assembler = VectorAssembler(inputCols=parts, outputCol="features", handleInvalid="keep")
-        return assembler.transform(df).drop("_tokens", *parts)
-
-    @cached_property
-    def _one_hot(self) -> CountVectorizerModel:
-        # Looking all cells up in one vocabulary builds a single sparse vector per row, where an
-        # indexer and encoder per column would build dozens only to concatenate them.
-        tokens = [f"{block}={level}" for block, levels in enumerate(self.levels.values()) for level in levels]
-        return CountVectorizerModel.from_vocabulary(tokens, inputCol="_tokens", outputCol="_one_hot")
-
-
-def nonzero_slots(vector: Column) -> Column:
-    """The ascending positions of a vector's non-zero slots, whether it is stored sparse or dense."""
-    stored = F.unwrap_udt(vector)
-    dense = F.array_compact(F.transform(stored["values"], lambda value, slot: F.when(value != 0, slot)))
-    return F.coalesce(stored["indices"], dense)
+        one_hot = (f"{name}={level}" for name, levels in self.levels.items() for level in levels)
+        return [*self.numeric, *one_hot]
+
+    def transform(self, df: DataFrame, into: str = "features") -> DataFrame:
+        """Add the whole sparse vector as one column. A null numeric becomes NaN. Works on streams too."""
+        return df.select("*", _sparse_vector(self.numeric, self.levels, into))
+
+    def one_hot_encode(self, df: DataFrame) -> DataFrame:
+        """Add each categorical's block as a vector column of its own, named ``<column>_one_hot``."""
+        blocks = [_sparse_vector((), {name: self.levels[name]}, f"{name}_one_hot") for name in self.levels]
+        return df.select("*", *blocks)
+
+
+def _sparse_vector(numeric: Sequence[str], levels: Mapping[str, Sequence[str]], name: str) -> Column:
+    """Builds the vectors of a whole Arrow batch with array operations.
+
+    MLlib's encoders and assembler convert every row to objects and back, and take three times as long.
+    """
+    vocabularies = [pa.array(known, pa.string()) for known in levels.values()]
+    starts = np.cumsum([len(numeric), *map(len, vocabularies)])
+    numeric_count, size = int(starts[0]), int(starts[-1])
+    storage = to_arrow_type(VectorUDT())
+
+    @F.arrow_udf(VectorUDT())
+    def assemble(cells: pa.Array) -> pa.Array:
+        inputs = cells.flatten()[1:]
+        slots = np.empty((len(cells), len(inputs)), np.int32)
+        values = np.empty(slots.shape)
+        for index, numbers in enumerate(inputs[:numeric_count]):
+            slots[:, index], values[:, index] = index, numbers.to_numpy(zero_copy_only=False)
+        for index, (vocabulary, start) in enumerate(zip(vocabularies, starts, strict=False), numeric_count):
+            found = pc.index_in(inputs[index], vocabulary).fill_null(-1).to_numpy()
+            slots[:, index], values[:, index] = start + found, found >= 0
+        stored = values != 0
+        offsets = np.append(0, stored.sum(axis=1).cumsum()).astype(np.int32)
+        parts = {
+            "type": pa.repeat(pa.scalar(0, pa.int8()), len(cells)),
+            "size": pa.repeat(pa.scalar(size, pa.int32()), len(cells)),
+            "indices": pa.ListArray.from_arrays(offsets, slots[stored], storage["indices"].type),
+            "values": pa.ListArray.from_arrays(offsets, values[stored], storage["values"].type),
+        }
+        return pa.StructArray.from_arrays([parts[field.name] for field in storage], fields=list(storage))
+
+    # The leading constant keeps the struct from being empty when there is no feature.
+    cells = ["true", *(f"double({quoted(n)})" for n in numeric), *(f"string({quoted(n)})" for n in levels)]
+    fields = ", ".join(f"{cell} AS cell_{index}" for index, cell in enumerate(cells))
+    return assemble(F.expr(f"struct({fields})")).alias(name, metadata={"ml_attr": {"num_attrs": size}})

@@ -43,30 +43,26 @@ def evaluate(scored: DataFrame, label: str, by: Sequence[str] = (), prediction:
 
 def threshold_curve(scored: DataFrame, label: str, percentages: Sequence[int] = range(0, 101, 5)) -> DataFrame:
     """The positives caught and the false alarms when rows from each ``probability`` up are flagged."""
-    positive, negative = column(label) == 1, column(label) == 0
+    positive, negative = f"{quoted(label)} = 1", f"{quoted(label)} = 0"
 
-    def point(percentage: int):
-        flagged = F.col("probability") >= percentage / 100
-        return F.struct(
-            F.lit(percentage).alias("threshold_pct"),
-            F.count_if(flagged & positive).alias("tp"),
-            F.count_if(flagged & negative).alias("fp"),
-        )
+    def point(percentage: int) -> str:
+        flagged = f"probability >= {percentage} / 100"
+        return f"struct({percentage}, count_if({flagged} AND {positive}), count_if({flagged} AND {negative}))"
 
     return (
-        scored.agg(
-            F.count_if(positive).alias("positives"),
-            F.count_if(negative).alias("negatives"),
-            F.array(*map(point, percentages)).alias("points"),
+        scored.selectExpr(
+            f"count_if({positive}) AS positives",
+            f"count_if({negative}) AS negatives",
+            f"array({', '.join(map(point, percentages))}) AS points",
         )
-        .select("positives", "negatives", F.inline("points"))
-        .select(
+        .selectExpr("positives", "negatives", "inline(points) AS (threshold_pct, tp, fp)")
+        .selectExpr(
             "threshold_pct",
             "positives",
             "negatives",
             "tp",
             "fp",
-            F.try_divide("tp", "positives").alias("positive_recall"),
-            F.try_divide("tp", F.col("tp") + F.col("fp")).alias("positive_precision"),
+            "try_divide(tp, positives) AS positive_recall",
+            "try_divide(tp, tp + fp) AS positive_precision",
         )
     )

@@ -1,16 +1,14 @@
 """What fitted models have learned, by feature name. These results have the size of the model."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tablesieve.ml.classifiers import Classifier, TrainingSet
+from tablesieve.sources.readers import local_table
 
 
 class Node(NamedTuple):
@@ -72,10 +70,3 @@ def column_importances(spark: SparkSession, trees: Classifier) -> DataFrame:
             importances[name] += share
     rows = [(name, slot_counts[name], importances[name]) for name in sorted(importances, key=importances.get)[::-1]]
     return local_table(spark, rows, "column_name string, slot_count int, importance double")
-
-
-def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A small table of tuples. Built through Arrow, reading it starts no Python worker."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

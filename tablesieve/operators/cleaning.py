@@ -8,9 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesieve.functions.names import column, quoted, unique_names
+from tablesieve.functions.names import column, one_of, quoted, unique_names
 from tablesieve.functions.parsing import measure_pieces, to_flag, to_number, without_unit
 from tablesieve.functions.text import PLACEHOLDERS, strip
+from tablesieve.operators.columns import replace_columns
 
 
 class Measure(NamedTuple):
@@ -40,8 +41,8 @@ def nullify_missing(
     df: DataFrame, cols: Sequence[str] | None = None, placeholders: Sequence[str] = PLACEHOLDERS
 ) -> DataFrame:
     """Turn the cells that are exactly a placeholder into null."""
-    literals = [F.lit(text) for text in placeholders]
-    return _rewrite(df, cols, lambda cell: F.when(~cell.isin(literals), cell))
+    cells = {name: f"if({one_of(name, placeholders)}, NULL, {quoted(name)})" for name in _chosen(df, cols)}
+    return replace_columns(df, cells)
 
 
 def normalize_cells(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -88,10 +89,9 @@ def dummy_names(prefix: str, levels: Sequence[str]) -> list[str]:
 
 def dummy_encode(df: DataFrame, col: str, levels: Sequence[str], prefix: str | None = None) -> DataFrame:
     """Add a 0/1 column per level and one for any other value. A missing cell sets none of them."""
-    cell, one, zero = column(col), F.lit(1), F.lit(0)
-    matches = [*(F.equal_null(cell, F.lit(level)) for level in levels), ~cell.isin(*levels, *PLACEHOLDERS)]
-    dummies = [F.call_function("if", match, one, zero) for match in matches]
-    return df.withColumns(dict(zip(dummy_names(prefix or col, levels), dummies, strict=True)))
+    matches = [*(one_of(col, [level]) for level in levels), f"NOT {one_of(col, [*levels, *PLACEHOLDERS])}"]
+    dummies = zip(matches, dummy_names(prefix or col, levels), strict=True)
+    return df.selectExpr("*", *[f"if({match}, 1, 0) AS {quoted(name)}" for match, name in dummies])
 
 
 def clean_cells(
@@ -118,7 +118,9 @@ def clean_cells(
     return df.selectExpr(*map(quoted, outputs))
 
 
+def _chosen(df: DataFrame, cols: Sequence[str] | None) -> Sequence[str]:
+    return [name for name, dtype in df.dtypes if dtype == "string"] if cols is None else cols
+
+
 def _rewrite(df: DataFrame, cols: Sequence[str] | None, rule: Callable[[Column], Column]) -> DataFrame:
-    if cols is None:
-        cols = [name for name, dtype in df.dtypes if dtype == "string"]
-    return df.withColumns({name: rule(column(name)) for name in cols})
+    return df.withColumns({name: rule(column(name)) for name in _chosen(df, cols)})

@@ -8,11 +8,12 @@ level, but is itself always collapsed.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesieve.functions.arithmetic import portion
-from tablesieve.functions.names import column, quoted
+from tablesieve.functions.names import literal, one_of, quoted
+from tablesieve.operators.columns import replace_columns
 from tablesieve.operators.joins import ROW_OVERHEAD_BYTES, lookup
 from tablesieve.operators.levels import frequency_bands, value_counts
 from tablesieve.operators.repairs import Repairs
@@ -56,32 +57,28 @@ def coverage_sweep(
     )
 
 
-def collapsed_value_counts(
-    df: DataFrame,
-    cols: Sequence[str],
-    repairs: Repairs | None = None,
-    tallies: Mapping[str, Column] | None = None,
-    limits: Limits = DEFAULT_LIMITS,
+def collapse_level_table(
+    levels: DataFrame, repairs: Repairs | None = None, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """The level table that ``df`` would have once repaired and collapsed, from one read of it.
+    """The level table that the data would have once repaired and collapsed, without reading it again.
 
-    Levels are kept by their unrepaired counts. ``raw_levels`` counts the original values that end
-    up in a level, and each of the ``tallies`` counts its rows that meet a condition.
+    Levels are kept by their unrepaired counts. Further counts in ``levels`` are added up as well, and
+    ``raw_levels`` counts the original values that end up in a level. ``levels`` is read twice.
     """
-    tallies = dict(tallies or {})
-    counts = value_counts(df.withColumns(tallies), cols, measures={name: F.count_if(name) for name in tallies})
     raw = repaired = F.col("level_value")
     for name in repairs.columns if repairs else ():
-        repaired = F.when(F.col("column_name") == name, repairs.repaired(name, raw, "string")).otherwise(repaired)
-    sums = [F.sum(name).alias(name) for name in ("row_count", "raw_levels", *tallies)]
+        fixed = repairs.repaired(name, raw, "string")
+        repaired = F.when(F.col("column_name") == name, fixed).otherwise(repaired)
+    counts = [*levels.drop("column_name", "level_value").columns, "raw_levels"]
+    sums = [F.sum(name).alias(name) for name in counts]
     # A repaired value shares the fate of the raw level that is spelt like it.
     kept = F.bool_or((F.col("by_share") | F.col("by_coverage")) & (raw == repaired))
     return (
-        _mark_frequent(checkpoint(counts), limits)
+        _mark_frequent(levels, limits)
         .withColumn("raw_levels", F.lit(1))
         .groupBy("column_name", repaired.alias("repaired"))
         .agg(kept.alias("kept"), *sums)
-        .groupBy("column_name", F.when(F.col("kept"), F.col("repaired")).otherwise(OTHER).alias("level_value"))
+        .groupBy("column_name", F.expr(_kept_if("kept", "repaired")).alias("level_value"))
         .agg(*sums)
     )
 
@@ -107,7 +104,7 @@ class LevelCollapser:
         cls, levels: DataFrame, cols: Sequence[str], limits: Limits = DEFAULT_LIMITS
     ) -> "LevelCollapser":
         """Learn from a level table, which is read several times and so should be materialised."""
-        kept = _mark_frequent(levels.where(F.col("column_name").isin(*cols)), limits).where(
+        kept = _mark_frequent(levels.where(one_of("column_name", cols)), limits).where(
             (F.col("by_share") | F.col("by_coverage")) & F.isnotnull("level_value")
         )
         is_short = F.col("kept_bytes") <= INLINE_BYTES
@@ -128,25 +125,16 @@ class LevelCollapser:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Turn the columns into text, with ``OTHER`` for null and every level that is not kept."""
-        texts = df.withColumns(
-            {name: F.expr(f"cast({quoted(name)} AS string)") for name in (*self.inline, *self.stored_bytes)}
-        )
-        other = F.lit(OTHER)
-        result = texts.withColumns(
-            {
-                name: F.call_function("if", column(name).isin(*levels), column(name), other)
-                for name, levels in self.inline.items()
-            }
+        texts = replace_columns(df, {name: f"string({quoted(name)})" for name in (*self.inline, *self.stored_bytes)})
+        result = replace_columns(
+            texts, {name: _kept_if(one_of(name, levels), name) for name, levels in self.inline.items()}
         )
         for name, size in self.stored_bytes.items():
             kept = self.stored.where(F.col("column_name") == name).select(
                 F.col("level_value").alias(name), F.lit(True).alias("_kept")
             )
-            result = (
-                lookup(result, kept, [name], table_bytes=size, row_keys=texts)
-                .withColumn(name, F.when(F.col("_kept"), column(name)).otherwise(other))
-                .selectExpr(*map(quoted, df.columns))
-            )
+            joined = lookup(result, kept, [name], table_bytes=size, row_keys=texts)
+            result = replace_columns(joined, {name: _kept_if("_kept", name)}).selectExpr(*map(quoted, df.columns))
         return result
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -168,6 +156,10 @@ def collapse_rare_levels(df: DataFrame, cols: Sequence[str], limits: Limits = DE
     return LevelCollapser.fit(df, cols, limits).transform(df)
 
 
+def _kept_if(condition: str, name: str) -> str:
+    return f"if({condition}, {quoted(name)}, {literal(OTHER)})"
+
+
 def _mark_frequent(levels: DataFrame, limits: Limits) -> DataFrame:
     """Add ``by_share``, ``by_coverage`` and the size of the column's kept list, ``kept_bytes``."""
     count, total = F.col("row_count"), F.col("total_rows")

@@ -1,12 +1,11 @@
 """Choosing columns by position or role, and rows by completeness."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesieve.functions.arithmetic import is_finite
 from tablesieve.functions.names import column, quoted
 from tablesieve.functions.parsing import FLOATING_TYPES
 
@@ -69,12 +68,21 @@ def drop_incomplete_rows(df: DataFrame, cols: Sequence[str] | None = None) -> Da
 
 
 def all_finite(df: DataFrame, cols: Sequence[str]) -> Column:
-    """Whether none of the numeric columns is null, NaN or infinite."""
+    """Whether none of the numeric columns is null, NaN or infinite. Never null itself."""
     types = dict(df.dtypes)
-    finite = F.lit(True)
-    for name in cols:
-        finite &= is_finite(column(name)) if types[name] in FLOATING_TYPES else F.isnotnull(quoted(name))
-    return finite
+    tests = [f"{quoted(name)} IS NOT NULL" for name in cols]
+    # Spark sorts NaN above infinity.
+    tests += [f"abs({quoted(name)}) < double('inf')" for name in cols if types[name] in FLOATING_TYPES]
+    return F.expr(" AND ".join(tests) or "true")
+
+
+def replace_columns(df: DataFrame, replacements: Mapping[str, str]) -> DataFrame:
+    """Put SQL expressions in the place of the named columns, in a single projection."""
+    if unknown := replacements.keys() - set(df.columns):
+        raise ValueError(f"the table has no columns {sorted(unknown)}")
+    return df.selectExpr(
+        *[f"{replacements[c]} AS {quoted(c)}" if c in replacements else quoted(c) for c in df.columns]
+    )
 
 
 def _check_positions(positions: Collection[int]) -> None:

@@ -14,7 +14,7 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesieve.functions.names import name_at, quoted
+from tablesieve.functions.names import name_at, quoted, text_array
 
 # Generated code for more columns than this grows too large for the JVM to compile.
 _GROUP_WIDTH = 24
@@ -60,13 +60,14 @@ def value_counts(
     """
     cols = df.columns if cols is None else cols
     measures = {"row_count": F.count("*"), **(measures or {})}
+    aggregates = [measure.alias(name) for name, measure in measures.items()]
     single_scan = single_scan or df.isStreaming
 
     def counted(group: Sequence[str]) -> DataFrame:
         return (
             melt(df, group, as_text=single_scan)
             .groupBy(*map(quoted, by), "_index", "_value")
-            .agg(*[measure.alias(name) for name, measure in measures.items()])
+            .agg(*aggregates)
             .select(
                 *map(quoted, by),
                 name_at(group, "_index").alias("column_name"),
@@ -165,5 +166,5 @@ def level_drift(baseline: DataFrame, current: DataFrame, cols: Sequence[str]) ->
 
 def with_every_column(levels: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Add a row with nothing but its name for each column, so that an empty table still reports it."""
-    names = F.explode(F.lit(list(cols)).cast("array<string>")).alias("column_name")
+    names = F.explode(text_array(cols)).alias("column_name")
     return levels.unionByName(levels.sparkSession.range(1, numPartitions=1).select(names), True)

@@ -3,34 +3,43 @@
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesieve.functions.arithmetic import rounded_ratio
-from tablesieve.functions.names import column, name_at, quoted
+from tablesieve.functions.names import literal, name_at, position_in, quoted, text_array
 from tablesieve.functions.parsing import FLOATING_TYPES
-from tablesieve.functions.text import PLACEHOLDERS, is_missing
-from tablesieve.operators.levels import column_groups, merge_level_tables, value_counts, with_every_column
+from tablesieve.functions.text import PLACEHOLDERS, missing_sql
+from tablesieve.operators.levels import column_groups, melt, merge_level_tables, value_counts, with_every_column
 
 
 def per_column(
-    df: DataFrame, cols: Sequence[str] | None, by: Sequence[str] = (), **aggregates: Callable[[Column], Column]
+    df: DataFrame, cols: Sequence[str] | None, by: Sequence[str] = (), **aggregates: Callable[[str], str]
 ) -> DataFrame:
-    """Apply the same aggregates to many columns: ``by``, ``column_name``, ``row_count``, then each."""
+    """Apply the same aggregates to many columns; each is a function from a column's name to SQL.
+
+    The result has the columns ``by``, ``column_name`` and ``row_count``, then the aggregates.
+    """
     cols = df.columns if cols is None else cols
+    keys = list(map(quoted, by))
 
     def summarised(group: Sequence[str]) -> DataFrame:
-        cells = [column(name) for name in group]
-        arrays = [F.array(*map(aggregate, cells)).alias(name) for name, aggregate in aggregates.items()]
+        rows = (", ".join([literal(name), *(sql(name) for sql in aggregates.values())]) for name in group)
+        summary = F.expr(f"array({', '.join(f'struct({row})' for row in rows)}) AS _summary")
         return (
-            df.groupBy(*map(quoted, by))
-            .agg(F.count("*").alias("row_count"), F.lit(list(group)).alias("column_name"), *arrays)
-            .select(*map(quoted, by), "row_count", F.inline(F.arrays_zip("column_name", *aggregates)))
+            df.groupBy(*keys)
+            .agg(F.expr("count(*) AS row_count"), summary)
+            .selectExpr(*keys, "row_count", f"inline(_summary) AS (column_name, {', '.join(aggregates)})")
         )
 
     groups = [cols] if df.isStreaming else column_groups(df, cols)
-    summary = reduce(DataFrame.union, map(summarised, groups))
-    return summary.select(*map(quoted, by), "column_name", "row_count", *aggregates)
+    summaries = reduce(DataFrame.union, map(summarised, groups))
+    return summaries.selectExpr(*keys, "column_name", "row_count", *aggregates)
+
+
+def filled_count_sql(name: str) -> str:
+    """SQL for the number of rows in which the named column is not null."""
+    return f"count({quoted(name)})"
 
 
 def describe_table(df: DataFrame) -> DataFrame:
@@ -38,7 +47,7 @@ def describe_table(df: DataFrame) -> DataFrame:
     names, types = zip(*df.dtypes, strict=True)
     return (
         df.agg(F.count("*").alias("row_count"))
-        .select("row_count", F.posexplode(F.lit(list(names))).alias("_index", "column_name"))
+        .select("row_count", F.posexplode(text_array(names)).alias("_index", "column_name"))
         .select(
             (F.col("_index") + 1).alias("column_position"),
             "column_name",
@@ -55,7 +64,7 @@ def null_ratios(
     """The number and rounded share of nulls. NaN and the empty string are not null."""
     nulls = F.col("row_count") - F.col("_filled")
     return (
-        per_column(df, cols, by, _filled=F.count)
+        per_column(df, cols, by, _filled=filled_count_sql)
         .withColumns({"null_count": nulls, "null_ratio": rounded_ratio(nulls, F.col("row_count"), digits)})
         .drop("_filled")
     )
@@ -68,9 +77,7 @@ def missing_profile(
     placeholders: Sequence[str] = PLACEHOLDERS,
 ) -> DataFrame:
     """The number and share of cells that are null or, unstripped, exactly a placeholder."""
-    counts = per_column(
-        df, cols, by, missing_count=lambda cell: F.count_if(is_missing(cell.cast("string"), placeholders))
-    )
+    counts = per_column(df, cols, by, missing_count=lambda name: f"count_if({missing_sql(name, placeholders)})")
     return counts.withColumn("missing_ratio", F.try_divide("missing_count", "row_count"))
 
 
@@ -81,7 +88,7 @@ def profile_levels(
 
     Null and each placeholder are missing, and each also counts as a value of its own.
     """
-    missing = is_missing(F.col("level_value"), placeholders)
+    missing = F.expr(missing_sql("level_value", placeholders))
     return (
         with_every_column(levels, cols)
         .groupBy("column_name")
@@ -92,7 +99,7 @@ def profile_levels(
             F.max("row_count").alias("top_count"),
         )
         .select(
-            F.array_position(F.lit(list(cols)), F.col("column_name")).cast("int").alias("column_position"),
+            position_in(cols, "column_name").alias("column_position"),
             "column_name",
             "row_count",
             "missing_count",
@@ -136,21 +143,32 @@ def merge_profiles(
 def row_loss(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """What dropping incomplete rows costs: per column, the rows that lack it, and that lack only it."""
     types = dict(df.dtypes)
-    gaps = [F.isnull(quoted(c)) | F.isnan(quoted(c)) if types[c] in FLOATING_TYPES else F.isnull(quoted(c)) for c in cols]
-    marked = df.select(
-        *[gap.alias(f"gap_{index}") for index, gap in enumerate(gaps)],
-        sum(gap.cast("int") for gap in gaps).alias("gaps"),
-    )
-    losses = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.expr(f"count_if(gap_{index}) AS missing_rows"),
-            F.expr(f"count_if(gap_{index} AND gaps = 1) AS only_missing_rows"),
+
+    def gap(name: str) -> str:
+        return f"isnull(nanvl({quoted(name)}, NULL))" if types[name] in FLOATING_TYPES else f"isnull({quoted(name)})"
+
+    def loss(name: str) -> str:
+        return f"struct({literal(name)}, count_if({gap(name)}), count_if({gap(name)} AND _gaps = 1))"
+
+    return (
+        df.selectExpr("*", " + ".join(f"int({gap(name)})" for name in cols) + " AS _gaps")
+        .selectExpr(
+            f"array({', '.join(map(loss, cols))}) AS losses",
+            "count(*) AS rows_before",
+            "count_if(_gaps = 0) AS rows_after",
         )
-        for index, name in enumerate(cols)
-    ]
-    return marked.agg(
-        F.array(*losses).alias("losses"),
-        F.count("*").alias("rows_before"),
-        F.count_if(F.col("gaps") == 0).alias("rows_after"),
-    ).select(F.inline("losses"), "rows_before", "rows_after")
+        .selectExpr("inline(losses) AS (column_name, missing_rows, only_missing_rows)", "rows_before", "rows_after")
+    )
+
+
+def numeric_ranges(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """The filled rows and the lowest, mean and highest value of each numeric column, from one scan."""
+    cols = df.columns if cols is None else cols
+    numbers = df.selectExpr(*[f"double({quoted(name)}) AS {quoted(name)}" for name in cols])
+    return (
+        melt(numbers, cols, as_text=False)
+        .groupBy("_index")
+        .agg(F.count("*"), F.count("_value"), F.min("_value"), F.avg("_value"), F.max("_value"))
+        .withColumn("_index", name_at(cols, "_index"))
+        .toDF("column_name", "row_count", "filled_rows", "min_value", "mean_value", "max_value")
+    )

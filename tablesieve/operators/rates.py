@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesieve.functions.names import column, name_at, quoted, unique_names
+from tablesieve.functions.names import column, name_at, quoted, text_array, unique_names
 from tablesieve.operators.levels import value_counts
 from tablesieve.sources.scratch import checkpoint
 
@@ -78,7 +78,7 @@ class Crosstabs:
     def long(self, fill: float | None = 0.0) -> DataFrame:
         """All tables with a row per cell, the empty cells included."""
         rows, pivots = zip(*self.pivot_levels, strict=True)
-        levels = F.array(*[F.lit(list(levels)).cast("array<string>") for levels in self.pivot_levels.values()])
+        levels = F.array(*map(text_array, self.pivot_levels.values()))
         grid = (
             self.cells.select("pair", "row_level")
             .distinct()
@@ -107,15 +107,15 @@ def target_rate_pivot(
     values: Sequence[str | None] | None = None,
     fill: float | None = 0.0,
 ) -> DataFrame:
-    """The target's mean by two columns, with a column for each of the pivot's ``values`` as text.
+    """The target's mean by the levels of two columns as text, with a column for each of the pivot's ``values``.
 
     Without ``values`` they are found from the data. Empty cells get ``fill``; pass None to tell them
     from a rate of zero.
     """
     if values is None:
         return Crosstabs.count(df, [(row, pivot)], target).wide(row, pivot, fill)
-    level = column(pivot).cast("string")
+    row_level, level = column(row).cast("string"), column(pivot).cast("string")
     # Not DataFrame.pivot, whose columns cannot be told apart when levels differ only in case.
     rates = [F.coalesce(F.avg(F.when(level.eqNullSafe(value), column(target))), F.lit(fill)) for value in values]
-    table = df.groupBy(quoted(row)).agg(*rates) if rates else df.select(quoted(row)).distinct()
+    table = df.groupBy(row_level).agg(*rates) if rates else df.select(row_level).distinct()
     return table.toDF(*unique_names([row, *("null" if value is None else value for value in values)]))

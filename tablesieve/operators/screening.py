@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesieve.functions.arithmetic import portion, rounded_ratio
+from tablesieve.functions.names import one_of
 from tablesieve.operators.levels import value_counts
 from tablesieve.operators.profiling import null_ratios
 
@@ -39,7 +40,7 @@ class Limits:
     def verdict(self, numeric: Collection[str] = ()) -> Column:
         """The verdict for a row of ``screening_statistics``."""
         sparse, *others = (F.when(applies, reason) for reason, applies in self.rules().items())
-        return F.coalesce(sparse, F.when(F.col("column_name").isin(*numeric), "kept"), *others, F.lit("kept"))
+        return F.coalesce(sparse, F.when(F.expr(one_of("column_name", numeric)), "kept"), *others, F.lit("kept"))
 
 
 DEFAULT_LIMITS = Limits()

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesieve.functions.arithmetic import portion
+from tablesieve.functions.names import position_in
 from tablesieve.functions.parsing import to_flag, to_number
-from tablesieve.operators.cleaning import CleaningSpec, Measure, normalize_cells
+from tablesieve.operators.cleaning import CleaningSpec, Measure, normalize_cells, strip_units
 from tablesieve.operators.levels import merge_level_tables, value_counts
 from tablesieve.operators.screening import DEFAULT_LIMITS, Limits, screening_statistics
 from tablesieve.sources.scratch import checkpoint
@@ -47,6 +48,20 @@ def cell_shapes(df: DataFrame, cols: Sequence[str], units: Sequence[str], separa
     )
 
 
+def unreadable_numbers(df: DataFrame, cols: Sequence[str], units: Sequence[str]) -> DataFrame:
+    """The filled cells that reading as numbers would lose, counted by ``pattern`` with an ``example``.
+
+    A pattern is the cell without its known unit and with 9 for every run of digits, such as ``9 cm``.
+    """
+    values = normalize_cells(value_counts(df, cols), ["level_value"])
+    values = strip_units(values.withColumn("bare", F.col("level_value")), ["bare"], units)
+    return (
+        values.where(F.isnotnull("level_value") & to_number(F.col("level_value"), units=units).isNull())
+        .groupBy("column_name", F.regexp_replace("bare", "[0-9]+", "9").alias("pattern"))
+        .agg(F.sum("row_count").alias("cell_count"), F.min("level_value").alias("example"))
+    )
+
+
 def advise_cleaning(
     df: DataFrame,
     cols: Sequence[str],
@@ -83,14 +98,15 @@ def advise_cleaning(
     is_code = F.col("column_name").isin(*codes)
     by_form = (verdict != "sparse") & (kind != "text") & (F.col("fit") >= min_fit) & ~is_code
     action = F.when(by_form, kind).when(verdict == "kept", "dummies").otherwise("drop")
+    reason = F.when(by_form, "uniform_cells").when(verdict == "kept", "common_levels").otherwise(verdict)
     return (
         statistics.join(forms, "column_name", "left")
         .join(vocabularies, "column_name", "left")
         .select(
-            F.array_position(F.lit(list(cols)), F.col("column_name")).cast("int").alias("column_position"),
+            position_in(cols, "column_name").alias("column_position"),
             "column_name",
             action.alias("action"),
-            F.when(by_form, "uniform_cells").when(verdict == "kept", "common_levels").otherwise(verdict).alias("reason"),
+            reason.alias("reason"),
             F.col("null_ratio").alias("missing_ratio"),
             "level_count",
             F.when(by_form, F.col("fit")).alias("fitting_share"),

@@ -5,12 +5,14 @@ grows with the data is shuffled.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesieve.functions.arithmetic import rounded_ratio
-from tablesieve.operators.profiling import per_column
+from tablesieve.functions.names import quoted
+from tablesieve.operators.profiling import filled_count_sql, per_column
 from tablesieve.operators.screening import DEFAULT_LIMITS, Limits
 
 # 2^14 HyperLogLog registers: a standard error of 0.8%, and exact in practice for a few values.
@@ -23,7 +25,7 @@ _SHARE_ERROR = 0.0035
 
 def approx_distinct_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Estimate each column's number of different values, null being one, as ``distinct_estimate``."""
-    estimates = per_column(df, cols, distinct_estimate=_distinct_estimate)
+    estimates = per_column(df, cols, distinct_estimate=_distinct_estimate_sql)
     return estimates.withColumn("distinct_estimate", F.least("distinct_estimate", "row_count"))
 
 
@@ -32,10 +34,11 @@ def approx_heavy_levels(df: DataFrame, cols: Sequence[str], min_share: float = L
     if min_share <= 2 * _SHARE_ERROR:
         raise ValueError(f"min_share must be above {2 * _SHARE_ERROR}; use value_counts for rarer levels")
     threshold = min_share - _SHARE_ERROR
+    most_that_pass = int(1 / (threshold - _SHARE_ERROR)) + 1
     return (
-        per_column(df, cols, top=lambda cell: _top_levels(cell, int(1 / (threshold - _SHARE_ERROR)) + 1))
-        .select("column_name", "row_count", F.inline("top"))
-        .select("column_name", "level_value", (F.col("level_rows") / F.col("row_count")).alias("share_estimate"))
+        per_column(df, cols, top=partial(_top_levels_sql, count=most_that_pass))
+        .selectExpr("column_name", "row_count", "inline(top)")
+        .selectExpr("column_name", "level_value", "level_rows / row_count AS share_estimate")
         .where(F.col("share_estimate") >= threshold)
     )
 
@@ -43,7 +46,7 @@ def approx_heavy_levels(df: DataFrame, cols: Sequence[str], min_share: float = L
 def approx_screen_columns(df: DataFrame, cols: Sequence[str], limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Screen categoricals from sketches. Only columns close to a limit can get another verdict."""
     sketched = per_column(
-        df, cols, filled=F.count, levels=_distinct_estimate, top=lambda cell: _top_levels(cell, 1)
+        df, cols, filled=filled_count_sql, levels=_distinct_estimate_sql, top=partial(_top_levels_sql, count=1)
     )
     rows = F.col("row_count")
     statistics = sketched.where(rows > 0).withColumns(
@@ -63,11 +66,11 @@ def approx_screen_columns(df: DataFrame, cols: Sequence[str], limits: Limits = D
     )
 
 
-def _distinct_estimate(cell: Column) -> Column:
+def _distinct_estimate_sql(name: str) -> str:
     # Hashing first makes null, the empty string and floats countable; the sketch would skip them.
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(cell), _LOG_REGISTERS))
+    return f"hll_sketch_estimate(hll_sketch_agg(xxhash64({quoted(name)}), {_LOG_REGISTERS}))"
 
 
-def _top_levels(cell: Column, count: int) -> Column:
-    top = F.call_function("approx_top_k", cell, F.lit(min(count, _TRACKED_LEVELS)), F.lit(_TRACKED_LEVELS))
-    return top.cast("array<struct<level_value: string, level_rows: bigint>>")
+def _top_levels_sql(name: str, count: int) -> str:
+    top = f"approx_top_k({quoted(name)}, {min(count, _TRACKED_LEVELS)}, {_TRACKED_LEVELS})"
+    return f"cast({top} AS array<struct<level_value: string, level_rows: bigint>>)"

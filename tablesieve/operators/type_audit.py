@@ -50,7 +50,7 @@ def infer_types(lines: DataFrame, names: Sequence[str], sample_lines: int = 10_0
     absent fields are ignored.
     """
     last_sampled = preview(lines, sample_lines, ["line_id"], order_by="line_id").agg(F.max("line_id")).scalar()
-    records = csv_records(lines.withColumn("sampled", F.col("line_id") <= last_sampled), names[0])
+    records = csv_records(lines, names[0]).withColumn("sampled", F.col("line_id") <= last_sampled)
     cell, integer = F.col("cell"), F.col("integer")
     width = (
         F.when(_fits_32_bits(integer), 0)

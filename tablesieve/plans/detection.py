@@ -1,38 +1,27 @@
-"""Exploring and predicting malware detections from typed telemetry."""
+"""Preparing typed telemetry for malware detectors, and the detector that scores later reports."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesieve.datasets.telemetry import (
-    KEY,
-    LABEL,
-    MODEL_CATEGORICALS,
-    MODEL_ROLES,
-    NUMERICS,
-    REPAIRS,
-    WATCHED_PAIRS,
-    WATCHED_SETTINGS,
-)
+from tablesieve.datasets.telemetry import KEY, LABEL, MODEL_CATEGORICALS, MODEL_ROLES, NUMERICS, REPAIRS
 from tablesieve.functions.names import quoted
 from tablesieve.ml.classifiers import Classifier, check_kind, fit_classifier, is_trainable
-from tablesieve.ml.evaluation import evaluate
+from tablesieve.ml.encoding import FeatureEncoder
+from tablesieve.ml.experiment import Experiment
 from tablesieve.ml.indexing import CategoryIndex
-from tablesieve.ml.selection import train_and_score
 from tablesieve.ml.splitting import assign_subsets, is_train, subset
 from tablesieve.operators.cleaner import TableCleaner
-from tablesieve.operators.collapsing import collapsed_value_counts
+from tablesieve.operators.collapsing import LevelCollapser, collapse_level_table
 from tablesieve.operators.columns import Roles, select_features
-from tablesieve.operators.rates import Crosstabs, class_balance, target_rate
-from tablesieve.operators.sampling import preview
+from tablesieve.operators.levels import value_counts
 from tablesieve.session import run_together
-from tablesieve.sources.readers import read_parquet
-from tablesieve.sources.writers import write_parquet
+from tablesieve.sources.readers import use_all_cores
+from tablesieve.sources.scratch import checkpoint
 
-_EXAMPLE_ROWS = 5
 _REPORT_IDENTITY = (KEY, "received_at", "smart_screen")
 
 
@@ -41,33 +30,60 @@ def complete_devices(devices: DataFrame) -> DataFrame:
     return devices.where(is_trainable(devices, MODEL_ROLES))
 
 
-def model_table(devices: DataFrame, categoricals: Sequence[str] = MODEL_CATEGORICALS) -> DataFrame:
+def model_table(devices: DataFrame) -> DataFrame:
     """The complete devices with their key, repaired and collapsed categoricals, numerics and label.
 
     Which levels are kept is decided by the unrepaired counts over all devices, incomplete ones too.
     """
-    cleaner = TableCleaner.fit_unscreened(devices, Roles(categoricals, NUMERICS, LABEL), REPAIRS)
-    return cleaner.prepare(select_features(complete_devices(devices), cleaner.roles, keep=[KEY]))
+    return _prepared(use_all_cores(devices, KEY), TableCleaner.fit_unscreened(devices, MODEL_ROLES, REPAIRS))
+
+
+def model_columns(devices: DataFrame, categoricals: Sequence[str]) -> DataFrame:
+    """The model table with only a few of its categoricals, so that only their levels are counted."""
+    roles = Roles(categoricals, NUMERICS, LABEL)
+    return _prepared(devices, TableCleaner.fit_unscreened(devices, roles, REPAIRS))
 
 
 def level_rates(devices: DataFrame) -> DataFrame:
     """The detection ``rate`` of every level in the model table, without building that table."""
     complete = is_trainable(devices, MODEL_ROLES)
-    tallies = {"complete": complete, "detections": complete & (F.col(LABEL) == 1)}
+    levels = _raw_levels(devices, complete=complete, detections=complete & (F.col(LABEL) == 1))
     return (
-        collapsed_value_counts(devices, MODEL_CATEGORICALS, REPAIRS, tallies)
-        .where(F.col("complete") > 0)
+        collapse_level_table(levels, REPAIRS)
+        .where("complete > 0")
         .selectExpr("column_name", "level_value", "complete AS row_count", "detections / complete AS rate")
     )
 
 
 def train_level_index(devices: DataFrame) -> CategoryIndex:
     """The index of the levels in the model table's train rows, without building that table."""
-    tallies = {"train": is_trainable(devices, MODEL_ROLES) & is_train(KEY)}
-    levels = collapsed_value_counts(devices, MODEL_CATEGORICALS, REPAIRS, tallies).where(F.col("train") > 0)
-    return CategoryIndex.from_levels(
-        levels.selectExpr("column_name", "level_value", "train AS row_count"), MODEL_CATEGORICALS
-    )
+    return CategoryIndex.from_levels(_train_levels(_raw_levels_with_train(devices)), MODEL_CATEGORICALS)
+
+
+@dataclass(frozen=True)
+class ModelInput:
+    """The model ``table`` with each row's subset, the cleaner that made it, and its train rows' encoding."""
+
+    table: DataFrame
+    cleaner: TableCleaner
+    encoder: FeatureEncoder
+
+    @classmethod
+    def fit(cls, devices: DataFrame) -> "ModelInput":
+        """Learn both the kept levels and the encoding from a single read of the devices."""
+        levels = _raw_levels_with_train(devices)
+        collapser, encoder = run_together(
+            devices.sparkSession,
+            lambda: LevelCollapser.from_levels(levels, MODEL_CATEGORICALS),
+            lambda: FeatureEncoder.from_levels(_train_levels(levels), MODEL_ROLES),
+        )
+        cleaner = TableCleaner(MODEL_ROLES, REPAIRS, collapser)
+        return cls(assign_subsets(_prepared(use_all_cores(devices, KEY), cleaner), KEY), cleaner, encoder)
+
+    def experiment(self, train_only: bool = False) -> AbstractContextManager[Experiment]:
+        """An experiment on the table, without its test rows if only the fitted model is of interest."""
+        table = subset(self.table, "train") if train_only else self.table
+        return Experiment.on(table, MODEL_ROLES, [KEY], self.encoder)
 
 
 @dataclass(frozen=True)
@@ -81,9 +97,9 @@ class Detector:
     def fit(cls, devices: DataFrame, kind: str) -> "Detector":
         """Train on the train rows of the model table."""
         check_kind(kind)
-        cleaner = TableCleaner.fit_unscreened(devices, MODEL_ROLES, REPAIRS)
-        train = cleaner.prepare(select_features(devices.where(is_train(KEY)), MODEL_ROLES))
-        return cls(cleaner, fit_classifier(train, MODEL_ROLES, kind))
+        model_input = ModelInput.fit(devices)
+        train = subset(model_input.table, "train")
+        return cls(model_input.cleaner, fit_classifier(train, MODEL_ROLES, kind, model_input.encoder))
 
     def score(self, reports: DataFrame, keep: Sequence[str] = _REPORT_IDENTITY) -> DataFrame:
         """The columns ``keep`` as they came, then ``scored``, ``probability`` and ``prediction``.
@@ -103,47 +119,20 @@ class Detector:
         return cls(TableCleaner.load(spark, f"{path}/cleaner"), Classifier.load(spark, f"{path}/classifier"))
 
 
-def run_modelling(
-    spark: SparkSession, cleaned_path: str, kind: str, output: str, key: str | None = None
-) -> dict[str, DataFrame]:
-    """Explore a cleaned table, then train a ``kind`` of classifier on it and evaluate that.
+def _prepared(devices: DataFrame, cleaner: TableCleaner) -> DataFrame:
+    return cleaner.prepare(select_features(complete_devices(devices), cleaner.roles, keep=[KEY]))
 
-    Writes and returns the report's tables by name: ``class_balance``, ``detection_rates``, one wide
-    two-way table per watched pair, ``scored_examples`` and ``metrics``. Rates are left out for the
-    columns that cleaning dropped. Rows are split by ``key`` if the table has one, else at random.
-    """
-    check_kind(kind)
-    cleaned = read_parquet(spark, cleaned_path)
-    roles = Roles.by_type(cleaned, LABEL).without([key])
-    rows = cleaned.where(is_trainable(cleaned, roles))
-
-    def save(**tables: DataFrame) -> dict[str, DataFrame]:
-        writes = {name: partial(write_parquet, df, f"{output}/{name}", replace=True) for name, df in tables.items()}
-        return run_together(spark, writes)
-
-    parts = run_together(
-        spark,
-        {
-            "exploration": lambda: save(**_explore(rows)),
-            "model": lambda: save(**_model(assign_subsets(rows, key), roles, kind)),
-        },
-    )
-    return parts["exploration"] | parts["model"]
+
+def _raw_levels(devices: DataFrame, **conditions: Column) -> DataFrame:
+    """The model categoricals' level table, with the number of rows that meet each condition."""
+    tallies = {name: F.count_if(name) for name in conditions}
+    return checkpoint(value_counts(devices.withColumns(conditions), MODEL_CATEGORICALS, measures=tallies))
 
 
-def _explore(rows: DataFrame) -> dict[str, DataFrame]:
-    tables = {
-        "class_balance": class_balance(rows, LABEL),
-        "detection_rates": target_rate(rows, [name for name in WATCHED_SETTINGS if name in rows.columns], LABEL),
-    }
-    if pairs := [pair for pair in WATCHED_PAIRS if set(pair) <= set(rows.columns)]:
-        crosstabs = Crosstabs.count(rows, pairs, LABEL)
-        tables |= {f"{row}_by_{pivot}": crosstabs.wide(row, pivot) for row, pivot in pairs}
-    return tables
+def _raw_levels_with_train(devices: DataFrame) -> DataFrame:
+    return _raw_levels(devices, train=is_trainable(devices, MODEL_ROLES) & is_train(KEY))
 
 
-def _model(table: DataFrame, roles: Roles, kind: str) -> dict[str, DataFrame]:
-    scored = train_and_score(table, roles, kind).drop(*roles.features)
-    train, test = (preview(subset(scored, name), _EXAMPLE_ROWS) for name in ("train", "test"))
-    metrics = evaluate(scored, LABEL, by=["subset"]).withColumn("feature_count", F.lit(len(roles.features)))
-    return {"scored_examples": train.union(test), "metrics": metrics}
+def _train_levels(raw_levels: DataFrame) -> DataFrame:
+    collapsed = collapse_level_table(raw_levels, REPAIRS).where("train > 0")
+    return collapsed.selectExpr("column_name", "level_value", "train AS row_count")

@@ -8,14 +8,14 @@ from pyspark.sql.types import StructType
 
 from tablesieve.datasets.listings import CELLS, CLEANING, KEY, MEASURES
 from tablesieve.functions.text import is_blank
-from tablesieve.ml.selection import train_and_score
+from tablesieve.ml.experiment import Experiment
 from tablesieve.ml.splitting import assign_subsets
 from tablesieve.operators.cleaning import CleaningSpec, clean_cells, has_measure, trim_cells
-from tablesieve.operators.columns import Roles, drop_incomplete_rows
+from tablesieve.operators.columns import Roles
 from tablesieve.operators.levels import value_counts
 from tablesieve.operators.profiling import merge_profiles, profile_levels
 from tablesieve.sources.readers import read_parquet
-from tablesieve.sources.records import drop_header_rows, filter_field_count, is_header, name_fields, split_fields
+from tablesieve.sources.records import drop_header_rows, filter_field_count, is_header, name_fields, split_csv
 from tablesieve.sources.scratch import stage
 from tablesieve.sources.writers import write_delimited, write_parquet, write_partitioned
 
@@ -24,7 +24,7 @@ _DAILY_PROFILE_SCHEMA = "crawl_date date, column_name string, level_value string
 
 def listing_records(lines: DataFrame) -> DataFrame:
     """``line_id`` and the 66 text cells of every line that has exactly 66 fields and is no header."""
-    records = filter_field_count(drop_header_rows(split_fields(lines, quotes=True), KEY), len(CELLS))
+    records = filter_field_count(drop_header_rows(split_csv(lines), KEY), len(CELLS))
     return name_fields(records, CELLS, keep=["line_id"])
 
 
@@ -39,7 +39,7 @@ def run_quarantine(lines: DataFrame, output: str) -> DataFrame:
     reason = _first_that_applies(
         blank=blank, header=is_header(KEY), too_few_fields=width < len(CELLS), too_many_fields=width > len(CELLS)
     )
-    judged = split_fields(lines, quotes=True).select(
+    judged = split_csv(lines).select(
         "line_id", "file_name", reason.alias("reason"), F.when(blank, 0).otherwise(width).alias("field_count"), "line"
     )
     return write_parquet(judged.where(F.isnotnull("reason")), output)
@@ -55,7 +55,7 @@ def cleaning_funnel(lines: DataFrame) -> DataFrame:
         "no_torque": ~has_measure("peak_torque", MEASURES["peak_torque"]),
         "kept": F.lit(True),
     }
-    cells = name_fields(split_fields(lines, quotes=True), CELLS, keep=["file_name", "line", "fields"])
+    cells = name_fields(split_csv(lines), CELLS, keep=["file_name", "line", "fields"])
     return (
         cells.withColumn("fate", _first_that_applies(**fates))
         .groupBy("file_name")
@@ -101,7 +101,8 @@ def score_accidents(lines: DataFrame) -> DataFrame:
     """
     cleaned = stage(trim_cells(clean_listings(lines, keep=["line_id", KEY]), [KEY]))
     roles = Roles.by_type(cleaned.drop("line_id", KEY), "has_accidents")
-    return train_and_score(assign_subsets(drop_incomplete_rows(cleaned), KEY), roles, "logistic")
+    with Experiment.on(assign_subsets(cleaned, KEY), roles, keep=["line_id"]) as experiment:
+        return experiment.predictions(experiment.training.fit("logistic"))
 
 
 def _first_that_applies(**conditions: Column) -> Column:

@@ -11,7 +11,7 @@ from tablesieve.ml.classifiers import check_kind
 from tablesieve.operators.cleaner import TableCleaner
 from tablesieve.operators.profiling import profile_table
 from tablesieve.operators.sampling import preview
-from tablesieve.plans.detection import run_modelling
+from tablesieve.plans.modelling import Report, run_modelling
 from tablesieve.sources.filesystem import Location
 from tablesieve.sources.records import csv_records, type_fields
 from tablesieve.sources.scratch import checkpoint, stage
@@ -80,7 +80,7 @@ def run_cleaning(lines: DataFrame, output: str) -> tuple[DataFrame, CleaningRepo
     return cleaned, report
 
 
-def run_cleaning_and_modelling(lines: DataFrame, work_dir: str, kind: str = "tree") -> dict[str, DataFrame]:
+def run_cleaning_and_modelling(lines: DataFrame, work_dir: str, kind: str = "tree") -> Report:
     """Clean into ``work_dir``, then model what was saved there, and return the modelling report.
 
     Every attempt at a stage gets a folder of its own. A cleaning counts once its report exists, so

@@ -8,7 +8,7 @@ from tablesieve.operators import rates
 from tablesieve.operators.collapsing import OTHER
 from tablesieve.operators.interactions import pairwise_rates
 from tablesieve.plans.detection import complete_devices, level_rates, model_table
-from tablesieve.sources.readers import load_table
+from tablesieve.queries.tables import load_table
 
 
 def detection_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tablesieve.datasets.telemetry import CATEGORICALS, KEY, LABEL, MODEL_CATEGORICALS, NUMERICS, REPAIRS
 from tablesieve.operators import collapsing, levels, profiling, screening, sketches
 from tablesieve.plans.detection import model_table
-from tablesieve.sources.readers import load_table
+from tablesieve.queries.tables import load_table, table_path
+from tablesieve.sources.scratch import checkpoint
 
 LONG_TAILED = (
     "av_sig_version",
@@ -19,8 +20,8 @@ COVERAGE_PERCENTAGES = (50, 70, 85, 95, 99)
 
 
 def devices_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table's size, and each column's name and type."""
-    return profiling.describe_table(load_table(spark, data_dir, "devices"))
+    """The table's size, and each column's name and stored type."""
+    return profiling.describe_table(spark.read.parquet(table_path(data_dir, "devices")))
 
 
 def devices_null_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,8 @@ def devices_coverage_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def devices_collapsed_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The levels left after repair and collapsing, and how many raw values each has taken in."""
-    return collapsing.collapsed_value_counts(load_table(spark, data_dir, "devices"), MODEL_CATEGORICALS, REPAIRS)
+    counts = checkpoint(levels.value_counts(load_table(spark, data_dir, "devices"), MODEL_CATEGORICALS))
+    return collapsing.collapse_level_table(counts, REPAIRS)
 
 
 def devices_collapse_long_tails(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,19 @@
 """Queries over car listings, as raw lines and as a table of text cells."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesieve.datasets.listings import CELLS, CODES, COLORS, FLAGS, KEY, KNOWN_LEVELS, MEASURES, QUANTITIES, UNITS
 from tablesieve.functions.text import join_cells
 from tablesieve.operators import cleaning, shapes
 from tablesieve.operators.levels import distinct_values
-from tablesieve.operators.ordering import first_per_key
-from tablesieve.operators.profiling import missing_profile
+from tablesieve.operators.ordering import first_per_key, sort_rows
+from tablesieve.operators.profiling import missing_profile, numeric_ranges
 from tablesieve.operators.sampling import sample_rows
 from tablesieve.operators.screening import DEFAULT_LIMITS, screening_statistics
 from tablesieve.plans import listings, offers
-from tablesieve.sources.readers import load_table, read_csv
+from tablesieve.queries.tables import load_table
+from tablesieve.sources.readers import read_csv
 from tablesieve.sources.scratch import scratch_path
 from tablesieve.sources.writers import write_csv
 
@@ -105,6 +106,19 @@ def listings_derive_cleaning_spec(spark: SparkSession, data_dir: str) -> DataFra
     return advice.withColumn("levels", F.to_json("levels"))
 
 
+def listings_derived_spec_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fill and range of every column that cleaning by the derived specification would produce."""
+    cells = load_table(spark, data_dir, "listings")
+    spec = shapes.spec_from_advice(shapes.advise_cleaning(cells, CELLS, CODES))
+    return numeric_ranges(cleaning.clean_cells(cells, spec, require_measures=False))
+
+
+def listings_unreadable_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings in quantity columns that cleaning turns into null, the most frequent first."""
+    lost = shapes.unreadable_numbers(load_table(spark, data_dir, "listings"), QUANTITIES, UNITS)
+    return sort_rows(lost, ["cell_count", "column_name", "pattern"], ascending=[False, True, True])
+
+
 def listings_screen_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which listing columns are too sparse, id-like, nearly constant or diffuse to keep."""
     statistics = screening_statistics(shapes.normalized_levels(load_table(spark, data_dir, "listings"), CELLS))
@@ -167,5 +181,5 @@ def fold_dummies(cleaned: DataFrame) -> DataFrame:
     return folded.drop(*[name for dummies in blocks.values() for name in dummies])
 
 
-def _other_cells():
+def _other_cells() -> Column:
     return join_cells(OTHER_CELLS, "|").alias("other_cells")

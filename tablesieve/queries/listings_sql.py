@@ -16,8 +16,12 @@ from tablesieve.queries.sql_parts import (
 )
 
 
+def _without_unit(text: str) -> str:
+    return rf"regexp_replace({text}, '([0-9]) (in|seats|gal|RPM)$', '\1')"
+
+
 def _quantity(text: str) -> str:
-    return number(rf"regexp_replace({stripped(text)}, '([0-9]) (in|seats|gal|RPM)$', '\1')")
+    return number(_without_unit(stripped(text)))
 
 
 def _flag(text: str) -> str:
@@ -129,6 +133,13 @@ SELECT column_name,
 FROM (SELECT column_name, {normalized("level_value")} AS cell FROM {cells("listings", CELLS)})
 GROUP BY 1, 2"""
 
+LISTINGS_UNREADABLE_QUANTITIES = f"""
+SELECT column_name, regexp_replace({_without_unit("cell")}, '[0-9]+', '9', 'g') AS pattern,
+    count(*) AS cell_count, min(cell) AS example
+FROM (SELECT column_name, {normalized("level_value")} AS cell FROM {cells("listings", QUANTITIES)})
+WHERE cell IS NOT NULL AND {_quantity("cell")} IS NULL
+GROUP BY 1, 2"""
+
 _NORMALIZED = f"(SELECT {each(lambda name: f'{normalized(name)} AS {name}', CELLS)}, crawl_date FROM listings)"
 
 LISTINGS_NORMALIZE_CELLS = f"SELECT {_SHOWN}, crawl_date, {_OTHERS} FROM {_NORMALIZED}"

@@ -1,17 +1,15 @@
 """Queries that encode the devices, and train, compare and explain detectors."""
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesieve.datasets.telemetry import KEY, LABEL, MODEL_ROLES, NUMERICS
-from tablesieve.ml import inspection, selection
-from tablesieve.ml.classifiers import fit_classifier, training_set
-from tablesieve.ml.encoding import FeatureEncoder, nonzero_slots
+from tablesieve.datasets.telemetry import KEY, LABEL, NUMERICS
+from tablesieve.ml import inspection, tuning
 from tablesieve.ml.evaluation import evaluate, threshold_curve
 from tablesieve.ml.splitting import assign_subsets, subset
-from tablesieve.plans.detection import complete_devices, model_table, run_modelling, train_level_index
-from tablesieve.sources.readers import load_table
+from tablesieve.plans.detection import ModelInput, complete_devices, model_table, train_level_index
+from tablesieve.plans.modelling import run_modelling
+from tablesieve.queries.tables import load_table
 from tablesieve.sources.scratch import scratch_path
 from tablesieve.sources.writers import write_parquet
 
@@ -32,20 +30,17 @@ def devices_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def devices_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete device's feature vector, shown as its numeric slots and the slots that hold 1."""
-    table = _split_model_table(spark, data_dir)
-    encoder = FeatureEncoder.fit(subset(table, "train"), MODEL_ROLES)
-    features = F.col("features")
-    hot_slots = F.filter(nonzero_slots(features), lambda slot: slot >= len(NUMERICS))
-    return (
-        encoder.transform(table)
-        .withColumn("slots", vector_to_array(features))
-        .select(
-            KEY,
-            "subset",
-            F.size("slots").alias("vector_size"),
-            *[F.get("slots", slot).alias(f"slot_{slot}") for slot in range(len(NUMERICS))],
-            F.array_join(hot_slots.cast("array<string>"), ",").alias("hot_slots"),
-        )
+    model_input = _model_input(spark, data_dir)
+    vectors = model_input.encoder.transform(model_input.table).withColumn("vector", F.unwrap_udt("features"))
+    width = len(NUMERICS)
+    numerics = F.map_from_arrays(F.slice("vector.indices", 1, width), F.slice("vector.values", 1, width))
+    hot_slots = F.array_except("vector.indices", F.lit(list(range(width))))
+    return vectors.select(
+        KEY,
+        "subset",
+        F.col("vector.size").alias("vector_size"),
+        *[F.zeroifnull(numerics[slot]).alias(f"slot_{slot}") for slot in range(width)],
+        F.array_join(hot_slots.cast("array<string>"), ",").alias("hot_slots"),
     )
 
 
@@ -73,13 +68,15 @@ def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train and test results of the three kinds of model, side by side."""
-    metrics = selection.compare_models(_split_model_table(spark, data_dir), MODEL_ROLES)
+    with _model_input(spark, data_dir).experiment() as experiment:
+        metrics = experiment.compare_models()
     return metrics.select("model_kind", "subset", "row_count", "positives", *_CONFUSION, "weighted_recall")
 
 
 def tune_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated accuracy of three tree depths, and the test accuracy of the best."""
-    return selection.tune_tree(_split_model_table(spark, data_dir), MODEL_ROLES, KEY, TUNED_DEPTHS)
+    with _model_input(spark, data_dir).experiment() as experiment:
+        return tuning.tune_tree(experiment, KEY, TUNED_DEPTHS)
 
 
 def recall_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,20 +86,22 @@ def recall_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of the logistic regression by feature name, once it has converged."""
-    with training_set(subset(_split_model_table(spark, data_dir), "train"), MODEL_ROLES) as training:
+    with _model_input(spark, data_dir).experiment(train_only=True) as experiment:
+        training = experiment.training
         return inspection.coefficients(training.fit("logistic", maxIter=1000, tol=1e-7), training)
 
 
 def tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decision tree's nodes as rules, with the train rows that reach them."""
-    with training_set(subset(_split_model_table(spark, data_dir), "train"), MODEL_ROLES) as training:
+    with _model_input(spark, data_dir).experiment(train_only=True) as experiment:
+        training = experiment.training
         return inspection.tree_rules(training.fit("tree"), training)
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each input column contributes to the random forest."""
-    forest = fit_classifier(subset(_split_model_table(spark, data_dir), "train"), MODEL_ROLES, "forest")
-    return inspection.column_importances(spark, forest)
+    with _model_input(spark, data_dir).experiment(train_only=True) as experiment:
+        return inspection.column_importances(spark, experiment.training.fit("forest"))
 
 
 def detection_explore_and_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,10 +112,10 @@ def detection_explore_and_model(spark: SparkSession, data_dir: str) -> DataFrame
     return metrics.select("subset", "row_count", "positives", *_CONFUSION, "weighted_recall", "positive_recall")
 
 
-def _split_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return assign_subsets(model_table(load_table(spark, data_dir, "devices")), KEY)
+def _model_input(spark: SparkSession, data_dir: str) -> ModelInput:
+    return ModelInput.fit(load_table(spark, data_dir, "devices"))
 
 
 def _predictions(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    scored = selection.train_and_score(_split_model_table(spark, data_dir), MODEL_ROLES, kind)
-    return scored.select(KEY, "subset", LABEL, "probability", "prediction")
+    with _model_input(spark, data_dir).experiment() as experiment:
+        return experiment.predictions(experiment.training.fit(kind))

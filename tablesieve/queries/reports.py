@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesieve.datasets.telemetry import CATEGORICALS, KEY, LABEL, MODEL_CATEGORICALS, REPAIRS, ROLES
+from tablesieve.datasets.telemetry import CATEGORICALS, KEY, LABEL, MODEL_CATEGORICALS, REPAIRS, ROLES, WATCHED_SETTINGS
 from tablesieve.ml.indexing import CategoryIndex
 from tablesieve.operators.cleaner import TableCleaner
 from tablesieve.operators.joins import filter_by_keys
@@ -11,8 +11,8 @@ from tablesieve.operators.level_store import LevelStore
 from tablesieve.operators.levels import level_drift
 from tablesieve.plans.detection import Detector
 from tablesieve.plans.device_store import DeviceStore
+from tablesieve.queries.tables import load_table
 from tablesieve.queries.telemetry import folded_features
-from tablesieve.sources.readers import load_table
 from tablesieve.sources.scratch import scratch_path
 
 
@@ -62,6 +62,13 @@ def reports_apply_cleaner(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select(F.col("id").alias(KEY), "received_at", *folded_features(cleaned.columns))
 
 
+def reports_setting_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each report's watched settings as level numbers learned from the devices, with one for the unseen."""
+    devices, reports = _devices_and_reports(spark, data_dir)
+    index = CategoryIndex.fit(devices, WATCHED_SETTINGS)
+    return index.transform(reports.select(KEY, "received_at", *WATCHED_SETTINGS)).drop(*WATCHED_SETTINGS)
+
+
 def reports_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's categoricals, one-hot encoded with the vocabularies of the devices."""
     devices, reports = _devices_and_reports(spark, data_dir)

@@ -1,7 +1,7 @@
 """The results of ``reports`` in DuckDB SQL."""
 
-from tablesieve.datasets.telemetry import CATEGORICALS, KEY, LABEL, MODEL_CATEGORICALS
-from tablesieve.queries.sql_parts import catalog, cells, level_table, stripped
+from tablesieve.datasets.telemetry import CATEGORICALS, KEY, LABEL, MODEL_CATEGORICALS, WATCHED_SETTINGS
+from tablesieve.queries.sql_parts import catalog, cells, each, level_table, stripped
 from tablesieve.queries.telemetry_sql import cleaned
 
 DEVICES_FILTER_BY_KEYS = f"""
@@ -49,12 +49,27 @@ GROUP BY 1"""
 
 REPORTS_APPLY_CLEANER = f"SELECT * FROM {cleaned('devices', 'device_reports', f'{KEY}, received_at')}"
 
-REPORTS_ONE_HOT = f"""
-WITH vocabulary AS (
+
+def _vocabulary(cols: tuple[str, ...]) -> str:
+    return f"""vocabulary AS (
     SELECT column_name, level_value,
         row_number() OVER (PARTITION BY column_name ORDER BY row_count DESC, level_value) - 1 AS slot
-    FROM {level_table("devices", MODEL_CATEGORICALS)}
-    WHERE level_value IS NOT NULL)
+    FROM {level_table("devices", cols)}
+    WHERE level_value IS NOT NULL)"""
+
+
+def _index(name: str) -> str:
+    levels = f"FROM vocabulary WHERE column_name = '{name}'"
+    known = f"SELECT slot {levels} AND level_value = {name}::VARCHAR"
+    return f"coalesce(({known}), (SELECT count(*) {levels}))::INTEGER AS {name}_index"
+
+
+REPORTS_SETTING_INDEXES = f"""
+WITH {_vocabulary(WATCHED_SETTINGS)}
+SELECT {KEY}, received_at, {each(_index, WATCHED_SETTINGS)} FROM device_reports"""
+
+REPORTS_ONE_HOT = f"""
+WITH {_vocabulary(MODEL_CATEGORICALS)}
 SELECT {KEY}, received_at, column_name, coalesce(size, 0)::INTEGER AS vector_size, slot::INTEGER AS hot_slot
 FROM {cells("device_reports", MODEL_CATEGORICALS, [KEY, "received_at"])}
 LEFT JOIN vocabulary USING (column_name, level_value)

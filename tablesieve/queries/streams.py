@@ -1,56 +1,52 @@
 """Queries that run a streaming job over a table's files, and return its output once all are read."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from tablesieve.datasets import listings
-from tablesieve.datasets.telemetry import REPORT_SCHEMA
 from tablesieve.plans.detection import Detector
 from tablesieve.queries.listings import fold_dummies
-from tablesieve.sources.readers import load_table, table_path
+from tablesieve.queries.tables import load_stream, load_table
 from tablesieve.sources.scratch import scratch_path
 from tablesieve.streaming import jobs
-from tablesieve.streaming.sources import LINE_SCHEMA, stream_table
 
 
 def stream_listings_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned listings, each appended once as its line arrives."""
-    lines = _stream(spark, data_dir, "listing_lines")
+    lines = load_stream(spark, data_dir, "listing_lines")
     return fold_dummies(jobs.start_listing_cleaning(lines, scratch_path(spark, "cleaned")).result())
 
 
 def stream_listings_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing ratio and exact cardinality of every listing column, kept current batch by batch."""
-    rows = _stream(spark, data_dir, "listings", listings.SCHEMA)
+    rows = load_stream(spark, data_dir, "listings")
     return jobs.start_listing_profile(rows, scratch_path(spark, "profile")).result()
 
 
 def stream_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running total of every word."""
-    lines = _stream(spark, data_dir, "word_count_lines")
+    lines = load_stream(spark, data_dir, "word_count_lines")
     return jobs.start_word_totals(lines, scratch_path(spark, "totals")).result()
 
 
 def stream_passenger_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first entry of each listed passenger among the manifests that have arrived."""
-    lines, keys = _stream(spark, data_dir, "passenger_lines"), load_table(spark, data_dir, "passenger_keys")
+    lines, keys = load_stream(spark, data_dir, "passenger_lines"), load_table(spark, data_dir, "passenger_keys")
     return jobs.start_passenger_lookup(lines, keys, scratch_path(spark, "lookup")).result()
 
 
 def stream_stock_yield_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yield and mid price per symbol and date, after all late lines and corrections."""
-    return jobs.start_stock_yields(_stream(spark, data_dir, "stock_lines"), scratch_path(spark, "yields")).result()
+    return jobs.start_stock_yields(load_stream(spark, data_dir, "stock_lines"), scratch_path(spark, "yields")).result()
 
 
 def stream_detection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detection rates by the four watched settings, from arriving raw telemetry."""
-    lines = _stream(spark, data_dir, "device_lines")
+    lines = load_stream(spark, data_dir, "device_lines")
     return jobs.start_detection_rates(lines, scratch_path(spark, "rates")).result()
 
 
 def stream_reports_daily_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's null ratio per report day, revised by reports that come late."""
-    reports = _stream(spark, data_dir, "device_reports", REPORT_SCHEMA)
+    reports = load_stream(spark, data_dir, "device_reports")
     return jobs.start_null_monitor(reports, scratch_path(spark, "monitor")).result()
 
 
@@ -58,9 +54,5 @@ def stream_reports_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving report's chance of a detection, from a saved decision tree."""
     detector_path = scratch_path(spark, "detector")
     Detector.fit(load_table(spark, data_dir, "devices"), "tree").save(spark, detector_path)
-    reports = _stream(spark, data_dir, "device_reports", REPORT_SCHEMA)
+    reports = load_stream(spark, data_dir, "device_reports")
     return jobs.start_report_scoring(reports, detector_path, scratch_path(spark, "scores")).result()
-
-
-def _stream(spark: SparkSession, data_dir: str, name: str, schema: StructType | str = LINE_SCHEMA) -> DataFrame:
-    return stream_table(spark, table_path(data_dir, name), schema)

@@ -9,7 +9,7 @@ from tablesieve.datasets.telemetry import CATEGORICALS, KEY, LABEL, NUMERICS, SC
 from tablesieve.functions.text import join_cells
 from tablesieve.operators.type_audit import audit_cells, infer_types
 from tablesieve.plans import telemetry
-from tablesieve.sources.readers import load_table
+from tablesieve.queries.tables import load_table
 from tablesieve.sources.records import csv_records
 from tablesieve.sources.scratch import scratch_path
 

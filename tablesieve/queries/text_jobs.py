@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablesieve.datasets.passengers import FIELD_NAMES
 from tablesieve.plans import passengers, stocks, text
-from tablesieve.sources.readers import load_table
+from tablesieve.queries.tables import load_table
 from tablesieve.sources.scratch import scratch_path
 
 

@@ -2,10 +2,18 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_STARTUP_SETTINGS = {
+    # Recording the Python line of every expression makes wide plans three times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark removes a checkpoint once nothing refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 WIDE_TABLE_SETTINGS = {
     # The JVM never compiles methods above 8,000 bytes, which fused code for 60 columns exceeds.
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -18,19 +26,20 @@ WIDE_TABLE_SETTINGS = {
 
 
 def build_session(app_name: str = "tablesieve", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session, adding the wide-table settings that the deployment leaves unset.
+    """Join the active session or start one with ``settings``, and add unset wide-table settings.
 
     The master is never chosen here. Operators work on any session and do not change its settings.
     """
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map=_STARTUP_SETTINGS | dict(settings or {}))
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
     for key, value in WIDE_TABLE_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
-def run_together[K, V](spark: SparkSession, tasks: Mapping[K, Callable[[], V]]) -> dict[K, V]:
+def run_together(spark: SparkSession, *tasks: Callable[[], Any]) -> list:
     """Run a few independent Spark actions side by side, so that one's pauses do not idle the cluster."""
     with ThreadPoolExecutor(max(len(tasks), 1)) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(spark)(task)) for name, task in tasks.items()}
-        return {name: future.result() for name, future in futures.items()}
+        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        return [future.result() for future in futures]

@@ -2,12 +2,17 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tablesieve.sources.filesystem import Location
 
+# A stored line table, whose line_id rises in the order in which the lines arrived.
+LINE_SCHEMA = "line_id bigint, file_name string, line string"
+
 # Quotes are doubled, a backslash is ordinary text, and white space around cells counts.
 CSV_DIALECT = {
     "escape": '"',
@@ -51,11 +56,19 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps a table, as one Parquet file or a folder of them."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A small table of tuples. It is built through Arrow, so reading it starts no Python worker."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
 
+def use_all_cores(scan: DataFrame, unique_col: str) -> DataFrame:
+    """Spread a scan with far fewer splits than the cluster has cores, ahead of costly work per row.
 
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The named table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    Spark makes a split for every few megabytes, so only small inputs are ever shuffled here.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming or scan.select().rdd.getNumPartitions() * 2 > cores:
+        return scan
+    return scan.repartition(cores, unique_col)

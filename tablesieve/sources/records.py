@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from tablesieve.functions.names import quoted
 from tablesieve.functions.parsing import to_type
 from tablesieve.functions.text import is_blank, split_plain, split_quoted, strip
-from tablesieve.sources.readers import read_lines
+from tablesieve.sources.readers import read_lines, use_all_cores
 
 
 def strip_lines(lines: DataFrame) -> DataFrame:
@@ -88,9 +88,14 @@ def type_fields(
     return df.select(*map(quoted, keep), F.inline(F.array(arrays))).selectExpr(*map(quoted, keep), *outputs)
 
 
+def split_csv(lines: DataFrame) -> DataFrame:
+    """Add the quoted-CSV ``fields`` to a line table of wide records, using all cores."""
+    return split_fields(use_all_cores(lines, "line_id"), quotes=True)
+
+
 def csv_records(lines: DataFrame, header_marker: str) -> DataFrame:
     """The lines of a headed, quoted CSV export that are neither blank nor headers, with ``fields``."""
-    return drop_header_rows(split_fields(drop_blank_lines(lines), quotes=True), header_marker)
+    return drop_header_rows(drop_blank_lines(split_csv(lines)), header_marker)
 
 
 def read_typed_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesieve.functions.names import name_at
-from tablesieve.functions.text import is_missing
+from tablesieve.functions.text import missing_sql
 from tablesieve.operators.levels import melt
 from tablesieve.sources.keyed_table import KeyedTable
 from tablesieve.streaming.sinks import StreamJob, upsert_stream
@@ -26,7 +26,7 @@ def profile_stream(rows: DataFrame, cols: Sequence[str], output: str, every: str
     cells = melt(rows, cols).select(
         "_index",
         F.when(F.octet_length(value) >= _DIGEST_LENGTH, F.sha2(value, 256)).otherwise(value).alias("value"),
-        is_missing(value).alias("missing"),
+        F.expr(missing_sql("_value")).alias("missing"),
         # In a stream this is the batch's own time, which a replay of the batch repeats.
         F.current_timestamp().alias("batch_time"),
     )

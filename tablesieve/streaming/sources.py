@@ -5,8 +5,6 @@ from pyspark.sql.types import StructType
 
 from tablesieve.sources.filesystem import Location
 
-LINE_SCHEMA = "line_id bigint, file_name string, line string"
-
 
 def stream_table(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None

@@ -10,17 +10,41 @@ from tests import odd_tables
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[*]")
+        # A failed task gets a second attempt, as it would on a cluster.
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.default.parallelism", "2")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture
+def settings(spark):
+    """Changes session settings for one test, and puts back whatever else the test has set."""
+    before = spark.conf.getAll
+    yield spark.conf.set
+    for key, value in spark.conf.getAll.items():
+        if key not in before:
+            spark.conf.unset(key)
+        elif before[key] != value:
+            spark.conf.set(key, before[key])
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def join_strategy(request, monkeypatch) -> str:
+    """Runs a test once as usual, and once as if every table were too large to broadcast and skewed."""
+    if request.param == "shuffled":
+        monkeypatch.setattr("tablesieve.operators.joins.BROADCAST_BYTES", -1)
+        monkeypatch.setattr("tablesieve.operators.joins.ROWS_PER_SALT", 2)
+    return request.param
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -36,6 +60,11 @@ def small_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tiny_dir, tmp_path_factory) -> str:
     """The tiny tables with awkward cells, damaged lines and one row repeated many times."""

@@ -1,15 +1,19 @@
 """Small tools that the tests share."""
 
 import math
+import re
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from tablesieve.ml.inspection import local_table
+from tablesieve.sources.readers import local_table
 from tests.odd_tables import TABLES
 
+# Engines write a double of this size with different trailing digits, so it is compared by its value.
+_HUGE_PERCENTAGE = re.compile(r"[0-9]{19,}\.0(?= %$)")
+
 
 def table(spark: SparkSession, schema: str, *rows) -> DataFrame:
     """A table of the given rows; with one column, a row may be just its value."""
@@ -21,6 +25,11 @@ def line_table(spark: SparkSession, *lines: str) -> DataFrame:
     return table(spark, "line_id bigint, file_name string, line string", *rows)
 
 
+def failing(df: DataFrame) -> DataFrame:
+    """The table, but any task that reads a row of it fails."""
+    return df.where("assert_true(spark_partition_id() < 0, 'made to fail') IS NULL")
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     """All rows as tuples, sorted with null first."""
     return _sorted(map(tuple, df.collect()))
@@ -75,4 +84,6 @@ def _sorted(rows: Iterable[tuple]) -> list[tuple]:
 def _same_value(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(a) and math.isnan(b))
+    if isinstance(a, str) and isinstance(b, str) and a != b:
+        a, b = (_HUGE_PERCENTAGE.sub(lambda match: repr(float(match[0])), text) for text in (a, b))
     return a == b and type(a) is type(b)

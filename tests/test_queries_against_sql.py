@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -18,8 +19,25 @@ def _queries_with_sql():
                     yield pytest.param(query, sql, id=name.lower())
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Starts all selected comparisons, a few at a time, since one alone leaves most cores idle."""
+
+    def compare(query, sql, data_dir):
+        assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["query"], case["tables"]): pool.submit(
+            compare, case["query"], case["sql"], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-def test_query_matches_its_sql(spark, request, query, sql, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+def test_query_matches_its_sql(comparisons, query, sql, tables):
+    comparisons[query, tables].result()
