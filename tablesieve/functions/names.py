@@ -40,7 +40,8 @@ def text_array(texts: Iterable[str | None]) -> Column:
 
 def name_at(names: Iterable[str], index: str) -> Column:
     """The name at the 0-based position in column ``index``; shuffles then carry numbers, not names."""
-    return F.get(text_array(names), index)
+    # Were this nullable, a later join would push its null check down to every cell of the scan.
+    return F.coalesce(F.get(text_array(names), index), F.lit(""))
 
 
 def position_in(names: Iterable[str], name: str) -> Column:

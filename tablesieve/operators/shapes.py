@@ -55,8 +55,10 @@ def unreadable_numbers(df: DataFrame, cols: Sequence[str], units: Sequence[str])
     """
     values = normalize_cells(value_counts(df, cols), ["level_value"])
     values = strip_units(values.withColumn("bare", F.col("level_value")), ["bare"], units)
+    unreadable = F.isnotnull("level_value") & to_number(F.col("level_value"), units=units).isNull()
     return (
-        values.where(F.isnotnull("level_value") & to_number(F.col("level_value"), units=units).isNull())
+        # A condition on the value alone would be pushed below the counting, and tested on every cell.
+        values.where(F.col("row_count") * unreadable.cast("int") > 0)
         .groupBy("column_name", F.regexp_replace("bare", "[0-9]+", "9").alias("pattern"))
         .agg(F.sum("row_count").alias("cell_count"), F.min("level_value").alias("example"))
     )

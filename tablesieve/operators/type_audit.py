@@ -1,4 +1,7 @@
-"""Which types the fields of a text export fit. Both operators take records with ``fields``."""
+"""Which types the fields of a headed CSV export fit.
+
+The operators take a line table. Equal cells are counted first, so each distinct one is parsed once.
+"""
 
 from collections.abc import Sequence
 
@@ -16,61 +19,64 @@ from tablesieve.sources.scratch import cached
 INFERRED_TYPES = ("int", "bigint", "double", "string")
 
 
-def audit_cells(records: DataFrame, schema: StructType) -> DataFrame:
-    """Count each numeric field's empty, valid and mistyped cells, and the integers beyond 32 bits."""
-    numeric = {i: spec.dataType.simpleString() for i, spec in enumerate(schema) if spec.dataType.typeName() != "string"}
-    names, types = [schema[index].name for index in numeric], list(numeric.values())
-    cell = F.col("cell")
+def audit_cells(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Count each numeric field's empty or absent, valid and mistyped cells, and the integers beyond 32 bits."""
+    types = [spec.dataType.simpleString() for spec in schema]
+    declared, cell, number = name_at(types, "_index"), F.col("cell"), F.col("number")
     readers = [
-        F.when(name_at(types, "_index") == dtype, to_number(cell, dtype).cast("double")) for dtype in sorted(set(types))
+        F.when(declared == dtype, to_number(cell, dtype).cast("double")) for dtype in sorted(set(types) - {"string"})
     ]
-    cells = _cells(records, list(numeric)).withColumn("number", F.coalesce(*readers))
-    counts = cells.groupBy("_index").agg(
-        F.count_if(cell == "").alias("empty_count"),
-        F.count("number").alias("valid_count"),
-        F.count_if((cell != "") & F.isnull("number")).alias("mistyped_count"),
-        F.count_if(~_fits_32_bits(F.col("number"))).alias("large_count"),
+    counts = (
+        _cells(lines, schema.names)
+        .where(declared != "string")
+        .groupBy("_index", "cell")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("number", F.coalesce(*readers, F.lit(None)))
+        .groupBy("_index")
+        .agg(
+            _copies_where(cell == "").alias("empty_count"),
+            _copies_where(number.isNotNull()).alias("valid_count"),
+            _copies_where(number.isNull() & (cell != "")).alias("mistyped_count"),
+            _copies_where(declared.isin(*INTEGER_TYPES) & ~_fits_32_bits(number)).alias("beyond_32_bits"),
+        )
     )
-    declared = name_at(types, "_index")
-    return _for_every_index(counts, len(names)).select(
-        name_at(names, "_index").alias("column_name"),
-        declared.alias("declared_type"),
-        "empty_count",
-        "valid_count",
-        "mistyped_count",
-        F.when(declared.isin(*INTEGER_TYPES), F.col("large_count")).otherwise(0).alias("beyond_32_bits"),
+    return (
+        _for_every_index(counts, len(types))
+        .where(declared != "string")
+        .select(name_at(schema.names, "_index").alias("column_name"), declared.alias("declared_type"), "*")
+        .drop("_index")
     )
 
 
 def infer_types(lines: DataFrame, names: Sequence[str], sample_lines: int = 10_000) -> DataFrame:
-    """Infer each field's type from the first lines of a headed CSV export, and test it on all lines.
+    """Infer each field's type from the first lines, and test it on all lines.
 
     ``inferred_type`` is the narrowest that all ``sample_cells`` fit, or ``string`` without any.
     ``misfit_cells`` counts the cells that reading the whole export with it would lose. Empty and
     absent fields are ignored.
     """
     last_sampled = preview(lines, sample_lines, ["line_id"], order_by="line_id").agg(F.max("line_id")).scalar()
-    records = csv_records(lines, names[0]).withColumn("sampled", F.col("line_id") <= last_sampled)
     cell, integer = F.col("cell"), F.col("integer")
-    width = (
-        F.when(_fits_32_bits(integer), 0)
-        .when(integer.isNotNull(), 1)
-        .when(to_number(cell).isNotNull(), 2)
-        .otherwise(3)
+    narrowest = (
+        F.when(_fits_32_bits(integer), 0).when(integer.isNotNull(), 1).when(to_number(cell).isNotNull(), 2).otherwise(3)
     )
+    misfits = [_copies_where(F.col("narrowest") > index).alias(dtype) for index, dtype in enumerate(INFERRED_TYPES)]
     counts = (
-        _cells(records, range(len(names)), "sampled")
+        _cells(lines, names)
         .where(cell != "")
+        .withColumn("sampled", F.col("line_id") <= last_sampled)
+        .groupBy("_index", "cell")
+        .agg(F.count("*").alias("copies"), F.count_if("sampled").alias("sampled_copies"))
         .withColumn("integer", to_number(cell, "bigint"))
-        .withColumn("width", width)
+        .withColumn("narrowest", narrowest)
         .groupBy("_index")
         .agg(
-            F.max(F.when(F.col("sampled"), F.col("width"))).alias("sample_width"),
-            F.count_if("sampled").alias("sample_cells"),
-            *[F.count_if(F.col("width") > index).alias(dtype) for index, dtype in enumerate(INFERRED_TYPES)],
+            F.max(F.when(F.col("sampled_copies") > 0, F.col("narrowest"))).alias("widest_sampled"),
+            F.sum("sampled_copies").alias("sample_cells"),
+            *misfits,
         )
     )
-    chosen = F.when(F.col("sample_cells") > 0, F.col("sample_width")).otherwise(len(INFERRED_TYPES) - 1)
+    chosen = F.when(F.col("sample_cells") > 0, F.col("widest_sampled")).otherwise(len(INFERRED_TYPES) - 1)
     return (
         _for_every_index(counts, len(names))
         .withColumn("chosen", chosen)
@@ -95,10 +101,15 @@ def infer_schema(lines: DataFrame, sample_lines: int = 10_000) -> StructType:
     return StructType.fromDDL(", ".join(f"{quoted(row.column_name)} {row.inferred_type}" for row in inferred))
 
 
-def _cells(records: DataFrame, indexes: Sequence[int], *keep: str) -> DataFrame:
-    """A row per record and chosen field, with the field's ``_index`` among them; absent ones are empty."""
-    fields = ", ".join(f"get(fields, {index})" for index in indexes)
-    return records.selectExpr(*keep, f"posexplode(array({fields})) AS (_index, cell)").na.fill({"cell": ""})
+def _cells(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """A row per record and field: ``line_id``, the field's ``_index`` and its ``cell``, empty if absent."""
+    padded = f"slice(concat(fields, array_repeat('', {len(names)} - size(fields))), 1, {len(names)})"
+    fields = f"if(size(fields) = {len(names)}, fields, {padded})"
+    return csv_records(lines, names[0]).selectExpr("line_id", f"posexplode({fields}) AS (_index, cell)")
+
+
+def _copies_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("copies")))
 
 
 def _fits_32_bits(number: Column) -> Column:

@@ -7,7 +7,7 @@ from tablesieve.datasets.telemetry import LABEL, MODEL_CATEGORICALS, WATCHED_PAI
 from tablesieve.operators import rates
 from tablesieve.operators.collapsing import OTHER
 from tablesieve.operators.interactions import pairwise_rates
-from tablesieve.plans.detection import complete_devices, level_rates, model_table
+from tablesieve.plans.detection import complete_devices, level_rates, model_columns, model_table
 from tablesieve.queries.tables import load_table
 
 
@@ -29,7 +29,7 @@ def detection_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def detection_rate_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detection rates as a wide table of activation channel by secure boot."""
     channel, boot = "census_activation_channel", "census_is_secure_boot_enabled"
-    table = model_table(load_table(spark, data_dir, "devices"), [channel, boot])
+    table = model_columns(load_table(spark, data_dir, "devices"), [channel, boot])
     table = table.withColumn(boot, F.when(F.col(boot).isin("0", "1"), F.col(boot)).otherwise(OTHER))
     pivot = rates.target_rate_pivot(table, channel, boot, LABEL, values=["0", "1", OTHER])
     return pivot.toDF(channel, "secure_boot_0", "secure_boot_1", "secure_boot_others")
@@ -38,7 +38,7 @@ def detection_rate_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def detection_rate_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the three watched two-way rate tables, empty cells included."""
     columns = sorted({name for pair in WATCHED_PAIRS for name in pair})
-    table = model_table(load_table(spark, data_dir, "devices"), columns)
+    table = model_columns(load_table(spark, data_dir, "devices"), columns)
     return rates.Crosstabs.count(table, WATCHED_PAIRS, LABEL).long().withColumnRenamed("rate", "detection_rate")
 
 

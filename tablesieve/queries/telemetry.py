@@ -10,7 +10,6 @@ from tablesieve.functions.text import join_cells
 from tablesieve.operators.type_audit import audit_cells, infer_types
 from tablesieve.plans import telemetry
 from tablesieve.queries.tables import load_table
-from tablesieve.sources.records import csv_records
 from tablesieve.sources.scratch import scratch_path
 
 
@@ -27,7 +26,7 @@ def telemetry_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def telemetry_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per numeric field, the cells that the declared schema loses and those that need 64 bits."""
-    return audit_cells(csv_records(load_table(spark, data_dir, "device_lines"), KEY), SCHEMA)
+    return audit_cells(load_table(spark, data_dir, "device_lines"), SCHEMA)
 
 
 def telemetry_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

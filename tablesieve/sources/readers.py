@@ -21,6 +21,10 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# By default Spark never cuts a file into splits smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_TINY_BYTES = 2**20
+
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Text files as a line table: ``line_id``, ``file_name`` and ``line``.
@@ -63,12 +67,13 @@ def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def use_all_cores(scan: DataFrame, unique_col: str) -> DataFrame:
-    """Spread a scan with far fewer splits than the cluster has cores, ahead of costly work per row.
+def use_all_cores(df: DataFrame, unique_col: str) -> DataFrame:
+    """Spread an input that is too small to get a split for every core, ahead of costly work per row.
 
-    Spark makes a split for every few megabytes, so only small inputs are ever shuffled here.
+    A large input is never shuffled here, nor is one so tiny that the shuffle would cost more.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.select().rdd.getNumPartitions() * 2 > cores:
-        return scan
-    return scan.repartition(cores, unique_col)
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return df.repartition(cores, unique_col) if _TINY_BYTES < size < cores * _SMALLEST_SPLIT_BYTES / 2 else df

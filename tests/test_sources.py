@@ -99,11 +99,10 @@ def test_a_cluster_without_a_shared_folder_is_an_error():
         scratch.shared_folder(cluster)
 
 
-def test_only_inputs_with_few_splits_are_spread(spark):
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(100, numPartitions=cores)
-    assert readers.use_all_cores(wide, "id") is wide
-    assert readers.use_all_cores(spark.range(100, numPartitions=1), "id").rdd.getNumPartitions() == cores
+@pytest.mark.parametrize(("row_count", "is_spread"), [(100, False), (200_000, True), (10**10, False)])
+def test_only_inputs_of_a_few_megabytes_are_spread(spark, row_count, is_spread):
+    df = spark.range(row_count, numPartitions=1)
+    assert (readers.use_all_cores(df, "id") is not df) == is_spread
 
 
 class TestKeyedTable:
