@@ -1,5 +1,6 @@
 """Training and applying binary classifiers."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
@@ -39,6 +40,9 @@ _KINDS = {
 }
 KINDS = tuple(_KINDS)
 
+# A fit is dozens of short jobs. With fewer rows than this, starting a task costs more than running it.
+_FEWEST_TASK_ROWS = 10_000
+
 # The label as MLlib takes it. Declaring its two classes saves a pass over the rows.
 TARGET = "_target"
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -128,7 +132,8 @@ class TrainingSet:
         check_kind(kind)
         model = None
         if 0 < self.positives < self.row_count and self.encoder.slot_names:
-            model = _KINDS[kind].estimator(labelCol=TARGET, **_KINDS[kind].defaults | params).fit(self.rows)
+            estimator = _KINDS[kind].estimator(labelCol=TARGET, **_KINDS[kind].defaults | params)
+            model = estimator.fit(self.rows.coalesce(math.ceil(self.row_count / _FEWEST_TASK_ROWS)))
             model.setRawPredictionCol("").setPredictionCol("").setProbabilityCol("_chances")
         return Classifier(kind, self.encoder, model, self.positives / self.row_count if self.row_count else 0.5)
 

@@ -1,7 +1,7 @@
 """Turning text cells into numbers. Every step works row by row, on tables and streams alike."""
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablesieve.functions.names import column, one_of, quoted, unique_names
 from tablesieve.functions.parsing import measure_pieces, to_flag, to_number, without_unit
 from tablesieve.functions.text import PLACEHOLDERS, strip
-from tablesieve.operators.columns import replace_columns
+from tablesieve.functions.wide import Rule, replace_columns
 
 
 class Measure(NamedTuple):
@@ -122,5 +122,5 @@ def _chosen(df: DataFrame, cols: Sequence[str] | None) -> Sequence[str]:
     return [name for name, dtype in df.dtypes if dtype == "string"] if cols is None else cols
 
 
-def _rewrite(df: DataFrame, cols: Sequence[str] | None, rule: Callable[[Column], Column]) -> DataFrame:
+def _rewrite(df: DataFrame, cols: Sequence[str] | None, rule: Rule) -> DataFrame:
     return df.withColumns({name: rule(column(name)) for name in _chosen(df, cols)})

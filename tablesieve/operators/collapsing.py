@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablesieve.functions.arithmetic import portion
 from tablesieve.functions.names import literal, one_of, quoted
-from tablesieve.operators.columns import replace_columns
+from tablesieve.functions.wide import replace_columns
 from tablesieve.operators.joins import ROW_OVERHEAD_BYTES, lookup
 from tablesieve.operators.levels import frequency_bands, value_counts
 from tablesieve.operators.repairs import Repairs

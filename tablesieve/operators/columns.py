@@ -1,12 +1,12 @@
 """Choosing columns by position or role, and rows by completeness."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesieve.functions.names import column, quoted
+from tablesieve.functions.names import quoted, unique_names
 from tablesieve.functions.parsing import FLOATING_TYPES
 
 
@@ -44,9 +44,9 @@ class Roles:
 def select_positions(df: DataFrame, positions: Sequence[int]) -> DataFrame:
     """The columns at the given positions, counted from 1. One past the end is all null."""
     _check_positions(positions)
-    names = df.columns
-    absent = F.lit(None).cast("string")
-    return df.select(*[column(names[p - 1]) if p <= len(names) else absent.alias(f"_c{p}") for p in positions])
+    present = dict(enumerate(df.columns, 1))
+    chosen = df.selectExpr(*[quoted(present[p]) if p in present else "string(NULL)" for p in positions])
+    return chosen.toDF(*unique_names(present.get(p, f"column_{p}") for p in positions))
 
 
 def drop_positions(df: DataFrame, positions: Collection[int]) -> DataFrame:
@@ -76,15 +76,6 @@ def all_finite(df: DataFrame, cols: Sequence[str]) -> Column:
     return F.expr(" AND ".join(tests) or "true")
 
 
-def replace_columns(df: DataFrame, replacements: Mapping[str, str]) -> DataFrame:
-    """Put SQL expressions in the place of the named columns, in a single projection."""
-    if unknown := replacements.keys() - set(df.columns):
-        raise ValueError(f"the table has no columns {sorted(unknown)}")
-    return df.selectExpr(
-        *[f"{replacements[c]} AS {quoted(c)}" if c in replacements else quoted(c) for c in df.columns]
-    )
-
-
 def _check_positions(positions: Collection[int]) -> None:
     if any(position < 1 for position in positions):
         raise ValueError(f"column positions count from 1, got {list(positions)}")

@@ -92,17 +92,21 @@ def map_reduce(
     """Run a mapper and a reducer command over the column ``line``, and get the reducer's lines.
 
     A mapped line's key is what precedes its first tab. One reducer gets all lines of a key, next to
-    each other. Equal lines cross the shuffle once, with their count, and are repeated for the
-    reducer. A ``combiner`` reduces each mapper's sorted output beforehand, which spreads the work
-    for a hot key over all mappers.
+    each other. A ``combiner`` reduces each mapper's sorted output before the shuffle, which spreads
+    the work for a hot key over all mappers. Without one, equal lines are at least shuffled and sorted
+    only once, with their count, and repeated for the reducer.
     """
     folder = ship_files(lines.sparkSession, files)
     key = F.substring_index("line", "\t", 1)
+
+    def grouped(df: DataFrame) -> DataFrame:
+        return df.repartition(key).sortWithinPartitions(key, "line")
+
     mapped = pipe_lines(lines, mapper, folder)
     if combiner:
-        mapped = pipe_lines(mapped.sortWithinPartitions(key), combiner, folder)
+        return pipe_lines(grouped(pipe_lines(mapped.sortWithinPartitions(key), combiner, folder)), reducer, folder)
     counted = mapped.groupBy("line").agg(F.count("*").alias("copies"))
-    return pipe_lines(_repeated(counted.repartition(key).sortWithinPartitions(key, "line")), reducer, folder)
+    return pipe_lines(_repeated(grouped(counted)), reducer, folder)
 
 
 def _repeated(counted: DataFrame, block: int = 1_000_000) -> DataFrame:

@@ -65,13 +65,15 @@ def lookup(
     return rows.join(table.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def filter_by_keys(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+def filter_by_keys(df: DataFrame, keys: DataFrame, on: str, unique: bool = False) -> DataFrame:
     """The rows whose column ``on`` is listed in ``keys``, a table of one column.
 
-    Keys are stripped, blank ones are ignored, and repeated ones never multiply rows.
+    Keys are stripped, blank ones are ignored, and repeated ones never multiply rows. Set ``unique``
+    if no two rows share a value of ``on``, to skip the search for hot keys.
     """
     key_set, size = _key_set(keys, on)
-    return lookup(df, key_set, [on], "left_semi", size).select(*map(quoted, df.columns))
+    row_keys = df.limit(0) if unique else None
+    return lookup(df, key_set, [on], "left_semi", size, row_keys).select(*map(quoted, df.columns))
 
 
 def flag_by_keys(df: DataFrame, keys: DataFrame, on: str, flag: str) -> DataFrame:

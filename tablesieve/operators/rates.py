@@ -75,6 +75,10 @@ class Crosstabs:
         table = target_rate_pivot(cells, "row_level", "pivot_level", "rate", self.pivot_levels[row, pivot], fill)
         return table.toDF(*unique_names([row, *table.columns[1:]]))
 
+    def wide_tables(self, fill: float | None = 0.0) -> dict[str, DataFrame]:
+        """Every pair's wide table, under the name ``<row column>_by_<pivot column>``."""
+        return {f"{row}_by_{pivot}": self.wide(row, pivot, fill) for row, pivot in self.pivot_levels}
+
     def long(self, fill: float | None = 0.0) -> DataFrame:
         """All tables with a row per cell, the empty cells included."""
         rows, pivots = zip(*self.pivot_levels, strict=True)

@@ -1,60 +1,82 @@
 """Estimated profiles for tables too large for exact level tables.
 
-Every row is read, but a task sends on only a sketch of fixed size per column, so nothing that
-grows with the data is shuffled.
+Every row is read, but a task sends on only a sketch of fixed size per column. Sketches are merged in
+two steps, so that no task has to take in those of all the others.
 """
 
 from collections.abc import Sequence
-from functools import partial
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesieve.functions.arithmetic import rounded_ratio
 from tablesieve.functions.names import quoted
-from tablesieve.operators.profiling import filled_count_sql, per_column
+from tablesieve.operators.levels import column_groups, with_every_column
+from tablesieve.operators.profiling import per_column
 from tablesieve.operators.screening import DEFAULT_LIMITS, Limits
 
-# 2^14 HyperLogLog registers: a standard error of 0.8%, and exact in practice for a few values.
-_LOG_REGISTERS = 14
+# The tasks' sketches are first merged in this many lanes, and then the lanes' sketches are merged.
+_LANES = 1024
 
-# A frequent-items sketch of this size is off by at most _SHARE_ERROR of the rows, on any input.
-_TRACKED_LEVELS = 1000
+
+class _Sketch(NamedTuple):
+    """SQL that summarises the cells of a column ``{}``, and SQL that merges such summaries into a result."""
+
+    build: str
+    merge: str
+
+    def of(self, name: str) -> str:
+        return self.build.format(quoted(name))
+
+
+_FILLED_ROWS = _Sketch("count({})", "sum({})")
+
+# 2^14 HyperLogLog registers have a standard error of 0.8%. Hashing first makes null, the empty string
+# and floats countable, which the sketch would skip or refuse.
+_DISTINCT_VALUES = _Sketch("hll_sketch_agg(xxhash64({}), 14)", "hll_sketch_estimate(hll_union_agg({}))")
+
+# A frequent-items sketch of 1,000 levels is off by at most this share of the rows, on any input.
 _SHARE_ERROR = 0.0035
+_TOP_LEVELS = _Sketch(
+    "approx_top_k_accumulate({}, 1000)",
+    "cast(approx_top_k_estimate(approx_top_k_combine({}, 1000), 1000)"
+    " AS array<struct<level_value: string, level_rows: bigint>>)",
+)
 
 
 def approx_distinct_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Estimate each column's number of different values, null being one, as ``distinct_estimate``."""
-    estimates = per_column(df, cols, distinct_estimate=_distinct_estimate_sql)
-    return estimates.withColumn("distinct_estimate", F.least("distinct_estimate", "row_count"))
+    cols = df.columns if cols is None else cols
+    estimates = with_every_column(_sketched(df, cols, levels=_DISTINCT_VALUES), cols)
+    return estimates.groupBy("column_name").agg(
+        F.zeroifnull(F.max("row_count")).alias("row_count"),
+        F.zeroifnull(F.max(F.least("levels", "row_count"))).alias("distinct_estimate"),
+    )
 
 
 def approx_heavy_levels(df: DataFrame, cols: Sequence[str], min_share: float = Limits.min_share) -> DataFrame:
     """Every level with at least ``min_share`` of the rows, and none more than 0.007 below that."""
     if min_share <= 2 * _SHARE_ERROR:
         raise ValueError(f"min_share must be above {2 * _SHARE_ERROR}; use value_counts for rarer levels")
-    threshold = min_share - _SHARE_ERROR
-    most_that_pass = int(1 / (threshold - _SHARE_ERROR)) + 1
     return (
-        per_column(df, cols, top=partial(_top_levels_sql, count=most_that_pass))
+        _sketched(df, cols, top=_TOP_LEVELS)
         .selectExpr("column_name", "row_count", "inline(top)")
         .selectExpr("column_name", "level_value", "level_rows / row_count AS share_estimate")
-        .where(F.col("share_estimate") >= threshold)
+        .where(F.col("share_estimate") >= min_share - _SHARE_ERROR)
     )
 
 
 def approx_screen_columns(df: DataFrame, cols: Sequence[str], limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Screen categoricals from sketches. Only columns close to a limit can get another verdict."""
-    sketched = per_column(
-        df, cols, filled=filled_count_sql, levels=_distinct_estimate_sql, top=partial(_top_levels_sql, count=1)
-    )
     rows = F.col("row_count")
-    statistics = sketched.where(rows > 0).withColumns(
+    statistics = _sketched(df, cols, filled=_FILLED_ROWS, levels=_DISTINCT_VALUES, top=_TOP_LEVELS).withColumns(
         {
             "null_ratio": rounded_ratio(rows - F.col("filled"), rows),
             "level_count": F.least("levels", rows),
             # The sketch names no level when all are rarer than its error.
-            "top_count": F.coalesce(F.get("top", 0)["level_rows"], F.lit(1)),
+            "top_count": F.coalesce(F.array_max("top.level_rows"), F.lit(1)),
         }
     )
     return statistics.select(
@@ -66,11 +88,15 @@ def approx_screen_columns(df: DataFrame, cols: Sequence[str], limits: Limits = D
     )
 
 
-def _distinct_estimate_sql(name: str) -> str:
-    # Hashing first makes null, the empty string and floats countable; the sketch would skip them.
-    return f"hll_sketch_estimate(hll_sketch_agg(xxhash64({quoted(name)}), {_LOG_REGISTERS}))"
+def _sketched(df: DataFrame, cols: Sequence[str], **sketches: _Sketch) -> DataFrame:
+    """``column_name``, ``row_count`` and each sketch's result; no rows for an empty table."""
+    in_lanes = df.withColumn("_lane", F.spark_partition_id() % _LANES)
+    builders = {name: sketch.of for name, sketch in sketches.items()}
+    merges = [F.expr(sketch.merge.format(name)).alias(name) for name, sketch in sketches.items()]
 
+    # Sketches of different types have different schemas, so each group is merged before the union.
+    def merged(group: Sequence[str]) -> DataFrame:
+        lanes = per_column(in_lanes, group, ["_lane"], **builders)
+        return lanes.groupBy("column_name").agg(F.sum("row_count").alias("row_count"), *merges)
 
-def _top_levels_sql(name: str, count: int) -> str:
-    top = f"approx_top_k({quoted(name)}, {min(count, _TRACKED_LEVELS)}, {_TRACKED_LEVELS})"
-    return f"cast({top} AS array<struct<level_value: string, level_rows: bigint>>)"
+    return reduce(DataFrame.union, map(merged, column_groups(df, cols)))

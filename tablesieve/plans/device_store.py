@@ -7,9 +7,8 @@ from tablesieve.datasets.telemetry import FEATURES, KEY, LABEL, REPORT_TIMES
 from tablesieve.operators.ordering import last_per_key
 from tablesieve.sources.keyed_table import KeyedTable
 
-# The newest report is the greatest in these columns, and then in all other features in their order.
-_RECENCY = (*REPORT_TIMES, "engine_version", "app_version", "smart_screen")
-_REPORT = (*_RECENCY, *(name for name in FEATURES if name not in (KEY, *_RECENCY)))
+# The newest report is the greatest in these columns. The hash of all its features settles the last ties.
+_RECENCY = (*REPORT_TIMES, "engine_version", "app_version", "smart_screen", "_report_hash")
 
 
 class DeviceStore:
@@ -30,23 +29,27 @@ class DeviceStore:
         if self.exists():
             raise FileExistsError(f"{self._table.path} already holds a device store")
         no_report = {name: F.lit(None).cast("timestamp_ntz") for name in REPORT_TIMES}
-        self._table.upsert(devices.withColumns({**no_report, "outcome": F.lit("unchanged")}))
+        no_report |= {"_report_hash": F.lit(None).cast("bigint"), "outcome": F.lit("unchanged")}
+        self._table.upsert(devices.withColumns(no_report))
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().drop("_report_hash")
 
     def merge(self, reports: DataFrame) -> None:
         """Upsert each machine's newest report, unless the stored one is at least as new.
 
         So late and repeated reports change nothing, and the order of merges does not matter.
         """
-        newest = last_per_key(reports.where(F.isnotnull(KEY)).selectExpr(KEY, *_REPORT), [KEY], _RECENCY)
-        report = f"struct({', '.join(_REPORT)})"
-        # Any report beats a device that has none, so such a device's features need not be shuffled.
-        stored = self.read().selectExpr(KEY, LABEL, "outcome", f"if(outcome = 'unchanged', NULL, {report}) AS stored")
+        # xxhash64 skips nulls, so which features are null is hashed too.
+        content = ", ".join(f"{name}, isnull({name})" for name in FEATURES)
+        reports = reports.where(F.isnotnull(KEY))
+        reports = reports.selectExpr(*FEATURES, *REPORT_TIMES, f"xxhash64({content}) AS _report_hash")
+        recency = f"struct({', '.join(_RECENCY)})"
+        stored = self._table.read().selectExpr(KEY, LABEL, "outcome", f"{recency} AS stored_recency")
         changes = (
-            newest.join(stored, KEY, "left")
-            .where(f"stored IS NULL OR {report} > stored")
+            last_per_key(reports, [KEY], _RECENCY)
+            .join(stored, KEY, "left")
+            .where(f"stored_recency IS NULL OR {recency} > stored_recency")
             .withColumn("outcome", F.when(F.col("outcome") != "inserted", "updated").otherwise("inserted"))
         )
-        self._table.upsert(changes.drop("stored"))
+        self._table.upsert(changes.drop("stored_recency"))

@@ -33,23 +33,25 @@ def run_modelling(spark: SparkSession, cleaned_path: str, kind: str, output: str
     cleaned = read_parquet(spark, cleaned_path)
     roles = Roles.by_type(cleaned, LABEL).without([key])
     rows = cleaned.where(is_trainable(cleaned, roles))
-
-    def save(report: Report) -> Report:
-        writes = (partial(write_parquet, df, f"{output}/{name}", replace=True) for name, df in report.items())
-        return dict(zip(report, run_together(spark, *writes), strict=True))
-
     exploration, model = run_together(
-        spark, lambda: save(_explore(rows)), lambda: save(_model(assign_subsets(rows, key), roles, kind))
+        spark,
+        lambda: save_report(spark, _explore(rows), output),
+        lambda: save_report(spark, _model(assign_subsets(rows, key), roles, kind), output),
     )
     return exploration | model
 
 
+def save_report(spark: SparkSession, report: Report, output: str) -> Report:
+    """Write each table of a report to a subfolder of its name, and return them as read back."""
+    writes = (partial(write_parquet, df, f"{output}/{name}", replace=True) for name, df in report.items())
+    return dict(zip(report, run_together(spark, *writes), strict=True))
+
+
 def _explore(rows: DataFrame) -> Report:
     settings = [name for name in WATCHED_SETTINGS if name in rows.columns]
     report = {"class_balance": class_balance(rows, LABEL), "detection_rates": target_rate(rows, settings, LABEL)}
     if pairs := [pair for pair in WATCHED_PAIRS if set(pair) <= set(rows.columns)]:
-        crosstabs = Crosstabs.count(rows, pairs, LABEL)
-        report |= {f"{row}_by_{pivot}": crosstabs.wide(row, pivot) for row, pivot in pairs}
+        report |= Crosstabs.count(rows, pairs, LABEL).wide_tables()
     return report
 
 

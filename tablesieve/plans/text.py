@@ -8,21 +8,21 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesieve.functions.names import unique_names
 from tablesieve.functions.parsing import to_number
+from tablesieve.operators.columns import select_positions
 from tablesieve.operators.external import map_reduce
 from tablesieve.operators.ordering import number_rows
 from tablesieve.operators.summaries import count_lines, sum_by_key
 from tablesieve.sources.readers import read_lines
-from tablesieve.sources.records import field, filter_field_count, split_fields, strip_lines
+from tablesieve.sources.records import field, filter_field_count, name_fields, split_fields, strip_lines
 from tablesieve.sources.scratch import checkpoint
 from tablesieve.sources.writers import write_delimited, write_lines
 
 
 def run_extract(lines: DataFrame, positions: Sequence[int], output: str, sep: str = ",") -> DataFrame:
     """Write the fields at ``positions`` of every line as tab-separated text; an absent one is empty."""
-    names = unique_names(f"field_{position}" for position in positions)
-    cells = split_fields(lines, sep).select(*map(field, positions)).toDF(*names).na.fill("")
+    fields = name_fields(split_fields(lines, sep), [f"field_{n}" for n in range(1, max(positions) + 1)])
+    cells = select_positions(fields, positions).na.fill("")
     write_delimited(cells, output, replace=True)
     return cells
 

@@ -8,7 +8,9 @@ from tablesieve.operators import rates
 from tablesieve.operators.collapsing import OTHER
 from tablesieve.operators.interactions import pairwise_rates
 from tablesieve.plans.detection import complete_devices, level_rates, model_columns, model_table
+from tablesieve.plans.modelling import save_report
 from tablesieve.queries.tables import load_table
+from tablesieve.sources.scratch import scratch_path
 
 
 def detection_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,10 +38,12 @@ def detection_rate_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detection_rate_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell of the three watched two-way rate tables, empty cells included."""
+    """Every cell of the three watched two-way rate tables, empty ones included. Each is also saved wide."""
     columns = sorted({name for pair in WATCHED_PAIRS for name in pair})
     table = model_columns(load_table(spark, data_dir, "devices"), columns)
-    return rates.Crosstabs.count(table, WATCHED_PAIRS, LABEL).long().withColumnRenamed("rate", "detection_rate")
+    crosstabs = rates.Crosstabs.count(table, WATCHED_PAIRS, LABEL)
+    save_report(spark, crosstabs.wide_tables(), scratch_path(spark, "crosstabs"))
+    return crosstabs.long().withColumnRenamed("rate", "detection_rate")
 
 
 def detection_rate_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of the logistic regression by feature name, once it has converged."""
     with _model_input(spark, data_dir).experiment(train_only=True) as experiment:
         training = experiment.training
-        return inspection.coefficients(training.fit("logistic", maxIter=1000, tol=1e-7), training)
+        return inspection.coefficients(training.fit("logistic", maxIter=1000), training)
 
 
 def tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:

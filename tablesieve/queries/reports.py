@@ -19,7 +19,8 @@ from tablesieve.sources.scratch import scratch_path
 def devices_filter_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices that have sent at least one report."""
     devices, reports = _devices_and_reports(spark, data_dir)
-    return filter_by_keys(devices.select(KEY, "engine_version", "smart_screen", LABEL), reports.select(KEY), KEY)
+    devices = devices.select(KEY, "engine_version", "smart_screen", LABEL)
+    return filter_by_keys(devices, reports.select(KEY), KEY, unique=True)
 
 
 def devices_merge_reports(spark: SparkSession, data_dir: str) -> DataFrame:

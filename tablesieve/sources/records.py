@@ -9,11 +9,12 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from tablesieve.functions.names import quoted
 from tablesieve.functions.parsing import to_type
 from tablesieve.functions.text import is_blank, split_plain, split_quoted, strip
+from tablesieve.functions.wide import Rule, map_cells
 from tablesieve.sources.readers import read_lines, use_all_cores
 
 
@@ -70,22 +71,14 @@ def type_fields(
 
     An empty, absent or mistyped field is null and leaves its neighbours alone.
     """
-    indexes_by_type: dict[str, list[int]] = {}
-    outputs = []
-    for index, spec in enumerate(schema):
-        if only is None or spec.name in only:
-            dtype = spec.dataType.simpleString()
-            indexes = indexes_by_type.setdefault(dtype, [])
-            outputs.append(f"{quoted('_' + dtype)}[{len(indexes)}] AS {quoted(spec.name)}")
-            indexes.append(index)
-
-    # One reader per type, mapped over an array, keeps the plan small however wide the schema is.
-    def converted(dtype: str, indexes: list[int]) -> Column:
-        cells = F.expr(f"array({', '.join(f'get(fields, {index})' for index in indexes)})")
-        return F.transform(cells, lambda cell: to_type(cell, dtype)).alias("_" + dtype)
-
-    arrays = F.struct(*[converted(dtype, indexes) for dtype, indexes in indexes_by_type.items()])
-    return df.select(*map(quoted, keep), F.inline(F.array(arrays))).selectExpr(*map(quoted, keep), *outputs)
+    chosen = [spec for spec in schema if only is None or spec.name in only]
+    texts = name_fields(df, schema.names, keep).selectExpr(*map(quoted, [*keep, *(spec.name for spec in chosen)]))
+
+    def group(dtype: DataType) -> tuple[list[str], Rule]:
+        names = [spec.name for spec in chosen if spec.dataType == dtype]
+        return names, lambda cell: to_type(cell, dtype.simpleString())
+
+    return map_cells(texts, *map(group, dict.fromkeys(spec.dataType for spec in chosen)))
 
 
 def split_csv(lines: DataFrame) -> DataFrame:

@@ -42,8 +42,10 @@ def test_level_statistics_read_each_needed_column_once(spark, tiny_dir, query):
     assert "SinglePartition" not in plan and "NestedLoop" not in plan and "Cartesian" not in plan
 
 
-def test_sketches_shuffle_no_levels(spark, tiny_dir):
-    assert "hashpartitioning" not in executed_plan(devices.approx_screen_columns(spark, tiny_dir))
+def test_sketches_read_each_column_once_and_are_merged_in_parallel(spark, tiny_dir):
+    plan = executed_plan(devices.approx_screen_columns(spark, tiny_dir))
+    assert scanned_columns(plan) == sorted(CATEGORICALS)
+    assert set(re.findall(r"Exchange (\w+\(?\w*)", plan)) == {"hashpartitioning(_lane", "hashpartitioning(column_name"}
 
 
 @pytest.mark.parametrize(
