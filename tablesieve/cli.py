@@ -21,7 +21,7 @@ from tablesieve.plans import listings, modelling, passengers, stocks, telemetry,
 from tablesieve.plans.detection import Detector
 from tablesieve.plans.device_store import DeviceStore
 from tablesieve.session import build_session
-from tablesieve.sources.readers import LINE_SCHEMA, read_lines
+from tablesieve.sources.readers import LINE_SCHEMA, read_head, read_lines
 from tablesieve.sources.writers import write_parquet
 from tablesieve.streaming import jobs as streams
 from tablesieve.streaming.sources import stream_table
@@ -144,13 +144,13 @@ def clean_listings(spark: SparkSession, source: str, output: str) -> None:
 @_job
 def head_sample(spark: SparkSession, source: str, output: str, lines: int = telemetry.TRIAL_LINES) -> None:
     """Cut a trial file from the start of a large export."""
-    telemetry.run_head_sample(read_lines(spark, source), output, lines)
+    telemetry.run_head_sample(read_head(spark, source, lines), output, lines)
 
 
 @_job
 def suggest_schema(spark: SparkSession, source: str, lines: int = telemetry.TRIAL_LINES) -> None:
     """Print the schema that the first lines of headed CSV files suggest."""
-    print(infer_schema(read_lines(spark, source), lines).treeString())
+    print(infer_schema(read_head(spark, source, lines), lines).treeString())
 
 
 @_job

@@ -41,6 +41,7 @@ def lookup(
     A table within ``BROADCAST_BYTES`` is broadcast; pass ``table_bytes`` if a bound is known already.
     A larger one is shuffled, after a count of the keys has found the hot ones, whose rows are spread
     over several tasks. ``row_keys`` may give the keys of ``rows`` from a cheaper plan for that count.
+    A stream cannot be counted beforehand, so only its batch size limits what one task gets.
     """
     on = list(on)
     if (measure_bytes(table) if table_bytes is None else table_bytes) <= BROADCAST_BYTES:

@@ -37,11 +37,6 @@ def per_column(
     return summaries.selectExpr(*keys, "column_name", "row_count", *aggregates)
 
 
-def filled_count_sql(name: str) -> str:
-    """SQL for the number of rows in which the named column is not null."""
-    return f"count({quoted(name)})"
-
-
 def describe_table(df: DataFrame) -> DataFrame:
     """Each column's position, name and type, beside the table's numbers of rows and columns."""
     names, types = zip(*df.dtypes, strict=True)
@@ -64,7 +59,7 @@ def null_ratios(
     """The number and rounded share of nulls. NaN and the empty string are not null."""
     nulls = F.col("row_count") - F.col("_filled")
     return (
-        per_column(df, cols, by, _filled=filled_count_sql)
+        per_column(df, cols, by, _filled=lambda name: f"count({quoted(name)})")
         .withColumns({"null_count": nulls, "null_ratio": rounded_ratio(nulls, F.col("row_count"), digits)})
         .drop("_filled")
     )

@@ -11,32 +11,44 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablesieve.functions.names import quoted
+from tablesieve.operators.joins import lookup, measure_bytes
+from tablesieve.sources.scratch import checkpoint
 
 Batches = Iterable[pa.RecordBatch]
 Record = dict[str, Any]
 
+# A key with more different rows than this goes through the combiner before it reaches the reducer.
+MAX_GROUP_ROWS = 100_000
+
 _OUTPUT_BATCH_ROWS = 10_000
 
 
 @dataclass(frozen=True)
 class Group:
-    """All rows of one key, as a reducer sees them.
+    """The rows of one key: all of them for a reducer, and an unbroken slice of them for a combiner.
 
     ``rows`` gives each different row once, as the tuple of its other columns with its number of
     copies, in ascending order with null first. It can be read once, and is never held in memory.
+    ``row_count`` and the non-null ``filled_counts`` per column are those of the whole key, and
+    ``rows_before`` is the number of its rows that precede the slice.
     """
 
     key: tuple
     row_count: int
+    filled_counts: Sequence[int]
+    rows_before: int
     rows: Iterator[tuple[tuple, int]]
 
 
+GroupFunction = Callable[[Group], Iterable[tuple]]
+
+
 def map_batches(
     df: DataFrame, fn: Callable[[Batches], Batches], schema: StructType | str, uses: Sequence[Callable] = ()
 ) -> DataFrame:
@@ -55,28 +67,67 @@ def map_rows(df: DataFrame, fn: Callable[[Record], Iterable[tuple]], schema: Str
 
 
 def reduce_groups(
-    df: DataFrame, keys: Sequence[str], fn: Callable[[Group], Iterable[tuple]], schema: StructType | str
+    df: DataFrame,
+    keys: Sequence[str],
+    fn: GroupFunction,
+    schema: StructType | str,
+    combiner: GroupFunction | None = None,
 ) -> DataFrame:
     """Turn each key's rows, given to ``fn`` as a ``Group``, into tuples that fit ``schema``.
 
-    Equal rows are counted across the whole cluster first, so a hot key reaches its reducer as its
-    distinct rows only; select just the columns that the reducer needs. These are then streamed from
-    a sort that can spill, so no group has to fit in memory.
+    Equal rows are counted across the whole cluster first, so select just the columns that the reducer
+    needs. A key that still has more than ``MAX_GROUP_ROWS`` rows is cut into ordered slices for many
+    tasks. There ``combiner`` shrinks each slice to a few tuples of key, other columns and copies that
+    are equivalent for the reducer.
     """
     key_cols = list(map(quoted, keys))
     value_cols = [quoted(name) for name in df.columns if name not in keys]
-    in_order = Window.partitionBy(*key_cols).orderBy(*value_cols, "_copies")
-    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # A group's size is sent with its first row only, and so also marks where the group starts.
-    size = F.when(F.row_number().over(in_order) == 1, F.sum("_copies").over(whole_group))
-    rows = (
-        df.groupBy(*key_cols, *value_cols)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_size", size)
-        .sortWithinPartitions(*key_cols, *value_cols)
-    )
-    run = partial(_run_reducer, fn=fn, key_width=len(keys), schema=_arrow_schema(schema))
-    return map_batches(rows, run, schema, uses=[fn])
+    rows = df.groupBy(*key_cols, *value_cols).agg(F.count("*").alias("_copies"))
+    if combiner:
+        rows = _combine_hot_keys(checkpoint(rows), key_cols, value_cols, combiner)
+    totals = [total.over(Window.partitionBy(*key_cols)) for total in _totals(value_cols)]
+    return _call_per_group(rows.withColumn("_counts", F.array(F.lit(0), *totals)), key_cols, value_cols, fn, schema)
+
+
+def _totals(value_cols: Sequence[str]) -> list[Column]:
+    return [F.sum("_copies"), *(F.expr(f"sum(if({name} IS NULL, 0, _copies))") for name in value_cols)]
+
+
+def _combine_hot_keys(
+    rows: DataFrame, key_cols: Sequence[str], value_cols: Sequence[str], combiner: GroupFunction
+) -> DataFrame:
+    # As a struct, a null key joins like any other.
+    keyed = rows.withColumn("_key", F.struct(*key_cols))
+    hot_keys = keyed.groupBy("_key").agg((F.count("*") > MAX_GROUP_ROWS).alias("_hot")).where("_hot")
+    if not (size := measure_bytes(hot_keys)):
+        return rows
+    marked = lookup(keyed, checkpoint(hot_keys), ["_key"], table_bytes=size)
+    sliced = checkpoint(marked.where("_hot").orderBy("_key", *value_cols).withColumn("_slice", F.spark_partition_id()))
+
+    whole_key = Window.partitionBy("_key")
+    earlier_slices = whole_key.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = [F.sum(F.get("_totals", index)) for index in range(len(value_cols) + 1)]
+    counts = F.array(F.coalesce(totals[0].over(earlier_slices), F.lit(0)), *[t.over(whole_key) for t in totals])
+    slices = sliced.groupBy("_key", "_slice").agg(F.array(*_totals(value_cols)).alias("_totals"))
+    sliced = sliced.join(slices.withColumn("_counts", counts), ["_key", "_slice"])
+    combined = _call_per_group(sliced, key_cols, value_cols, combiner, rows.schema, within=["_slice"])
+    return marked.where("_hot IS NULL").drop("_key", "_hot").unionByName(combined)
+
+
+def _call_per_group(
+    rows: DataFrame,
+    key_cols: Sequence[str],
+    value_cols: Sequence[str],
+    fn: GroupFunction,
+    schema: StructType | str,
+    within: Sequence[str] = (),
+) -> DataFrame:
+    in_order = Window.partitionBy(*key_cols, *within).orderBy(*value_cols, "_copies")
+    # A group's counts are sent with its first row only, and so also mark where the group starts.
+    headed = rows.withColumn("_counts", F.when(F.row_number().over(in_order) == 1, F.col("_counts")))
+    in_sequence = headed.sortWithinPartitions(*key_cols, *within, *value_cols, F.isnull("_counts"))
+    run = partial(_run_reducer, fn=fn, key_width=len(key_cols), schema=_arrow_schema(schema))
+    return map_batches(in_sequence.select(*key_cols, *value_cols, "_copies", "_counts"), run, schema, uses=[fn])
 
 
 def _run_mapper(batches: Batches, fn: Callable, schema: pa.Schema) -> Batches:
@@ -92,13 +143,13 @@ def _groups(batches: Batches, key_width: int) -> Iterator[Group]:
     def with_heading() -> Iterator[tuple[tuple, tuple]]:
         heading = None
         for batch in batches:
-            for *cells, copies, size in zip(*(values.to_pylist() for values in batch.columns), strict=True):
-                if size is not None:
-                    heading = (tuple(cells[:key_width]), size)
+            for *cells, copies, counts in zip(*(values.to_pylist() for values in batch.columns), strict=True):
+                if counts is not None:
+                    heading = (tuple(cells[:key_width]), *counts)
                 yield heading, (tuple(cells[key_width:]), copies)
 
-    for (key, size), rows in groupby(with_heading(), key=lambda headed: headed[0]):
-        yield Group(key, size, (row for _, row in rows))
+    for (key, rows_before, row_count, *filled_counts), rows in groupby(with_heading(), key=lambda pair: pair[0]):
+        yield Group(key, row_count, filled_counts, rows_before, (row for _, row in rows))
 
 
 def _to_batches(rows: Iterable[tuple], schema: pa.Schema) -> Batches:

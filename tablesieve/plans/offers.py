@@ -21,7 +21,7 @@ def seller_prices(listings: DataFrame) -> DataFrame:
         "min_price double, median_price double, max_price double"
     )
     prices = cast_numeric(listings.select("seller_id", "price"), ["price"])
-    return reduce_groups(prices, ["seller_id"], price_statistics, schema)
+    return reduce_groups(prices, ["seller_id"], price_statistics, schema, combiner=decisive_prices)
 
 
 def quoted_options(listing: Record) -> Iterator[tuple]:
@@ -33,18 +33,38 @@ def quoted_options(listing: Record) -> Iterator[tuple]:
 
 def price_statistics(seller: Group) -> Iterator[tuple]:
     """Reducer: exact order statistics from one pass over the ascending prices, in constant memory."""
-    priced, passed = seller.row_count, 0
-    lowest = lower_middle = median = price = None
+    wanted = _decisive_ranks(seller)
+    found = {rank: price for price, ranks in _ranked_prices(seller) for rank in wanted if rank in ranks}
+    (priced,) = seller.filled_counts
+    if not priced:
+        yield *seller.key, seller.row_count, 0, None, None, None
+        return
+    lowest, lower_middle, upper_middle, highest = (found[rank] for rank in wanted)
+    yield *seller.key, seller.row_count, priced, lowest, lower_middle / 2 + upper_middle / 2, highest
+
+
+def decisive_prices(part: Group) -> Iterator[tuple]:
+    """Combiner: keep the prices at the decisive ranks, and count all others as the next price that is kept."""
+    wanted = _decisive_ranks(part)
+    price, pending = None, 0
+    for price, ranks in _ranked_prices(part):
+        pending += len(ranks)
+        if price is None or any(rank in ranks for rank in wanted):
+            yield *part.key, price, pending
+            pending = 0
+    if pending:
+        yield *part.key, price, pending
+
+
+def _decisive_ranks(seller: Group) -> list[int]:
+    """Where the lowest, the two middle and the highest price stand. Unpriced rows come first."""
+    (priced,) = seller.filled_counts
+    unpriced = seller.row_count - priced
+    return [unpriced + rank for rank in (0, (priced - 1) // 2, priced // 2, priced - 1)]
+
+
+def _ranked_prices(seller: Group) -> Iterator[tuple[float | None, range]]:
+    passed = seller.rows_before
     for (price,), copies in seller.rows:
-        if price is None:
-            priced -= copies
-            continue
-        ranks = range(passed, passed + copies)
+        yield price, range(passed, passed + copies)
         passed += copies
-        if 0 in ranks:
-            lowest = price
-        if (priced - 1) // 2 in ranks:
-            lower_middle = price
-        if priced // 2 in ranks:
-            median = lower_middle / 2 + price / 2
-    yield *seller.key, seller.row_count, priced, lowest, median, price

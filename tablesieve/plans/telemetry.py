@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tablesieve.datasets.telemetry import KEY, REPAIRS, ROLES, SCHEMA
 from tablesieve.ml.classifiers import check_kind
 from tablesieve.operators.cleaner import TableCleaner
-from tablesieve.operators.profiling import profile_table
+from tablesieve.operators.profiling import distinct_counts
 from tablesieve.operators.sampling import preview
 from tablesieve.plans.modelling import Report, run_modelling
+from tablesieve.session import run_together
 from tablesieve.sources.filesystem import Location
 from tablesieve.sources.records import csv_records, type_fields
 from tablesieve.sources.scratch import checkpoint, stage
@@ -66,15 +67,18 @@ def run_cleaning(lines: DataFrame, output: str) -> tuple[DataFrame, CleaningRepo
     records = stage(telemetry_records(lines))
     cleaner = TableCleaner.fit(records, ROLES, REPAIRS)
     cleaned = write_parquet(cleaner.transform(records), output)
-    profile = profile_table(cleaned, [*cleaner.roles.categorical, ROLES.label]).collect()
+    categoricals = cleaner.roles.categorical
+    rows_after, level_counts = run_together(
+        lines.sparkSession, cleaned.count, lambda: dict(distinct_counts(cleaned, categoricals).collect())
+    )
     report = CleaningReport(
         rows_before=cleaner.screening.row_count,
         columns_before=len(records.columns),
-        rows_after=profile[0].row_count,
+        rows_after=rows_after,
         columns_after=len(cleaned.columns),
         null_ratios=dict(cleaner.screening.null_ratios),
         dropped_columns=dict(cleaner.screening.dropped),
-        level_counts={row.column_name: row.distinct_count for row in sorted(profile)[:-1]},
+        level_counts={name: level_counts[name] for name in categoricals},
     )
     (target / REPORT_FILE).write_json(asdict(report))
     return cleaned, report

@@ -1,6 +1,7 @@
 """Text, CSV and Parquet sources."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,17 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     )
 
 
+def read_head(spark: SparkSession, paths: str | Sequence[str], line_count: int) -> DataFrame:
+    """The first lines of text files as a line table, reading no further into them than it takes."""
+    rows: list[tuple] = []
+    for file in sorted(read_lines(spark, paths).inputFiles()):
+        if len(rows) == line_count:
+            break
+        lines = spark.read.text(unquote(file)).take(line_count - len(rows))
+        rows += [(number, file, line.value) for number, line in enumerate(lines, len(rows) + 1)]
+    return local_table(spark, rows, LINE_SCHEMA)
+
+
 def read_csv(spark: SparkSession, path: str, names: Sequence[str], sep: str = ",") -> DataFrame:
     """Headerless, well-formed quoted CSV as text columns; a record may span several lines.
 

@@ -1,8 +1,8 @@
 """From lines of delimited text to named and typed columns.
 
 A *line table* has a text column ``line``, and usually ``line_id`` and ``file_name`` beside it.
-``split_fields`` adds the array ``fields``, on which the other steps work. None of them shuffles,
-and all of them work on streams.
+``split_fields`` adds the array ``fields``, on which the other steps work. All of them go row by
+row, so they also work on streams.
 """
 
 from collections.abc import Collection, Sequence

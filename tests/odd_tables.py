@@ -13,14 +13,14 @@ PLAIN_LINE_TABLES = ("passenger_lines", "passenger_keys", "stock_lines", "word_c
 TYPED_TABLES = ("devices", "device_reports", "listings", "documents")
 TABLES = QUOTED_LINE_TABLES + PLAIN_LINE_TABLES + TYPED_TABLES
 
-_BLANKS = ["", " ", "  ", "-", "--", "---", "\t", "　", "\xa0-\xa0", "\x85", "\x1f", "​"]
-_INTEGERS = ["0", "1", "-0", "+7", "007", " 1\xa0", "\x011", "2147483648", "-2147483649", "٣", "1_000"]
+_BLANKS = ["", " ", "  ", "-", "--", "---", "\t", "\u3000", "\xa0-\xa0", "\x85", "\x1f", "\u200b"]
+_INTEGERS = ["0", "1", "-0", "+7", "007", " 1\xa0", "\x011", "2147483648", "-2147483649", "\u0663", "1_000"]
 _LARGE = ["9223372036854775808", "1e39", "1e400", "1e-400"]
 _NUMBERS = ["4.0", "5.", ".5", ".", "1e3", "1E+2", "1e", "NaN", "Infinity", "0x1F", "3d", "1,200"]
-_QUANTITIES = ["36.4 in", "5. in", "1e2 gal", "36  in", "36 in in", "7 RPM\n", "7\xa0in", "TRUE", "falſe"]
+_QUANTITIES = ["36.4 in", "5. in", "1e2 gal", "36  in", "36 in in", "7 RPM\n", "7\xa0in", "TRUE", "fal\u017fe"]
 _MEASURES = ["1 hp @ 2", '"1,0" hp @ x', " hp @ ", ", hp @ ,", "1 hp @ 2 hp @ 3", "3 in lb-ft @  4 RPM"]
 _TEXTS = ['"', '""', 'a "b", c', "a\\", "\\N", "%N", "%09", "a\tb", "a\nb", "a\r\nb", "a\rb", "#a", "a|b", "a.b`c"]
-_WORDS = ["null", "zzz_others", "OFF", "Off", "male", "é", "é", "￿", "\U0001f697", "['a', '', 'b"]
+_WORDS = ["null", "zzz_others", "OFF", "Off", "male", "\xe9", "e\u0301", "\uffff", "\U0001f697", "['a', '', 'b"]
 ODD_TEXTS = _BLANKS + _INTEGERS + _LARGE + _NUMBERS + _QUANTITIES + _MEASURES + _TEXTS + _WORDS
 
 _ODD_VALUES = {
@@ -78,7 +78,7 @@ def _damaged_line(name: str, line: str, rng: random.Random) -> str:
     fields = [rng.choice(ODD_TEXTS) if rng.random() < (0.04 if quoted else 0.15) else cell for cell in fields]
     line = _csv_line(fields, rng) if quoted else sep.join(fields)
     cut_after_quote = line[: line.rfind(',"') + 2]
-    faults = [line[: rng.randrange(len(line) + 1)], cut_after_quote, line + sep, f" {line}\t", "\xa0"]
+    faults = [line[: rng.randrange(len(line) + 1)], cut_after_quote, line + sep, f"\u2003{line}\t", "\xa0"]
     return rng.choice(faults) if rng.random() < 0.2 else line
 
 

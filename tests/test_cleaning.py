@@ -35,7 +35,7 @@ def test_incomplete_and_non_finite_rows(spark):
 
 
 def test_normalizing_touches_only_ends_and_whole_placeholders(spark):
-    df = table(spark, "x string", " a  b\t", "\xa0--　", "Two--Tone", "-1", "None", "  ", None)
+    df = table(spark, "x string", " a  b\t", "\xa0--\u3000", "Two--Tone", "-1", "None", "  ", None)
     once = cleaning.normalize_cells(df)
     assert values_of(once) == ["a  b", None, "Two--Tone", "-1", "None", None, None]
     assert values_of(cleaning.normalize_cells(once)) == values_of(once)

@@ -29,17 +29,17 @@ def test_white_space_is_the_unicode_property():
 
 
 def test_strip_removes_white_space_only_at_the_ends(spark):
-    assert_maps(spark, text.strip, {"\t a b\xa0　\n": "a b", "​a\x1f": "​a\x1f", " ": "", None: None})
+    assert_maps(spark, text.strip, {"\t a b\xa0\u3000\n": "a b", "\u200ba\x1f": "\u200ba\x1f", " ": "", None: None})
 
 
 def test_integers(spark):
     expected = {"007": 7, "+7": 7, "\xa0-1\n": -1, "4294967295": 4294967295, str(-(2**63)): -(2**63)}
-    expected |= dict.fromkeys([str(2**63), "4.0", "8 GB", "1e3", "٣", "\x011", "-", "", None])
+    expected |= dict.fromkeys([str(2**63), "4.0", "8 GB", "1e3", "\u0663", "\x011", "-", "", None])
     assert_maps(spark, lambda cell: parsing.to_number(cell, "bigint"), expected)
 
 
 def test_numbers(spark):
-    expected = {"4.0": 4.0, "5.": 5.0, "-.5": -0.5, "1.2E4": 12000.0, "　1e-400": 0.0, "1e39": 1e39}
+    expected = {"4.0": 4.0, "5.": 5.0, "-.5": -0.5, "1.2E4": 12000.0, "\u30001e-400": 0.0, "1e39": 1e39}
     expected |= dict.fromkeys(["NaN", "Infinity", "1e400", "1,200", "0x1F", "3d", ".", "1e", "1 2", "", None])
     assert_maps(spark, parsing.to_number, expected)
     assert_maps(spark, lambda cell: parsing.to_number(cell, "float"), {"15.5": 15.5, "1e39": None})
@@ -59,7 +59,7 @@ def test_unknown_number_type_is_refused(spark):
 
 
 def test_flags_are_whole_cells_in_ascii_case(spark):
-    expected = {"True": 1, " tRUE\xa0": 1, "FALSE": 0} | dict.fromkeys(["Construed", "falſe", "1", "", None])
+    expected = {"True": 1, " tRUE\xa0": 1, "FALSE": 0} | dict.fromkeys(["Construed", "fal\u017fe", "1", "", None])
     assert_maps(spark, parsing.to_flag, expected)
 
 

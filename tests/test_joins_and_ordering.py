@@ -57,6 +57,6 @@ def test_rows_are_numbered_across_many_partitions(spark, settings):
 
 
 def test_text_sorts_by_code_point(spark):
-    words = ["\U0001f697", "￿", "\xe9", "b", "B"]
+    words = ["\U0001f697", "\uffff", "\xe9", "b", "B"]
     assert values_of(ordering.sort_rows(table(spark, "x string", *words), ["x"])) == sorted(words)
     assert values_of(ordering.sort_rows(table(spark, "x string", *words), ["x"], ascending=False)) == words

@@ -13,7 +13,9 @@ from tests.helpers import executed_plan
 
 
 @pytest.fixture(autouse=True)
-def untruncated_plans(settings):
+def whole_plans(spark, settings, monkeypatch):
+    """Shows plans in full, including the part that a checkpoint would cut off."""
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda df: df)
     settings("spark.sql.maxMetadataStringLength", "10000")
     settings("spark.sql.debug.maxToStringFields", "1000")
 

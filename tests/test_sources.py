@@ -15,10 +15,11 @@ def test_line_ids_follow_file_and_line_order_across_splits(spark, settings, tmp_
     settings("spark.sql.files.maxPartitionBytes", "700")
     first, second = [f"a{n}" for n in range(300)], [f"b{n}" for n in range(900)]
     (tmp_path / "a.txt").write_text("\r\n".join(first), newline="")
-    (tmp_path / "b.txt").write_text("\n".join(second))
+    (tmp_path / "b 2.txt").write_text("\n".join(second))
     lines = readers.read_lines(spark, str(tmp_path))
     assert lines.rdd.getNumPartitions() > 4
     assert values_of(lines.orderBy("line_id"), "line") == first + second
+    assert values_of(readers.read_head(spark, str(tmp_path), 1000), "line") == first + second[:700]
 
 
 def test_headers_and_wrong_widths_are_dropped_anywhere(spark):
@@ -37,7 +38,7 @@ def test_typed_csv_loses_only_the_mistyped_cell(spark, tmp_path):
 
 @pytest.mark.parametrize("sep", [",", "\t", "|"])
 def test_csv_round_trip_is_exact(spark, tmp_path, sep):
-    cells = ["﻿a", *ODD_TEXTS, "\0", '\n"', '",\r\n"', "x" * 100_000]
+    cells = ["\ufeffa", *ODD_TEXTS, "\0", '\n"', '",\r\n"', "x" * 100_000]
     rows = list(zip(cells, reversed(cells), strict=True))
     path = str(tmp_path / "csv")
     writers.write_csv(table(spark, "a string, b string", *rows, (None, None)), path, sep)

@@ -1,5 +1,7 @@
 import random
+from ast import literal_eval
 from collections import Counter
+from itertools import accumulate
 from statistics import median
 
 import pytest
@@ -58,7 +60,25 @@ def test_a_reducer_may_stop_reading_early(spark):
     assert rows_of(firsts) == [(0, 0), (1, 1), (2, 2)]
 
 
-def test_medians_are_exact_for_groups_that_span_batches(spark, settings):
+def one_row_per_slice(part):
+    yield *part.key, part.rows_before, sum(copies for _, copies in part.rows)
+
+
+def test_a_key_with_many_different_rows_is_combined_in_ordered_slices(spark, settings, monkeypatch):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(user_code, "MAX_GROUP_ROWS", 100)
+    df = spark.range(8002).selectExpr("if(id < 2, 'cold', NULL) AS key", "id")
+    schema = "key string, size bigint, rows string"
+    hot, cold = rows_of(user_code.reduce_groups(df, ["key"], describe_group, schema, one_row_per_slice))
+    starts, sizes = zip(*[(start, size) for (start,), size in literal_eval(hot[2])], strict=True)
+    assert [*starts, 8000] == [0, *accumulate(sizes)] and max(sizes) < 2000
+    assert cold == ("cold", 2, "[((0,), 1), ((1,), 1)]")
+
+
+@pytest.mark.parametrize("max_group_rows", [2, 1000])
+def test_medians_are_exact_across_batches_and_slices(spark, settings, monkeypatch, join_strategy, max_group_rows):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(user_code, "MAX_GROUP_ROWS", max_group_rows)
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     rng = random.Random(2)
     prices = {str(size): [float(rng.randrange(-5, 40)) for _ in range(size)] for size in (1, 2, 3, 10, 101, 500)}
