@@ -16,6 +16,7 @@ from tablesieve.datasets import listings as listing_layout
 from tablesieve.datasets.telemetry import CATEGORICALS, REPORT_SCHEMA
 from tablesieve.ml.classifiers import KINDS
 from tablesieve.operators.level_store import LevelStore
+from tablesieve.operators.ordering import sort_rows
 from tablesieve.operators.type_audit import infer_schema
 from tablesieve.plans import listings, modelling, passengers, stocks, telemetry, text
 from tablesieve.plans.detection import Detector
@@ -255,4 +256,4 @@ def _show(df: DataFrame) -> None:
 def _show_report(report: modelling.Report) -> None:
     for name, df in report.items():
         print(name)
-        _show(df)
+        _show(sort_rows(df, df.columns))

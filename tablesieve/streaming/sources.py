@@ -6,13 +6,12 @@ from pyspark.sql.types import StructType
 from tablesieve.sources.filesystem import Location
 
 
-def stream_table(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder, or of one file, under a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = 1000) -> DataFrame:
+    """The rows of the Parquet files that arrive in a folder, or of one file, under a declared schema.
+
+    A backlog is worked off in batches of ``files_per_batch``, so a stop loses at most one batch's work.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if Location(spark, path).is_file():
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
         folder, slash, name = path.rpartition("/")

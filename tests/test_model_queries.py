@@ -7,7 +7,9 @@ import pandas as pd
 import pytest
 
 from tablesieve.datasets.telemetry import KEY, LABEL, MODEL_CATEGORICALS, NUMERICS
+from tablesieve.plans.detection import Detector
 from tablesieve.queries import devices_sql, listings, models, models_sql, reports, streams, telemetry, telemetry_sql
+from tablesieve.queries.tables import load_table
 from tests.helpers import run_sql
 
 MODEL_QUERIES = [
@@ -41,16 +43,17 @@ def majority_share(labels) -> float:
 
 
 @pytest.fixture(scope="module")
-def result(spark, small_dir, large_dir, empty_dir):
-    """Gives a query's result on ordinary or on empty tables. The fits run a few at a time."""
+def result(spark, small_dir, large_dir, odd_dir, empty_dir):
+    """Gives a query's result on ordinary, odd or empty tables. The fits run a few at a time."""
 
-    def run(query, empty):
-        data_dir = empty_dir if empty else large_dir if query in LINE_QUERIES else small_dir
-        return query(spark, data_dir).toPandas()
+    def run(query, tables):
+        ordinary = large_dir if query in LINE_QUERIES else small_dir
+        return query(spark, {"ordinary": ordinary, "odd": odd_dir, "empty": empty_dir}[tables]).toPandas()
 
     pool = ThreadPoolExecutor(4)
-    runs = {(query, empty): pool.submit(run, query, empty) for empty in (False, True) for query in MODEL_QUERIES}
-    yield lambda query, empty=False: runs[query, empty].result()
+    cases = [(query, tables) for tables in ("ordinary", "odd", "empty") for query in MODEL_QUERIES]
+    runs = {case: pool.submit(run, *case) for case in cases}
+    yield lambda query, tables="ordinary": runs[query, tables].result()
     pool.shutdown(cancel_futures=True)
 
 
@@ -181,15 +184,27 @@ def test_the_modelling_job_evaluates_the_saved_model_table(result, devices, base
 
 
 @pytest.mark.parametrize("query", [reports.reports_score, streams.stream_reports_score])
-def test_every_report_is_returned_and_risky_ones_score_higher(result, small_dir, query):
-    scored = result(query)
-    given = frame("SELECT * FROM device_reports", small_dir)
-    given["scored"] = np.isfinite(given[list(NUMERICS)].astype(float)).all(axis=1)
-    identity = [KEY, "received_at", "smart_screen", "scored"]
-    assert sorted(scored[identity].astype(str).values.tolist()) == sorted(given[identity].astype(str).values.tolist())
-    assert (scored.probability.notna() == scored.scored).all() and (scored.prediction.notna() == scored.scored).all()
-    risky = scored.smart_screen == "NotConfigured"
-    assert scored.probability[risky].mean() >= scored.probability[~risky].mean() + 0.2
+class TestReportScores:
+    @pytest.mark.parametrize("tables", ["ordinary", "odd"])
+    def test_every_report_is_returned_and_scored_if_it_can_be(self, result, small_dir, odd_dir, query, tables):
+        scored = result(query, tables)
+        given = frame("SELECT * FROM device_reports", odd_dir if tables == "odd" else small_dir)
+        given["scored"] = np.isfinite(given[list(NUMERICS)].astype(float)).all(axis=1)
+        found, expected = (rows[[KEY, "received_at", "smart_screen", "scored"]].astype(str) for rows in (scored, given))
+        assert sorted(found.values.tolist()) == sorted(expected.values.tolist())
+        assert scored.probability.notna().equals(scored.scored) and scored.prediction.notna().equals(scored.scored)
+
+    def test_unprotected_machines_score_higher(self, result, query):
+        scored = result(query)
+        risky = scored.smart_screen == "NotConfigured"
+        assert scored.probability[risky].mean() >= scored.probability[~risky].mean() + 0.2
+
+
+def test_a_report_scores_like_a_device_with_the_same_features(spark, result, small_dir):
+    table = load_table(spark, small_dir, "devices")
+    as_reports = Detector.fit(table, "logistic").score(table, keep=[KEY]).toPandas().set_index(KEY)
+    as_devices = result(models.logistic_predictions).set_index(KEY)
+    assert np.allclose(as_reports.probability[as_devices.index], as_devices.probability, rtol=1e-9)
 
 
 def test_accidents_are_ranked_well_on_held_out_cars(result):
@@ -211,6 +226,14 @@ def test_the_whole_way_from_raw_telemetry(result, large_dir):
     assert test.weighted_recall >= max(test.tp + test.fn, test.tn + test.fp) / test.row_count + 0.08
 
 
+@pytest.mark.parametrize("query", [models.logistic_predictions, models.tree_predictions, models.forest_predictions])
+def test_exactly_the_complete_devices_of_odd_tables_are_scored(result, odd_dir, query):
+    scored = result(query, "odd")
+    assert sorted(scored[KEY]) == sorted(frame(devices_sql.DEVICES_MODEL_TABLE, odd_dir)[KEY])
+    assert scored.probability.between(0, 1).all()
+
+
 @pytest.mark.parametrize("query", MODEL_QUERIES)
-def test_empty_tables_give_the_usual_columns(result, query):
-    assert list(result(query, empty=True).columns) == list(result(query).columns)
+def test_odd_and_empty_tables_give_the_usual_columns(result, query):
+    assert list(result(query, "odd").columns) == list(result(query, "empty").columns) == list(result(query).columns)
+    assert not result(query, "odd").empty
