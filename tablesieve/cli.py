@@ -228,6 +228,7 @@ def stream_scores(spark: SparkSession, detector: str, source: str, output: str,
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job. Wrong arguments end with the usage text before Spark starts."""
     arguments = vars(_parser().parse_args(argv))
     job = arguments.pop("job")
     job(build_session(f"tablesieve {job.__name__}"), **arguments)

@@ -105,6 +105,7 @@ class Classifier:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Classifier":
+        """Load what ``save`` wrote."""
         folder = Location(spark, path)
         saved = (folder / "classifier.json").read_json()
         model = _KINDS[saved["kind"]].model.load((folder / "model").url) if saved["has_model"] else None
@@ -122,9 +123,11 @@ class TrainingSet:
 
     @classmethod
     def counted(cls, encoder: FeatureEncoder, rows: DataFrame) -> "TrainingSet":
+        """Count the rows and positives, which also fills their cache."""
         return cls(encoder, rows, *rows.agg(F.count("*"), F.count_if(F.col(TARGET) == 1)).first())
 
     def where(self, condition: Column) -> "TrainingSet":
+        """Some of the rows, with the same encoding."""
         return self.counted(self.encoder, self.rows.where(condition))
 
     def fit(self, kind: str, **params) -> Classifier:

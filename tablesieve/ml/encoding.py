@@ -32,6 +32,7 @@ class FeatureEncoder:
 
     @classmethod
     def fit(cls, train: DataFrame, roles: Roles) -> "FeatureEncoder":
+        """Learn the levels from the train rows."""
         if not roles.categorical:
             return cls(list(roles.numeric), {})
         return cls.from_levels(value_counts(train, roles.categorical), roles)

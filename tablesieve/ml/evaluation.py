@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesieve.functions.arithmetic import ratio_or_zero
@@ -24,7 +24,7 @@ def evaluate(scored: DataFrame, label: str, by: Sequence[str] = (), prediction:
     positives, negatives = tp + fn, tn + fp
     rows = positives + negatives
 
-    def weighted(of_positives, of_negatives):
+    def weighted(of_positives: Column, of_negatives: Column) -> Column:
         return ratio_or_zero(of_positives * positives + of_negatives * negatives, rows)
 
     accuracy = ratio_or_zero(tp + tn, rows)

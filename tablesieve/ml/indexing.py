@@ -26,10 +26,12 @@ class CategoryIndex:
 
     @classmethod
     def fit(cls, df: DataFrame, cols: Sequence[str]) -> "CategoryIndex":
+        """Number the levels that occur in a table's columns."""
         return cls.from_levels(value_counts(df, cols), cols)
 
     @classmethod
     def from_levels(cls, levels: DataFrame, cols: Sequence[str]) -> "CategoryIndex":
+        """Number a level table's rows all together, and subtract where each column's block starts."""
         name, level = F.col("column_name"), F.col("level_value")
         numbered = number_rows(levels.where(level.isNotNull()), [name, F.desc("row_count"), level], "_place")
         row_bytes = F.octet_length(F.concat(name, level)) + ROW_OVERHEAD_BYTES

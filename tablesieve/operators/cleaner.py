@@ -85,6 +85,7 @@ class TableCleaner:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TableCleaner":
+        """Load what ``save`` wrote. The table that it was fitted on is not needed."""
         folder = Location(spark, path)
         saved = (folder / "decisions.json").read_json()
         return cls(

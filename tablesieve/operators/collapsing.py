@@ -97,6 +97,7 @@ class LevelCollapser:
 
     @classmethod
     def fit(cls, df: DataFrame, cols: Sequence[str], limits: Limits = DEFAULT_LIMITS) -> "LevelCollapser":
+        """Learn the kept levels from one read of a table."""
         return cls.from_levels(checkpoint(value_counts(df, cols)), cols, limits)
 
     @classmethod
@@ -138,6 +139,7 @@ class LevelCollapser:
         return result
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Save to a new folder: the short lists as JSON, the long ones as Parquet."""
         folder = Location(spark, path)
         if self.stored is not None:
             write_parquet(self.stored, (folder / "long_lists").url)
@@ -145,6 +147,7 @@ class LevelCollapser:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LevelCollapser":
+        """Load what ``save`` wrote."""
         folder = Location(spark, path)
         saved = (folder / "levels.json").read_json()
         stored = read_parquet(spark, (folder / "long_lists").url) if saved["stored_bytes"] else None

@@ -26,9 +26,11 @@ class LevelStore:
         self._cols = tuple(cols)
 
     def read(self) -> DataFrame:
+        """The level table of all merged deliveries."""
         return self._table.read().where(F.col("column_name") != _DAY)
 
     def merged_days(self) -> list[date]:
+        """The days whose deliveries have been merged, in order."""
         if not self._table.exists():
             return []
         days = self._table.read().where(F.col("column_name") == _DAY).select("first_day")

@@ -2,6 +2,7 @@
 
 import inspect
 import sys
+import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -28,6 +29,9 @@ MAX_GROUP_ROWS = 100_000
 
 _OUTPUT_BATCH_ROWS = 10_000
 
+# Which modules are pickled by value is a setting of the whole process.
+_PICKLING_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Group:
@@ -57,7 +61,7 @@ def map_batches(
     The code of ``fn`` and of the functions it ``uses`` travels with the tasks, along with whatever
     they need from their own modules.
     """
-    with _pickled_by_value([fn, *uses]):
+    with _PICKLING_LOCK, _pickled_by_value([fn, *uses]):
         return df.mapInArrow(fn, schema)
 
 
@@ -90,12 +94,14 @@ def reduce_groups(
 
 
 def _totals(value_cols: Sequence[str]) -> list[Column]:
+    """Aggregates: the number of rows, and of non-null cells in each column."""
     return [F.sum("_copies"), *(F.expr(f"sum(if({name} IS NULL, 0, _copies))") for name in value_cols)]
 
 
 def _combine_hot_keys(
     rows: DataFrame, key_cols: Sequence[str], value_cols: Sequence[str], combiner: GroupFunction
 ) -> DataFrame:
+    """The rows, with those of oversized keys replaced by what the combiner makes of their slices."""
     # As a struct, a null key joins like any other.
     keyed = rows.withColumn("_key", F.struct(*key_cols))
     hot_keys = keyed.groupBy("_key").agg((F.count("*") > MAX_GROUP_ROWS).alias("_hot")).where("_hot")
@@ -122,6 +128,7 @@ def _call_per_group(
     schema: StructType | str,
     within: Sequence[str] = (),
 ) -> DataFrame:
+    """Stream each group to ``fn`` in order. ``_counts`` holds its rows before and then its ``_totals``."""
     in_order = Window.partitionBy(*key_cols, *within).orderBy(*value_cols, "_copies")
     # A group's counts are sent with its first row only, and so also mark where the group starts.
     headed = rows.withColumn("_counts", F.when(F.row_number().over(in_order) == 1, F.col("_counts")))

@@ -111,11 +111,13 @@ class Detector:
         return scored.select("_kept.*", F.isnotnull("probability").alias("scored"), "probability", "prediction")
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Save to a new folder."""
         self.cleaner.save(spark, f"{path}/cleaner")
         self.classifier.save(spark, f"{path}/classifier")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Detector":
+        """Load what ``save`` wrote. The devices that it was trained on are not needed."""
         return cls(TableCleaner.load(spark, f"{path}/cleaner"), Classifier.load(spark, f"{path}/classifier"))
 
 

@@ -22,6 +22,7 @@ class DeviceStore:
         self._table = KeyedTable(spark, path, [KEY])
 
     def exists(self) -> bool:
+        """Whether ``create`` has finished."""
         return self._table.exists()
 
     def create(self, devices: DataFrame) -> None:
@@ -33,6 +34,7 @@ class DeviceStore:
         self._table.upsert(devices.withColumns(no_report))
 
     def read(self) -> DataFrame:
+        """Every machine as of the last finished merge."""
         return self._table.read().drop("_report_hash")
 
     def merge(self, reports: DataFrame) -> None:

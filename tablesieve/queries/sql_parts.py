@@ -10,30 +10,37 @@ _SPACE = r"[\t-\r\x{85}\p{Z}]"
 
 
 def each(template: Callable[..., str], items: Iterable, sep: str = ", ") -> str:
+    """The template applied to every item, joined."""
     return sep.join(map(template, items))
 
 
 def literals(texts: Iterable[str]) -> str:
+    """The texts as a list of constants."""
     return each(lambda text: "'" + text.replace("'", "''") + "'", texts)
 
 
 def stripped(text: str) -> str:
+    """The text without Unicode white space at either end."""
     return f"regexp_replace({text}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
 
 
 def normalized(text: str) -> str:
+    """The stripped text, or null for a placeholder."""
     return f"CASE WHEN {stripped(text)} NOT IN ('', '-', '--') THEN {stripped(text)} END"
 
 
 def missing(text: str) -> str:
+    """Whether the unstripped text is null or a placeholder."""
     return f"coalesce({text}, '') IN ('', ' ', '-', '--')"
 
 
 def integer(text: str) -> str:
+    """The text as a 64-bit integer, or null."""
     return f"TRY_CAST(regexp_extract({stripped(text)}, '^[+-]?[0-9]+$') AS BIGINT)"
 
 
 def number(text: str, dtype: str = "DOUBLE") -> str:
+    """The text as a finite number, or null."""
     grammar = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
     value = f"TRY_CAST(regexp_extract({stripped(text)}, '{grammar}') AS {dtype})"
     return f"CASE WHEN isfinite({value}) THEN {value} END"
