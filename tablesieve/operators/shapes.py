@@ -96,7 +96,9 @@ def advise_cleaning(
         .agg(F.sort_array(F.collect_list(F.struct(-F.col("row_count"), "level_value")))["level_value"].alias("common"))
     )
 
-    verdict, kind = F.col("verdict"), F.col("form.kind")
+    # Screening keeps a column whose only common level is null, but that would leave nothing to encode.
+    nothing_common = (F.col("verdict") == "kept") & F.isnull("common")
+    verdict, kind = F.when(nothing_common, "diffuse").otherwise(F.col("verdict")), F.col("form.kind")
     is_code = F.col("column_name").isin(*codes)
     by_form = (verdict != "sparse") & (kind != "text") & (F.col("fit") >= min_fit) & ~is_code
     action = F.when(by_form, kind).when(verdict == "kept", "dummies").otherwise("drop")
@@ -114,7 +116,7 @@ def advise_cleaning(
             F.when(by_form, F.col("fit")).alias("fitting_share"),
             F.when(by_form, F.col("form.unit")).alias("unit"),
             F.when(by_form, F.col("form.separator")).alias("separator"),
-            F.when(action == "dummies", F.coalesce("common", F.array())).alias("levels"),
+            F.when(action == "dummies", F.col("common")).alias("levels"),
         )
     )
 

@@ -112,6 +112,11 @@ def test_advice_finds_units_and_separators_that_it_was_never_told(spark):
     assert rows_of(dropped) == [("empty", "sparse"), ("id", "id_like")]
 
 
+def test_a_column_whose_only_common_value_is_missing_is_dropped(spark):
+    links = spark.range(1000).selectExpr("if(id < 300, '--', concat('link ', id)) AS link")
+    assert rows_of(shapes.advise_cleaning(links, ["link"]).select("action", "reason")) == [("drop", "diffuse")]
+
+
 def test_advice_on_the_listings_recovers_the_standard_cleaning(spark, small_dir):
     advice = {row.column_name: row for row in listings_derive_cleaning_spec(spark, small_dir).collect()}
     assert set(advice) == set(listings.CELLS)
@@ -119,7 +124,7 @@ def test_advice_on_the_listings_recovers_the_standard_cleaning(spark, small_dir)
     assert {advice[name].action for name in listings.FLAGS} == {"flag"}
     assert all(advice[name].separator == measure.sep for name, measure in listings.MEASURES.items())
     assert {row.unit for row in advice.values()} == {None, *listings.UNITS}
-    assert {advice[name].action for name in ("vin", "description", "listing_id", "bed")} == {"drop"}
+    assert {advice[name].action for name in ("vin", "description", "listing_id", "bed", "picture_url")} == {"drop"}
 
 
 def test_trial_of_the_derived_specification(spark, small_dir, empty_dir):
