@@ -1,5 +1,6 @@
 """A Spark session with settings that suit wide tables, and running several jobs on it at once."""
 
+import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -32,12 +33,21 @@ def build_session(app_name: str = "tablesieve", settings: Mapping[str, str] | No
     """
     builder = SparkSession.builder.appName(app_name).config(map=_STARTUP_SETTINGS | dict(settings or {}))
     spark = SparkSession.getActiveSession() or builder.getOrCreate()
-    for key, value in WIDE_TABLE_SETTINGS.items():
+    defaults = dict(WIDE_TABLE_SETTINGS)
+    if is_single_machine(spark):
+        # Stream state is never coalesced, and Spark's 200 partitions would cost seconds in every batch.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def run_together(spark: SparkSession, *tasks: Callable[[], Any]) -> list:
     """Run a few independent Spark actions side by side, so that one's pauses do not idle the cluster."""
     with ThreadPoolExecutor(max(len(tasks), 1)) as pool:

@@ -1,12 +1,12 @@
 """Intermediate results that survive the loss of an executor."""
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablesieve.session import is_single_machine
 from tablesieve.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tablesieve-")
     if context.getCheckpointDir() is None:

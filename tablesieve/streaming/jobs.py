@@ -18,6 +18,7 @@ from tablesieve.plans.stocks import PRICE_KEY, latest_figures
 from tablesieve.plans.telemetry import telemetry_records
 from tablesieve.plans.text import word_totals
 from tablesieve.sources.keyed_table import KeyedTable
+from tablesieve.sources.scratch import checkpoint
 from tablesieve.streaming.profile import profile_stream
 from tablesieve.streaming.sinks import StreamJob, append_stream, upsert_stream
 
@@ -42,7 +43,8 @@ def start_passenger_lookup(
 ) -> StreamJob:
     """Keep the first entry of each passenger on a fixed key list, even if it arrives after another."""
     table = KeyedTable(lines.sparkSession, output, [passengers.KEY])
-    return upsert_stream(listed_passengers(lines, key_lines), table, every)
+    # The checkpoint fixes the list for this run, and keeps its batch-only reader out of the stream's plan.
+    return upsert_stream(listed_passengers(lines, checkpoint(key_lines.select("line"))), table, every)
 
 
 def start_stock_yields(lines: DataFrame, output: str, every: str | None = None) -> StreamJob:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tablesieve.cli import main
 from tablesieve.datasets import listings, telemetry
+from tablesieve.operators.level_store import LevelStore
 from tablesieve.plans import telemetry as telemetry_jobs
 from tablesieve.plans.device_store import DeviceStore
-from tablesieve.queries import listings_sql, telemetry_sql, text_jobs_sql
+from tablesieve.queries import listings_sql, reports_sql, telemetry_sql, text_jobs_sql
 from tablesieve.queries.tables import load_table
 from tablesieve.queries.telemetry import folded_features
 from tablesieve.sources.keyed_table import KeyedTable
@@ -208,6 +209,19 @@ def test_a_stream_runs_from_the_command_line(spark, run, output, tiny_dir):
     assert_matches_sql(KeyedTable(spark, str(output), ["word"]).read(), text_jobs_sql.WORD_TOTALS, tiny_dir)
 
 
+def test_a_streamed_lookup_reads_its_keys_from_text_files(spark, run, exported, output, tiny_dir):
+    run("stream-lookup", f"{tiny_dir}/passenger_lines.parquet", exported("passenger_keys"), output)
+    found = KeyedTable(spark, str(output), ["passenger_id"]).read()
+    assert_matches_sql(found, text_jobs_sql.FIRST_LISTED_ENTRIES, tiny_dir)
+
+
+def test_levels_merged_twice_count_once(spark, run, output, tiny_dir):
+    for _ in range(2):
+        run("merge-levels", f"{tiny_dir}/device_reports.parquet", output)
+    stored = LevelStore(spark, str(output), telemetry.CATEGORICALS).read()
+    assert_matches_sql(stored, reports_sql.REPORTS_LEVEL_STORE_UPSERT, tiny_dir)
+
+
 def test_the_device_store_ignores_the_order_and_repeats_of_merges(spark, run, odd_dir, output):
     run("merge-reports", f"{odd_dir}/devices.parquet", f"{odd_dir}/device_reports.parquet", output / "at_once")
     reports = load_table(spark, odd_dir, "device_reports")

@@ -137,6 +137,14 @@ def test_test_rows_never_influence_a_model(planted):
     assert results[0] == results[1]
 
 
+def test_a_random_split_is_the_same_after_its_cache_is_lost(planted):
+    with Experiment.on(splitting.assign_subsets(planted), ROLES, keep=["id"]) as experiment:
+        tree = experiment.training.fit("tree")
+        before = rows_of(experiment.predictions(tree))
+        experiment.rows.unpersist(blocking=True)
+        assert rows_of(experiment.predictions(tree)) == before
+
+
 def test_train_and_evaluate_reports_both_subsets(planted):
     metrics = {row.subset: row for row in train_and_evaluate(planted, ROLES, "tree").collect()}
     assert metrics["train"].row_count + metrics["test"].row_count == 3000 and metrics["test"].accuracy > 0.85

@@ -100,6 +100,14 @@ def test_a_cluster_without_a_shared_folder_is_an_error():
         scratch.shared_folder(cluster)
 
 
+def test_a_single_machine_without_a_shared_folder_makes_its_own(monkeypatch, tmp_path):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = []
+    context = SimpleNamespace(master="local[8]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    assert [scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))] == chosen
+    assert chosen[0].startswith(str(tmp_path))
+
+
 @pytest.mark.parametrize(("row_count", "is_spread"), [(100, False), (200_000, True), (10**10, False)])
 def test_only_inputs_of_a_few_megabytes_are_spread(spark, row_count, is_spread):
     df = spark.range(row_count, numPartitions=1)
