@@ -7,10 +7,11 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, chain, groupby
+from itertools import batched, chain, groupby, repeat
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -130,33 +131,58 @@ def _call_per_group(
 ) -> DataFrame:
     """Stream each group to ``fn`` in order. ``_counts`` holds its rows before and then its ``_totals``."""
     in_order = Window.partitionBy(*key_cols, *within).orderBy(*value_cols, "_copies")
-    # A group's counts are sent with its first row only, and so also mark where the group starts.
-    headed = rows.withColumn("_counts", F.when(F.row_number().over(in_order) == 1, F.col("_counts")))
-    in_sequence = headed.sortWithinPartitions(*key_cols, *within, *value_cols, F.isnull("_counts"))
+    # Only a group's first row carries the counts, and so marks its start. The others get an empty list,
+    # because Spark takes quadratic time to send a run of null lists through Arrow.
+    counts = F.when(F.row_number().over(in_order) == 1, F.col("_counts")).otherwise(F.array())
+    in_sequence = rows.withColumn("_counts", counts).sortWithinPartitions(
+        *key_cols, *within, *value_cols, F.size("_counts").desc()
+    )
     run = partial(_run_reducer, fn=fn, key_width=len(key_cols), schema=_arrow_schema(schema))
     return map_batches(in_sequence.select(*key_cols, *value_cols, "_copies", "_counts"), run, schema, uses=[fn])
 
 
 def _run_mapper(batches: Batches, fn: Callable, schema: pa.Schema) -> Batches:
-    records = chain.from_iterable(batch.to_pylist() for batch in batches)
-    return _to_batches(chain.from_iterable(map(fn, records)), schema)
+    return _to_batches(chain.from_iterable(map(fn, _records(batches))), schema)
 
 
 def _run_reducer(batches: Batches, fn: Callable, key_width: int, schema: pa.Schema) -> Batches:
     return _to_batches(chain.from_iterable(map(fn, _groups(batches, key_width))), schema)
 
 
+def _records(batches: Batches) -> Iterator[Record]:
+    for batch in batches:
+        names = batch.column_names
+        for row in zip(*map(_to_list, batch.columns), strict=True):
+            yield dict(zip(names, row, strict=True))
+
+
 def _groups(batches: Batches, key_width: int) -> Iterator[Group]:
-    def with_heading() -> Iterator[tuple[tuple, tuple]]:
+    def runs() -> Iterator[tuple[tuple, Iterable]]:
+        """Each batch cut where a group starts, every piece with its group's key and counts."""
         heading = None
         for batch in batches:
-            for *cells, copies, counts in zip(*(values.to_pylist() for values in batch.columns), strict=True):
-                if counts is not None:
-                    heading = (tuple(cells[:key_width]), *counts)
-                yield heading, (tuple(cells[key_width:]), copies)
-
-    for (key, rows_before, row_count, *filled_counts), rows in groupby(with_heading(), key=lambda pair: pair[0]):
-        yield Group(key, row_count, filled_counts, rows_before, (row for _, row in rows))
+            *cells, copies, counts = batch.columns
+            values = zip(*map(_to_list, cells[key_width:]), strict=True) if cells[key_width:] else repeat(())
+            rows = list(zip(values, _to_list(copies), strict=False))
+            done = 0
+            for start in pc.indices_nonzero(counts.value_lengths()).to_pylist():
+                if start:
+                    yield heading, rows[done:start]
+                heading = (tuple(key[start].as_py() for key in cells[:key_width]), *counts[start].as_py())
+                done = start
+            if rows:
+                yield heading, rows[done:]
+
+    for (key, rows_before, row_count, *filled_counts), pieces in groupby(runs(), key=lambda run: run[0]):
+        yield Group(key, row_count, filled_counts, rows_before, chain.from_iterable(rows for _, rows in pieces))
+
+
+def _to_list(values: pa.Array) -> list:
+    """Like ``to_pylist``, but by way of NumPy where that is exact, which is many times faster."""
+    is_number = pa.types.is_integer(values.type) or pa.types.is_floating(values.type)
+    if pa.types.is_string(values.type) or (is_number and not values.null_count):
+        return values.to_numpy(zero_copy_only=False).tolist()
+    return values.to_pylist()
 
 
 def _to_batches(rows: Iterable[tuple], schema: pa.Schema) -> Batches:

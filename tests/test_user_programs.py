@@ -54,6 +54,12 @@ def test_a_reducer_gets_a_hot_key_as_its_distinct_rows(spark):
     ]
 
 
+def test_a_table_of_keys_alone_can_be_reduced(spark):
+    df = table(spark, "key string", "a", "a", "b")
+    groups = user_code.reduce_groups(df, ["key"], describe_group, "key string, size bigint, rows string")
+    assert rows_of(groups) == [("a", 2, "[((), 2)]"), ("b", 1, "[((), 1)]")]
+
+
 def test_a_reducer_may_stop_reading_early(spark):
     df = spark.range(100).selectExpr("id % 3 AS key", "id")
     firsts = user_code.reduce_groups(df, ["key"], first_row_only, "key bigint, id bigint")
