@@ -1,8 +1,10 @@
 """Intermediate results that survive the loss of an executor."""
 
+import itertools
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,18 +13,23 @@ from tablesieve.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it in ``spark.checkpoint.dir``.
 
-    Only a single-machine session without that setting falls back to a temporary folder.
+    Only a single-machine session without that setting falls back to a temporary folder, which goes
+    when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not is_single_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tablesieve-")
+        fallback = Location(spark, Path(tempfile.gettempdir()).as_uri()).new_folder("tablesieve")
+        fallback.remove_on_exit()
+        folder = fallback.url
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -43,7 +50,21 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def stage(df: DataFrame) -> DataFrame:
     """Compute a wide result once into Parquet, so that later passes read only the columns they need."""
-    path = scratch_path(df.sparkSession, "staged")
+    return _through_parquet(df, scratch_path(df.sparkSession, "staged"))
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """A function like ``stage`` whose tables are removed when the block ends."""
+    folder = Location(spark, shared_folder(spark)).new_folder("tablesieve")
+    numbers = itertools.count()
+    try:
+        yield lambda df: _through_parquet(df, (folder / f"staged-{next(numbers)}").url)
+    finally:
+        folder.remove()
+
+
+def _through_parquet(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
