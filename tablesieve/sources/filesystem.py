@@ -29,6 +29,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.url.rstrip('/')}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The full address, which names the same place on every machine."""
+        return self._filesystem.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._filesystem.exists(self._path)
 
