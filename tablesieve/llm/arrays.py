@@ -24,6 +24,20 @@ def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
 
 
+def changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it, as the first always does."""
+    differs = np.ones(len(values), np.bool_)
+    np.not_equal(values[1:], values[:-1], out=differs[1:])
+    return differs
+
+
+def merge_spans(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The half-open spans in order, with those that overlap made one."""
+    starts, stops = np.sort(starts), np.sort(stops)
+    gaps = np.flatnonzero(starts[1:] >= stops[:-1])
+    return np.concatenate([starts[:1], starts[gaps + 1]]), np.concatenate([stops[gaps], stops[-1:]])
+
+
 def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Start and stop of consecutive runs of items whose sizes add up to ``limit`` at most, or of one item."""
     offsets, start = to_offsets(sizes), 0

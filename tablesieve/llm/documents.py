@@ -7,7 +7,7 @@ column, whatever its name, and those that filter a corpus hand such columns on u
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesieve.operators.joins import lookup
+from tablesieve.operators.joins import lookup, measure_bytes
 from tablesieve.sources.scratch import stage
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -42,6 +42,20 @@ def drop_documents(docs: DataFrame, rejected: DataFrame, *content: Column) -> Da
     return lookup(keyed_rows(docs, *content), keys, ["key"], "left_anti").select("row.*")
 
 
+def one_per_key(rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """The rows without repeats of their ``key``. Only rows whose key does repeat are shuffled.
+
+    ``keys`` may give the key of every row from a cheaper plan.
+    """
+    repeated = stage((rows if keys is None else keys).groupBy("key").count().where(F.col("count") > 1).select("key"))
+    size = measure_bytes(repeated)
+    if not size:
+        return rows
+    single, several = (lookup(rows, repeated, ["key"], how, size, keys) for how in ("left_anti", "left_semi"))
+    whole = F.struct(*rows.columns)
+    return single.unionByName(several.groupBy("key").agg(F.min_by(whole, F.to_json(whole)).alias("one")).select("one.*"))
+
+
 def uniform(*values: Column | str) -> Column:
     """A number strictly between 0 and 1 that depends only on ``values``, so retries and reruns agree."""
     return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / 2.0**52

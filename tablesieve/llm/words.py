@@ -93,7 +93,7 @@ class Words:
 
     def spelled(self, places: np.ndarray) -> pa.Array:
         """The bytes of the words at these places."""
-        words_and_gaps = binary_array(np.frombuffer(self.content, np.uint8), self.edges)
+        words_and_gaps = binary_array(np.frombuffer(self.content, np.uint8), np.append(self.edges, len(self.content)))
         return words_and_gaps.take(2 * places)
 
     def ngrams(self, width: int) -> tuple[np.ndarray, np.ndarray]:
