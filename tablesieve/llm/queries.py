@@ -1,25 +1,110 @@
-"""Ready-made corpus queries over a folder of Parquet tables, each ``<name>.parquet``."""
+"""Ready-made corpus queries over a folder of Parquet tables, each ``<name>.parquet``.
+
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
+``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
+"""
+
+import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablesieve.llm.decontamination import find_contamination
+from tablesieve.llm.html_extraction import extract_main_text
+from tablesieve.llm.importance import ImportanceModel, resample
+from tablesieve.llm.language_id import LanguageIdentifier
 from tablesieve.llm.mixing import Recipe, plan_mix
 from tablesieve.llm.quality_rules import judge_documents
+from tablesieve.llm.token_store import read_token_store, write_token_store
+from tablesieve.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
+from tablesieve.operators.joins import lookup
 from tablesieve.queries.tables import table_path
+from tablesieve.sources.scratch import scratch_path
 
 TRAINING_MIX = Recipe(weights=(3, 1, 2), volume=1.5, max_epochs=2)
 
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
+
+URL_RULES = (
+    (ALLOW, "org/"),
+    (BLOCK, "example.org/es/"),
+    (BLOCK, "example.org/en/1"),
+    (ALLOW, "com/fr/"),
+    (BLOCK, "com/de/"),
+)
+
 
 def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
-    ``benchmark`` (item_id, text) or ``pages`` (page_id, url, html)."""
+    """The named table, with all the columns it has."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, and its length in code points."""
+    texts = extract_main_text(load_corpus_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict under ``URL_RULES``. What no rule fits is allowed."""
+    return judge_urls(load_corpus_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A quarter of them is ``held_out`` of training, to measure accuracy."""
+    docs = load_corpus_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    predictions = LanguageIdentifier.fit(docs.where(~held_out)).predict(docs)
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "lang_share")
+
+
 def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures and verdict, with its source as its host."""
     return judge_documents(load_corpus_table(spark, data_dir, "documents")).drop("key")
 
 
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's weight and place in a draw towards those labelled good and not toxic.
+
+    The draw takes the share of the corpus that is good according to the labels; without labels, all of it.
+    """
+    docs, labels = (load_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    exemplary = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id").distinct()
+    model = ImportanceModel.fit(lookup(docs.select("doc_id", "text"), exemplary, ["doc_id"], "left_semi"), docs)
+    good_share = labels.agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0]
+    return resample(docs, model, round(good_share * docs.count())).drop("key")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's overlap with the benchmark, with a digest of the ids of the items it holds."""
+    found = find_contamination(*(load_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes of each document."""
     return plan_mix(load_corpus_table(spark, data_dir, "documents"), TRAINING_MIX)
+
+
+def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents written as a token store, and each one's place and checksum as read back from it."""
+    return store_tokens(load_corpus_table(spark, data_dir, "documents"), scratch_path(spark, "tokens"))
+
+
+def store_tokens(docs: DataFrame, path: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write a token store at ``path`` and return ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` from its files.
+
+    ``tokenizer_dir`` holds ``TOKENIZER_FILE``, and defaults to the environment's ``TOKENIZER_DIR``.
+    """
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    write_token_store(docs, path, tokenizer_file, END_OF_DOCUMENT, by_word=True)
+    stored = read_token_store(docs.sparkSession, path, as_bytes=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
