@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesieve.functions.names import column, quoted
@@ -22,10 +22,15 @@ ROWS_PER_SALT = 2_000_000
 _HOT_KEYS = 10_000
 
 
+def row_bytes(df: DataFrame) -> Column:
+    """The size in memory of one row of a narrow table."""
+    text = F.concat_ws("", *[column(name).cast("string") for name in df.columns])
+    return F.octet_length(text) + ROW_OVERHEAD_BYTES
+
+
 def measure_bytes(df: DataFrame) -> int:
     """The size of a narrow table in memory, measured over all its rows."""
-    text = F.concat_ws("", *[column(name).cast("string") for name in df.columns])
-    return df.agg(F.zeroifnull(F.sum(F.octet_length(text) + ROW_OVERHEAD_BYTES))).first()[0]
+    return df.agg(F.zeroifnull(F.sum(row_bytes(df)))).first()[0]
 
 
 def lookup(
@@ -33,7 +38,7 @@ def lookup(
     table: DataFrame,
     on: Sequence[str],
     how: str = "left",
-    table_bytes: int | None = None,
+    table_bytes: float | None = None,
     row_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` with a ``table`` that has one row per key, as a left, inner, semi or anti join.
