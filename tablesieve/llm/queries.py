@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from tablesieve.llm.decontamination import find_contamination
 from tablesieve.llm.html_extraction import extract_main_text
 from tablesieve.llm.importance import ImportanceModel, resample
+from tablesieve.llm.jaccard_join import similarity_classes
 from tablesieve.llm.language_id import LanguageIdentifier
 from tablesieve.llm.mixing import Recipe, plan_mix
 from tablesieve.llm.quality_rules import judge_documents
+from tablesieve.llm.substring_dedup import remove_repeated_passages
 from tablesieve.llm.token_store import read_token_store, write_token_store
 from tablesieve.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from tablesieve.operators.joins import lookup
@@ -76,6 +78,16 @@ def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample(docs, model, round(good_share * docs.count())).drop("key")
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a Jaccard similarity of 0.8 on shingles of five words."""
+    return similarity_classes(load_corpus_table(spark, data_dir, "documents")).drop("key")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without its passages of 50 words or more that repeat earlier ones, and what was removed."""
+    return remove_repeated_passages(load_corpus_table(spark, data_dir, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's overlap with the benchmark, with a digest of the ids of the items it holds."""
     found = find_contamination(*(load_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
