@@ -7,26 +7,22 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, chain, groupby, repeat
+from itertools import batched, chain, repeat
 from typing import Any
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablesieve.functions.names import quoted
-from tablesieve.operators.joins import lookup, measure_bytes
 from tablesieve.sources.scratch import checkpoint
 
 Batches = Iterable[pa.RecordBatch]
 Record = dict[str, Any]
-
-# A key with more different rows than this goes through the combiner before it reaches the reducer.
-MAX_GROUP_ROWS = 100_000
+CountedRows = Iterator[tuple[tuple, int]]
 
 _OUTPUT_BATCH_ROWS = 10_000
 
@@ -36,22 +32,29 @@ _PICKLING_LOCK = threading.Lock()
 
 @dataclass(frozen=True)
 class Group:
-    """The rows of one key: all of them for a reducer, and an unbroken slice of them for a combiner.
+    """All rows of one key.
 
-    ``rows`` gives each different row once, as the tuple of its other columns with its number of
-    copies, in ascending order with null first. It can be read once, and is never held in memory.
-    ``row_count`` and the non-null ``filled_counts`` per column are those of the whole key, and
-    ``rows_before`` is the number of its rows that precede the slice.
+    ``rows`` gives each different row once, in any order, as the tuple of its other columns with its number
+    of copies. It can be read once, and is never held in memory.
     """
 
     key: tuple
+    rows: CountedRows
+
+
+@dataclass(frozen=True)
+class Slice(Group):
+    """An unbroken part of a key's rows in ascending order, null first, and its place among them.
+
+    ``row_count`` and the non-null ``filled_counts`` per column are those of the whole key.
+    """
+
+    rows_before: int
     row_count: int
     filled_counts: Sequence[int]
-    rows_before: int
-    rows: Iterator[tuple[tuple, int]]
 
 
-GroupFunction = Callable[[Group], Iterable[tuple]]
+Reducer = Callable[[Group], Iterable[tuple]]
 
 
 def map_batches(
@@ -71,82 +74,71 @@ def map_rows(df: DataFrame, fn: Callable[[Record], Iterable[tuple]], schema: Str
     return map_batches(df, partial(_run_mapper, fn=fn, schema=_arrow_schema(schema)), schema, uses=[fn])
 
 
-def reduce_groups(
-    df: DataFrame,
-    keys: Sequence[str],
-    fn: GroupFunction,
-    schema: StructType | str,
-    combiner: GroupFunction | None = None,
-) -> DataFrame:
+def reduce_groups(df: DataFrame, keys: Sequence[str], fn: Reducer, schema: StructType | str) -> DataFrame:
     """Turn each key's rows, given to ``fn`` as a ``Group``, into tuples that fit ``schema``.
 
-    Equal rows are counted across the whole cluster first, so select just the columns that the reducer
-    needs. A key that still has more than ``MAX_GROUP_ROWS`` rows is cut into ordered slices for many
-    tasks. There ``combiner`` shrinks each slice to a few tuples of key, other columns and copies that
-    are equivalent for the reducer.
+    Equal rows are counted across the cluster first, so select just the columns that ``fn`` needs. One task
+    reads all different rows of a key; where that can be too many, use ``reduce_in_slices``.
     """
-    key_cols = list(map(quoted, keys))
-    value_cols = [quoted(name) for name in df.columns if name not in keys]
-    rows = df.groupBy(*key_cols, *value_cols).agg(F.count("*").alias("_copies"))
-    if combiner:
-        rows = _combine_hot_keys(checkpoint(rows), key_cols, value_cols, combiner)
-    totals = [total.over(Window.partitionBy(*key_cols)) for total in _totals(value_cols)]
-    return _call_per_group(rows.withColumn("_counts", F.array(F.lit(0), *totals)), key_cols, value_cols, fn, schema)
+    values = [name for name in df.columns if name not in keys]
 
+    def reduce(key: tuple, batches: Batches) -> Iterable[tuple]:
+        return fn(Group(key, _counted_rows(batches, values)))
 
-def _totals(value_cols: Sequence[str]) -> list[Column]:
-    """Aggregates: the number of rows, and of non-null cells in each column."""
-    return [F.sum("_copies"), *(F.expr(f"sum(if({name} IS NULL, 0, _copies))") for name in value_cols)]
+    return _call_per_group(_count_copies(df).groupBy(*map(quoted, keys)), reduce, schema, uses=fn)
 
 
-def _combine_hot_keys(
-    rows: DataFrame, key_cols: Sequence[str], value_cols: Sequence[str], combiner: GroupFunction
+def reduce_in_slices(
+    df: DataFrame,
+    keys: Sequence[str],
+    summarise: Callable[[Slice], Iterable[tuple]],
+    summary_schema: StructType | str,
+    merge: Reducer,
+    schema: StructType | str,
 ) -> DataFrame:
-    """The rows, with those of oversized keys replaced by what the combiner makes of their slices."""
+    """Reduce every key in two steps, so that a key of any size is spread over the cluster.
+
+    The table is sorted into ranges, which cut a large key into slices. ``summarise`` turns each ``Slice``
+    into a few tuples of ``summary_schema``, which has the key columns, and ``merge`` reduces those.
+    """
+    key_cols, values = list(map(quoted, keys)), [name for name in df.columns if name not in keys]
     # As a struct, a null key joins like any other.
-    keyed = rows.withColumn("_key", F.struct(*key_cols))
-    hot_keys = keyed.groupBy("_key").agg((F.count("*") > MAX_GROUP_ROWS).alias("_hot")).where("_hot")
-    if not (size := measure_bytes(hot_keys)):
-        return rows
-    marked = lookup(keyed, checkpoint(hot_keys), ["_key"], table_bytes=size)
-    sliced = checkpoint(marked.where("_hot").orderBy("_key", *value_cols).withColumn("_slice", F.spark_partition_id()))
+    places = {"_key": F.struct(*key_cols), "_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    rows = checkpoint(_count_copies(df).orderBy(*key_cols, *map(quoted, values)).withColumns(places))
 
+    sums = [F.sum("_copies"), *(F.sum(F.when(F.isnull(quoted(name)), 0).otherwise(F.col("_copies"))) for name in values)]
+    totals = [F.sum(F.get("_sums", index)) for index in range(len(sums))]
+    # These windows hold one row for each slice of a key.
     whole_key = Window.partitionBy("_key")
-    earlier_slices = whole_key.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    totals = [F.sum(F.get("_totals", index)) for index in range(len(value_cols) + 1)]
-    counts = F.array(F.coalesce(totals[0].over(earlier_slices), F.lit(0)), *[t.over(whole_key) for t in totals])
-    slices = sliced.groupBy("_key", "_slice").agg(F.array(*_totals(value_cols)).alias("_totals"))
-    sliced = sliced.join(slices.withColumn("_counts", counts), ["_key", "_slice"])
-    combined = _call_per_group(sliced, key_cols, value_cols, combiner, rows.schema, within=["_slice"])
-    return marked.where("_hot IS NULL").drop("_key", "_hot").unionByName(combined)
-
-
-def _call_per_group(
-    rows: DataFrame,
-    key_cols: Sequence[str],
-    value_cols: Sequence[str],
-    fn: GroupFunction,
-    schema: StructType | str,
-    within: Sequence[str] = (),
-) -> DataFrame:
-    """Stream each group to ``fn`` in order. ``_counts`` holds its rows before and then its ``_totals``."""
-    in_order = Window.partitionBy(*key_cols, *within).orderBy(*value_cols, "_copies")
-    # Only a group's first row carries the counts, and so marks its start. The others get an empty list,
-    # because Spark takes quadratic time to send a run of null lists through Arrow.
-    counts = F.when(F.row_number().over(in_order) == 1, F.col("_counts")).otherwise(F.array())
-    in_sequence = rows.withColumn("_counts", counts).sortWithinPartitions(
-        *key_cols, *within, *value_cols, F.size("_counts").desc()
-    )
-    run = partial(_run_reducer, fn=fn, key_width=len(key_cols), schema=_arrow_schema(schema))
-    return map_batches(in_sequence.select(*key_cols, *value_cols, "_copies", "_counts"), run, schema, uses=[fn])
+    before = totals[0].over(whole_key.orderBy("_slice")) - F.get("_sums", 0)
+    slices = rows.groupBy("_key", "_slice").agg(F.array(*sums).alias("_sums"))
+    slices = slices.select("_key", "_slice", F.array(before, *[total.over(whole_key) for total in totals]).alias("_counts"))
 
+    def reduce(_: tuple, batches: Batches) -> Iterable[tuple]:
+        ordered = pa.Table.from_batches(batches).sort_by("_serial")
+        *key, (rows_before, row_count, *filled) = (ordered[name][0].as_py() for name in (*keys, "_counts"))
+        return summarise(Slice(tuple(key), _counted_rows(ordered.to_batches(), values), rows_before, row_count, filled))
 
-def _run_mapper(batches: Batches, fn: Callable, schema: pa.Schema) -> Batches:
-    return _to_batches(chain.from_iterable(map(fn, _records(batches))), schema)
+    placed = rows.join(slices, ["_key", "_slice"]).groupBy("_key", "_slice")
+    return reduce_groups(_call_per_group(placed, reduce, summary_schema, uses=summarise), keys, merge, schema)
+
+
+def _count_copies(df: DataFrame) -> DataFrame:
+    return df.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias("_copies"))
 
 
-def _run_reducer(batches: Batches, fn: Callable, key_width: int, schema: pa.Schema) -> Batches:
-    return _to_batches(chain.from_iterable(map(fn, _groups(batches, key_width))), schema)
+def _call_per_group(groups: GroupedData, reduce: Callable, schema: StructType | str, uses: Callable) -> DataFrame:
+    arrow_schema = _arrow_schema(schema)
+
+    def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _to_batches(reduce(tuple(part.as_py() for part in key), batches), arrow_schema)
+
+    with _PICKLING_LOCK, _pickled_by_value([run, uses]):
+        return groups.applyInArrow(run, schema)
+
+
+def _run_mapper(batches: Batches, fn: Callable, schema: pa.Schema) -> Batches:
+    return _to_batches(chain.from_iterable(map(fn, _records(batches))), schema)
 
 
 def _records(batches: Batches) -> Iterator[Record]:
@@ -156,25 +148,10 @@ def _records(batches: Batches) -> Iterator[Record]:
             yield dict(zip(names, row, strict=True))
 
 
-def _groups(batches: Batches, key_width: int) -> Iterator[Group]:
-    def runs() -> Iterator[tuple[tuple, Iterable]]:
-        """Each batch cut where a group starts, every piece with its group's key and counts."""
-        heading = None
-        for batch in batches:
-            *cells, copies, counts = batch.columns
-            values = zip(*map(_to_list, cells[key_width:]), strict=True) if cells[key_width:] else repeat(())
-            rows = list(zip(values, _to_list(copies), strict=False))
-            done = 0
-            for start in pc.indices_nonzero(counts.value_lengths()).to_pylist():
-                if start:
-                    yield heading, rows[done:start]
-                heading = (tuple(key[start].as_py() for key in cells[:key_width]), *counts[start].as_py())
-                done = start
-            if rows:
-                yield heading, rows[done:]
-
-    for (key, rows_before, row_count, *filled_counts), pieces in groupby(runs(), key=lambda run: run[0]):
-        yield Group(key, row_count, filled_counts, rows_before, chain.from_iterable(rows for _, rows in pieces))
+def _counted_rows(batches: Batches, names: Sequence[str]) -> CountedRows:
+    for batch in batches:
+        values = zip(*[_to_list(batch[name]) for name in names], strict=True) if names else repeat(())
+        yield from zip(values, _to_list(batch["_copies"]), strict=False)
 
 
 def _to_list(values: pa.Array) -> list:

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 
 from tablesieve.operators.cleaning import cast_numeric
-from tablesieve.operators.user_code import Group, Record, map_rows, reduce_groups
+from tablesieve.operators.user_code import Group, Record, Slice, map_rows, reduce_in_slices
 
 
 def fitted_options(listings: DataFrame) -> DataFrame:
@@ -16,12 +16,11 @@ def fitted_options(listings: DataFrame) -> DataFrame:
 
 def seller_prices(listings: DataFrame) -> DataFrame:
     """Each seller's numbers of listings and priced listings, and the lowest, median and highest price."""
-    schema = (
-        "seller_id string, row_count bigint, priced_rows bigint, "
-        "min_price double, median_price double, max_price double"
-    )
+    counts = "seller_id string, row_count bigint, priced_rows bigint"
+    summary_schema = f"{counts}, lowest double, lower_middle double, upper_middle double, highest double"
+    schema = f"{counts}, min_price double, median_price double, max_price double"
     prices = cast_numeric(listings.select("seller_id", "price"), ["price"])
-    return reduce_groups(prices, ["seller_id"], price_statistics, schema, combiner=decisive_prices)
+    return reduce_in_slices(prices, ["seller_id"], decisive_prices, summary_schema, price_statistics, schema)
 
 
 def quoted_options(listing: Record) -> Iterator[tuple]:
@@ -31,40 +30,22 @@ def quoted_options(listing: Record) -> Iterator[tuple]:
         yield listing["listing_id"], position, option
 
 
-def price_statistics(seller: Group) -> Iterator[tuple]:
-    """Reducer: exact order statistics from one pass over the ascending prices, in constant memory."""
-    wanted = _decisive_ranks(seller)
-    found = {rank: price for price, ranks in _ranked_prices(seller) for rank in wanted if rank in ranks}
-    (priced,) = seller.filled_counts
-    if not priced:
-        yield *seller.key, seller.row_count, 0, None, None, None
-        return
-    lowest, lower_middle, upper_middle, highest = (found[rank] for rank in wanted)
-    yield *seller.key, seller.row_count, priced, lowest, lower_middle / 2 + upper_middle / 2, highest
-
-
-def decisive_prices(part: Group) -> Iterator[tuple]:
-    """Combiner: keep the prices at the decisive ranks, and count all others as the next price that is kept."""
-    wanted = _decisive_ranks(part)
-    price, pending = None, 0
-    for price, ranks in _ranked_prices(part):
-        pending += len(ranks)
-        if price is None or any(rank in ranks for rank in wanted):
-            yield *part.key, price, pending
-            pending = 0
-    if pending:
-        yield *part.key, price, pending
-
-
-def _decisive_ranks(seller: Group) -> list[int]:
-    """Where the lowest, the two middle and the highest price stand. Unpriced rows come first."""
-    (priced,) = seller.filled_counts
-    unpriced = seller.row_count - priced
-    return [unpriced + rank for rank in (0, (priced - 1) // 2, priced // 2, priced - 1)]
+def decisive_prices(part: Slice) -> Iterator[tuple]:
+    """First step: the seller's lowest, two middle and highest price, as far as they lie in this slice."""
+    (priced,) = part.filled_counts
+    # Unpriced rows come first.
+    ranks = [part.row_count - priced + rank for rank in (0, (priced - 1) // 2, priced // 2, priced - 1)]
+    found, passed = {}, part.rows_before
+    for (price,), copies in part.rows:
+        found |= {rank: price for rank in ranks if passed <= rank < passed + copies}
+        passed += copies
+    yield *part.key, part.row_count, priced, *map(found.get, ranks)
 
 
-def _ranked_prices(seller: Group) -> Iterator[tuple[float | None, range]]:
-    passed = seller.rows_before
-    for (price,), copies in seller.rows:
-        yield price, range(passed, passed + copies)
-        passed += copies
+def price_statistics(seller: Group) -> Iterator[tuple]:
+    """Second step: the exact order statistics, from what the seller's slices have found."""
+    columns = zip(*(summary for summary, _ in seller.rows), strict=True)
+    row_count, priced, lowest, lower_middle, upper_middle, highest = (
+        next((value for value in values if value is not None), None) for values in columns
+    )
+    yield *seller.key, row_count, priced, lowest, lower_middle / 2 + upper_middle / 2 if priced else None, highest

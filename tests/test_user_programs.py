@@ -1,7 +1,5 @@
 import random
-from ast import literal_eval
 from collections import Counter
-from itertools import accumulate
 from statistics import median
 
 import pytest
@@ -21,12 +19,13 @@ def repeat_id(row):
 
 
 def describe_group(group):
-    yield *group.key, group.row_count, str(list(group.rows))
+    rows = sorted(group.rows, key=lambda row: [value or 0 for value in row[0]])
+    yield *group.key, sum(copies for _, copies in rows), str(rows)
 
 
 def first_row_only(group):
     (value,), _ = next(group.rows)
-    yield *group.key, value
+    yield *group.key, value % 3
 
 
 def fail_on_first_attempt(row):
@@ -60,31 +59,35 @@ def test_a_table_of_keys_alone_can_be_reduced(spark):
     assert rows_of(groups) == [("a", 2, "[((), 2)]"), ("b", 1, "[((), 1)]")]
 
 
-def test_a_reducer_may_stop_reading_early(spark):
+def test_a_reducer_may_stop_reading_early(spark, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     df = spark.range(100).selectExpr("id % 3 AS key", "id")
     firsts = user_code.reduce_groups(df, ["key"], first_row_only, "key bigint, id bigint")
     assert rows_of(firsts) == [(0, 0), (1, 1), (2, 2)]
 
 
-def one_row_per_slice(part):
-    yield *part.key, part.rows_before, sum(copies for _, copies in part.rows)
+def sum_slice(part):
+    values = [value for (value,), copies in part.rows for _ in range(copies)]
+    assert values == list(range(part.rows_before, part.rows_before + len(values)))
+    yield *part.key, len(values), sum(values)
+
+
+def mean_of_slices(group):
+    sizes, sums = zip(*[summary for summary, copies in group.rows for _ in range(copies)], strict=True)
+    yield *group.key, sum(sums) / sum(sizes), max(sizes)
 
 
-def test_a_key_with_many_different_rows_is_combined_in_ordered_slices(spark, settings, monkeypatch):
+def test_a_very_large_key_is_spread_in_ordered_slices_and_its_mean_is_exact(spark, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    monkeypatch.setattr(user_code, "MAX_GROUP_ROWS", 100)
-    df = spark.range(8002).selectExpr("if(id < 2, 'cold', NULL) AS key", "id")
-    schema = "key string, size bigint, rows string"
-    hot, cold = rows_of(user_code.reduce_groups(df, ["key"], describe_group, schema, one_row_per_slice))
-    starts, sizes = zip(*[(start, size) for (start,), size in literal_eval(hot[2])], strict=True)
-    assert [*starts, 8000] == [0, *accumulate(sizes)] and max(sizes) < 2000
-    assert cold == ("cold", 2, "[((0,), 1), ((1,), 1)]")
+    df = spark.range(300_003).selectExpr("if(id > 300000, 'cold', NULL) AS key", "id % 300001 AS value")
+    schemas = "key string, size bigint, total bigint", "key string, mean double, largest_slice bigint"
+    hot, cold = rows_of(user_code.reduce_in_slices(df, ["key"], sum_slice, schemas[0], mean_of_slices, schemas[1]))
+    assert hot[:2] == (None, 150_000.0) and hot[2] < 75_000
+    assert cold[:2] == ("cold", 0.5)
 
 
-@pytest.mark.parametrize("max_group_rows", [2, 1000])
-def test_medians_are_exact_across_batches_and_slices(spark, settings, monkeypatch, join_strategy, max_group_rows):
+def test_medians_are_exact_across_batches_and_slices(spark, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    monkeypatch.setattr(user_code, "MAX_GROUP_ROWS", max_group_rows)
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     rng = random.Random(2)
     prices = {str(size): [float(rng.randrange(-5, 40)) for _ in range(size)] for size in (1, 2, 3, 10, 101, 500)}
