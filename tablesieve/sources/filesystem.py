@@ -51,7 +51,7 @@ class Location:
         return sorted(entry.getPath().getName() for entry in self._filesystem.listStatus(self._path))
 
     def move_to(self, target: "Location") -> None:
-        """Rename this file, never over an existing one."""
+        """Rename this file or folder, never over an existing one."""
         if target.exists():
             raise FileExistsError(target.url)
         if not self._filesystem.rename(self._path, target._path):

@@ -17,15 +17,12 @@ LINE_SCHEMA = "line_id bigint, file_name string, line string"
 # Quotes are doubled, a backslash is ordinary text, and white space around cells counts.
 CSV_DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
-# By default Spark never cuts a file into splits smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_TINY_BYTES = 2**20
-
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Text files as a line table: ``line_id``, ``file_name`` and ``line``.
@@ -77,15 +74,3 @@ def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def use_all_cores(df: DataFrame, unique_col: str) -> DataFrame:
-    """Spread an input that is too small to get a split for every core, ahead of costly work per row.
-
-    A large input is never shuffled here, nor is one so tiny that the shuffle would cost more.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return df.repartition(cores, unique_col) if _TINY_BYTES < size < cores * _SMALLEST_SPLIT_BYTES / 2 else df

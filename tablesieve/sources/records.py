@@ -15,7 +15,7 @@ from tablesieve.functions.names import quoted
 from tablesieve.functions.parsing import to_type
 from tablesieve.functions.text import is_blank, split_plain, split_quoted, strip
 from tablesieve.functions.wide import Rule, map_cells
-from tablesieve.sources.readers import read_lines, use_all_cores
+from tablesieve.sources.readers import read_lines
 
 
 def strip_lines(lines: DataFrame) -> DataFrame:
@@ -82,8 +82,8 @@ def type_fields(
 
 
 def split_csv(lines: DataFrame) -> DataFrame:
-    """Add the quoted-CSV ``fields`` to a line table of wide records, using all cores."""
-    return split_fields(use_all_cores(lines, "line_id"), quotes=True)
+    """Add the quoted-CSV ``fields`` to a line table."""
+    return split_fields(lines, quotes=True)
 
 
 def csv_records(lines: DataFrame, header_marker: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Intermediate results that survive the loss of an executor."""
 
+import atexit
 import itertools
+import shutil
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,9 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_single_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        fallback = Location(spark, Path(tempfile.gettempdir()).as_uri()).new_folder("tablesieve")
-        fallback.remove_on_exit()
-        folder = fallback.url
+        folder = tempfile.mkdtemp(prefix="tablesieve-")
+        atexit.register(lambda: shutil.rmtree(folder, ignore_errors=True))
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -6,6 +6,7 @@ which Spark's readers ignore. So a failed rerun leaves the earlier output as it
 in the folder are never touched.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -16,6 +17,9 @@ from tablesieve.functions.text import join_cells
 from tablesieve.sources.filesystem import SUCCESS_MARKER, Location
 from tablesieve.sources.readers import CSV_DIALECT, read_parquet
 
+# On an object store every move is a copy, so many run at once.
+_PARALLEL_MOVES = 32
+
 
 def write_lines(lines: DataFrame, path: str, replace: bool = False) -> None:
     """Write a table of one text column, a line for each row that is not null."""
@@ -65,14 +69,16 @@ def _save(writer: DataFrameWriter, target: Location, replace: bool) -> None:
         writer.save(fresh.url)
         replaced = target.new_folder(f"_replaced-{datetime.now(UTC):%Y%m%dT%H%M%S}")
         # The marker leaves first and arrives last, so a half-swapped folder never looks complete.
-        for name in _output_files(target):
-            (target / name).move_to(replaced / name)
-        for name in reversed(_output_files(fresh)):
-            (fresh / name).move_to(target / name)
+        if target.is_complete():
+            (target / SUCCESS_MARKER).move_to(replaced / SUCCESS_MARKER)
+        _move_parts(target, replaced)
+        _move_parts(fresh, target)
+        (fresh / SUCCESS_MARKER).move_to(target / SUCCESS_MARKER)
     finally:
         pending.remove()
 
 
-def _output_files(folder: Location) -> list[str]:
-    """The files that Spark wrote into a folder, the success marker first."""
-    return [name for name in folder.names() if name == SUCCESS_MARKER or name.startswith("part-")]
+def _move_parts(source: Location, target: Location) -> None:
+    parts = [name for name in source.names() if name.startswith("part-")]
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        list(pool.map(lambda name: (source / name).move_to(target / name), parts))

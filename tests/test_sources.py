@@ -100,18 +100,23 @@ def test_a_cluster_without_a_shared_folder_is_an_error():
         scratch.shared_folder(cluster)
 
 
-def test_a_single_machine_without_a_shared_folder_makes_its_own(monkeypatch, tmp_path):
+def test_a_single_machine_without_a_shared_folder_makes_its_own_and_removes_it(monkeypatch, tmp_path):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
-    chosen = []
+    chosen, at_exit = [], []
+    monkeypatch.setattr("atexit.register", at_exit.append)
     context = SimpleNamespace(master="local[8]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
     assert [scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))] == chosen
-    assert chosen[0].startswith(str(tmp_path))
+    assert [str(folder) for folder in tmp_path.iterdir()] == chosen
+    at_exit.pop()()
+    assert not list(tmp_path.iterdir())
 
 
-@pytest.mark.parametrize(("row_count", "is_spread"), [(100, False), (200_000, True), (10**10, False)])
-def test_only_inputs_of_a_few_megabytes_are_spread(spark, row_count, is_spread):
-    df = spark.range(row_count, numPartitions=1)
-    assert (readers.use_all_cores(df, "id") is not df) == is_spread
+def test_tables_staged_for_a_block_go_when_it_ends(spark):
+    with scratch.staging(spark) as keep:
+        staged = keep(spark.range(3))
+        files = staged.inputFiles()
+        assert sorted(values_of(staged)) == [0, 1, 2]
+    assert files and not any(Location(spark, file).exists() for file in files)
 
 
 class TestKeyedTable:
