@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # From here on every double is a whole number.
 _WHOLE_DOUBLES_FROM = 2.0**52
 
+# Prints the shortest digits of a double, which Java's own conversion does only from version 19. Spark ships it.
+_SHORTEST_DIGITS = "com.fasterxml.jackson.core.io.schubfach.DoubleToDecimal"
+
 
 def finite_or_null(number: Column) -> Column:
     """The floating-point number, or null in place of NaN and the infinities."""
@@ -45,10 +48,13 @@ def ratio_or_zero(part: Column, whole: Column) -> Column:
 
 
 def short_decimal(rounded: Column) -> Column:
-    """A number of whole hundredths as text: no exponent, and two decimals or one if the second is zero."""
+    """A number of whole hundredths as text, with two decimals or one if the second is zero.
+
+    From 1e16 on it has an exponent instead, and the fewest digits that identify the double.
+    """
     size = F.abs(rounded)
     hundredths = F.rint(size % 1 * 100).cast("int")
     decimals = F.left(F.lpad(hundredths.cast("string"), 2, "0"), F.when(hundredths % 10 == 0, 1).otherwise(2))
     text = F.concat(F.when(rounded < 0, "-").otherwise(""), F.floor(size).cast("string"), F.lit("."), decimals)
-    # format_string is far slower, and exact in its first 15 digits only.
-    return F.when(size < 2.0**63, text).when(rounded.isNotNull(), F.format_string("%.1f", rounded))
+    shortest = F.java_method(F.lit(_SHORTEST_DIGITS), F.lit("toString"), rounded)
+    return F.when(size < 1e16, text).when(rounded.isNotNull(), F.regexp_replace(shortest, r"(\.0)?E", "e+"))

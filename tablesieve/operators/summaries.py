@@ -54,7 +54,9 @@ def daily_return(
 
 def mid_price(df: DataFrame, first: str, second: str, into: str = "mid_price") -> DataFrame:
     """Add the mean of two prices in the same row; null if either is."""
-    return df.withColumn(into, (column(first) + column(second)) / 2)
+    one, other = column(first), column(second)
+    # Halving first would lose the smallest numbers, so it is done only where the sum overflows.
+    return df.withColumn(into, F.coalesce(finite_or_null((one + other) / 2), one / 2 + other / 2))
 
 
 def format_rows(df: DataFrame, template: str, into: str = "line") -> DataFrame:

@@ -49,14 +49,16 @@ GROUP BY 1"""
 
 PRICES = f"""(
     SELECT line_id, f, f[1] AS symbol, f[2] AS trade_date, {number("f[3]")} AS open, {number("f[6]")} AS close,
-        (close - open) / nullif(open, 0) * 100 AS yield_pct, (open + close) / 2 AS mid_price
+        (close - open) / nullif(open, 0) * 100 AS yield_pct,
+        if(isinf(open + close), open / 2 + close / 2, (open + close) / 2) AS mid_price
     FROM (SELECT line_id, string_split({stripped("line")}, ',') AS f FROM stock_lines)
     WHERE f <> [''])"""
 
 STOCK_DAILY_YIELD = f"""
 SELECT symbol, trade_date, CASE WHEN isfinite(rounded) THEN rounded END AS yield_pct,
     'Stock name: ' || symbol || '     Date: ' || trade_date || '     Today''s yield: '
-        || regexp_replace(printf('%.2f', yield_pct), '0$', '') || ' %' AS report_line
+        || if(abs(yield_pct) < 1e16, regexp_replace(printf('%.2f', yield_pct), '0$', ''), yield_pct::VARCHAR)
+        || ' %' AS report_line
 FROM (
     SELECT f[1] AS symbol, f[2] AS trade_date, {number("f[3]")} AS open, {number("f[6]")} AS close,
         floor((close - open) / nullif(open, 0) * 100 * 100 + 0.5) / 100 AS rounded

@@ -1,7 +1,6 @@
 """Small tools that the tests share."""
 
 import math
-import re
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -9,10 +8,6 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from tablesieve.sources.readers import local_table
-from tests.odd_tables import TABLES
-
-# Engines write a double of this size with different trailing digits, so it is compared by its value.
-_HUGE_PERCENTAGE = re.compile(r"[0-9]{19,}\.0(?= %$)")
 
 
 def table(spark: SparkSession, schema: str, *rows) -> DataFrame:
@@ -48,10 +43,9 @@ def written_lines(folder: Path | str) -> list[str]:
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
@@ -84,6 +78,4 @@ def _sorted(rows: Iterable[tuple]) -> list[tuple]:
 def _same_value(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(a) and math.isnan(b))
-    if isinstance(a, str) and isinstance(b, str) and a != b:
-        a, b = (_HUGE_PERCENTAGE.sub(lambda match: repr(float(match[0])), text) for text in (a, b))
     return a == b and type(a) is type(b)

@@ -115,7 +115,8 @@ def test_finite_or_null(spark):
 
 def test_short_decimal(spark):
     expected = {-0.07: "-0.07", 2.5: "2.5", 0.0: "0.0", 0.29: "0.29", 12345678.9: "12345678.9", None: None}
-    assert_maps(spark, arithmetic.short_decimal, expected | {1e20: "100000000000000000000.0"}, "double")
+    huge = [1e16 - 2, 1e16, -1.25e19, 2e23, 1e23, 2.0**63, 1.7e308, *(1.37**power for power in range(120, 400))]
+    assert_maps(spark, arithmetic.short_decimal, expected | {number: repr(number) for number in huge}, "double")
 
 
 def test_exact_sum_overflows_only_in_its_total(spark):
