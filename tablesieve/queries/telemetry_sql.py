@@ -17,7 +17,8 @@ def cleaned(fitted_on: str, applied_to: str, carry: str) -> str:
     """One table's rows, cleaned by another's statistics: ``carry``, ``joined_levels`` and the numerics."""
     levels = each(lambda name: f"if('{name}' IN survivors, {collapsed(name)}, NULL)", CATEGORICALS)
     numerics = each(lambda name: f"if('{name}' IN survivors, {name}, NULL) AS {name}", NUMERICS)
-    filled = each(lambda name: f"('{name}' NOT IN survivors OR NOT isnan({name}::DOUBLE))", NUMERICS, " AND ")
+    # NaN is told by its text, because Parquet statistics, which leave it out, can make DuckDB skip isnan.
+    filled = each(lambda name: f"('{name}' NOT IN survivors OR {name}::VARCHAR NOT LIKE '%nan')", NUMERICS, " AND ")
     return f"""(
         WITH {kept_levels(fitted_on, CATEGORICALS)},
         screened AS (
