@@ -18,7 +18,8 @@ class LevelStore:
     """The level table of all deliveries so far, with the ``first_day`` and ``last_day`` of each level.
 
     A delivery is all rows of one calendar day. It counts once however often it is merged, and the
-    order of deliveries does not matter. A stopped merge leaves the store as it was.
+    order of deliveries does not matter. A stopped merge leaves the store as it was. A day's counts cannot
+    be taken out again, so a merged day that comes back with another number of rows is an error.
     """
 
     def __init__(self, spark: SparkSession, path: str, cols: Sequence[str]):
@@ -29,16 +30,21 @@ class LevelStore:
         """The level table of all merged deliveries."""
         return self._table.read().where(F.col("column_name") != _DAY)
 
-    def merged_days(self) -> list[date]:
-        """The days whose deliveries have been merged, in order."""
+    def merged_days(self) -> dict[date, int]:
+        """The days whose deliveries have been merged, in order, with their numbers of rows."""
         if not self._table.exists():
-            return []
-        days = self._table.read().where(F.col("column_name") == _DAY).select("first_day")
-        return sorted(row.first_day for row in days.collect())
+            return {}
+        days = self._table.read().where(F.col("column_name") == _DAY).select("first_day", "row_count")
+        return dict(sorted(days.collect()))
 
     def merge(self, rows: DataFrame, day: Column) -> None:
         """Count the deliveries in ``rows`` that are new, and upsert the levels that they hold."""
-        unseen = rows.withColumn(_DAY, day).where(~F.col(_DAY).isin(self.merged_days()))
+        merged, rows = self.merged_days(), rows.withColumn(_DAY, day)
+        is_known = F.col(_DAY).isin(list(merged))
+        for known_day, row_count in rows.where(is_known).groupBy(_DAY).count().collect():
+            if row_count != merged[known_day]:
+                raise ValueError(f"{known_day} was merged with {merged[known_day]} rows, but now has {row_count}")
+        unseen = rows.where(~is_known)
         span = {"first_day": F.min(_DAY), "last_day": F.max(_DAY)}
         levels = value_counts(unseen, [*self._cols, _DAY], measures=span)
         if self._table.exists():

@@ -137,7 +137,9 @@ def test_level_store_counts_each_delivery_once_in_any_order(spark, tmp_path):
     store().merge(rows.where(day == friday), day)
     with pytest.raises(Exception, match="made to fail"):
         store().merge(failing(rows), day)
-    assert store().merged_days() == [friday]
+    assert store().merged_days() == {friday: 2}
     store().merge(rows, day)
     store().merge(rows.where(day == monday), day)
+    with pytest.raises(ValueError, match="merged with 1 rows, but now has 3"):
+        store().merge(rows.union(table(spark, "day date, x string", (tuesday, "b"), (tuesday, "b"))), day)
     assert rows_of(store().read()) == [("x", None, 2, tuesday, friday), ("x", "a", 3, monday, friday)]
