@@ -1,6 +1,7 @@
 """Joins against a table of unique keys, of any size and under any skew."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,13 +47,11 @@ def lookup(
     A table within ``BROADCAST_BYTES`` is broadcast; pass ``table_bytes`` if a bound is known already.
     A larger one is shuffled, after a count of the keys has found the hot ones, whose rows are spread
     over several tasks. ``row_keys`` may give the keys of ``rows`` from a cheaper plan for that count.
-    A stream cannot be counted beforehand, so only its batch size limits what one task gets.
+    A stream cannot be counted beforehand, so it is joined batch by batch.
     """
     on = list(on)
     if (measure_bytes(table) if table_bytes is None else table_bytes) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), on, how)
-    if rows.isStreaming:
-        return rows.join(table.hint("merge"), on, how)
 
     key_hash = F.xxhash64(*map(quoted, on))
     hot_keys = checkpoint(
@@ -71,20 +70,45 @@ def lookup(
     return rows.join(table.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+class KeySet(NamedTuple):
+    """The distinct keys of a list, in a table of one column, and a bound on their size."""
+
+    table: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, keys: DataFrame, name: str) -> "KeySet":
+        """The stripped, non-blank keys under ``name``. The bound takes no shuffle to find."""
+        if len(keys.columns) != 1:
+            raise ValueError(f"a key list has one column, not {keys.columns}")
+        key = column(keys.columns[0]).cast("string")
+        return cls(keys.where(~is_blank(key)).select(strip(key).alias(name)).distinct(), measure_bytes(keys))
+
+    def fixed(self) -> "KeySet":
+        """The set computed once and measured exactly, for use in many joins."""
+        table = checkpoint(self.table)
+        return KeySet(table, measure_bytes(table))
+
+    def first_records(self, df: DataFrame, order_by: Sequence[str]) -> DataFrame:
+        """The first row of each listed key. Other rows go before any is grouped."""
+        on = self.table.columns
+        return first_per_key(lookup(df, self.table, on, "left_semi", self.size), on, order_by)
+
+
 def filter_by_keys(df: DataFrame, keys: DataFrame, on: str, unique: bool = False) -> DataFrame:
     """The rows whose column ``on`` is listed in ``keys``, a table of one column.
 
     Keys are stripped, blank ones are ignored, and repeated ones never multiply rows. Set ``unique``
     if no two rows share a value of ``on``, to skip the search for hot keys.
     """
-    key_set, size = _key_set(keys, on)
+    key_set, size = KeySet.of(keys, on)
     row_keys = df.limit(0) if unique else None
     return lookup(df, key_set, [on], "left_semi", size, row_keys).select(*map(quoted, df.columns))
 
 
 def flag_by_keys(df: DataFrame, keys: DataFrame, on: str, flag: str) -> DataFrame:
     """All rows, with a boolean ``flag`` for those that ``filter_by_keys`` would keep."""
-    key_set, size = _key_set(keys, on)
+    key_set, size = KeySet.of(keys, on)
     matched = lookup(df, key_set.withColumn(flag, F.lit(True)), [on], "left", size)
     return matched.select(*map(quoted, df.columns), F.isnotnull(quoted(flag)).alias(flag))
 
@@ -92,21 +116,5 @@ def flag_by_keys(df: DataFrame, keys: DataFrame, on: str, flag: str) -> DataFram
 def lookup_records(
     df: DataFrame, keys: DataFrame, on: str, order_by: Sequence[str], require: Sequence[str] = ()
 ) -> DataFrame:
-    """The first row of each listed key, among the rows that have the ``require`` columns filled.
-
-    Works on streams in update mode, where an earlier row that arrives late replaces a later one.
-    """
-    candidates = drop_incomplete_rows(df, require)
-    key_set, size = _key_set(keys, on)
-    if size <= BROADCAST_BYTES:
-        return first_per_key(candidates.join(F.broadcast(key_set), on, "left_semi"), [on], order_by)
-    # Reducing first leaves no hot key, and the join reuses the reduction's partitioning.
-    return first_per_key(candidates, [on], order_by).join(key_set.hint("merge"), on, "left_semi")
-
-
-def _key_set(keys: DataFrame, name: str) -> tuple[DataFrame, int]:
-    """The distinct keys under ``name``, and a bound on their size that takes no shuffle to find."""
-    if len(keys.columns) != 1:
-        raise ValueError(f"a key list has one column, not {keys.columns}")
-    key = column(keys.columns[0]).cast("string")
-    return keys.where(~is_blank(key)).select(strip(key).alias(name)).distinct(), measure_bytes(keys)
+    """The first row of each listed key, among the rows that have the ``require`` columns filled."""
+    return KeySet.of(keys, on).first_records(drop_incomplete_rows(df, require), order_by)

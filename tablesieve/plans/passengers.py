@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesieve.datasets.passengers import FIELD_NAMES, FIELD_TYPES, KEY
-from tablesieve.functions.arithmetic import round_half_up
+from tablesieve.functions.arithmetic import finite_or_null, round_half_up
 from tablesieve.functions.parsing import to_type
 from tablesieve.functions.text import is_blank
 from tablesieve.operators.cleaning import trim_cells
@@ -34,10 +34,15 @@ def run_ingest(lines: DataFrame, output: str) -> DataFrame:
     return write_parquet(typed, output)
 
 
-def listed_passengers(lines: DataFrame, key_lines: DataFrame) -> DataFrame:
-    """The first entry with an age of each passenger on the key list. Works on a stream of lines too."""
+def entries_with_age(lines: DataFrame) -> DataFrame:
+    """The stripped id, ``line_id`` and ``survived`` of the entries that give an age. Works on streams too."""
     entries = manifest_entries(lines, "age").where(~is_blank(F.col("age"))).select(KEY, "line_id", "survived")
-    return lookup_records(trim_cells(entries, [KEY]), key_lines.select("line"), KEY, order_by=["line_id"])
+    return trim_cells(entries, [KEY])
+
+
+def listed_passengers(lines: DataFrame, key_lines: DataFrame) -> DataFrame:
+    """The first entry with an age of each passenger on the key list."""
+    return lookup_records(entries_with_age(lines), key_lines.select("line"), KEY, order_by=["line_id"])
 
 
 def run_lookup(lines: DataFrame, key_lines: DataFrame, output: str) -> DataFrame:
@@ -50,7 +55,9 @@ def run_lookup(lines: DataFrame, key_lines: DataFrame, output: str) -> DataFrame
 def run_survival_summary(lines: DataFrame, output: str) -> DataFrame:
     """Write the numbers of passengers, survivors, men and women and the mean age as a labelled line."""
     summary = _summarise(manifest_entries(lines, "age"))
-    summary = checkpoint(summary.withColumn("mean_age", round_half_up(F.col("mean_age"), 2)))
+    # A mean so large that rounding overflows has no decimals to lose.
+    mean_age = F.coalesce(finite_or_null(round_half_up(F.col("mean_age"), 2)), "mean_age")
+    summary = checkpoint(summary.withColumn("mean_age", mean_age))
     with_age = summary.withColumn("age", F.coalesce(F.col("mean_age").cast("string"), F.lit("NA")))
     write_lines(format_rows(with_age, _SUMMARY_LINE).select("line"), output, replace=True)
     return summary

@@ -18,11 +18,6 @@ _STARTUP_SETTINGS = {
 WIDE_TABLE_SETTINGS = {
     # The JVM never compiles methods above 8,000 bytes, which fused code for 60 columns exceeds.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Per-key stream state lives on disk, so it may outgrow the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -1,26 +1,27 @@
 """Continuous jobs. Each takes a streaming DataFrame and an output folder, and starts the stream.
 
 None uses a watermark, because a row has to count however late it comes. State therefore has the
-size of the output table: one entry per key.
+size of the output table, one entry per key, and is kept on disk. Joins run batch by batch, where hot
+keys can be counted and spread.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesieve.datasets import listings, passengers, telemetry
+from tablesieve.operators.joins import KeySet
 from tablesieve.operators.profiling import null_ratios
 from tablesieve.operators.rates import target_rate
 from tablesieve.operators.screening import DEFAULT_LIMITS
 from tablesieve.plans.detection import Detector
 from tablesieve.plans.listings import clean_listings
-from tablesieve.plans.passengers import listed_passengers
+from tablesieve.plans.passengers import entries_with_age
 from tablesieve.plans.stocks import PRICE_KEY, latest_figures
 from tablesieve.plans.telemetry import telemetry_records
 from tablesieve.plans.text import word_totals
 from tablesieve.sources.keyed_table import KeyedTable
-from tablesieve.sources.scratch import checkpoint
 from tablesieve.streaming.profile import profile_stream
-from tablesieve.streaming.sinks import StreamJob, append_stream, upsert_stream
+from tablesieve.streaming.sinks import StreamJob, append_batches, append_stream, upsert_stream
 
 
 def start_listing_cleaning(lines: DataFrame, output: str, every: str | None = None) -> StreamJob:
@@ -41,10 +42,21 @@ def start_word_totals(lines: DataFrame, output: str, every: str | None = None) -
 def start_passenger_lookup(
     lines: DataFrame, key_lines: DataFrame, output: str, every: str | None = None
 ) -> StreamJob:
-    """Keep the first entry of each passenger on a fixed key list, even if it arrives after another."""
+    """Keep the first entry of each passenger on a fixed key list, even if it arrives after another.
+
+    The output table is the only state, so nothing is kept of passengers who are not listed.
+    """
     table = KeyedTable(lines.sparkSession, output, [passengers.KEY])
-    # The checkpoint fixes the list for this run, and keeps its batch-only reader out of the stream's plan.
-    return upsert_stream(listed_passengers(lines, checkpoint(key_lines.select("line"))), table, every)
+    listed = KeySet.of(key_lines.select("line"), passengers.KEY).fixed()
+
+    def earlier_than_stored(entries: DataFrame, batch: int) -> DataFrame:
+        firsts = listed.first_records(entries, ["line_id"])
+        if not table.exists(before=batch):
+            return firsts
+        outranked = F.expr(f"old.{passengers.KEY} = new.{passengers.KEY} AND old.line_id <= new.line_id")
+        return firsts.alias("new").join(table.read(before=batch).alias("old"), outranked, "left_anti")
+
+    return upsert_stream(entries_with_age(lines), table, every, earlier_than_stored)
 
 
 def start_stock_yields(lines: DataFrame, output: str, every: str | None = None) -> StreamJob:
@@ -71,4 +83,4 @@ def start_null_monitor(reports: DataFrame, output: str, every: str | None = None
 def start_report_scoring(reports: DataFrame, detector_path: str, output: str, every: str | None = None) -> StreamJob:
     """Append every arriving report with its score from a saved detector."""
     detector = Detector.load(reports.sparkSession, detector_path)
-    return append_stream(detector.score(reports), output, every)
+    return append_batches(reports, detector.score, output, every)

@@ -5,13 +5,26 @@ job again with the same output resumes it. Without ``every``, a job processes wh
 then ends; with an interval such as ``"1 minute"`` it keeps running.
 """
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tablesieve.sources.filesystem import Location
 from tablesieve.sources.keyed_table import KeyedTable
+from tablesieve.sources.readers import local_table
+
+# Per-key state lives on disk, so it may outgrow the executors' heaps. A session's own choice is respected.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -29,10 +42,34 @@ class StreamJob:
 
 def append_stream(rows: DataFrame, output: str, every: str | None = None) -> StreamJob:
     """Append rows to a Parquet table, whose log hides the files of unfinished batches from readers."""
-    query = _start(rows.writeStream.format("parquet").option("path", output), output, every)
+    query = _start(rows.writeStream.format("parquet").option("path", output), output, every, rows.sparkSession)
     return StreamJob(query, lambda: rows.sparkSession.read.schema(rows.schema).parquet(output))
 
 
+def append_batches(
+    rows: DataFrame, transform: Callable[[DataFrame], DataFrame], output: str, every: str | None = None
+) -> StreamJob:
+    """Append what ``transform`` makes of each batch, for work that needs a whole batch, such as counting its keys.
+
+    A batch becomes the Parquet partition ``batch=<number>`` once it is complete, and a replay finds it there.
+    """
+    spark, target = rows.sparkSession, Location(rows.sparkSession, output)
+    schema = transform(local_table(spark, [], rows.schema.toDDL())).schema
+
+    def append(batch: DataFrame, number: int) -> None:
+        if (partition := target / f"batch={number}").exists():
+            return
+        pending = target.new_folder("_pending")
+        try:
+            transform(batch).write.parquet((pending / "rows").url)
+            (pending / "rows").move_to(partition)
+        finally:
+            pending.remove()
+
+    query = _start(rows.writeStream.foreachBatch(append), output, every, spark)
+    return StreamJob(query, lambda: spark.read.schema(schema).parquet(output).drop("batch"))
+
+
 def upsert_stream(
     aggregate: DataFrame,
     table: KeyedTable,
@@ -45,9 +82,18 @@ def upsert_stream(
     """
     writer = aggregate.writeStream.outputMode("update")
     writer = writer.foreachBatch(lambda changes, batch: table.upsert(to_rows(changes, batch), version=batch))
-    return StreamJob(_start(writer, table.path, every), table.read)
+    return StreamJob(_start(writer, table.path, every, aggregate.sparkSession), table.read)
 
 
-def _start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
+def _start(writer: DataStreamWriter, output: str, every: str | None, spark: SparkSession) -> StreamingQuery:
+    """Start a stream. It copies the session's settings as it does, so the session is then put back as it was."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
+    with _STARTING:
+        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, STATE_SETTINGS[key])
+            return writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

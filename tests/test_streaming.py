@@ -5,15 +5,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tablesieve.operators.joins import lookup
 from tablesieve.plans.detection import Detector
 from tablesieve.queries import streams_sql
 from tablesieve.queries.listings import fold_dummies
-from tablesieve.queries.tables import SCHEMAS, load_table
-from tablesieve.session import WIDE_TABLE_SETTINGS
+from tablesieve.queries.tables import SCHEMAS, load_stream, load_table
 from tablesieve.streaming import jobs
 from tablesieve.streaming.profile import profile_stream
+from tablesieve.streaming.sinks import STATE_SETTINGS, append_batches
 from tablesieve.streaming.sources import stream_table
-from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, table
+from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, table, values_of
 
 
 def run_with_interruptions(spark, data_dir: str, name: str, start, folder: Path):
@@ -48,11 +49,25 @@ def test_aggregates_count_every_row_once(spark, odd_dir, tmp_path, name, start,
     assert_matches_sql(run_with_interruptions(spark, odd_dir, name, start, tmp_path), sql, odd_dir)
 
 
-def test_state_on_disk_gives_the_same_totals(spark, settings, odd_dir, tmp_path):
-    for key, value in WIDE_TABLE_SETTINGS.items():
-        settings(key, value)
-    totals = run_with_interruptions(spark, odd_dir, "word_count_lines", jobs.start_word_totals, tmp_path)
-    assert_matches_sql(totals, streams_sql.STREAM_WORD_TOTALS, odd_dir)
+def test_state_is_on_disk_although_the_session_is_left_as_it_was(spark, tiny_dir, tmp_path):
+    job = jobs.start_word_totals(load_stream(spark, tiny_dir, "word_count_lines"), str(tmp_path))
+    assert not any(spark.conf.get(key, None) for key in STATE_SETTINGS)
+    job.result()
+    assert "rocksdbGetCount" in job.query.lastProgress.stateOperators[0].customMetrics
+
+
+@pytest.mark.parametrize("join_strategy", ["shuffled"], indirect=True)
+def test_a_hot_key_of_a_batch_is_joined_by_several_tasks(spark, settings, tmp_path, join_strategy):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    settings("spark.sql.files.maxPartitionBytes", "4m")
+    spark.range(800, numPartitions=8).selectExpr("'hot' AS key").write.parquet(str(tmp_path / "inbox"))
+    names = table(spark, "key string, name string", ("hot", "found"))
+
+    def join(batch):
+        return lookup(batch, names, ["key"]).selectExpr("name", "spark_partition_id() AS task")
+
+    joined = append_batches(stream_table(spark, str(tmp_path / "inbox"), "key string"), join, str(tmp_path / "out")).result()
+    assert values_of(joined, "name") == ["found"] * 800 and len(set(values_of(joined, "task"))) > 2
 
 
 def test_the_first_entry_wins_even_if_it_arrives_last(spark, odd_dir, tmp_path, join_strategy):
@@ -61,6 +76,7 @@ def test_the_first_entry_wins_even_if_it_arrives_last(spark, odd_dir, tmp_path,
 
     found = run_with_interruptions(spark, odd_dir, "passenger_lines", start, tmp_path)
     assert_matches_sql(found, streams_sql.STREAM_PASSENGER_LOOKUP, odd_dir)
+    assert not (tmp_path / "output" / "_checkpoint" / "state").exists()
 
 
 def test_cleaned_listings_are_appended_once(spark, odd_dir, tmp_path):
