@@ -2,16 +2,19 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from tablesieve.operators.collapsing import LevelCollapser
+from tablesieve.operators.collapsing import LevelCollapser, list_kept_levels
 from tablesieve.operators.columns import Roles, drop_incomplete_rows, select_features
 from tablesieve.operators.levels import value_counts
+from tablesieve.operators.profiling import null_ratios
 from tablesieve.operators.repairs import Repairs
-from tablesieve.operators.screening import DEFAULT_LIMITS, Limits, screen_columns
+from tablesieve.operators.screening import DEFAULT_LIMITS, Limits
+from tablesieve.session import run_together
 from tablesieve.sources.filesystem import Location
-from tablesieve.sources.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -43,21 +46,27 @@ class TableCleaner:
     ) -> "TableCleaner":
         """Screen the features, then learn the survivors' kept levels, from one read of the table.
 
-        Statistics come from the unrepaired values, unless ``count_repaired`` is set.
+        Statistics come from the unrepaired values, unless ``count_repaired`` is set. No level of a dropped
+        column is ever stored; only a survivor with a long kept list is counted a second time.
         """
         repairs = repairs or Repairs()
         counted = repairs.transform(df) if count_repaired else df
-        levels = checkpoint(value_counts(counted, roles.categorical))
-        report = screen_columns(counted, roles.categorical, roles.numeric, limits, levels).collect()
-        report.sort(key=lambda row: roles.features.index(row.column_name))
+        listing, numerics = run_together(
+            df.sparkSession,
+            lambda: list_kept_levels(value_counts(counted, roles.categorical), limits),
+            lambda: _screen_numerics(counted, roles.numeric, limits),
+        )
+        by_name = {row.column_name: row for row in (*listing, *numerics)}
+        report = [by_name[name] for name in roles.features if name in by_name]
         screening = Screening(
-            row_count=report[0].row_count if report else 0,
+            row_count=report[0].total_rows if report else 0,
             null_ratios={row.column_name: row.null_ratio for row in report},
             dropped={row.column_name: row.verdict for row in report if row.verdict != "kept"},
         )
         # Without rows, no categorical has a level that could be kept.
         survivors = roles.without(screening.dropped if report else roles.categorical)
-        return cls(survivors, repairs, LevelCollapser.from_levels(levels, survivors.categorical, limits), screening)
+        collapser = LevelCollapser.from_listing(listing, survivors.categorical, partial(value_counts, counted), limits)
+        return cls(survivors, repairs, collapser, screening)
 
     @classmethod
     def fit_unscreened(
@@ -102,3 +111,11 @@ def screen_features(
     """Clean a table by its own statistics, and say which features were dropped and why."""
     cleaner = TableCleaner.fit(df, roles, repairs, limits)
     return cleaner.transform(df), cleaner.screening
+
+
+def _screen_numerics(df: DataFrame, cols: Sequence[str], limits: Limits) -> list[Row]:
+    if not cols:
+        return []
+    verdict = F.when(limits.rules()["sparse"], "sparse").otherwise("kept").alias("verdict")
+    ratios = null_ratios(df, cols).where(F.col("row_count") > 0)
+    return ratios.select("column_name", F.col("row_count").alias("total_rows"), "null_ratio", verdict).collect()

@@ -5,10 +5,12 @@ hold no more than ``coverage``. So tied levels stay or go together. Null uses up
 level, but is itself always collapsed.
 """
 
-from collections.abc import Mapping, Sequence
+from bisect import insort
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablesieve.functions.arithmetic import portion
@@ -17,7 +19,7 @@ from tablesieve.functions.wide import replace_columns
 from tablesieve.operators.joins import ROW_OVERHEAD_BYTES, lookup
 from tablesieve.operators.levels import frequency_bands, value_counts
 from tablesieve.operators.repairs import Repairs
-from tablesieve.operators.screening import DEFAULT_LIMITS, Limits
+from tablesieve.operators.screening import DEFAULT_LIMITS, Limits, band_statistics
 from tablesieve.sources.filesystem import Location
 from tablesieve.sources.readers import read_parquet
 from tablesieve.sources.scratch import checkpoint
@@ -34,7 +36,7 @@ def frequent_levels(df: DataFrame, cols: Sequence[str], limits: Limits = DEFAULT
     """The part of the level table that is kept ``by_share`` or ``by_coverage``, null included."""
     return (
         _mark_frequent(value_counts(df, cols), limits)
-        .where(F.col("by_share") | F.col("by_coverage"))
+        .where(_is_kept())
         .select("column_name", "level_value", "row_count", "by_share", "by_coverage")
     )
 
@@ -72,7 +74,7 @@ def collapse_level_table(
     counts = [*levels.drop("column_name", "level_value").columns, "raw_levels"]
     sums = [F.sum(name).alias(name) for name in counts]
     # A repaired value shares the fate of the raw level that is spelt like it.
-    kept = F.bool_or((F.col("by_share") | F.col("by_coverage")) & (raw == repaired))
+    kept = F.bool_or(_is_kept() & (raw == repaired))
     return (
         _mark_frequent(levels, limits)
         .withColumn("raw_levels", F.lit(1))
@@ -83,6 +85,16 @@ def collapse_level_table(
     )
 
 
+def list_kept_levels(levels: DataFrame, limits: Limits = DEFAULT_LIMITS) -> list[Row]:
+    """Every column's screening ``verdict`` and the size of its kept list, from one run of a level table's plan.
+
+    A short list comes with a row for each ``level_value``, so at most ``INLINE_BYTES`` per column are collected.
+    """
+    level = F.when(_is_kept() & (F.col("kept_bytes") <= INLINE_BYTES), F.col("level_value")).alias("level_value")
+    marked = _mark_frequent(levels, limits)
+    return marked.select("column_name", "total_rows", "null_ratio", "verdict", "kept_bytes", level).distinct().collect()
+
+
 @dataclass(frozen=True)
 class LevelCollapser:
     """The kept levels of some columns, learned from one table and applicable to any other.
@@ -97,32 +109,32 @@ class LevelCollapser:
 
     @classmethod
     def fit(cls, df: DataFrame, cols: Sequence[str], limits: Limits = DEFAULT_LIMITS) -> "LevelCollapser":
-        """Learn the kept levels from one read of a table."""
-        return cls.from_levels(checkpoint(value_counts(df, cols)), cols, limits)
+        """Learn the kept levels from one read of a table, and another of the columns with long lists."""
+        return cls.from_listing(list_kept_levels(value_counts(df, cols), limits), cols, partial(value_counts, df), limits)
 
     @classmethod
     def from_levels(
         cls, levels: DataFrame, cols: Sequence[str], limits: Limits = DEFAULT_LIMITS
     ) -> "LevelCollapser":
-        """Learn from a level table, which is read several times and so should be materialised."""
-        kept = _mark_frequent(levels.where(one_of("column_name", cols)), limits).where(
-            (F.col("by_share") | F.col("by_coverage")) & F.isnotnull("level_value")
-        )
-        is_short = F.col("kept_bytes") <= INLINE_BYTES
-        # A long list is reduced to one row here, so at most INLINE_BYTES per column are collected.
-        listed = kept.select("column_name", "kept_bytes", F.when(is_short, F.col("level_value"))).distinct()
-        inline: dict[str, list[str]] = {name: [] for name in cols}
-        stored_bytes = {}
-        for name, size, level in listed.collect():
-            if level is None:
-                stored_bytes[name] = size
-            else:
-                inline[name].append(level)
-        return cls(
-            {name: sorted(levels) for name, levels in inline.items() if name not in stored_bytes},
-            {name: stored_bytes[name] for name in cols if name in stored_bytes},
-            checkpoint(kept.where(~is_short).select("column_name", "level_value")) if stored_bytes else None,
-        )
+        """Learn from a materialised level table."""
+        listing = list_kept_levels(levels, limits)
+        return cls.from_listing(listing, cols, lambda long: levels.where(one_of("column_name", long)), limits)
+
+    @classmethod
+    def from_listing(
+        cls, listing: Sequence[Row], cols: Sequence[str], levels_of: Callable[[list[str]], DataFrame], limits: Limits
+    ) -> "LevelCollapser":
+        """Take the short lists from ``list_kept_levels``, and the long ones from their columns' level table."""
+        sizes = {row.column_name: row.kept_bytes or 0 for row in listing}
+        stored_bytes = {name: sizes[name] for name in cols if sizes.get(name, 0) > INLINE_BYTES}
+        inline: dict[str, list[str]] = {name: [] for name in cols if name not in stored_bytes}
+        for row in listing:
+            if row.column_name in inline and row.level_value is not None:
+                insort(inline[row.column_name], row.level_value)
+        if not stored_bytes:
+            return cls(inline, stored_bytes)
+        kept = _mark_frequent(levels_of(list(stored_bytes)), limits).where(_is_kept())
+        return cls(inline, stored_bytes, checkpoint(kept.select("column_name", "level_value")))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Turn the columns into text, with ``OTHER`` for null and every level that is not kept."""
@@ -159,12 +171,16 @@ def collapse_rare_levels(df: DataFrame, cols: Sequence[str], limits: Limits = DE
     return LevelCollapser.fit(df, cols, limits).transform(df)
 
 
+def _is_kept() -> Column:
+    return F.col("by_share") | F.col("by_coverage")
+
+
 def _kept_if(condition: str, name: str) -> str:
     return f"if({condition}, {quoted(name)}, {literal(OTHER)})"
 
 
 def _mark_frequent(levels: DataFrame, limits: Limits) -> DataFrame:
-    """Add ``by_share``, ``by_coverage`` and the size of the column's kept list, ``kept_bytes``."""
+    """Add ``by_share``, ``by_coverage``, the column's screening, and the size of its kept list, ``kept_bytes``."""
     count, total = F.col("row_count"), F.col("total_rows")
     by_share = count >= portion(total, limits.min_share)
     by_coverage = F.col("covered_rows") <= portion(total, limits.coverage)
@@ -174,10 +190,12 @@ def _mark_frequent(levels: DataFrame, limits: Limits) -> DataFrame:
         frequency_bands(levels)
         .groupBy("column_name")
         .agg(
-            F.max(total).alias("total_rows"),
+            *band_statistics(),
             F.min(F.when(by_coverage, count)).alias("coverage_floor"),
             F.sum(F.when(by_share | by_coverage, size)).alias("kept_bytes"),
         )
+        .withColumn("verdict", limits.verdict())
+        .withColumnRenamed("row_count", "total_rows")
     )
     return levels.join(F.broadcast(cutoffs), "column_name", "left").withColumns(
         {"by_share": by_share, "by_coverage": (count >= F.col("coverage_floor")).eqNullSafe(True)}

@@ -60,18 +60,25 @@ def screening_statistics(levels: DataFrame) -> DataFrame:
     )
 
 
+def band_statistics() -> list[Column]:
+    """Aggregates that give the ``screening_statistics`` from a column's frequency bands."""
+    rows = F.sum("band_rows")
+    return [
+        rows.alias("row_count"),
+        rounded_ratio(rows - F.sum(F.col("named_levels") * F.col("row_count")), rows).alias("null_ratio"),
+        F.sum(F.expr("band_rows div row_count")).alias("level_count"),
+        F.max("row_count").alias("top_count"),
+    ]
+
+
 def screen_columns(
-    df: DataFrame,
-    categorical: Sequence[str],
-    numeric: Sequence[str] = (),
-    limits: Limits = DEFAULT_LIMITS,
-    levels: DataFrame | None = None,
+    df: DataFrame, categorical: Sequence[str], numeric: Sequence[str] = (), limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """The statistics and verdict of every feature; no rows for an empty table.
 
-    The levels of numerics are never counted. Pass the categoricals' ``levels`` if they are at hand.
+    The levels of numerics are never counted.
     """
-    statistics = screening_statistics(value_counts(df, categorical) if levels is None else levels)
+    statistics = screening_statistics(value_counts(df, categorical))
     if numeric:
         sparsity = null_ratios(df, numeric).where(F.col("row_count") > 0).drop("null_count")
         statistics = statistics.unionByName(sparsity, allowMissingColumns=True)

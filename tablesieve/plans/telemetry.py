@@ -3,7 +3,7 @@
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tablesieve.datasets.telemetry import KEY, REPAIRS, ROLES, SCHEMA
@@ -12,10 +12,9 @@ from tablesieve.operators.cleaner import TableCleaner
 from tablesieve.operators.profiling import distinct_counts
 from tablesieve.operators.sampling import preview
 from tablesieve.plans.modelling import Report, run_modelling
-from tablesieve.session import run_together
 from tablesieve.sources.filesystem import Location
 from tablesieve.sources.records import csv_records, type_fields
-from tablesieve.sources.scratch import checkpoint, stage
+from tablesieve.sources.scratch import checkpoint, staging
 from tablesieve.sources.writers import write_lines, write_parquet
 
 TRIAL_LINES = 10_000
@@ -26,8 +25,9 @@ REPORT_FILE = "_cleaning_report.json"
 
 @dataclass(frozen=True)
 class CleaningReport:
-    """What cleaning did: the table's shape before and after, and the fate of every feature."""
+    """What cleaning did: its input, the table's shape before and after, and the fate of every feature."""
 
+    input_digest: str
     rows_before: int
     columns_before: int
     rows_after: int
@@ -64,17 +64,18 @@ def run_cleaning(lines: DataFrame, output: str) -> tuple[DataFrame, CleaningRepo
     target = Location(lines.sparkSession, output)
     if target.exists():
         raise FileExistsError(f"{output} already exists")
-    records = stage(telemetry_records(lines))
-    cleaner = TableCleaner.fit(records, ROLES, REPAIRS)
-    cleaned = write_parquet(cleaner.transform(records), output)
+    read, written = Observation(), Observation()
+    with staging(lines.sparkSession) as keep:
+        records = keep(telemetry_records(lines.observe(read, _input_digest())))
+        cleaner = TableCleaner.fit(records, ROLES, REPAIRS)
+        cleaned = write_parquet(cleaner.transform(records).observe(written, F.count("*").alias("rows")), output)
     categoricals = cleaner.roles.categorical
-    rows_after, level_counts = run_together(
-        lines.sparkSession, cleaned.count, lambda: dict(distinct_counts(cleaned, categoricals).collect())
-    )
+    level_counts = dict(distinct_counts(cleaned, categoricals).collect())
     report = CleaningReport(
+        input_digest=read.get["digest"],
         rows_before=cleaner.screening.row_count,
         columns_before=len(records.columns),
-        rows_after=rows_after,
+        rows_after=written.get["rows"],
         columns_after=len(cleaned.columns),
         null_ratios=dict(cleaner.screening.null_ratios),
         dropped_columns=dict(cleaner.screening.dropped),
@@ -88,8 +89,8 @@ def run_cleaning_and_modelling(lines: DataFrame, work_dir: str, kind: str = "tre
     """Clean into ``work_dir``, then model what was saved there, and return the modelling report.
 
     Every attempt at a stage gets a folder of its own. A cleaning counts once its report exists, so
-    after a stop a finished cleaning is reused and a half-written one is passed over. Use a new
-    ``work_dir`` for new input.
+    after a stop a finished cleaning is reused and a half-written one is passed over. A cleaning of
+    other lines than these is refused.
     """
     check_kind(kind)
     work = Location(lines.sparkSession, work_dir)
@@ -98,4 +99,11 @@ def run_cleaning_and_modelling(lines: DataFrame, work_dir: str, kind: str = "tre
     if table is None:
         table = work.new_folder("cleaning") / "table"
         run_cleaning(lines, table.url)
+    elif (table / REPORT_FILE).read_json().get("input_digest") != lines.agg(_input_digest()).first().digest:
+        raise ValueError(f"{work_dir} holds the cleaning of other input; use a new folder")
     return run_modelling(lines.sparkSession, table.url, kind, work.new_folder(f"modelling-{kind}").url)
+
+
+def _input_digest() -> Column:
+    """An aggregate that tells inputs apart by their lines, in whatever files and order these come."""
+    return F.concat_ws(":", F.count("*"), F.sum(F.xxhash64("line").cast("decimal(28, 0)"))).alias("digest")

@@ -177,13 +177,16 @@ def test_telemetry_cleaning_reports_what_it_did(spark, run, exported, output, ti
 
 
 def test_modelling_restarts_from_a_finished_cleaning_only(spark, run, exported, text_file, output, monkeypatch):
+    files = exported("device_lines")
     # A cleaning that stopped before its report, and a crash in modelling; both are made up for the test.
     spark.range(3).write.parquet(str(output / "cleaning-0" / "table"))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(telemetry_jobs, "run_modelling", lambda *arguments: 1 / 0)
-        run("clean-and-model", exported("device_lines"), output)
+        run("clean-and-model", files, output)
 
-    run("clean-and-model", text_file(""), output, "--kind", "logistic")
+    with pytest.raises(ValueError, match="other input"):
+        run("clean-and-model", text_file(""), output)
+    run("clean-and-model", files, output, "--kind", "logistic")
     assert len(list(output.glob("cleaning-*"))) == 2
     (report,) = output.glob("modelling-logistic-*/metrics")
     tables = {path.name: spark.read.parquet(str(path)) for path in report.parent.iterdir()}
