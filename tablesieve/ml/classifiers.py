@@ -1,11 +1,10 @@
 """Training and applying binary classifiers."""
 
-import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml import Model
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
@@ -40,9 +39,6 @@ _KINDS = {
 }
 KINDS = tuple(_KINDS)
 
-# A fit is dozens of short jobs. With fewer rows than this, starting a task costs more than running it.
-_FEWEST_TASK_ROWS = 10_000
-
 # The label as MLlib takes it. Declaring its two classes saves a pass over the rows.
 TARGET = "_target"
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -54,6 +50,12 @@ def check_kind(kind: str) -> None:
         raise ValueError(f"unknown model kind {kind!r}; choose from {', '.join(KINDS)}")
 
 
+def new_estimator(kind: str, **params) -> Estimator:
+    """MLlib's estimator of one of ``KINDS`` for the label in ``TARGET``. ``params`` override the defaults."""
+    check_kind(kind)
+    return _KINDS[kind].estimator(labelCol=TARGET, **_KINDS[kind].defaults | params)
+
+
 def is_trainable(df: DataFrame, roles: Roles) -> Column:
     """Whether a row has the label 0 or 1 and only finite numerics."""
     return column(roles.label).isin(0, 1) & all_finite(df, roles.numeric)
@@ -75,7 +77,7 @@ class Classifier:
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the ``probability`` of class 1, and the ``prediction`` 1 where it exceeds 0.5.
 
-        Both are null in rows with a numeric that is not finite. Works on streams too.
+        Both are null in rows with a numeric that is not finite.
         """
         scored = self.score(self.encoder.transform(df), "probability")
         probability = F.when(all_finite(df, self.encoder.numeric), F.col("probability"))
@@ -94,14 +96,9 @@ class Classifier:
         folder = Location(spark, path)
         if self.model is not None:
             self.model.save((folder / "model").url)
-        (folder / "classifier.json").write_json(
-            {
-                "kind": self.kind,
-                "encoder": asdict(self.encoder),
-                "has_model": self.model is not None,
-                "base_rate": self.base_rate,
-            }
-        )
+        self.encoder.save(spark, (folder / "encoder").url)
+        description = {"kind": self.kind, "has_model": self.model is not None, "base_rate": self.base_rate}
+        (folder / "classifier.json").write_json(description)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Classifier":
@@ -109,7 +106,7 @@ class Classifier:
         folder = Location(spark, path)
         saved = (folder / "classifier.json").read_json()
         model = _KINDS[saved["kind"]].model.load((folder / "model").url) if saved["has_model"] else None
-        return cls(saved["kind"], FeatureEncoder(**saved["encoder"]), model, saved["base_rate"])
+        return cls(saved["kind"], FeatureEncoder.load(spark, (folder / "encoder").url), model, saved["base_rate"])
 
 
 @dataclass(frozen=True)
@@ -134,17 +131,20 @@ class TrainingSet:
         """Fit one of ``KINDS``. ``params`` are the MLlib estimator's own, and override the defaults."""
         check_kind(kind)
         model = None
-        if 0 < self.positives < self.row_count and self.encoder.slot_names:
-            estimator = _KINDS[kind].estimator(labelCol=TARGET, **_KINDS[kind].defaults | params)
-            model = estimator.fit(self.rows.coalesce(math.ceil(self.row_count / _FEWEST_TASK_ROWS)))
+        if 0 < self.positives < self.row_count and self.encoder.size:
+            model = new_estimator(kind, **params).fit(self.rows)
             model.setRawPredictionCol("").setPredictionCol("").setProbabilityCol("_chances")
         return Classifier(kind, self.encoder, model, self.positives / self.row_count if self.row_count else 0.5)
 
 
 def encode_rows(df: DataFrame, encoder: FeatureEncoder, label: str, keep: Sequence[str] = ()) -> DataFrame:
     """The columns ``keep``, and the label and features in the form that a ``TrainingSet`` takes."""
-    target = column(label).cast("double").alias(TARGET, metadata=_TWO_CLASSES)
-    return encoder.transform(df).select(*map(quoted, keep), target, "features")
+    return encoder.transform(df).select(*map(quoted, keep), as_target(label), "features")
+
+
+def as_target(label: str) -> Column:
+    """The 0/1 label as the column ``TARGET``."""
+    return column(label).cast("double").alias(TARGET, metadata=_TWO_CLASSES)
 
 
 def fit_classifier(

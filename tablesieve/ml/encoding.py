@@ -1,22 +1,27 @@
 """Feature vectors for MLlib."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tablesieve.functions.names import quoted
+from tablesieve.functions.names import one_of, quoted
+from tablesieve.ml.indexing import CategoryIndex
+from tablesieve.operators.collapsing import INLINE_BYTES
 from tablesieve.operators.columns import Roles
+from tablesieve.operators.joins import ROW_OVERHEAD_BYTES
 from tablesieve.operators.levels import value_counts
+from tablesieve.sources.filesystem import Location
+from tablesieve.sources.readers import read_parquet
+from tablesieve.sources.writers import write_parquet
 
-# Every task holds a whole model, so its width has to be bounded.
-MAX_SLOTS = 2**18
+_SLOT = "_slot_in_block"
 
 
 @dataclass(frozen=True)
@@ -24,58 +29,110 @@ class FeatureEncoder:
     """The layout of a feature vector: the unscaled numerics, then a one-hot block per categorical.
 
     A block has a slot for each level seen in training, the most frequent first and ties by their
-    text. Null and unseen values leave their block all zero.
+    text. Null and unseen values leave their block all zero. ``blocks`` has each block's size. Short
+    vocabularies are held ``inline``; those that grow with the data stay in the ``stored`` index and are joined.
     """
 
     numeric: Sequence[str]
-    levels: Mapping[str, Sequence[str]]
+    blocks: Mapping[str, int]
+    inline: Mapping[str, Sequence[str]]
+    stored: CategoryIndex | None = None
 
     @classmethod
     def fit(cls, train: DataFrame, roles: Roles) -> "FeatureEncoder":
         """Learn the levels from the train rows."""
         if not roles.categorical:
-            return cls(list(roles.numeric), {})
+            return cls(list(roles.numeric), {}, {})
         return cls.from_levels(value_counts(train, roles.categorical), roles)
 
     @classmethod
     def from_levels(cls, train_levels: DataFrame, roles: Roles) -> "FeatureEncoder":
         """Learn from the level table of the train rows."""
-        counts = train_levels.where(F.isnotnull("level_value")).take(MAX_SLOTS + 1)
-        if len(counts) > MAX_SLOTS:
-            raise ValueError(f"over {MAX_SLOTS} levels to encode; screen or collapse the columns first")
-        levels: dict[str, list[str]] = {name: [] for name in roles.categorical}
-        for row in sorted(counts, key=lambda row: (-row.row_count, row.level_value)):
-            levels[row.column_name].append(row.level_value)
-        return cls(list(roles.numeric), levels)
+        levels = train_levels.where(F.isnotnull("level_value"))
+        size = F.sum(F.when(F.col("row_count") > 0, F.octet_length("level_value") + ROW_OVERHEAD_BYTES))
+        columns = levels.groupBy("column_name").agg((size <= INLINE_BYTES).alias("is_short"))
+        # A long vocabulary is reduced to one row here, so at most INLINE_BYTES per column are collected.
+        level = F.when(F.col("is_short"), F.struct(-F.col("row_count"), "level_value"))
+        listed = levels.join(F.broadcast(columns), "column_name", "left").select("column_name", level).distinct()
+        inline: dict[str, list[str]] = {name: [] for name in roles.categorical}
+        for name, level in sorted(listed.collect()):
+            if level is None:
+                del inline[name]
+            else:
+                inline[name].append(level.level_value)
+        long = [name for name in roles.categorical if name not in inline]
+        stored = CategoryIndex.from_levels(levels.where(one_of("column_name", long)), long) if long else None
+        blocks = {name: len(inline[name]) if name in inline else stored.sizes[name] for name in roles.categorical}
+        return cls(list(roles.numeric), blocks, inline, stored)
+
+    @property
+    def size(self) -> int:
+        """The number of slots."""
+        return len(self.numeric) + sum(self.blocks.values())
 
     @property
     def slot_columns(self) -> list[str]:
         """The input column that each slot comes from."""
-        return [*self.numeric, *(name for name, levels in self.levels.items() for _ in levels)]
+        return [*self.numeric, *(name for name, size in self.blocks.items() for _ in range(size))]
 
     @property
     def slot_names(self) -> list[str]:
-        """Each slot's name: a numeric's own, or ``column=level``."""
-        one_hot = (f"{name}={level}" for name, levels in self.levels.items() for level in levels)
-        return [*self.numeric, *one_hot]
+        """Each slot's name, a numeric's own or ``column=level``, to explain a model with as many weights."""
+        levels = {name: self.inline.get(name) or [""] * size for name, size in self.blocks.items()}
+        if self.stored:
+            for row in self.stored.table.where(one_of("column_name", self.stored.sizes)).toLocalIterator():
+                levels[row.column_name][row.level_index] = row.level_value
+        return [*self.numeric, *(f"{name}={level}" for name in levels for level in levels[name])]
+
+    def only(self, categoricals: Collection[str]) -> "FeatureEncoder":
+        """The encoding of the numerics and of these categoricals."""
+
+        def chosen(by_column: Mapping) -> dict:
+            return {name: value for name, value in by_column.items() if name in categoricals}
+
+        stored = self.stored and replace(self.stored, sizes=chosen(self.stored.sizes))
+        return FeatureEncoder(self.numeric, chosen(self.blocks), chosen(self.inline), stored)
 
     def transform(self, df: DataFrame, into: str = "features") -> DataFrame:
-        """Add the whole sparse vector as one column. A null numeric becomes NaN. Works on streams too."""
-        return df.select("*", _sparse_vector(self.numeric, self.levels, into))
+        """Add the whole sparse vector as one column. A null numeric becomes NaN."""
+        return self._with_vectors(df, _sparse_vector(self.numeric, self.blocks, self.inline, into))
 
     def one_hot_encode(self, df: DataFrame) -> DataFrame:
         """Add each categorical's block as a vector column of its own, named ``<column>_one_hot``."""
-        blocks = [_sparse_vector((), {name: self.levels[name]}, f"{name}_one_hot") for name in self.levels]
-        return df.select("*", *blocks)
+        vectors = [_sparse_vector((), {name: size}, self.inline, f"{name}_one_hot") for name, size in self.blocks.items()]
+        return self._with_vectors(df, *vectors)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save to a new folder: the layout and the short vocabularies as JSON, the long ones as Parquet."""
+        folder = Location(spark, path)
+        if self.stored:
+            write_parquet(self.stored.table, (folder / "long_vocabularies").url)
+        stored = self.stored and [self.stored.sizes, self.stored.level_bytes]
+        (folder / "layout.json").write_json(vars(self) | {"stored": stored})
 
-def _sparse_vector(numeric: Sequence[str], levels: Mapping[str, Sequence[str]], name: str) -> Column:
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "FeatureEncoder":
+        """Load what ``save`` wrote."""
+        folder = Location(spark, path)
+        saved = (folder / "layout.json").read_json()
+        if saved["stored"]:
+            saved["stored"] = CategoryIndex(read_parquet(spark, (folder / "long_vocabularies").url), *saved["stored"])
+        return cls(**saved)
+
+    def _with_vectors(self, df: DataFrame, *vectors: Column) -> DataFrame:
+        indexed = self.stored.transform(df, _SLOT) if self.stored else df
+        return indexed.select("*", *vectors).drop(*indexed.columns[len(df.columns) :])
+
+
+def _sparse_vector(
+    numeric: Sequence[str], blocks: Mapping[str, int], inline: Mapping[str, Sequence[str]], name: str
+) -> Column:
     """Builds the vectors of a whole Arrow batch with array operations.
 
     MLlib's encoders and assembler convert every row to objects and back, and take three times as long.
     """
-    vocabularies = [pa.array(known, pa.string()) for known in levels.values()]
-    starts = np.cumsum([len(numeric), *map(len, vocabularies)])
+    vocabularies = [pa.array(inline[block], pa.string()) if block in inline else None for block in blocks]
+    starts = np.cumsum([len(numeric), *blocks.values()])
     numeric_count, size = int(starts[0]), int(starts[-1])
     storage = to_arrow_type(VectorUDT())
 
@@ -86,9 +143,10 @@ def _sparse_vector(numeric: Sequence[str], levels: Mapping[str, Sequence[str]],
         values = np.empty(slots.shape)
         for index, numbers in enumerate(inputs[:numeric_count]):
             slots[:, index], values[:, index] = index, numbers.to_numpy(zero_copy_only=False)
-        for index, (vocabulary, start) in enumerate(zip(vocabularies, starts, strict=False), numeric_count):
-            found = pc.index_in(inputs[index], vocabulary).fill_null(-1).to_numpy()
-            slots[:, index], values[:, index] = start + found, found >= 0
+        for index, (known, start, stop) in enumerate(zip(vocabularies, starts, starts[1:], strict=False), numeric_count):
+            found = inputs[index] if known is None else pc.index_in(inputs[index], known).fill_null(len(known))
+            slots[:, index] = start + found.to_numpy()
+            values[:, index] = slots[:, index] < stop
         stored = values != 0
         offsets = np.append(0, stored.sum(axis=1).cumsum()).astype(np.int32)
         parts = {
@@ -99,7 +157,8 @@ def _sparse_vector(numeric: Sequence[str], levels: Mapping[str, Sequence[str]],
         }
         return pa.StructArray.from_arrays([parts[field.name] for field in storage], fields=list(storage))
 
+    levels = [f"string({quoted(block)})" if block in inline else quoted(block + _SLOT) for block in blocks]
     # The leading constant keeps the struct from being empty when there is no feature.
-    cells = ["true", *(f"double({quoted(n)})" for n in numeric), *(f"string({quoted(n)})" for n in levels)]
+    cells = ["true", *(f"double({quoted(n)})" for n in numeric), *levels]
     fields = ", ".join(f"{cell} AS cell_{index}" for index, cell in enumerate(cells))
     return assemble(F.expr(f"struct({fields})")).alias(name, metadata={"ml_attr": {"num_attrs": size}})

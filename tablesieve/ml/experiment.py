@@ -29,13 +29,13 @@ from tablesieve.sources.scratch import cached, checkpoint
 
 @dataclass(frozen=True)
 class Experiment:
-    """A split table, encoded and cached once for all the fitting and scoring done in a ``with`` block.
+    """A split, encoded table whose train rows are cached for all the fitting done in a ``with`` block.
 
     The tables that its methods return are checkpointed, so they stay cheap after the block ends.
     """
 
-    rows: DataFrame
     training: TrainingSet
+    test_rows: DataFrame
 
     @classmethod
     @contextmanager
@@ -48,13 +48,23 @@ class Experiment:
         """
         table = table.where(is_trainable(table, roles))
         encoder = encoder or FeatureEncoder.fit(subset(table, "train"), roles)
-        with cached(encode_rows(table, encoder, roles.label, [*keep, "subset", roles.label])) as rows:
-            yield cls(rows, TrainingSet.counted(encoder, subset(rows, "train")))
+        carried = [*keep, "subset", roles.label]
+        train, test = (encode_rows(subset(table, name), encoder, roles.label, carried) for name in ("train", "test"))
+        with cached(train):
+            yield cls(TrainingSet.counted(encoder, train), test)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The encoded rows of both subsets."""
+        return self.training.rows.union(self.test_rows)
 
     def predictions(self, classifier: Classifier) -> DataFrame:
         """Every row's kept columns, subset and label, with its ``probability`` and ``prediction``."""
-        scored = classifier.score(self.rows, "probability").drop(TARGET, "features")
-        return checkpoint(scored.withColumn("prediction", predicted_class(F.col("probability"))))
+        return _predict(classifier, self.rows)
+
+    def examples(self, classifier: Classifier, count: int) -> DataFrame:
+        """The ``predictions`` of just ``count`` rows of each subset."""
+        return _predict(classifier, self.training.rows.limit(count).union(self.test_rows.limit(count)))
 
     def metrics(self, *classifiers: Classifier) -> DataFrame:
         """The metrics of each ``model_kind`` on each subset, all from one pass over the rows."""
@@ -72,6 +82,11 @@ class Experiment:
         return self.metrics(*run_together(self.rows.sparkSession, *fits))
 
 
+def _predict(classifier: Classifier, rows: DataFrame) -> DataFrame:
+    scored = classifier.score(rows, "probability").drop(TARGET, "features")
+    return checkpoint(scored.withColumn("prediction", predicted_class(F.col("probability"))))
+
+
 def train_and_evaluate(df: DataFrame, roles: Roles, kind: str = "tree", key: str | None = None) -> DataFrame:
     """Split a table by ``key`` or at random, fit one kind of model, and give its metrics per subset."""
     check_kind(kind)

@@ -17,12 +17,12 @@ class CategoryIndex:
     """Each column's non-null levels, numbered from 0 by falling count, and by their text in a tie.
 
     Unlike in MLlib's ``StringIndexer``, the levels stay in a distributed ``table``: a level table
-    with ``level_index`` added. ``sizes`` has each column's number of levels.
+    with ``level_index`` added. ``sizes`` has each column's number of levels, and ``level_bytes`` their size.
     """
 
     table: DataFrame
     sizes: Mapping[str, int]
-    table_bytes: int
+    level_bytes: Mapping[str, int]
 
     @classmethod
     def fit(cls, df: DataFrame, cols: Sequence[str]) -> "CategoryIndex":
@@ -45,19 +45,20 @@ class CategoryIndex:
         return cls(
             numbered.withColumn("level_index", index).drop("_place"),
             dict.fromkeys(cols, 0) | {block.column_name: block.size for block in blocks},
-            sum(block.bytes for block in blocks),
+            dict.fromkeys(cols, 0) | {block.column_name: block.bytes for block in blocks},
         )
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        """Add ``<column>_index`` for each column. Null and unseen values share one extra, last index."""
+    def transform(self, df: DataFrame, suffix: str = "_index") -> DataFrame:
+        """Add ``<column><suffix>`` for each column. Null and unseen values share one extra, last index."""
         result = df
         for name, size in self.sizes.items():
             level = column(name).cast("string").alias("_level")
             levels = self.table.where(F.col("column_name") == name).selectExpr(
                 "level_value AS _level", "level_index AS _level_index"
             )
-            joined = lookup(result.select("*", level), levels, ["_level"], "left", self.table_bytes, df.select(level))
-            index = F.coalesce("_level_index", F.lit(size)).alias(f"{name}_index")
+            rows = result.select("*", level)
+            joined = lookup(rows, levels, ["_level"], "left", self.level_bytes[name], df.select(level))
+            index = F.coalesce("_level_index", F.lit(size)).alias(name + suffix)
             result = joined.select(*map(quoted, result.columns), index)
         return result
 
@@ -75,7 +76,7 @@ class CategoryIndex:
             F.get(F.lit(list(self.sizes.values())), "_index").alias("vector_size"),
         )
         slots = self.table.select("column_name", "level_value", F.col("level_index").alias("hot_slot"))
-        encoded = lookup(cells, slots, ["column_name", "level_value"], table_bytes=self.table_bytes)
+        encoded = lookup(cells, slots, ["column_name", "level_value"], table_bytes=sum(self.level_bytes.values()))
         return encoded.select(*map(quoted, keep), "column_name", "vector_size", "hot_slot")
 
 

@@ -63,7 +63,7 @@ def coefficients(logistic: Classifier, training: TrainingSet) -> DataFrame:
 def column_importances(spark: SparkSession, trees: Classifier) -> DataFrame:
     """Each input column's share of a tree's or forest's impurity decrease, all its slots together."""
     encoder = trees.encoder
-    slot_counts = dict.fromkeys(encoder.numeric, 1) | {name: len(levels) for name, levels in encoder.levels.items()}
+    slot_counts = dict.fromkeys(encoder.numeric, 1) | dict(encoder.blocks)
     importances = dict.fromkeys(slot_counts, 0.0)
     if trees.model is not None:
         for name, share in zip(encoder.slot_columns, trees.model.featureImportances.toArray(), strict=True):

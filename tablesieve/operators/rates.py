@@ -1,21 +1,28 @@
 """How often a 0/1 target is 1: overall, per level, and per pair of levels."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, count, groupby
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tablesieve.functions.names import column, name_at, quoted, text_array, unique_names
+from tablesieve.functions.names import column, name_at, quoted, unique_names
 from tablesieve.operators.levels import value_counts
 from tablesieve.sources.scratch import checkpoint
 
 Pair = tuple[str, str]
 
+_GRID_LANES = 64
+
 
 def class_balance(df: DataFrame, target: str) -> DataFrame:
     """The ``row_count`` and ``class_share`` of each value of the target."""
-    classes = df.groupBy(quoted(target)).agg(F.count("*").alias("row_count"))
+    return with_class_share(df.groupBy(quoted(target)).agg(F.count("*").alias("row_count")))
+
+
+def with_class_share(classes: DataFrame) -> DataFrame:
+    """Add each ``row_count``'s share of their sum."""
     return classes.withColumn("class_share", F.col("row_count") / classes.agg(F.sum("row_count")).scalar())
 
 
@@ -44,11 +51,11 @@ class Crosstabs:
     """Two-way rate tables for some (row column, pivot column) pairs, counted in one read of the data."""
 
     cells: DataFrame
-    pivot_levels: Mapping[Pair, Sequence[str | None]]
+    pairs: Sequence[Pair]
 
     @classmethod
     def count(cls, df: DataFrame, pairs: Sequence[Pair], target: str) -> "Crosstabs":
-        """Count the cells and find the pivot levels, of which Spark's pivot limit applies to each pair."""
+        """Count the filled cells of every pair. A column paired with itself gives its ``one_way`` rates."""
         pairs = list(dict.fromkeys(map(tuple, pairs)))
         levels = [
             F.struct(
@@ -63,30 +70,47 @@ class Crosstabs:
             .groupBy("pair", "row_level", "pivot_level")
             .agg(F.count("*").alias("row_count"), F.avg("target").alias("rate"))
         )
-        limit = int(df.sparkSession.conf.get("spark.sql.pivotMaxValues")) * len(pairs)
-        found = cells.select("pair", "pivot_level").distinct().orderBy("pivot_level").take(limit + 1)
-        if len(found) > limit:
-            raise ValueError("too many pivot levels for spark.sql.pivotMaxValues; use pairwise_rates instead")
-        return cls(cells, {pair: [level for i, level in found if pairs[i] == pair] for pair in pairs})
+        return cls(cells, pairs)
+
+    def one_way(self, cols: Sequence[str]) -> DataFrame:
+        """What ``target_rate`` gives for columns that were paired with themselves."""
+        name = name_at([row for row, _ in self.pairs], "pair").alias("column_name")
+        cells = self._cells_of([(col, col) for col in cols])
+        return cells.select(name, F.col("row_level").alias("level_value"), "row_count", "rate")
 
     def wide(self, row: str, pivot: str, fill: float | None = 0.0) -> DataFrame:
         """One pair's rates, with a row per row level and a column per pivot level."""
-        cells = self.cells.where(F.col("pair") == list(self.pivot_levels).index((row, pivot)))
-        table = target_rate_pivot(cells, "row_level", "pivot_level", "rate", self.pivot_levels[row, pivot], fill)
-        return table.toDF(*unique_names([row, *table.columns[1:]]))
-
-    def wide_tables(self, fill: float | None = 0.0) -> dict[str, DataFrame]:
-        """Every pair's wide table, under the name ``<row column>_by_<pivot column>``."""
-        return {f"{row}_by_{pivot}": self.wide(row, pivot, fill) for row, pivot in self.pivot_levels}
+        table, *further = self.wide_tables([(row, pivot)], fill).values()
+        if further:
+            raise ValueError(f"{pivot} has more levels than spark.sql.pivotMaxValues; use wide_tables or long")
+        return table
+
+    def wide_tables(self, pairs: Sequence[Pair] | None = None, fill: float | None = 0.0) -> dict[str, DataFrame]:
+        """The wide table of each pair, or of all, under the name ``<row column>_by_<pivot column>``.
+
+        Levels beyond ``spark.sql.pivotMaxValues`` go on in further tables, whose names end in ``_2`` and so on.
+        """
+        pages: dict[Pair, list[Sequence]] = {pair: [()] for pair in (self.pairs if pairs is None else pairs)}
+        width = int(self.cells.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+        for index, levels in groupby(self._pivot_levels(list(pages), width), key=lambda row: row.pair):
+            pages[self.pairs[index]] = list(batched((row.pivot_level for row in levels), width))
+        tables = {}
+        for (row, pivot), own_pages in pages.items():
+            for number, levels in enumerate(own_pages, 1):
+                table = target_rate_pivot(self._cells_of([(row, pivot)]), "row_level", "pivot_level", "rate", levels, fill)
+                name = f"{row}_by_{pivot}" + (f"_{number}" if number > 1 else "")
+                tables[name] = table.toDF(*unique_names([row, *table.columns[1:]]))
+        return tables
 
     def long(self, fill: float | None = 0.0) -> DataFrame:
-        """All tables with a row per cell, the empty cells included."""
-        rows, pivots = zip(*self.pivot_levels, strict=True)
-        levels = F.array(*map(text_array, self.pivot_levels.values()))
+        """All tables with a row per cell, the empty cells included. Any number of levels will do."""
+        rows, pivots = zip(*self.pairs, strict=True)
+        row_levels, pivot_levels = (self.cells.select("pair", side).distinct() for side in ("row_level", "pivot_level"))
+        # Row levels are dealt into lanes, so that one pair's grid is built by many tasks.
         grid = (
-            self.cells.select("pair", "row_level")
-            .distinct()
-            .withColumn("pivot_level", F.explode(F.get(levels, "pair")))
+            row_levels.withColumn("_lane", F.pmod(F.hash("row_level"), _GRID_LANES))
+            .join(pivot_levels.withColumn("_lane", F.explode(F.lit(list(range(_GRID_LANES))))), ["pair", "_lane"])
+            .drop("_lane")
         )
         return (
             self.cells.unionByName(grid, allowMissingColumns=True)
@@ -102,6 +126,17 @@ class Crosstabs:
             )
         )
 
+    def _cells_of(self, pairs: Sequence[Pair]) -> DataFrame:
+        return self.cells.where(F.col("pair").isin([self.pairs.index(pair) for pair in pairs]))
+
+    def _pivot_levels(self, pairs: Sequence[Pair], at_once: int) -> Iterator[Row]:
+        """The levels that name the wide tables' columns, in order."""
+        levels = self._cells_of(pairs).select("pair", "pivot_level").distinct().orderBy("pair", "pivot_level")
+        for skipped in count(0, at_once):
+            yield from (rows := levels.offset(skipped).take(at_once))
+            if len(rows) < at_once:
+                return
+
 
 def target_rate_pivot(
     df: DataFrame,

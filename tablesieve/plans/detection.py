@@ -19,7 +19,6 @@ from tablesieve.operators.collapsing import LevelCollapser, collapse_level_table
 from tablesieve.operators.columns import Roles, select_features
 from tablesieve.operators.levels import value_counts
 from tablesieve.session import run_together
-from tablesieve.sources.readers import use_all_cores
 from tablesieve.sources.scratch import checkpoint
 
 _REPORT_IDENTITY = (KEY, "received_at", "smart_screen")
@@ -35,7 +34,7 @@ def model_table(devices: DataFrame) -> DataFrame:
 
     Which levels are kept is decided by the unrepaired counts over all devices, incomplete ones too.
     """
-    return _prepared(use_all_cores(devices, KEY), TableCleaner.fit_unscreened(devices, MODEL_ROLES, REPAIRS))
+    return _prepared(devices, TableCleaner.fit_unscreened(devices, MODEL_ROLES, REPAIRS))
 
 
 def model_columns(devices: DataFrame, categoricals: Sequence[str]) -> DataFrame:
@@ -62,11 +61,12 @@ def train_level_index(devices: DataFrame) -> CategoryIndex:
 
 @dataclass(frozen=True)
 class ModelInput:
-    """The model ``table`` with each row's subset, the cleaner that made it, and its train rows' encoding."""
+    """The model ``table`` with each row's subset, its cleaner, and its train rows' encoding and level table."""
 
     table: DataFrame
     cleaner: TableCleaner
     encoder: FeatureEncoder
+    train_levels: DataFrame
 
     @classmethod
     def fit(cls, devices: DataFrame) -> "ModelInput":
@@ -78,7 +78,7 @@ class ModelInput:
             lambda: FeatureEncoder.from_levels(_train_levels(levels), MODEL_ROLES),
         )
         cleaner = TableCleaner(MODEL_ROLES, REPAIRS, collapser)
-        return cls(assign_subsets(_prepared(use_all_cores(devices, KEY), cleaner), KEY), cleaner, encoder)
+        return cls(assign_subsets(_prepared(devices, cleaner), KEY), cleaner, encoder, _train_levels(levels))
 
     def experiment(self, train_only: bool = False) -> AbstractContextManager[Experiment]:
         """An experiment on the table, without its test rows if only the fitted model is of interest."""
@@ -104,7 +104,7 @@ class Detector:
     def score(self, reports: DataFrame, keep: Sequence[str] = _REPORT_IDENTITY) -> DataFrame:
         """The columns ``keep`` as they came, then ``scored``, ``probability`` and ``prediction``.
 
-        A report with a numeric that is not finite stays, unscored. Works on streams too.
+        A report with a numeric that is not finite stays, unscored.
         """
         inputs = reports.select(F.struct(*map(quoted, keep)).alias("_kept"), *self.cleaner.roles.features)
         scored = self.classifier.predict(self.cleaner.prepare(inputs))
@@ -132,9 +132,10 @@ def _raw_levels(devices: DataFrame, **conditions: Column) -> DataFrame:
 
 
 def _raw_levels_with_train(devices: DataFrame) -> DataFrame:
-    return _raw_levels(devices, train=is_trainable(devices, MODEL_ROLES) & is_train(KEY))
+    train = is_trainable(devices, MODEL_ROLES) & is_train(KEY)
+    return _raw_levels(devices, train=train, positives=train & (F.col(LABEL) == 1))
 
 
 def _train_levels(raw_levels: DataFrame) -> DataFrame:
     collapsed = collapse_level_table(raw_levels, REPAIRS).where("train > 0")
-    return collapsed.selectExpr("column_name", "level_value", "train AS row_count")
+    return collapsed.selectExpr("column_name", "level_value", "train AS row_count", "positives")

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from tablesieve.datasets.telemetry import LABEL, WATCHED_PAIRS, WATCHED_SETTINGS
 from tablesieve.ml.classifiers import check_kind, is_trainable
-from tablesieve.ml.evaluation import evaluate
 from tablesieve.ml.experiment import Experiment
-from tablesieve.ml.splitting import assign_subsets, subset
+from tablesieve.ml.splitting import assign_subsets
 from tablesieve.operators.columns import Roles
-from tablesieve.operators.rates import Crosstabs, class_balance, target_rate
-from tablesieve.operators.sampling import preview
+from tablesieve.operators.rates import Crosstabs, with_class_share
 from tablesieve.session import run_together
 from tablesieve.sources.readers import read_parquet
 from tablesieve.sources.writers import write_parquet
@@ -48,16 +46,24 @@ def save_report(spark: SparkSession, report: Report, output: str) -> Report:
 
 
 def _explore(rows: DataFrame) -> Report:
+    """The balance and all rates, from one aggregate over the rows."""
     settings = [name for name in WATCHED_SETTINGS if name in rows.columns]
-    report = {"class_balance": class_balance(rows, LABEL), "detection_rates": target_rate(rows, settings, LABEL)}
-    if pairs := [pair for pair in WATCHED_PAIRS if set(pair) <= set(rows.columns)]:
-        report |= Crosstabs.count(rows, pairs, LABEL).wide_tables()
-    return report
+    pairs = [pair for pair in WATCHED_PAIRS if set(pair) <= set(rows.columns)]
+    counted = Crosstabs.count(rows, [*pairs, *((name, name) for name in (LABEL, *settings))], LABEL)
+    label = F.col("level_value").cast(rows.schema[LABEL].dataType).alias(LABEL)
+    return {
+        "class_balance": with_class_share(counted.one_way([LABEL]).select(label, "row_count")),
+        "detection_rates": counted.one_way(settings),
+        **counted.wide_tables(pairs),
+    }
 
 
 def _model(table: DataFrame, roles: Roles, kind: str) -> Report:
     with Experiment.on(table, roles) as experiment:
-        scored = experiment.predictions(experiment.training.fit(kind))
-    train, test = (preview(subset(scored, name), _EXAMPLE_ROWS) for name in ("train", "test"))
-    metrics = evaluate(scored, LABEL, by=["subset"]).withColumn("feature_count", F.lit(len(roles.features)))
-    return {"scored_examples": train.union(test), "metrics": metrics}
+        classifier = experiment.training.fit(kind)
+        examples, metrics = run_together(
+            table.sparkSession,
+            lambda: experiment.examples(classifier, _EXAMPLE_ROWS),
+            lambda: experiment.metrics(classifier).drop("model_kind"),
+        )
+    return {"scored_examples": examples, "metrics": metrics.withColumn("feature_count", F.lit(len(roles.features)))}

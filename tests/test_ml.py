@@ -8,7 +8,7 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import functions as F
 
-from tablesieve.ml import encoding, evaluation, inspection, splitting, tuning
+from tablesieve.ml import evaluation, inspection, splitting, tuning
 from tablesieve.ml.classifiers import KINDS, TARGET, Classifier, fit_classifier, predicted_class
 from tablesieve.ml.encoding import FeatureEncoder
 from tablesieve.ml.experiment import Experiment, train_and_evaluate
@@ -72,10 +72,23 @@ def test_the_empty_string_is_a_level_and_null_is_not(spark):
     assert [list(vector) for vector in values_of(encoded, "features")] == [[1.0], [0.0]]
 
 
-def test_too_many_levels_for_a_model_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_SLOTS", 10)
-    with pytest.raises(ValueError, match="collapse"):
-        FeatureEncoder.fit(spark.range(11), Roles(["id"], [], "label"))
+def test_a_huge_vocabulary_stays_distributed_and_encodes_like_a_small_one(spark, tmp_path):
+    train = spark.range(270_002).selectExpr("lpad(least(id, 269999), 6, '0') AS kind", "id % 2 AS noise", "7 AS size")
+    FeatureEncoder.fit(train, ROLES).save(spark, str(tmp_path))
+    encoder = FeatureEncoder.load(spark, str(tmp_path))
+    assert (encoder.size, list(encoder.inline)) == (270_003, ["noise"])
+    later = table(spark, "kind string, noise int, size int", ("000000", 1, 7), ("269999", 0, 7), ("new", None, 7))
+    encoded = sorted(encoder.transform(later).collect())
+    assert [row.features.indices.tolist() for row in encoded] == [[0, 2, 270_002], [0, 1, 270_001], [0]]
+    assert list(encoded[0].asDict()) == [*later.columns, "features"]
+
+
+def test_stored_vocabularies_give_the_same_slots_as_inline_ones(planted, monkeypatch):
+    inline = FeatureEncoder.fit(planted, ROLES)
+    monkeypatch.setattr("tablesieve.ml.encoding.INLINE_BYTES", 0)
+    stored = FeatureEncoder.fit(planted, ROLES)
+    assert not stored.inline and stored.slot_names == inline.slot_names
+    assert rows_of(stored.only(["noise"]).transform(planted)) == rows_of(inline.only(["noise"]).transform(planted))
 
 
 def test_metrics_equal_mllibs_evaluator(spark):
@@ -133,7 +146,7 @@ def test_test_rows_never_influence_a_model(planted):
         with Experiment.on(version, ROLES, keep=["id"]) as experiment:
             scored = experiment.predictions(experiment.training.fit("forest"))
         results.append((experiment.training.encoder, rows_of(splitting.subset(scored, "train"))))
-        assert not experiment.rows.is_cached
+        assert not experiment.training.rows.is_cached
     assert results[0] == results[1]
 
 
@@ -141,7 +154,7 @@ def test_a_random_split_is_the_same_after_its_cache_is_lost(planted):
     with Experiment.on(splitting.assign_subsets(planted), ROLES, keep=["id"]) as experiment:
         tree = experiment.training.fit("tree")
         before = rows_of(experiment.predictions(tree))
-        experiment.rows.unpersist(blocking=True)
+        experiment.training.rows.unpersist(blocking=True)
         assert rows_of(experiment.predictions(tree)) == before
 
 

@@ -39,6 +39,21 @@ def test_a_pivot_too_wide_for_spark_is_refused(machines, settings):
         rates.target_rate_pivot(machines, "boot", "version", "hit")
 
 
+def test_long_and_paged_crosstabs_take_more_levels_than_a_pivot(machines, settings):
+    settings("spark.sql.pivotMaxValues", "2")
+    crosstabs = rates.Crosstabs.count(machines, [("boot", "version")], "hit")
+    assert sorted(values_of(crosstabs.long(), "row_count")) == [0, 0, 0, 1, 1, 2]
+    assert {name: wide.columns for name, wide in crosstabs.wide_tables().items()} == {
+        "boot_by_version": ["boot", "null", "V1.2"],
+        "boot_by_version_2": ["boot", "v1.2"],
+    }
+
+
+def test_a_column_paired_with_itself_gives_its_rates(machines):
+    crosstabs = rates.Crosstabs.count(machines, [("boot", "version"), ("boot", "boot")], "hit")
+    assert rows_of(crosstabs.one_way(["boot"])) == rows_of(rates.target_rate(machines, ["boot"], "hit"))
+
+
 def test_spread_ties(spark):
     rows = [("a", "y", 0.5), ("a", "x", 0.5), ("b", "x", 0.0), ("b", "y", 0.5), ("c", "x", 1.0), ("c", "y", 0.5)]
     ranking = rates.rank_by_rate_spread(table(spark, "column_name string, level_value string, rate double", *rows))
