@@ -81,6 +81,9 @@ CELLS = tuple(name for name, _ in _LAYOUT)
 QUANTITIES = tuple(name for name, kind in _LAYOUT if kind == _QUANTITY)
 FLAGS = tuple(name for name, kind in _LAYOUT if kind == _FLAG)
 
+# The positions, from 1, of the cells that cleaning discards or replaces with other columns.
+TEXT_POSITIONS = tuple(position for position, name in enumerate(CELLS, 1) if name not in (*QUANTITIES, *FLAGS))
+
 SCHEMA = StructType([*(StructField(name, StringType()) for name in CELLS), StructField("crawl_date", DateType())])
 
 # Cells that look like numbers but only name something.

@@ -13,6 +13,7 @@ from tablesieve.functions.names import position_in
 from tablesieve.functions.parsing import to_flag, to_number
 from tablesieve.operators.cleaning import CleaningSpec, Measure, normalize_cells, strip_units
 from tablesieve.operators.levels import merge_level_tables, value_counts
+from tablesieve.operators.redundancy import column_dependencies
 from tablesieve.operators.screening import DEFAULT_LIMITS, Limits, screening_statistics
 from tablesieve.sources.scratch import checkpoint
 
@@ -20,6 +21,9 @@ from tablesieve.sources.scratch import checkpoint
 _WITH_UNIT = r"\A[+-]?[0-9.]*[0-9] ([\p{L}%][\p{L}/-]{0,15})\z"
 _COMPOUND = r'\A[0-9.,"]+( [\p{L}/-]{1,16} @ )[0-9][0-9.,]*(?: (\p{L}{1,16}))?\z'
 
+# A cell in brackets or braces holds several values.
+_COLLECTION = r"(?s)\A(\[.*\]|\{.*\})\z"
+
 
 def normalized_levels(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """The level table that the columns have once stripped, with placeholders as null."""
@@ -71,13 +75,16 @@ def advise_cleaning(
     limits: Limits = DEFAULT_LIMITS,
     min_fit: float = 0.9,
     min_level_share: float = 0.01,
+    min_coverage: float = 0.8,
 ) -> DataFrame:
     """Propose an ``action`` for each text column, with the ``reason`` and what the action needs.
 
     A sparse column is dropped. One whose filled cells have the same form in ``min_fit`` of the cases
     is a ``quantity`` (with its ``unit``), a ``flag`` or a ``measure`` (with its ``separator``). Units
     and separators are found from the data. Other columns, and numbers that are mere ``codes``, are
-    screened as categoricals; survivors get ``dummies`` for the ``levels`` with ``min_level_share``.
+    screened as categoricals. Survivors get ``dummies`` for the ``levels`` with ``min_level_share``, unless
+    their cells are lists, those levels' ``coverage`` of the filled cells is below ``min_coverage``, or they
+    say the ``same_as`` an earlier column.
     """
     levels = checkpoint(normalized_levels(df, cols))
     filled = levels.where(F.isnotnull("level_value"))
@@ -86,24 +93,38 @@ def advise_cleaning(
         filled.groupBy("column_name", _form(F.col("level_value")).alias("form"))
         .agg(F.sum("row_count").alias("cells"))
         .groupBy("column_name")
-        .agg(F.max_by("form", F.struct("cells", "form")).alias("form"), (F.max("cells") / F.sum("cells")).alias("fit"))
+        .agg(
+            F.max_by("form", F.struct("cells", "form")).alias("form"),
+            (F.max("cells") / F.sum("cells")).alias("fit"),
+            F.sum("cells").alias("filled_cells"),
+        )
     )
     # At most 1 / min_level_share levels of a column pass, so the lists are bounded.
     rows = statistics.agg(F.max("row_count")).scalar()
     vocabularies = (
         filled.where(F.col("row_count") >= portion(rows, min_level_share))
         .groupBy("column_name")
-        .agg(F.sort_array(F.collect_list(F.struct(-F.col("row_count"), "level_value")))["level_value"].alias("common"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct(-F.col("row_count"), "level_value")))["level_value"].alias("common"),
+            F.sum("row_count").alias("common_cells"),
+        )
     )
 
     # Screening keeps a column whose only common level is null, but that would leave nothing to encode.
     nothing_common = (F.col("verdict") == "kept") & F.isnull("common")
     verdict, kind = F.when(nothing_common, "diffuse").otherwise(F.col("verdict")), F.col("form.kind")
     is_code = F.col("column_name").isin(*codes)
-    by_form = (verdict != "sparse") & (kind != "text") & (F.col("fit") >= min_fit) & ~is_code
-    action = F.when(by_form, kind).when(verdict == "kept", "dummies").otherwise("drop")
-    reason = F.when(by_form, "uniform_cells").when(verdict == "kept", "common_levels").otherwise(verdict)
-    return (
+    by_form = (verdict != "sparse") & ~kind.isin("text", "list") & (F.col("fit") >= min_fit) & ~is_code
+    coverage = F.col("common_cells") / F.col("filled_cells")
+    reason = (
+        F.when(by_form, "uniform_cells")
+        .when(verdict != "kept", verdict)
+        .when(kind == "list", "list_cells")
+        .when(coverage < min_coverage, "low_coverage")
+        .otherwise("common_levels")
+    )
+    action = F.when(by_form, kind).when(reason == "common_levels", "dummies").otherwise("drop")
+    advice = (
         statistics.join(forms, "column_name", "left")
         .join(vocabularies, "column_name", "left")
         .select(
@@ -117,8 +138,26 @@ def advise_cleaning(
             F.when(by_form, F.col("form.unit")).alias("unit"),
             F.when(by_form, F.col("form.separator")).alias("separator"),
             F.when(action == "dummies", F.col("common")).alias("levels"),
+            F.when(reason.isin("common_levels", "low_coverage"), coverage).alias("coverage"),
         )
     )
+    return _drop_redundant(checkpoint(advice), df)
+
+
+def _drop_redundant(advice: DataFrame, df: DataFrame) -> DataFrame:
+    """The advice with only the first of the dummy columns that say the same thing."""
+    dummies = advice.where(F.col("action") == "dummies").select("column_position", "column_name")
+    names = [name for _, name in sorted(dummies.collect())]
+    later, earlier = position_in(names, "column_a"), position_in(names, "column_b")
+    repeats = (
+        column_dependencies(normalize_cells(df, names), names)
+        .where(F.col("redundant") & (earlier < later))
+        .groupBy(F.col("column_a").alias("column_name"))
+        .agg(F.min_by("column_b", earlier).alias("same_as"))
+    )
+    instead = {"action": "drop", "reason": "redundant", "levels": None}
+    revised = {name: F.when(F.isnull("same_as"), F.col(name)).otherwise(value) for name, value in instead.items()}
+    return advice.join(repeats, "column_name", "left").withColumns(revised).select(*advice.columns, "same_as")
 
 
 def spec_from_advice(advice: DataFrame) -> CleaningSpec:
@@ -151,5 +190,6 @@ def _form(cell: Column) -> Column:
             cell.rlike(_COMPOUND),
             form("measure", F.when(last_unit != "", last_unit), F.regexp_extract(cell, _COMPOUND, 1)),
         )
+        .when(cell.rlike(_COLLECTION), form("list"))
         .otherwise(form("text"))
     )

@@ -3,12 +3,25 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesieve.datasets.listings import CELLS, CODES, COLORS, FLAGS, KEY, KNOWN_LEVELS, MEASURES, QUANTITIES, UNITS
+from tablesieve.datasets.listings import (
+    CELLS,
+    CODES,
+    COLORS,
+    FLAGS,
+    KEY,
+    KNOWN_LEVELS,
+    MEASURES,
+    QUANTITIES,
+    TEXT_POSITIONS,
+    UNITS,
+)
 from tablesieve.functions.text import join_cells
 from tablesieve.operators import cleaning, shapes
+from tablesieve.operators.columns import drop_positions
 from tablesieve.operators.levels import distinct_values
 from tablesieve.operators.ordering import first_per_key, sort_rows
 from tablesieve.operators.profiling import missing_profile, numeric_ranges
+from tablesieve.operators.redundancy import column_dependencies
 from tablesieve.operators.sampling import sample_rows
 from tablesieve.operators.screening import DEFAULT_LIMITS, screening_statistics
 from tablesieve.plans import listings, offers
@@ -125,6 +138,19 @@ def listings_screen_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.withColumn("verdict", DEFAULT_LIMITS.verdict(numeric=QUANTITIES)).drop("row_count")
 
 
+def listings_redundant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each categorical that screening keeps predicts each other one, and which say the same."""
+    kept = listings_screen_columns(spark, data_dir).where(F.col("verdict") == "kept").select("column_name")
+    candidates = sorted({name for (name,) in kept.collect()} - set(QUANTITIES))
+    cells = cleaning.normalize_cells(load_table(spark, data_dir, "listings"), candidates)
+    return column_dependencies(cells, candidates)
+
+
+def listings_drop_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings' quantities, flags and crawl date as they came, after the other cells are cut by position."""
+    return drop_positions(load_table(spark, data_dir, "listings"), TEXT_POSITIONS)
+
+
 def listings_normalize_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings with every cell stripped and placeholders turned into null."""
     normalized = cleaning.normalize_cells(load_table(spark, data_dir, "listings"), CELLS)

@@ -146,6 +146,36 @@ LISTINGS_NORMALIZE_CELLS = f"SELECT {_SHOWN}, crawl_date, {_OTHERS} FROM {_NORMA
 
 LISTINGS_SCREEN_COLUMNS = f"SELECT * FROM {verdicts(_NORMALIZED, CELLS, QUANTITIES)}"
 
+LISTINGS_REDUNDANT_COLUMNS = f"""
+WITH candidates AS MATERIALIZED (
+    SELECT column_name FROM ({LISTINGS_SCREEN_COLUMNS})
+    WHERE verdict = 'kept' AND column_name NOT IN ({literals(QUANTITIES)})),
+filled AS MATERIALIZED (
+    SELECT * FROM {cells(f"(SELECT *, row_number() OVER () AS id FROM {_NORMALIZED})", CELLS, ["id"])}
+    WHERE level_value IS NOT NULL AND column_name IN (FROM candidates)),
+together AS MATERIALIZED (
+    SELECT a.column_name AS column_a, b.column_name AS column_b, a.level_value AS x, b.level_value AS y, count(*) AS n
+    FROM filled a JOIN filled b ON a.id = b.id AND a.column_name <> b.column_name GROUP BY ALL),
+baselines AS (
+    SELECT column_a, column_b, sum(n) AS shared, max(n) AS baseline
+    FROM (SELECT column_a, column_b, y, sum(n) AS n FROM together GROUP BY ALL) GROUP BY ALL),
+guesses AS (
+    SELECT column_a, column_b, sum(n) AS explained
+    FROM (SELECT column_a, column_b, x, max(n) AS n FROM together GROUP BY ALL) GROUP BY ALL),
+pairs AS (
+    SELECT column_a, column_b, coalesce(shared, 0)::BIGINT AS shared_rows,
+        coalesce(baseline, 0)::BIGINT AS baseline_rows, coalesce(explained, 0)::BIGINT AS explained_rows,
+        (explained - baseline) / nullif(shared - baseline, 0) AS strength,
+        coalesce(shared > baseline AND 100 * (explained - baseline) >= 85 * (shared - baseline), false) AS strong
+    FROM (SELECT a.column_name AS column_a, b.column_name AS column_b FROM candidates a, candidates b)
+    LEFT JOIN baselines USING (column_a, column_b) LEFT JOIN guesses USING (column_a, column_b)
+    WHERE column_a <> column_b)
+SELECT there.* EXCLUDE strong, there.strong AND back.strong AS redundant
+FROM pairs there JOIN pairs back ON there.column_a = back.column_b AND there.column_b = back.column_a"""
+
+LISTINGS_DROP_POSITIONS = f"""
+SELECT {", ".join(name for name in CELLS if name in (*QUANTITIES, *FLAGS))}, crawl_date FROM listings"""
+
 LISTINGS_NUMERIC_CELLS = f"SELECT listing_id, {each(_converted, QUANTITIES)} FROM listings"
 
 LISTINGS_ENCODE_FLAGS = f"SELECT listing_id, {each(_converted, FLAGS)} FROM listings"

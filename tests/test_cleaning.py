@@ -125,6 +125,10 @@ def test_advice_on_the_listings_recovers_the_standard_cleaning(spark, small_dir)
     assert all(advice[name].separator == measure.sep for name, measure in listings.MEASURES.items())
     assert {row.unit for row in advice.values()} == {None, *listings.UNITS}
     assert {advice[name].action for name in ("vin", "description", "listing_id", "bed", "picture_url")} == {"drop"}
+    assert (advice["major_options"].reason, advice["exterior_color"].reason) == ("list_cells", "low_coverage")
+    assert all(0.8 <= row.coverage <= 1 for row in advice.values() if row.action == "dummies")
+    assert advice["wheel_system_display"].same_as == "wheel_system"
+    assert sum(advice[name].action == "dummies" for name in ("seller_id", "seller_name", "dealer_zip")) <= 1
 
 
 def test_trial_of_the_derived_specification(spark, small_dir, empty_dir):
