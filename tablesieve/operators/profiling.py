@@ -38,7 +38,7 @@ def per_column(
 
 
 def describe_table(df: DataFrame) -> DataFrame:
-    """Each column's position, name and type, beside the table's numbers of rows and columns."""
+    """Each column's position, name, type and nullability, beside the table's numbers of rows and columns."""
     names, types = zip(*df.dtypes, strict=True)
     return (
         df.agg(F.count("*").alias("row_count"))
@@ -47,6 +47,7 @@ def describe_table(df: DataFrame) -> DataFrame:
             (F.col("_index") + 1).alias("column_position"),
             "column_name",
             name_at(types, "_index").alias("data_type"),
+            F.get(F.lit([field.nullable for field in df.schema]), "_index").alias("nullable"),
             "row_count",
             F.lit(len(names)).alias("column_count"),
         )

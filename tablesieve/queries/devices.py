@@ -21,7 +21,7 @@ COVERAGE_PERCENTAGES = (50, 70, 85, 95, 99)
 
 def devices_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table's size, and each column's name and stored type."""
-    return profiling.describe_table(spark.read.parquet(table_path(data_dir, "devices")))
+    return profiling.describe_table(spark.read.parquet(table_path(data_dir, "devices"))).drop("nullable")
 
 
 def devices_null_ratios(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,15 @@ from tablesieve.ml import inspection, tuning
 from tablesieve.ml.evaluation import evaluate, threshold_curve
 from tablesieve.ml.splitting import assign_subsets, subset
 from tablesieve.plans.detection import ModelInput, complete_devices, model_table, train_level_index
+from tablesieve.plans.feature_selection import compare_feature_counts
 from tablesieve.plans.modelling import run_modelling
+from tablesieve.plans.staged_model import run_staged_model
 from tablesieve.queries.tables import load_table
 from tablesieve.sources.scratch import scratch_path
 from tablesieve.sources.writers import write_parquet
 
 TUNED_DEPTHS = (3, 5, 8)
+KEEP_COUNTS = (5, 10, 20, 34)
 _CONFUSION = ("tp", "fp", "tn", "fn")
 
 
@@ -112,6 +115,18 @@ def detection_explore_and_model(spark: SparkSession, data_dir: str) -> DataFrame
     return metrics.select("subset", "row_count", "positives", *_CONFUSION, "weighted_recall", "positive_recall")
 
 
+def detection_staged_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each complete device's score from a saved pipeline of cleaner, encoder and decision tree."""
+    return run_staged_model(load_table(spark, data_dir, "devices"), scratch_path(spark, "staged_model"))
+
+
+def detection_select_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test results of logistic regressions on the 5, 10, 20 and all 34 most informative categoricals."""
+    trials = compare_feature_counts(load_table(spark, data_dir, "devices"), KEEP_COUNTS)
+    counts = ["row_count AS test_rows", "positives", *_CONFUSION]
+    return trials.selectExpr("keep_count", "selected_columns", "slot_count", *counts, "accuracy AS test_accuracy")
+
+
 def _model_input(spark: SparkSession, data_dir: str) -> ModelInput:
     return ModelInput.fit(load_table(spark, data_dir, "devices"))
 

@@ -23,6 +23,8 @@ MODEL_QUERIES = [
     models.tree_nodes,
     models.forest_feature_importance,
     models.detection_explore_and_model,
+    models.detection_staged_model,
+    models.detection_select_features,
     reports.reports_score,
     streams.stream_reports_score,
     listings.listings_accident_model,
@@ -79,7 +81,12 @@ def baseline(devices) -> float:
 
 @pytest.mark.parametrize(
     ("query", "margin"),
-    [(models.logistic_predictions, 0.1), (models.tree_predictions, 0.08), (models.forest_predictions, 0.06)],
+    [
+        (models.logistic_predictions, 0.1),
+        (models.tree_predictions, 0.08),
+        (models.forest_predictions, 0.06),
+        (models.detection_staged_model, 0.08),
+    ],
 )
 def test_predictions_beat_the_majority_class(result, devices, baseline, query, margin):
     scored = result(query).set_index(KEY).sort_index()
@@ -89,8 +96,9 @@ def test_predictions_beat_the_majority_class(result, devices, baseline, query, m
     assert (test.prediction == test[LABEL]).mean() >= baseline + margin
 
 
-def test_tree_probabilities_are_the_mean_labels_of_their_train_rows(result):
-    scored = result(models.tree_predictions)
+@pytest.mark.parametrize("query", [models.tree_predictions, models.detection_staged_model])
+def test_tree_probabilities_are_the_mean_labels_of_their_train_rows(result, query):
+    scored = result(query)
     means = scored[scored.subset == "train"].groupby("probability")[LABEL].mean()
     assert scored.probability.nunique() <= 32 and np.allclose(means.index, means)
 
@@ -105,6 +113,24 @@ def test_compared_models_share_one_split(result, devices, baseline):
         assert row.weighted_recall == (row.tp + row.tn) / row.row_count >= baseline + 0.06
 
 
+def test_features_are_selected_by_their_mutual_information(result, devices, baseline):
+    rows, test = (devices[devices.subset == name] for name in ("train", "test"))
+
+    def bits(name):
+        joint = pd.crosstab(rows[name], rows[LABEL], normalize=True).to_numpy()
+        independent = np.outer(joint.sum(axis=1), joint.sum(axis=0))
+        return (joint[joint > 0] * np.log2(joint[joint > 0] / independent[joint > 0])).sum()
+
+    ranking = sorted(MODEL_CATEGORICALS, key=lambda name: (-round(bits(name), 9), name))
+    trials = result(models.detection_select_features)
+    assert sorted(trials.keep_count) == [5, 10, 20, 34]
+    for row in trials.itertuples():
+        chosen = ranking[: row.keep_count]
+        assert (row.selected_columns, row.slot_count) == ("|".join(chosen), 8 + rows[chosen].nunique().sum())
+        assert (row.test_rows, row.positives) == (len(test), test[LABEL].sum())
+        assert row.test_accuracy == (row.tp + row.tn) / row.test_rows >= baseline + 0.1
+
+
 def test_tuning_tests_only_the_best_depth(result, devices, baseline):
     trials = result(models.tune_tree).set_index("max_depth").sort_index()
     best = trials.cv_accuracy.idxmax()
