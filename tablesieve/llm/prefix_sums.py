@@ -23,7 +23,7 @@ def totals_before(df: DataFrame, order_by: Sequence[Column], amounts: Mapping[st
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
     totals = sorted(ranges.groupBy("_range").agg(*[F.sum(amounts[name]).alias(name) for name in amounts]).collect())
-    starts = [accumulate((row[name] for row in totals), initial=0) for name in amounts]
+    starts = [accumulate([row[name] for row in totals], initial=0) for name in amounts]
     offsets = local_table(
         df.sparkSession,
         list(zip([row["_range"] for row in totals], *starts, strict=False)),
