@@ -15,7 +15,7 @@ from tablesieve.llm.words import scramble
 
 
 class Windows(NamedTuple):
-    """Groups of subsequences, in order: those that start from ``first`` to ``last`` have their minimum at ``centre``."""
+    """In order, the subsequences that start from ``first`` to ``last``, whose minimum lies at ``centre``."""
 
     first: np.ndarray
     last: np.ndarray
@@ -44,7 +44,9 @@ def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> Wind
     return Windows(*windows[:, np.argsort(windows[0])])
 
 
-def band_signatures(tokens: np.ndarray, offsets: np.ndarray, width: int, seeds: Sequence[int]) -> tuple[np.ndarray, Windows]:
+def band_signatures(
+    tokens: np.ndarray, offsets: np.ndarray, width: int, seeds: Sequence[int]
+) -> tuple[np.ndarray, Windows]:
     """Signatures over one min-hash per seed, and the subsequences that share each.
 
     An interval join intersects the compact windows of the hash functions. The centre is that of the first.

@@ -10,7 +10,7 @@ from tablesieve.sources.scratch import Stage
 
 
 def connected_components(edges: DataFrame, keep: Stage) -> DataFrame:
-    """Each ``node`` that one of the two-column ``edges`` joins to another, with the lowest of its component as ``root``.
+    """Each ``node`` that the two-column ``edges`` join to another, with its component's lowest as ``root``.
 
     ``keep`` stores each step's tables, which cuts their lineage.
     """

@@ -53,7 +53,8 @@ def one_per_key(rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         return rows
     single, several = (lookup(rows, repeated, ["key"], how, size, keys) for how in ("left_anti", "left_semi"))
     whole = F.struct(*rows.columns)
-    return single.unionByName(several.groupBy("key").agg(F.min_by(whole, F.to_json(whole)).alias("one")).select("one.*"))
+    chosen = several.groupBy("key").agg(F.min_by(whole, F.to_json(whole)).alias("one"))
+    return single.unionByName(chosen.select("one.*"))
 
 
 def uniform(*values: Column | str) -> Column:

@@ -122,7 +122,8 @@ class _BlockReader:
             if tag in PROSE or holds_headline:
                 path = TagPath(path.layout, (*path.prose, tag), path.in_article)
             else:
-                path = TagPath((*path.layout, f"{tag}.{style_class}"), (), path.in_article or tag in ("article", "main"))
+                in_article = path.in_article or tag in ("article", "main")
+                path = TagPath((*path.layout, f"{tag}.{style_class}"), (), in_article)
         self._stack.append(_Element(tag, tag if is_block else block_tag, path, in_link or tag == "a", excluded))
         self._open_tags[tag] += 1
 

@@ -110,7 +110,8 @@ class LanguageIdentifier:
 
 def _sample_excerpts(labelled: DataFrame, training: Training) -> tuple[pa.Array, list[str]]:
     """Excerpts and their languages. Each language gets an equal part of ``max_rows``, or all its rows."""
-    rows = labelled.select(F.col("lang").cast("string"), "text").where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
+    rows = labelled.select(F.col("lang").cast("string"), "text")
+    rows = rows.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
     sizes = checkpoint(rows.groupBy("lang").count())
     quota = training.max_rows / max(sizes.count(), 1)
     slack = F.greatest(F.length("text") - training.excerpt_chars, F.lit(0))
@@ -142,4 +143,5 @@ def _lanes(content: np.ndarray, offsets: np.ndarray, texts: np.ndarray, places:
     """``length`` bytes from each place in its text, as (time, lane), padded where they lie outside the text."""
     starts, stops = offsets[texts], offsets[texts + 1]
     positions = starts + places + np.arange(length)[:, None]
-    return np.where((positions >= starts) & (positions < stops), content.take(positions, mode="clip"), np.uint8(gru.PAD))
+    inside = (positions >= starts) & (positions < stops)
+    return np.where(inside, content.take(positions, mode="clip"), np.uint8(gru.PAD))

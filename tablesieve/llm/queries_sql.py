@@ -14,7 +14,8 @@ BENCHMARK_CONTAMINATION = f"""
 WITH texts AS MATERIALIZED (SELECT row_number() OVER () AS number, doc_id, {_PLAIN_WORDS} AS words FROM documents),
 items AS (SELECT item_id::VARCHAR AS item_id, {_PLAIN_WORDS} AS words, least(len(words), 13) AS width FROM benchmark),
 windows AS MATERIALIZED (
-    SELECT item_id, width, unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS run
+    SELECT item_id, width,
+        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS run
     FROM items WHERE width > 0),
 runs AS (
     SELECT number, width, unnest(range(1, len(words) - width + 2)) AS start,
@@ -23,7 +24,8 @@ runs AS (
 hits AS (
     SELECT number, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
         string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS item_ids
-    FROM (SELECT number, item_id, unnest(range(start, start + width)) AS place FROM runs JOIN windows USING (width, run))
+    FROM (SELECT number, item_id, unnest(range(start, start + width)) AS place
+        FROM runs JOIN windows USING (width, run))
     GROUP BY number)
 SELECT doc_id, len(words) AS n_words, coalesce(hits.n_hit, 0) AS n_hit, coalesce(hits.n_items, 0) AS n_items,
     sha256(coalesce(item_ids, '')) AS items_sha256, coalesce(20 * hits.n_hit >= len(words), false) AS contaminated

@@ -176,7 +176,8 @@ def _tile_shingles(wanted: DataFrame, texts: DataFrame, passages: Passages, keep
         return [rows["key"].take(text), tiles, content]
 
     wanted = keep(wanted.toDF("key", "tile").groupBy("key").agg(F.collect_set("tile").alias("tiles")))
-    return map_texts(lookup(texts, wanted, ["key"], "inner"), cut_tiles, f"key {KEY_TYPE}, tile bigint, shingles binary")
+    schema = f"key {KEY_TYPE}, tile bigint, shingles binary"
+    return map_texts(lookup(texts, wanted, ["key"], "inner"), cut_tiles, schema)
 
 
 def _verify(candidates: DataFrame, texts: DataFrame, passages: Passages, keep: Stage) -> DataFrame:
@@ -229,7 +230,9 @@ def _verify_slice(rows: pa.RecordBatch, passages: Passages) -> Iterator[Columns]
     yield [rows["key"].take(row[failed]), start[failed], *[pa.nulls(len(failed))] * 3, signatures]
 
 
-def _are_alike(ours: np.ndarray, here: np.ndarray, theirs: np.ndarray, there: np.ndarray, passages: Passages) -> np.ndarray:
+def _are_alike(
+    ours: np.ndarray, here: np.ndarray, theirs: np.ndarray, there: np.ndarray, passages: Passages
+) -> np.ndarray:
     """Whether the passages that start ``here`` and ``there`` reach the threshold, pair by pair."""
 
     def count_distinct(shingles: np.ndarray) -> np.ndarray:
@@ -249,10 +252,9 @@ def _are_alike(ours: np.ndarray, here: np.ndarray, theirs: np.ndarray, there: np
 
 def _spans_by_document(matches: DataFrame) -> DataFrame:
     """Both ends of all matches as spans. A document keeps one span per start and kind, however often it is copied."""
-    repeat = F.struct("key", "start", F.lit(True).alias("is_repeat"))
-    origin = F.struct(F.col("origin_key").alias("key"), F.col("origin_start").alias("start"), F.lit(False).alias("is_repeat"))
+    ends = "stack(2, key, start, true, origin_key, origin_start, false) AS (key, start, is_repeat)"
     return (
-        matches.select("length", F.inline(F.array(repeat, origin)))
+        matches.selectExpr("length", ends)
         .groupBy("key", "start", "is_repeat")
         .agg((F.col("start") + F.max("length")).alias("stop"))
         .groupBy("key")

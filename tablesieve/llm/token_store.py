@@ -101,7 +101,8 @@ def read_token_store(spark: SparkSession, path: str, as_bytes: bool = False) ->
 
     # The manifest has one row per shard, so this window stays small.
     manifest = read_parquet(spark, (store / _MANIFEST).url)
-    shards = manifest.select("file", (F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")).alias("start"))
+    before = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
+    shards = manifest.select("file", before.alias("start"))
     schema = f"doc_id bigint, start bigint, n_tokens bigint, ids {'binary' if as_bytes else 'array<bigint>'}"
     return map_batches(shards.repartition(max(manifest.count(), 1)), read_shards, schema)
 

@@ -87,7 +87,9 @@ def _bucket_keys(words: Words, starts: np.ndarray, length: int) -> np.ndarray:
     return (suffix_hash << 32) | (hash_windows_at(words.hashes, starts, prefix) >> 32)
 
 
-def _same_words(left: Words, left_starts: np.ndarray, right: Words, right_starts: np.ndarray, length: int) -> np.ndarray:
+def _same_words(
+    left: Words, left_starts: np.ndarray, right: Words, right_starts: np.ndarray, length: int
+) -> np.ndarray:
     """Whether the paired runs of ``length`` words are spelled alike, byte for byte."""
     same = np.empty(len(left_starts), np.bool_)
     for low in range(0, len(same), _COMPARED_AT_ONCE):

@@ -16,7 +16,8 @@ def test_ratios_find_the_article_where_no_markup_names_it():
     links = "".join(f"<li><a href='/{i}'>Another story, number {i}, that you may like.</a>" for i in range(30))
     page = (
         f"<div class=a><div>Daily News</div><ul>{links}</ul></div><div class=b><div class=c>{STORY}</div>"
-        "<div class=d><p>Buy our mugs!</p><p>Weather: sunny</p></div></div><div class=e>Copyright 2020, Daily News.</div>"
+        "<div class=d><p>Buy our mugs!</p><p>Weather: sunny</p></div></div>"
+        "<div class=e>Copyright 2020, Daily News.</div>"
     )
     assert main_text(page) == STORY_TEXT
 
@@ -24,7 +25,8 @@ def test_ratios_find_the_article_where_no_markup_names_it():
 def test_declared_boilerplate_goes_however_long_it_is():
     talk = f"<p>{SECOND * 9}</p>"
     page = (
-        f"<title>{FIRST}</title><body class='sidebar'><header>{talk}</header><div id=cookieBar class=cookie-bar>{talk}</div>"
+        f"<title>{FIRST}</title><body class='sidebar'><header>{talk}</header>"
+        f"<div id=cookieBar class=cookie-bar>{talk}</div>"
         f"<div class='has-sidebar'><article><header><h1>Bridge to be mended</h1></header>{STORY.partition('</h1>')[2]}"
         f"<div class='ad-slot'>{talk}</div><p hidden>x</p><form>{talk}</form><section id=comments>{talk}</section>"
         f"</article><aside>{talk}</aside></div><footer>{talk}</footer>"

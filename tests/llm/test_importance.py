@@ -25,7 +25,8 @@ def test_documents_like_the_target_are_selected_whatever_the_partitioning(spark)
 
 def test_the_draw_follows_the_weights(spark):
     key = F.struct(F.col("id").alias("doc_id")).alias("key")
-    weights = spark.range(100_000).select(key, F.lit(1).alias("n_words"), (F.col("id") % 2 * math.log(3)).alias("log_weight"))
+    log_weight = (F.col("id") % 2 * math.log(3)).alias("log_weight")
+    weights = spark.range(100_000).select(key, F.lit(1).alias("n_words"), log_weight)
     count, heavy = gumbel_top_k(weights, 2000).where("selected").agg(F.count("*"), F.avg(F.col("doc_id") % 2)).first()
     assert (count, heavy) == (2000, pytest.approx(0.75, abs=0.03))
 

@@ -68,7 +68,8 @@ def test_main_texts_are_the_pages_articles(spark, large_dir):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
         return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
-    expected = [(row.page_id, row.url, text := article(row.html), len(text)) for row in frame(large_dir, "pages").itertuples()]
+    pages = frame(large_dir, "pages").itertuples()
+    expected = [(row.page_id, row.url, text := article(row.html), len(text)) for row in pages]
     assert bag(queries.main_texts(spark, large_dir).collect()) == bag(expected)
 
 
@@ -99,7 +100,8 @@ class TestPipeline:
 
         docs = stage(table(spark, self.ROWS))
         docs.write.parquet(f"{folder}/documents.parquet")
-        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, recording(step)) for name, step in corpus_pipeline.STAGES])
+        stages = [(name, recording(function)) for name, function in corpus_pipeline.STAGES]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
         result = corpus_pipeline.run(spark, folder, f"{folder}/tokens").collect()
 
         _, good, distinct, clean, mixed = inputs

@@ -12,10 +12,11 @@ from tablesieve.llm.words import ALPHANUMERIC, NON_SPACE, Words
 from tests.llm.corpus import fold
 
 TEXTS = st.lists(st.none() | st.text("aA\x00é. \n ", max_size=40), max_size=6)
+DEFINITIONS = [(NON_SPACE, r"[^\x20\x09-\x0D]+"), (ALPHANUMERIC, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")]
 
 
 @hypothesis.settings(deadline=None)
-@hypothesis.given(TEXTS, st.sampled_from([(NON_SPACE, r"[^\x20\x09-\x0D]+"), (ALPHANUMERIC, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")]))
+@hypothesis.given(TEXTS, st.sampled_from(DEFINITIONS))
 def test_words_match_a_regular_expression_and_hash_alike_only_if_equal(texts, definition):
     words = Words.of(pa.array(["skipped", *texts], pa.string())[1:], definition[0])
     expected = [re.findall(definition[1], fold(text)) for text in texts]
