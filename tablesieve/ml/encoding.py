@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -99,7 +100,8 @@ class FeatureEncoder:
 
     def one_hot_encode(self, df: DataFrame) -> DataFrame:
         """Add each categorical's block as a vector column of its own, named ``<column>_one_hot``."""
-        vectors = [_sparse_vector((), {name: size}, self.inline, f"{name}_one_hot") for name, size in self.blocks.items()]
+        blocks = self.blocks.items()
+        vectors = [_sparse_vector((), {name: size}, self.inline, f"{name}_one_hot") for name, size in blocks]
         return self._with_vectors(df, *vectors)
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -143,7 +145,7 @@ def _sparse_vector(
         values = np.empty(slots.shape)
         for index, numbers in enumerate(inputs[:numeric_count]):
             slots[:, index], values[:, index] = index, numbers.to_numpy(zero_copy_only=False)
-        for index, (known, start, stop) in enumerate(zip(vocabularies, starts, starts[1:], strict=False), numeric_count):
+        for index, (known, (start, stop)) in enumerate(zip(vocabularies, pairwise(starts), strict=True), numeric_count):
             found = inputs[index] if known is None else pc.index_in(inputs[index], known).fill_null(len(known))
             slots[:, index] = start + found.to_numpy()
             values[:, index] = slots[:, index] < stop

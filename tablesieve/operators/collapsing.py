@@ -110,7 +110,8 @@ class LevelCollapser:
     @classmethod
     def fit(cls, df: DataFrame, cols: Sequence[str], limits: Limits = DEFAULT_LIMITS) -> "LevelCollapser":
         """Learn the kept levels from one read of a table, and another of the columns with long lists."""
-        return cls.from_listing(list_kept_levels(value_counts(df, cols), limits), cols, partial(value_counts, df), limits)
+        listing = list_kept_levels(value_counts(df, cols), limits)
+        return cls.from_listing(listing, cols, partial(value_counts, df), limits)
 
     @classmethod
     def from_levels(

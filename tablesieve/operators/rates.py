@@ -96,8 +96,9 @@ class Crosstabs:
             pages[self.pairs[index]] = list(batched((row.pivot_level for row in levels), width))
         tables = {}
         for (row, pivot), own_pages in pages.items():
+            cells = self._cells_of([(row, pivot)])
             for number, levels in enumerate(own_pages, 1):
-                table = target_rate_pivot(self._cells_of([(row, pivot)]), "row_level", "pivot_level", "rate", levels, fill)
+                table = target_rate_pivot(cells, "row_level", "pivot_level", "rate", levels, fill)
                 name = f"{row}_by_{pivot}" + (f"_{number}" if number > 1 else "")
                 tables[name] = table.toDF(*unique_names([row, *table.columns[1:]]))
         return tables

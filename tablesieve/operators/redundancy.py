@@ -41,7 +41,8 @@ def column_dependencies(df: DataFrame, cols: Sequence[str], min_strength: float
     pairs = (
         by_value.union(local_table(df.sparkSession, every_pair, "a int, b int, rows bigint, explained bigint"))
         .groupBy("a", "b")
-        .agg(F.sum("rows").alias("shared_rows"), F.sum("explained").alias("explained_rows"), F.max("rows").alias("top_a"))
+        .agg(F.sum("rows"), F.sum("explained"), F.max("rows"))
+        .toDF("a", "b", "shared_rows", "explained_rows", "top_a")
     )
 
     # This window holds the two directions of a pair, each of which knows its first column's commonest value.

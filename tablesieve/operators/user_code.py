@@ -106,13 +106,13 @@ def reduce_in_slices(
     places = {"_key": F.struct(*key_cols), "_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     rows = checkpoint(_count_copies(df).orderBy(*key_cols, *map(quoted, values)).withColumns(places))
 
-    sums = [F.sum("_copies"), *(F.sum(F.when(F.isnull(quoted(name)), 0).otherwise(F.col("_copies"))) for name in values)]
+    sums = [F.sum("_copies"), *(F.expr(f"sum(if({quoted(name)} IS NULL, 0, _copies))") for name in values)]
     totals = [F.sum(F.get("_sums", index)) for index in range(len(sums))]
     # These windows hold one row for each slice of a key.
     whole_key = Window.partitionBy("_key")
     before = totals[0].over(whole_key.orderBy("_slice")) - F.get("_sums", 0)
     slices = rows.groupBy("_key", "_slice").agg(F.array(*sums).alias("_sums"))
-    slices = slices.select("_key", "_slice", F.array(before, *[total.over(whole_key) for total in totals]).alias("_counts"))
+    slices = slices.withColumn("_counts", F.array(before, *[total.over(whole_key) for total in totals])).drop("_sums")
 
     def reduce(_: tuple, batches: Batches) -> Iterable[tuple]:
         ordered = pa.Table.from_batches(batches).sort_by("_serial")

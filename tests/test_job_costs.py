@@ -4,6 +4,7 @@ import uuid
 
 import pytest
 
+from tablesieve.datasets.telemetry import KEY
 from tablesieve.ml.experiment import Experiment
 from tablesieve.operators.columns import Roles
 from tablesieve.plans.detection import model_table
@@ -47,7 +48,7 @@ def test_cleaning_stores_no_levels_and_releases_its_staged_copy(spark, tiny_dir,
 
 def test_modelling_stores_no_scored_rows_but_its_examples(spark, small_dir, tmp_path, checkpoints):
     model_table(load_table(spark, small_dir, "devices")).write.parquet(cleaned := str(tmp_path / "cleaned"))
-    jobs = count_jobs(spark, lambda: run_modelling(spark, cleaned, "tree", str(tmp_path / "report"), "machine_identifier"))
+    jobs = count_jobs(spark, lambda: run_modelling(spark, cleaned, "tree", str(tmp_path / "report"), KEY))
     assert 0 < jobs <= 40
     assert [df.count() for df in checkpoints if "probability" in df.columns] == [10]
 

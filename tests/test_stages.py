@@ -44,6 +44,7 @@ def test_cross_validation_tunes_a_screening_limit(raw):
     pipeline = Pipeline(stages=[cleaner, Encoder(ROLES), DecisionTreeClassifier(maxDepth=2)])
     grid = ParamGridBuilder().addGrid(cleaner.minShare, [0.5, 0.05]).build()
     evaluator = MulticlassClassificationEvaluator(metricName="accuracy")
-    tuned = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=2, seed=1).fit(raw)
+    validator = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=2, seed=1)
+    tuned = validator.fit(raw)
     assert tuned.avgMetrics[0] < 0.7 and tuned.avgMetrics[1] == 1
     assert tuned.bestModel.stages[0].fitted.screening.dropped == {"serial": "id_like"}

@@ -66,7 +66,8 @@ def test_a_hot_key_of_a_batch_is_joined_by_several_tasks(spark, settings, tmp_pa
     def join(batch):
         return lookup(batch, names, ["key"]).selectExpr("name", "spark_partition_id() AS task")
 
-    joined = append_batches(stream_table(spark, str(tmp_path / "inbox"), "key string"), join, str(tmp_path / "out")).result()
+    arriving = stream_table(spark, str(tmp_path / "inbox"), "key string")
+    joined = append_batches(arriving, join, str(tmp_path / "out")).result()
     assert values_of(joined, "name") == ["found"] * 800 and len(set(values_of(joined, "task"))) > 2
 
 
