@@ -110,8 +110,7 @@ class LanguageIdentifier:
 
 def _sample_excerpts(labelled: DataFrame, training: Training) -> tuple[pa.Array, list[str]]:
     """Excerpts and their languages. Each language gets an equal part of ``max_rows``, or all its rows."""
-    rows = labelled.select(F.col("lang").cast("string"), "text")
-    rows = rows.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
+    rows = labelled.select(F.col("lang").cast("string"), "text").where(F.isnotnull("lang"))
     sizes = checkpoint(rows.groupBy("lang").count())
     quota = training.max_rows / max(sizes.count(), 1)
     slack = F.greatest(F.length("text") - training.excerpt_chars, F.lit(0))
@@ -119,7 +118,7 @@ def _sample_excerpts(labelled: DataFrame, training: Training) -> tuple[pa.Array,
     sample = (
         lookup(rows, sizes, ["lang"], "inner")
         .withColumn("turn", uniform(F.lit(training.seed), "text") * F.col("count"))
-        .where(F.col("turn") < quota)
+        .where((F.col("turn") < quota) & F.col("text").rlike(_LETTER))
         .select("turn", "lang", F.substring("text", start, training.excerpt_chars).alias("excerpt"))
         .distinct()
         .orderBy("turn", "lang")

@@ -6,7 +6,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesieve.sources.readers import local_table
 from tablesieve.sources.scratch import checkpoint
 
 
@@ -22,16 +21,13 @@ def totals_before(df: DataFrame, order_by: Sequence[Column], amounts: Mapping[st
         .orderBy(*order_by, "_serial")
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    totals = sorted(ranges.groupBy("_range").agg(*[F.sum(amounts[name]).alias(name) for name in amounts]).collect())
-    starts = [accumulate([row[name] for row in totals], initial=0) for name in amounts]
-    offsets = local_table(
-        df.sparkSession,
-        list(zip([row["_range"] for row in totals], *starts, strict=False)),
-        ", ".join(["_range int", *[f"{name} bigint" for name in amounts]]),
-    )
+    sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
+    totals = {row["_range"]: row for row in ranges.groupBy("_range").agg(*sums).collect()}
     so_far = Window.partitionBy("_range").orderBy("_serial").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        ranges.join(F.broadcast(offsets), "_range")
-        .withColumns({name: F.col(name) + F.sum(amount).over(so_far) - amount for name, amount in amounts.items()})
-        .drop("_range", "_serial")
-    )
+
+    def before(name: str) -> Column:
+        sizes = [totals[index][name] if index in totals else 0 for index in range(max(totals, default=0))]
+        starts = ", ".join(f"{start}L" for start in accumulate(sizes, initial=0))
+        return F.expr(f"array({starts})[_range]") + F.sum(amounts[name]).over(so_far) - amounts[name]
+
+    return ranges.withColumns({name: before(name) for name in amounts}).drop("_range", "_serial")
