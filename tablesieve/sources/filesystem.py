@@ -40,6 +40,10 @@ class Location:
     def is_file(self) -> bool:
         return self._filesystem.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._filesystem.getContentSummary(self._path).getLength()
+
     def is_complete(self) -> bool:
         """Whether a Spark write to this folder has finished."""
         return (self / SUCCESS_MARKER).exists()

@@ -1,7 +1,7 @@
 """Upserts into plain Parquet, for deployments without a transactional table format."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -12,7 +12,7 @@ from tablesieve.functions.names import column, quoted
 from tablesieve.sources.filesystem import Location, OwnFolder
 from tablesieve.sources.writers import write_parquet
 
-_FOLDER_NAME = re.compile(r"(?P<number>\d{12})-(?P<kind>snapshot|changes)-\w+")
+_FOLDER_NAME = re.compile(r"(?P<number>\d{12})-(?P<kind>snapshot|merged|changes)-\w+")
 _ROWS = "rows"
 
 
@@ -26,9 +26,10 @@ class KeyedTable:
 
     Each upsert writes only its own rows, to a new numbered folder that counts once Spark has marked
     it complete. A stopped upsert therefore leaves the table as it was. After ``max_changes`` such
-    folders the next upsert writes a whole snapshot, which keeps reads cheap.
+    folders the next upsert merges them into one, which keeps reads cheap. It writes a whole new snapshot
+    only once the changes have grown to half the size of the last.
 
-    A table takes one writer at a time. Folders numbered below the newest snapshot are no longer
+    A table takes one writer at a time. Folders that have been merged are no longer
     read. A writer removes those it made itself; what earlier runs left is for retention to clear.
     """
 
@@ -38,7 +39,7 @@ class KeyedTable:
         self.keys = tuple(keys)
         self._max_changes = max_changes
         self._root = Location(spark, path)
-        self._own_folders: list[tuple[int, OwnFolder]] = []
+        self._own_folders: dict[OwnFolder, int] = {}
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any upsert has finished, or any with a version below ``before``."""
@@ -70,20 +71,27 @@ class KeyedTable:
         elif len(versions) <= self._max_changes:
             self._write(rows, version, "changes")
         else:
-            self._write(self._merge([*self._load(versions), rows]), version, "snapshot")
-            # The folders just merged stay until the next snapshot, for readers still at work on them.
-            self._remove_own_folders(below=versions[0].number)
+            snapshot_bytes, *change_bytes = (Location(self.spark, live.url).size() for live in versions)
+            layers = [*self._load(versions), rows]
+            if change_bytes and 2 * sum(change_bytes) < snapshot_bytes:
+                self._write(self._merge(layers[1:]), version, "merged")
+            else:
+                self._write(self._merge(layers), version, "snapshot")
+            # The folders just merged stay until the next merge, for readers still at work on them.
+            self._remove_own_folders(but={version, *(live.number for live in versions)})
 
     def _live_versions(self, before: int | None = None) -> list[_Version]:
-        """The newest finished snapshot and the finished changes since, oldest first."""
+        """The newest finished snapshot, the newest merged changes since, and later changes, oldest first."""
         versions: list[_Version] = []
+        merged = False
         for name in reversed(self._root.names()):
             match = _FOLDER_NAME.fullmatch(name)
             if not match or (before is not None and int(match["number"]) >= before):
                 continue
             rows = self._root / name / _ROWS
-            if rows.is_complete():
+            if (match["kind"] == "snapshot" or not merged) and rows.is_complete():
                 versions.append(_Version(int(match["number"]), rows.url))
+                merged = match["kind"] == "merged"
                 if match["kind"] == "snapshot":
                     break
         return versions[::-1]
@@ -113,9 +121,10 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = self._root.new_folder(f"{version:012d}-{kind}")
-        self._own_folders.append((version, folder))
+        self._own_folders[folder] = version
         write_parquet(rows, (folder / _ROWS).url)
 
-    def _remove_own_folders(self, below: int) -> None:
-        while self._own_folders and self._own_folders[0][0] < below:
-            self._own_folders.pop(0)[1].remove()
+    def _remove_own_folders(self, but: Collection[int]) -> None:
+        for folder in [folder for folder, version in self._own_folders.items() if version not in but]:
+            folder.remove()
+            del self._own_folders[folder]

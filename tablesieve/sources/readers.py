@@ -41,14 +41,14 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 
 def read_head(spark: SparkSession, paths: str | Sequence[str], line_count: int) -> DataFrame:
-    """The first lines of text files as a line table, reading no further into them than it takes."""
-    rows: list[tuple] = []
+    """The line table of just the first files, as many as it takes to hold ``line_count`` lines."""
+    files = []
     for file in sorted(read_lines(spark, paths).inputFiles()):
-        if len(rows) == line_count:
+        files.append(unquote(file))
+        line_count -= spark.read.text(files[-1]).limit(line_count).count()
+        if not line_count:
             break
-        lines = spark.read.text(unquote(file)).take(line_count - len(rows))
-        rows += [(number, file, line.value) for number, line in enumerate(lines, len(rows) + 1)]
-    return local_table(spark, rows, LINE_SCHEMA)
+    return read_lines(spark, files or paths)
 
 
 def read_csv(spark: SparkSession, path: str, names: Sequence[str], sep: str = ",") -> DataFrame:

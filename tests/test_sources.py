@@ -19,7 +19,8 @@ def test_line_ids_follow_file_and_line_order_across_splits(spark, settings, tmp_
     lines = readers.read_lines(spark, str(tmp_path))
     assert lines.rdd.getNumPartitions() > 4
     assert values_of(lines.orderBy("line_id"), "line") == first + second
-    assert values_of(readers.read_head(spark, str(tmp_path), 1000), "line") == first + second[:700]
+    for count, expected in ((300, first), (301, first + second)):
+        assert values_of(readers.read_head(spark, str(tmp_path), count).orderBy("line_id"), "line") == expected
 
 
 def test_headers_and_wrong_widths_are_dropped_anywhere(spark):
@@ -137,6 +138,13 @@ class TestKeyedTable:
             assert dict(rows_of(store.read())) == expected and store.read().count() == len(expected)
         assert len(list(tmp_path.iterdir())) == 5
 
+    def test_small_changes_are_merged_without_rewriting_a_large_table(self, spark, store, tmp_path):
+        store.upsert(spark.range(5000).selectExpr("md5(string(id)) AS key", "-1 AS value"))
+        for step in range(6):
+            store.upsert(self.rows(spark, ("a", step), (f"k{step}", step)))
+        assert len(list(tmp_path.glob("*-snapshot-*"))) == 1 and store.read().count() == 5007
+        assert dict(rows_of(store.read().where("value >= 0"))) == {"a": 5} | {f"k{step}": step for step in range(6)}
+
     def test_a_replay_changes_nothing_and_an_older_version_is_refused(self, spark, store):
         store.upsert(self.rows(spark, ("a", 0)), version=0)
         store.upsert(self.rows(spark, ("a", 1)), version=1)
