@@ -35,12 +35,14 @@ MAX_PATH_STEPS = 48
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
-      | <(script|style|title|textarea)(?=[\s/>]).*?(?:</\1[^>]*>|\Z)
+      | <(script|style|title|textarea)(?=[\s/>]).*?(?:</\1[^>]*+>?|\Z)
       | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*"[^"]*+"|=\s*'[^']*+'|=)*+)>?
       | <[!?/][^>]*+>?""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# A character number so long that Python refuses to read it.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{600,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -95,7 +97,7 @@ class _BlockReader:
 
     def add_text(self, raw: str) -> None:
         if not self._stack[-1].excluded:
-            self._pieces.append(text := html.unescape(raw))
+            self._pieces.append(text := html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)))
             if self._stack[-1].in_link:
                 self._link_chars += len(" ".join(text.split()))
 

@@ -57,12 +57,12 @@ def write_token_store(
 
     A null or empty text is ``end_id`` alone. Null ids come first, texts with one id are ordered by their
     digest, and repeated rows are all written. No rows give an empty store. ``by_word`` is explained at
-    ``TextEncoder``. A shard ends soon after ``shard_tokens`` ids. The store must not exist yet.
+    ``TextEncoder``. A shard ends soon after ``shard_tokens`` ids. The folder must be new or empty.
     """
     spark = docs.sparkSession
     store = Location(spark, path)
-    if (store / _MANIFEST).exists():
-        raise FileExistsError(f"{path} holds a token store already")
+    if store.names():
+        raise FileExistsError(f"{path} is not empty")
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     uri = store.uri
 

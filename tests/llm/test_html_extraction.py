@@ -57,6 +57,7 @@ def test_blocks_of_untidy_markup(page, blocks):
 def test_huge_and_deep_pages_come_whole():
     assert main_text(f"<p>{FIRST}" * 20_000).count("\n") == 19_999
     assert main_text("<div>" * 20_000 + FIRST + "</b>" * 20_000) == FIRST
+    assert main_text(f"a&#{'9' * 5000};b") == "a\ufffdb"
 
 
 def test_odd_rows_each_get_a_text(spark):
