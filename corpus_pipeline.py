@@ -5,6 +5,8 @@ but the last return documents with the columns they were given. A null or empty
 stage, a repeated row at the second, and an empty table passes through all of them.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablesieve.llm.decontamination import drop_contaminated
@@ -50,13 +52,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's documents, with a Parquet table between each two.
+    """Apply all stages to the folder's documents, each writing a Parquet table that lasts until the next is done.
 
     The token store is written at ``store``. Without one it lasts only until the application ends.
     """
     docs = load_corpus_table(spark, sf_dir, "documents")
     *selections, (_, output) = STAGES
-    with staging(spark) as keep:
+    with ExitStack() as latest_table:
         for _, select in selections:
-            docs = keep(select(spark, docs, sf_dir))
+            with latest_table.pop_all():
+                keep = latest_table.enter_context(staging(spark))
+                docs = keep(select(spark, docs, sf_dir))
         return stage(output(spark, docs, sf_dir, store))

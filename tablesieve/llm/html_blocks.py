@@ -23,12 +23,16 @@ IMPLIED_ENDS = {"li": {"li"}, "tr": {"tr", "td", "th"}} | {
 
 # Words by which a class, id or role says that its element is not the article.
 BOILERPLATE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar navigation menu "
-    "breadcrumb breadcrumbs pagination masthead footer contentinfo sidebar complementary related share social "
-    "cookie cookies consent notice alert popup modal newsletter subscribe comment comments reply replies".split()
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo banner "
+    "nav navbar navigation menu breadcrumb breadcrumbs pagination toolbar topbar "
+    "header masthead footer contentinfo copyright disclaimer aside sidebar complementary related share social "
+    "cookie cookies consent gdpr notice alert popup modal newsletter subscribe signup login "
+    "comment comments reply replies".split()
 )
-# Class names that start so describe a state or topic of their element, as in "has-sidebar" or "tag-social".
-DESCRIPTIVE_PREFIXES = frozenset("has with no without is tag category".split())
+# Names that start so give a state or topic of their element, as "has-sidebar" and "tag-social" do.
+DESCRIPTIVE_PREFIXES = frozenset("has with no without is tag category layout".split())
+# The header of one of these holds the headline.
+ARTICLE_NAMES = frozenset("article entry post story".split())
 
 # Deeper elements share the path of their ancestor at this depth.
 MAX_PATH_STEPS = 48
@@ -144,6 +148,10 @@ def _read_attributes(source: str) -> tuple[str, bool]:
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(source.lower())}
     classes = values.get("class", "").split()
     names = [re.findall("[a-z]+", name) for name in (*classes, values.get("id"), values.get("role")) if name]
-    named = any(not BOILERPLATE_NAMES.isdisjoint(words) and words[0] not in DESCRIPTIVE_PREFIXES for words in names)
     hidden = "hidden" in values or "style" in values and _INVISIBLE.search(values["style"]) is not None
-    return "-".join(names[0]) if classes else "", named or hidden
+    return "-".join(names[0]) if classes else "", hidden or any(map(_names_boilerplate, filter(None, names)))
+
+
+def _names_boilerplate(words: list[str]) -> bool:
+    holds_headline = words[0] in ARTICLE_NAMES and words[1:] == ["header"]
+    return not (BOILERPLATE_NAMES.isdisjoint(words) or words[0] in DESCRIPTIVE_PREFIXES or holds_headline)

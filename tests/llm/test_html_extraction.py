@@ -47,6 +47,7 @@ def test_a_tiny_article_is_still_the_article():
         ("<p><b>a<br><p>b<br>c", ["a", "b", "c"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>d", ["a", "b", "c", "d"]),
         ("<p>a<svg/> b<button>Share</button></p><p>c<!-- open", ["a b", "c"]),
+        ("<div class=site-header>a</div><div class='entry-header'>b</div><div class=7>c</div>", ["b", "c"]),
         ('a<p class="never closed', ["a"]),
     ],
 )
