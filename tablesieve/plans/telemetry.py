@@ -3,15 +3,16 @@
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesieve.datasets.telemetry import KEY, REPAIRS, ROLES, SCHEMA
+from tablesieve.datasets.telemetry import KEY, LABEL, REPAIRS, ROLES, SCHEMA
 from tablesieve.ml.classifiers import check_kind
 from tablesieve.operators.cleaner import TableCleaner
-from tablesieve.operators.profiling import distinct_counts
+from tablesieve.operators.levels import value_counts
 from tablesieve.operators.sampling import preview
 from tablesieve.plans.modelling import Report, run_modelling
+from tablesieve.session import run_together
 from tablesieve.sources.filesystem import Location
 from tablesieve.sources.records import csv_records, type_fields
 from tablesieve.sources.scratch import checkpoint, staging
@@ -64,22 +65,25 @@ def run_cleaning(lines: DataFrame, output: str) -> tuple[DataFrame, CleaningRepo
     target = Location(lines.sparkSession, output)
     if target.exists():
         raise FileExistsError(f"{output} already exists")
-    read, written = Observation(), Observation()
     with staging(lines.sparkSession) as keep:
-        records = keep(telemetry_records(lines.observe(read, _input_digest())))
-        cleaner = TableCleaner.fit(records, ROLES, REPAIRS)
-        cleaned = write_parquet(cleaner.transform(records).observe(written, F.count("*").alias("rows")), output)
+        records = keep(_hashed_records(lines))
+        cleaner, digest = run_together(
+            lines.sparkSession, lambda: TableCleaner.fit(records, ROLES, REPAIRS), lambda: _input_digest(records)
+        )
+        cleaned = write_parquet(cleaner.transform(records), output)
     categoricals = cleaner.roles.categorical
-    level_counts = dict(distinct_counts(cleaned, categoricals).collect())
+    sizes = F.count("*").alias("levels"), F.sum("row_count").alias("rows")
+    summary = value_counts(cleaned, [*categoricals, LABEL], single_scan=True).groupBy("column_name").agg(*sizes)
+    columns = {row.column_name: row for row in summary.collect()}
     report = CleaningReport(
-        input_digest=read.get["digest"],
+        input_digest=digest,
         rows_before=cleaner.screening.row_count,
-        columns_before=len(records.columns),
-        rows_after=written.get["rows"],
+        columns_before=len(SCHEMA),
+        rows_after=columns[LABEL].rows if columns else 0,
         columns_after=len(cleaned.columns),
         null_ratios=dict(cleaner.screening.null_ratios),
         dropped_columns=dict(cleaner.screening.dropped),
-        level_counts={name: level_counts[name] for name in categoricals},
+        level_counts={name: columns[name].levels if columns else 0 for name in categoricals},
     )
     (target / REPORT_FILE).write_json(asdict(report))
     return cleaned, report
@@ -99,11 +103,15 @@ def run_cleaning_and_modelling(lines: DataFrame, work_dir: str, kind: str = "tre
     if table is None:
         table = work.new_folder("cleaning") / "table"
         run_cleaning(lines, table.url)
-    elif (table / REPORT_FILE).read_json().get("input_digest") != lines.agg(_input_digest()).first().digest:
+    elif (table / REPORT_FILE).read_json().get("input_digest") != _input_digest(_hashed_records(lines)):
         raise ValueError(f"{work_dir} holds the cleaning of other input; use a new folder")
     return run_modelling(lines.sparkSession, table.url, kind, work.new_folder(f"modelling-{kind}").url)
 
 
-def _input_digest() -> Column:
-    """An aggregate that tells inputs apart by their lines, in whatever files and order these come."""
-    return F.concat_ws(":", F.count("*"), F.sum(F.xxhash64("line").cast("decimal(28, 0)"))).alias("digest")
+def _hashed_records(lines: DataFrame) -> DataFrame:
+    return telemetry_records(lines.withColumn("line_hash", F.xxhash64("line")), keep=["line_hash"])
+
+
+def _input_digest(records: DataFrame) -> str:
+    """Tells inputs apart by their records, in whatever files and order these come."""
+    return records.agg(F.concat_ws(":", F.count("*"), F.sum(F.col("line_hash").cast("decimal(28, 0)")))).first()[0]

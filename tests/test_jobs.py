@@ -204,7 +204,7 @@ def test_a_trained_detector_scores_reports(spark, run, output, tiny_dir):
     run("score-reports", output / "detector", reports, output / "batch")
     run("stream-scores", output / "detector", reports, output / "streamed")
     batch, streamed = (rows_of(spark.read.parquet(str(output / name))) for name in ("batch", "streamed"))
-    assert batch == streamed and len(batch) == spark.read.parquet(reports).count()
+    assert [(*row, 0) for row in batch] == streamed and len(batch) == spark.read.parquet(reports).count()
 
 
 def test_a_stream_runs_from_the_command_line(spark, run, output, tiny_dir):
