@@ -102,7 +102,7 @@ def find_repeated_passages(docs: DataFrame, passages: Passages = Passages()) ->
             .select("key", "start", "origin_key", "origin_start", "length")
             .union(verbatim.select("key", "centre", "origin.key", "origin.centre", F.lit(passages.min_words)))
         )
-        return stage(_spans_by_document(matches))
+        return stage(_spans_by_document(matches, passages.min_words))
 
 
 def _signatures(texts: DataFrame, passages: Passages) -> DataFrame:
@@ -250,13 +250,17 @@ def _are_alike(
     return alike
 
 
-def _spans_by_document(matches: DataFrame) -> DataFrame:
-    """Both ends of all matches as spans. A document keeps one span per start and kind, however often it is copied."""
+def _spans_by_document(matches: DataFrame, min_words: int) -> DataFrame:
+    """Both ends of all matches as spans.
+
+    Spans that start within one stretch of ``min_words`` overlap, and are made one before they are gathered.
+    So a document has few spans, however often it is copied.
+    """
     ends = "stack(2, key, start, true, origin_key, origin_start, false) AS (key, start, is_repeat)"
     return (
         matches.selectExpr("length", ends)
-        .groupBy("key", "start", "is_repeat")
-        .agg((F.col("start") + F.max("length")).alias("stop"))
+        .groupBy("key", F.floor(F.col("start") / min_words), "is_repeat")
+        .agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("stop"))
         .groupBy("key")
         .agg(F.collect_list(F.struct("start", "stop", "is_repeat")).alias("spans"))
     )
