@@ -51,6 +51,9 @@ _COMPARED_AT_ONCE = 2**13
 class Passages:
     """A run of ``min_words`` words repeats another if the Jaccard similarity of their shingles reaches ``threshold``.
 
+    It must begin and end with shared shingles, so that the words around a repeat stay, and may overlap the
+    other only if it equals it, since every passage is much like itself moved on by a word.
+
     A near repeat of similarity s becomes a candidate with probability 1 - (1 - s ** band_hashes) ** bands,
     and a longer passage has that chance many times.
     """
@@ -185,6 +188,7 @@ def _verify(candidates: DataFrame, texts: DataFrame, passages: Passages, keep: S
     own, origin = ["key", "tile"], ["origin_key", "origin_tile"]
     own_tiles, origin_tiles = (_tile_shingles(candidates.select(side), texts, passages, keep) for side in (own, origin))
     paired = lookup(candidates, origin_tiles.toDF(*origin, "origin_shingles"), origin, "inner", table_bytes=math.inf)
+    paired = paired.withColumn("same_text", F.col("key") == F.col("origin_key"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in text_slices(batches, "shingles"):
@@ -216,7 +220,9 @@ def _verify_slice(rows: pa.RecordBatch, passages: Passages) -> Iterator[Columns]
     here = our_zero[row] + start
     there = their_zero[row] + start + diagonals[tested >> 32].astype(np.int32)
     there = there.clip(their_offsets[row], their_offsets[row + 1] - passages.width)
-    alike = _are_alike(ours, here, theirs, there, passages)
+    overlaps = rows["same_text"].to_numpy(zero_copy_only=False)[row]
+    overlaps &= start - (there - their_zero[row]) < passages.min_words
+    alike = _are_alike(ours, here, theirs, there, overlaps, passages)
 
     starts, stops = merge_spans(tested[alike], tested[alike] + passages.min_words)
     heads = np.searchsorted(tested, starts)
@@ -231,22 +237,25 @@ def _verify_slice(rows: pa.RecordBatch, passages: Passages) -> Iterator[Columns]
 
 
 def _are_alike(
-    ours: np.ndarray, here: np.ndarray, theirs: np.ndarray, there: np.ndarray, passages: Passages
+    ours: np.ndarray, here: np.ndarray, theirs: np.ndarray, there: np.ndarray, overlaps: np.ndarray, passages: Passages
 ) -> np.ndarray:
-    """Whether the passages that start ``here`` and ``there`` reach the threshold, pair by pair."""
+    """Whether the passages that start ``here`` repeat those that start ``there``, pair by pair."""
 
     def count_distinct(shingles: np.ndarray) -> np.ndarray:
         shingles.sort()
         return 1 + np.count_nonzero(shingles[:, 1:] != shingles[:, :-1], axis=1)
 
     ours, theirs = (sliding_window_view(shingles, passages.width) for shingles in (ours, theirs))
-    alike = np.ones(len(here), np.bool_)
+    alike = np.empty(len(here), np.bool_)
     for low in range(0, len(here), _COMPARED_AT_ONCE):
-        one, other = ours[here[low : low + _COMPARED_AT_ONCE]], theirs[there[low : low + _COMPARED_AT_ONCE]]
-        differing = np.flatnonzero((one != other).any(axis=1))
-        one, other = one[differing], other[differing]
+        lot = slice(low, low + _COMPARED_AT_ONCE)
+        one, other = ours[here[lot]], theirs[there[lot]]
+        alike[lot] = (one == other).all(axis=1)
+        ends_shared = (other == one[:, :1]).any(axis=1) & (other == one[:, -1:]).any(axis=1)
+        near = np.flatnonzero(ends_shared & ~alike[lot] & ~overlaps[lot])
+        one, other = one[near], other[near]
         unions = count_distinct(np.hstack([one, other]))
-        alike[low + differing] = (count_distinct(one) + count_distinct(other) - unions) / unions >= passages.threshold
+        alike[low + near] = (count_distinct(one) + count_distinct(other) - unions) / unions >= passages.threshold
     return alike
 
 

@@ -48,16 +48,16 @@ def test_near_repeats_go_and_everything_else_stays(spark):
         (1, f"{prose(1, 300)}\n{passage}"),
         (2, edited(passage, *range(30, 600, 60)).replace(" edit90 ", " ")),
         (3, f"{prose(3, 100)}  {prose('passage', 51).replace('a', 'A')}\n{prose(33, 100)}"),
-        (4, f"{prose(4, 100)} {prose('passage', 40)} {prose(44, 100)}"),
+        (4, f"{prose(4, 100)} {prose('passage', 49)} {prose(44, 100)}"),
         (5, edited(passage, *range(0, 600, 15))),
+        (6, " ".join(f"{prose(100 + i, 40)} {' '.join([f'stutter{i}'] * 6)}" for i in range(100))),
         *ODD_ROWS,
     ]
     found = remove_repeated_passages(table(spark, rows)).collect()
     by_id = {row.doc_id: row for row in found}
     assert (by_id[1].n_removed_words, by_id[1].n_shared_words > 570) == (0, True)
     assert by_id[2].n_removed_words > 570
-    (span,) = by_id[3].removed
-    assert 95 <= span.start <= 100 and 151 <= span.stop <= 156
+    assert (by_id[3].removed, by_id[3].text) == ([(100, 151)], f"{prose(3, 100)}  {prose(33, 100)}")
     assert by_id[905].text == "same "
     changed = (2, 3, 905)
     assert bag((row.doc_id, row.text) for row in found if row.doc_id not in changed) == bag(
