@@ -64,6 +64,14 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
         folder.remove()
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the executors' disks of shuffles that no plan refers to any more.
+
+    Spark does so when it next collects its garbage, which it otherwise asks for only every half hour.
+    """
+    spark._jvm.System.gc()
+
+
 def _through_parquet(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
