@@ -137,9 +137,8 @@ def _split_recursively(sets: DataFrame, forest: PathForest, similarity: Similari
         crowded = placed.where(~F.col("final"))
         if level == 1:
             crowded = crowded.join(sets.select("key", "sketch"), "key")
-        crowded = keep(crowded.select("key", "load", "sketch", "node", "bucket"))
-        rows = crowded.withColumn("node", F.explode(children[F.col("node")]))
-        rows = rows.withColumn("bucket", F.xxhash64("bucket", "node", F.substring("sketch", F.col("node") + 1, 1)))
+        rows = crowded.select("key", "load", "sketch", "bucket", F.explode(children[F.col("node")]).alias("node"))
+        rows = keep(rows.withColumn("bucket", F.xxhash64("bucket", "node", F.expr("substring(sketch, node + 1, 1)"))))
     return reduce(DataFrame.union, leaves)
 
 
