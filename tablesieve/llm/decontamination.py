@@ -9,11 +9,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesieve.llm.arrays import list_array, merge_spans, ranges
-from tablesieve.llm.batches import Columns, map_texts
+from tablesieve.llm.batches import Columns, map_texts, ship_package, text_slices
 from tablesieve.llm.documents import KEY_TYPE, drop_documents, keyed_texts
 from tablesieve.llm.prefix_sums import totals_before
 from tablesieve.llm.words import ALPHANUMERIC, Words
@@ -73,8 +73,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     Null texts have no words, on either side. ``item_ids`` are distinct and sorted as strings; an item without
     an id hits words but is not listed. Repeated rows get the same result, and an empty benchmark hits nothing.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), "text")
-    matches, *later = (_search(docs, BenchmarkIndex(block, window)) for block in _blocks(items))
+    matches, *later = (_search(docs, BenchmarkIndex(block, window)) for block in _blocks(_items(benchmark)))
     if later:
         matches = _add_matches(matches, reduce(DataFrame.union, later), keyed_texts(docs))
     n_hit = F.size("hit_words").cast("bigint")
@@ -84,14 +83,39 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
         n_hit.alias("n_hit"),
         "hit_words",
         F.sort_array(F.array_distinct(F.array_compact("item_ids"))).alias("item_ids"),
-        ((n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words"))).alias("contaminated"),
+        _is_contaminated(n_hit, F.col("n_words"), min_percent).alias("contaminated"),
         "key",
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5) -> DataFrame:
-    """The rows that ``find_contamination`` does not call contaminated, with all their columns."""
-    return drop_documents(docs, find_contamination(docs, benchmark, window, min_percent).where("contaminated"))
+    """The rows that ``find_contamination`` does not call contaminated, with all their columns.
+
+    With a benchmark of one block this is a plain filter: one read of the corpus, and no shuffle.
+    """
+    items = _items(benchmark)
+    if measure_bytes(items) > BLOCK_BYTES:
+        return drop_documents(docs, find_contamination(docs, items, window, min_percent).where("contaminated"))
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(items.toArrow(), window))
+
+    @F.arrow_udf("boolean")
+    def contaminated(texts: pa.Array) -> pa.Array:
+        verdicts = [np.zeros(0, np.bool_)]
+        for rows in text_slices([pa.record_batch({"text": texts})]):
+            n_words, hit_words, _ = shared.value.match(rows["text"])
+            verdicts.append(_is_contaminated(np.array(hit_words.value_lengths(), np.int64), n_words, min_percent))
+        return pa.array(np.concatenate(verdicts))
+
+    return docs.where(~contaminated("text"))
+
+
+def _is_contaminated[Counts: (Column, np.ndarray)](n_hit: Counts, n_words: Counts, min_percent: int) -> Counts:
+    return (n_hit > 0) & (100 * n_hit >= min_percent * n_words)
+
+
+def _items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select(F.col("item_id").cast("string"), "text")
 
 
 def _blocks(items: DataFrame) -> Iterator[pa.Table]:

@@ -62,7 +62,9 @@ def test_hits_equal_brute_force_in_one_block_or_several(spark, monkeypatch, bloc
     assert {row.doc_id for row in found if row.contaminated} == {1, 3, 6, None}
 
 
-def test_filtering_keeps_whole_rows(spark, join_strategy):
+@pytest.mark.parametrize("block_bytes", [2**20, 500])
+def test_filtering_keeps_whole_rows(spark, monkeypatch, join_strategy, block_bytes):
+    monkeypatch.setattr("tablesieve.llm.decontamination.BLOCK_BYTES", block_bytes)
     docs = table(spark, ROWS)
     kept = drop_contaminated(docs, table(spark, BENCHMARK, ITEMS)).collect()
     assert bag(kept) == bag(row for row in docs.collect() if row.doc_id not in (1, 3, 6) and row.text != QUESTION)
