@@ -50,6 +50,7 @@ class FeatureEncoder:
     def from_levels(cls, train_levels: DataFrame, roles: Roles) -> "FeatureEncoder":
         """Learn from the level table of the train rows."""
         levels = train_levels.where(F.isnotnull("level_value"))
+        # With the counts on both sides of the join, Spark reuses their shuffle instead of counting twice.
         size = F.sum(F.when(F.col("row_count") > 0, F.octet_length("level_value") + ROW_OVERHEAD_BYTES))
         columns = levels.groupBy("column_name").agg((size <= INLINE_BYTES).alias("is_short"))
         # A long vocabulary is reduced to one row here, so at most INLINE_BYTES per column are collected.

@@ -29,8 +29,8 @@ class KeyedTable:
     folders the next upsert merges them into one, which keeps reads cheap. It writes a whole new snapshot
     only once the changes have grown to half the size of the last.
 
-    A table takes one writer at a time. Folders that have been merged are no longer
-    read. A writer removes those it made itself; what earlier runs left is for retention to clear.
+    A table takes one writer at a time. Folders that have been merged are no longer read. A writer removes
+    those it made itself; what earlier runs left is for retention to clear.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16):
