@@ -1,5 +1,7 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
+import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -7,12 +9,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tablesieve.llm.arrays import binary_array, flat_bytes, flat_values, to_offsets
+from tablesieve.llm.arrays import flat_bytes, flat_values
 
 # A Python worker remembers the ids of this many words of ordinary length. Any others are encoded anew.
 _REMEMBERED_WORDS = 600_000
 _REMEMBERED_LENGTH = 40
 
+# The Latin, Greek and Cyrillic letters, and the marks that most often end a word.
+_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+_MARKS = ".,;:!?"
+
 
 class TextEncoder:
     """Encodes texts without adding special tokens. Null is empty.
@@ -25,45 +31,78 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = by_word
-        self._known: dict[str, bytes] = {}
-        probe = " Two  words,\tand\na line. "
-        if by_word and self.encode(pa.array([probe]))[0].tolist() != self._encode_text(probe):
-            raise ValueError("this tokenizer encodes white space, so it cannot be applied word by word")
+        self._words = _WordIds(self._tokenizer) if by_word else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's."""
-        if not self._by_word:
-            lists = [self._encode_text(text or "") for text in texts.to_pylist()]
-            ids, offsets = flat_values(pa.array(lists, pa.list_(pa.uint32())))
-            return ids.to_numpy(), offsets
-        words, offsets = flat_values(pc.ascii_split_whitespace(texts))
+        if self._words is None:
+            encoded = [_encode(self._tokenizer, text or "") for text in texts.to_pylist()]
+            content, offsets = flat_bytes(pa.array(encoded, pa.large_binary()))
+            return content.view(np.uint32), offsets // 4
+        words, word_offsets = flat_values(pc.ascii_split_whitespace(texts))
         numbered = words.dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
-        content, bounds = flat_bytes(self._ids_of_words(distinct).take(numbered.indices))
-        return content.view(np.uint32), bounds[offsets] // 4
-
-    def _encode_text(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _ids_of_words(self, words: np.ndarray) -> pa.Array:
-        """Each word's ids, as bytes."""
-        known = pa.array(list(map(self._known.get, words)), pa.large_binary())
-        new = words[known.is_null().to_numpy(zero_copy_only=False)].tolist()
-        if not new:
-            return known
-        encoded = pa.concat_arrays([self._encode_words(new[i : i + 4096]) for i in range(0, len(new), 4096)])
-        fitting = zip(new, encoded[: _REMEMBERED_WORDS - len(self._known)].to_numpy(zero_copy_only=False), strict=False)
-        self._known.update((word, ids) for word, ids in fitting if len(word) <= _REMEMBERED_LENGTH)
-        return pc.replace_with_mask(known, known.is_null(), encoded)
-
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return binary_array(np.array(encoding.ids, np.uint32), to_offsets(sizes))
+        encoded = list(map(self._words.__getitem__, numbered.dictionary.to_numpy(zero_copy_only=False)))
+        content, offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(numbered.indices))
+        return content.view(np.uint32), offsets[word_offsets] // 4
 
 
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str, by_word: bool) -> TextEncoder:
     """One encoder for all tasks that a Python worker runs."""
     return TextEncoder(definition, by_word)
+
+
+class _WordIds(dict[str, bytes]):
+    """The ids of any word, as bytes.
+
+    Most of the library's time goes into normalising and splitting. So it is asked once how it spells each
+    letter and which marks it splits off, and words of just those go straight to its model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._tokenize = tokenizer, tokenizer.model.tokenize
+        probe = " Two  words,\tand\na line. "
+        if not self._encodes_as(probe, *probe.split()):
+            raise ValueError("this tokenizer encodes white space, so it cannot be applied word by word")
+
+        # No added token can begin inside a word that lacks its first character.
+        reserved = {token.content[0].lower() for token in tokenizer.get_added_tokens_decoder().values()}
+        self._spellings = {
+            ord(letter): spelling
+            for letter in _LETTERS
+            if letter.lower() not in reserved and (spelling := self._spelling(letter))
+        }
+        marks = [mark for mark in _MARKS if mark not in reserved and self._encodes_as(f"word{mark}", "word", mark)]
+        self._mark_ids = {mark: _encode(tokenizer, mark) for mark in marks}
+        self._is_plain = re.compile(f"[{''.join(map(chr, self._spellings))} ]+").fullmatch
+
+    def __missing__(self, word: str) -> bytes:
+        mark_ids = self._mark_ids.get(word[-1:], b"")
+        letters = word[:-1] if mark_ids else word
+        if not self._is_plain(letters):
+            ids = _encode(self._tokenizer, word)
+        elif mark_ids:
+            ids = self[letters] + mark_ids
+        else:
+            ids = array("I", [token.id for token in self._tokenize(word.translate(self._spellings))]).tobytes()
+        if len(self) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_LENGTH:
+            self[word] = ids
+        return ids
+
+    def _encodes_as(self, text: str, *parts: str) -> bool:
+        return _encode(self._tokenizer, text) == b"".join(_encode(self._tokenizer, part) for part in parts)
+
+    def _spelling(self, letter: str) -> str | None:
+        """What the model sees of a letter, if that is the same alone and inside a word, which it does not split."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if splitter is None:
+            return None
+        alone, inside = (
+            [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
+            for text in (letter, f"a{letter}{letter}a")
+        )
+        return alone[0] if len(alone) == 1 and inside == [f"a{alone[0] * 2}a"] else None
+
+
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+    return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
