@@ -7,8 +7,12 @@
 3. A bucket that is small, or full of similar sets anyway, is compared by brute force: first by sketches,
    then exactly. A large one is cut into tiles for many tasks; nothing is capped.
 4. Tiles report link counts and a spanning forest, never their pairs, and the forests give the classes.
+
+Counting links takes every pair of a bucket. The classes alone do not: a huge group of near copies falls
+into one class once each block is compared with itself, and only sets outside that class need more.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -29,6 +33,9 @@ from tablesieve.sources.scratch import Stage, stage, staging
 BLOCK_BYTES = 2**22
 BLOCK_SETS = 1024
 
+# Turns tiles into what ``verify_tiles`` finds in them.
+Compare = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -50,8 +57,8 @@ class Similarity:
             raise ValueError("the threshold must lie in (0, 1] and the recall in (0, 1)")
 
 
-def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row per input row: its ``class_id``, its number of links to other rows, and ``is_duplicate``.
+def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True) -> DataFrame:
+    """One row per input row: its ``class_id``, ``is_duplicate``, and if they are counted its ``n_links`` to other rows.
 
     A class is what chains of links connect. Its id is that of its first document, null being first, and the
     other documents are duplicates. Words are split at white space, with A-Z in lower case, and a text of
@@ -62,22 +69,24 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     with staging(docs.sparkSession) as keep:
         sketched = keep(_sketch(docs, forest, similarity.shingle_words))
         sets = keep(_distinct_sets(sketched))
-        tiles = _tiles(_split_recursively(sets, forest, similarity, keep), sets)
-        links = keep(_verify(keep(_screen(tiles, forest)), docs, sketched, similarity, keep))
-        roots = connected_components(links.select("key", "anchor"), keep)
-        degrees = links.groupBy("key").agg(F.sum("links").alias("links"))
+        members = keep(_describe_members(_split_recursively(sets, forest, similarity, keep), sets))
+
+        def compare(tiles: DataFrame) -> DataFrame:
+            return keep(_verify(keep(_screen(tiles, forest)), docs, sketched, similarity, keep))
+
+        linked = (_link_all_pairs if count_links else _link_classes)(members, compare, keep)
         related = keep(
             sets.select("key", "set_digest", "copies")
-            .join(degrees.join(roots.withColumnRenamed("node", "key"), "key"), "key", "left")
+            .join(linked, "key", "left")
+            .where((F.col("copies") > 1) | F.isnotnull("root"))
             .select(
                 "set_digest",
                 F.coalesce("root", "key").alias("root"),
                 (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
             )
-            .where(F.col("n_links") > 0)
         )
         root = F.coalesce("root", "key")
-        return stage(
+        classes = stage(
             lookup(sketched.select("key", "set_digest"), related, ["set_digest"]).select(
                 "key.doc_id",
                 root["doc_id"].alias("class_id"),
@@ -86,11 +95,12 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
                 "key",
             )
         )
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each of the ``similarity_classes``, that of its first document, with all its columns."""
-    classes = similarity_classes(docs, similarity)
+    classes = similarity_classes(docs, similarity, count_links=False)
     duplicates = stage(classes.where("is_duplicate").select("key").distinct())
     firsts = lookup(keyed_rows(docs), duplicates, ["key"], "left_anti", row_keys=classes)
     return one_per_key(firsts, classes.where(~F.col("is_duplicate"))).select("row.*")
@@ -99,7 +109,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _sketch(docs: DataFrame, forest: PathForest, shingle_words: int) -> DataFrame:
     def sketch_slice(rows: pa.RecordBatch) -> Columns:
         shingles, offsets = shingle_sets(rows["text"], shingle_words)
-        return [rows["key"], offsets[1:] > offsets[:-1], pc.binary_length(rows["text"]), *forest.sketch(shingles, offsets)]
+        has_words = offsets[1:] > offsets[:-1]
+        return [rows["key"], has_words, pc.binary_length(rows["text"]), *forest.sketch(shingles, offsets)]
 
     schema = f"key {KEY_TYPE}, has_words boolean, n_bytes int, set_digest binary, roots array<int>, sketch binary"
     return map_texts(keyed_texts(docs), sketch_slice, schema)
@@ -155,19 +166,63 @@ def _two_members_are_alike(sketch_bytes: int, threshold: float) -> Column:
     return F.size(agreeing) >= threshold * sketch_bytes
 
 
-def _tiles(leaves: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each set as a ``member`` of every ``tile`` that pairs its block of a bucket with a block of that bucket."""
-    placed = (
+def _describe_members(leaves: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each set in each of its buckets, with its sketch and its ``lower_buckets``."""
+    return (
         leaves.groupBy("key")
         .agg(F.collect_list(F.struct("bucket", "n_blocks")).alias("leaves"))
         .join(sets, "key")
-        .select("key", "copies", "sketch", F.col("leaves.bucket").alias("buckets"), F.inline("leaves"))
-        .withColumn("block", F.pmod(F.xxhash64("key"), F.col("n_blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .select("key", "copies", "load", "sketch", F.col("leaves.bucket").alias("lower_buckets"), F.inline("leaves"))
+        .withColumn("lower_buckets", F.filter("lower_buckets", lambda bucket: bucket < F.col("bucket")))
     )
+
+
+def _link_all_pairs(members: DataFrame, compare: Compare, keep: Stage) -> DataFrame:
+    """The ``key`` of every linked set, the ``root`` of its class, and its number of ``links`` to documents."""
+    n_blocks = F.col("n_blocks")
+    links = compare(_tiles(members, _random_block(n_blocks), F.lit(0), n_blocks - 1))
+    roots = connected_components(links.select("key", "anchor"), keep).toDF("key", "root")
+    return roots.join(links.groupBy("key").agg(F.sum("links").alias("links")), "key")
+
+
+def _link_classes(members: DataFrame, compare: Compare, keep: Stage) -> DataFrame:
+    """The same classes without counts, leaving out pairs that are known to be in their bucket's largest class."""
+    n_blocks, n_outside = F.col("n_blocks"), F.col("n_outside")
+    block = _random_block(n_blocks)
+    roots = connected_components(compare(_tiles(members, block, block, block)).select("key", "anchor"), keep)
+    if not (large := members.where(n_blocks > 1)).isEmpty():
+        large = large.join(roots.toDF("key", "root"), "key", "left")
+        large = keep(large.withColumn("root", F.coalesce("root", "key")))
+        divided = keep(
+            large.groupBy("bucket", "root")
+            .agg(F.sum("load").alias("load"))
+            .groupBy("bucket")
+            .agg(
+                F.max_by("root", F.struct("load", "root")).alias("largest"),
+                F.ceil((F.sum("load") - F.max("load")) / BLOCK_BYTES).alias("n_outside"),
+            )
+            .where(n_outside > 0)
+        )
+        # The sets outside the largest class fill the first blocks, and only those are paired with the others.
+        inside = F.col("root") == F.col("largest")
+        block = F.when(inside, n_outside + block).otherwise(_random_block(n_outside))
+        last = n_outside - 1 + F.when(inside, 0).otherwise(n_blocks)
+        further = compare(_tiles(lookup(large, divided, ["bucket"], "inner"), block, F.lit(0), last))
+        if not further.isEmpty():
+            roots = connected_components(roots.union(further.select("key", "anchor")), keep)
+    return roots.toDF("key", "root").withColumn("links", F.lit(0))
+
+
+def _random_block(n_blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("key", "bucket"), n_blocks)
+
+
+def _tiles(members: DataFrame, block: Column, first: Column, last: Column) -> DataFrame:
+    """Each set as a ``member`` of every ``tile`` that pairs its ``block`` with one from ``first`` to ``last``."""
+    placed = members.withColumn("block", block).withColumn("other", F.explode(F.sequence(first, last)))
     tile = F.struct("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    lower_buckets = F.filter("buckets", lambda bucket: bucket < F.col("bucket")).alias("lower_buckets")
-    return placed.select(tile.alias("tile"), F.struct("block", "key", "copies", lower_buckets).alias("member"), "sketch")
+    member = F.struct("block", "key", "copies", "lower_buckets")
+    return placed.select(tile.alias("tile"), member.alias("member"), "sketch")
 
 
 def _gather(members: DataFrame, content: str) -> DataFrame:

@@ -54,7 +54,8 @@ def test_deep_splits_small_tiles_and_shuffled_joins_lose_no_link(spark, monkeypa
     assert bag(found.select("doc_id", "class_id", "n_links").collect()) == bag(brute_force(rows)[0])
 
 
-def test_one_whole_row_of_each_class_stays(spark):
+def test_one_whole_row_of_each_class_stays(spark, monkeypatch):
+    monkeypatch.setattr("tablesieve.llm.jaccard_join.BLOCK_SETS", 1)
     rows = made_up_rows()
     docs = table(spark, rows)
     verdicts, classes = brute_force(rows)
