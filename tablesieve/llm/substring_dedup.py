@@ -34,7 +34,7 @@ from tablesieve.llm.compact_windows import band_signatures
 from tablesieve.llm.documents import KEY_TYPE, keyed_texts, one_per_key
 from tablesieve.llm.words import Words, hash_windows_at
 from tablesieve.operators.joins import lookup
-from tablesieve.sources.scratch import Stage, stage, staging
+from tablesieve.sources.scratch import Stage, release_shuffles, stage, staging
 
 TILE_SHINGLES = 256
 
@@ -96,7 +96,9 @@ def find_repeated_passages(docs: DataFrame, passages: Passages = Passages()) ->
     with staging(docs.sparkSession) as keep:
         sample = _signatures(texts.sample(_SAMPLE_SHARE, seed=0), passages)
         candidates = keep(_by_tile(_tie_to_earliest(_signatures(texts, passages), sample, keep)))
+        release_shuffles(docs.sparkSession)
         outcomes = keep(_verify(candidates, texts, passages, keep))
+        release_shuffles(docs.sparkSession)
 
         failed = outcomes.where(F.isnotnull("signature")).select("signature", "key", F.col("start").alias("centre"))
         verbatim = _tie_to_earliest(failed, failed.sample(_SAMPLE_SHARE, seed=0), keep)
