@@ -35,8 +35,8 @@ MAGIC = b"SIMPLE8B"
 SHARD_TOKENS = 2**28
 
 _MANIFEST = "manifest"
-_TEXT_SLICE_BYTES = 2**22
-_DECODED_IDS = 2**20
+_TEXT_SLICE_BYTES = 2**21
+_DECODED_IDS = 2**18
 
 
 class _Encoded(NamedTuple):

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tablesieve.llm.arrays import flat_bytes, flat_values
 
 # A Python worker remembers the ids of this many words of ordinary length. Any others are encoded anew.
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 300_000
 _REMEMBERED_LENGTH = 40
 
 # The Latin, Greek and Cyrillic letters, and the marks that most often end a word.
