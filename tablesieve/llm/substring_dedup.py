@@ -9,8 +9,10 @@
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,9 @@ from tablesieve.sources.scratch import Stage, release_shuffles, stage, staging
 
 TILE_SHINGLES = 256
 
+# Bands are shuffled a few at a time, so that the signatures of all never lie on disk together.
+_BANDS_AT_ONCE = 3
+
 # Frequent signatures are spotted in a sample of the rows, and this many of them are spread over salts.
 _SAMPLE_SHARE = 0.02
 _HOT_SAMPLE_ROWS = 4
@@ -55,15 +60,25 @@ class Passages:
     other only if it equals it, since every passage is much like itself moved on by a word.
 
     A near repeat of similarity s becomes a candidate with probability 1 - (1 - s ** band_hashes) ** bands,
-    and a longer passage has that chance many times.
+    which is ``recall`` at least, and a longer passage has that chance many times.
     """
 
     min_words: int = 50
     threshold: float = 0.8
     shingle_words: int = 5
-    bands: int = 2
+    recall: float = 0.999
     band_hashes: int = 2
 
+    def __post_init__(self) -> None:
+        if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
+            raise ValueError("the threshold must lie in (0, 1] and the recall in (0, 1)")
+
+    @property
+    def bands(self) -> int:
+        """The fewest bands that reach the recall at the threshold."""
+        miss = 1 - self.threshold**self.band_hashes
+        return math.ceil(math.log(1 - self.recall, miss)) if miss else 1
+
     @property
     def width(self) -> int:
         """The shingles in a shortest passage."""
@@ -94,8 +109,8 @@ def find_repeated_passages(docs: DataFrame, passages: Passages = Passages()) ->
     """The ``key`` of each document with shared passages, and their word ``spans``: start, stop and is_repeat."""
     texts = one_per_key(keyed_texts(docs))
     with staging(docs.sparkSession) as keep:
-        sample = _signatures(texts.sample(_SAMPLE_SHARE, seed=0), passages)
-        candidates = keep(_by_tile(_tie_to_earliest(_signatures(texts, passages), sample, keep)))
+        tied = reduce(DataFrame.union, _tie_bands(texts, passages, keep))
+        candidates = keep(_by_tile(tied))
         release_shuffles(docs.sparkSession)
         outcomes = keep(_verify(candidates, texts, passages, keep))
         release_shuffles(docs.sparkSession)
@@ -110,13 +125,21 @@ def find_repeated_passages(docs: DataFrame, passages: Passages = Passages()) ->
         return stage(_spans_by_document(matches, passages.min_words))
 
 
-def _signatures(texts: DataFrame, passages: Passages) -> DataFrame:
+def _tie_bands(texts: DataFrame, passages: Passages, keep: Stage) -> Iterator[DataFrame]:
+    """The runs of passages whose signature occurs earlier too, in one table for every few bands."""
+    sample = texts.sample(_SAMPLE_SHARE, seed=0)
+    for bands in batched(range(passages.bands), _BANDS_AT_ONCE):
+        yield _tie_to_earliest(_signatures(texts, bands, passages), _signatures(sample, bands, passages), keep)
+        release_shuffles(texts.sparkSession)
+
+
+def _signatures(texts: DataFrame, bands: Sequence[int], passages: Passages) -> DataFrame:
     """One row for each run of passages with one signature: they start from ``first`` to ``last``, from ``centre``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in text_slices(batches):
             shingles, offsets = Words.of(rows["text"]).ngrams(passages.shingle_words)
-            for band in range(passages.bands):
+            for band in bands:
                 seeds = range(band * passages.band_hashes, (band + 1) * passages.band_hashes)
                 signatures, (first, last, centre) = band_signatures(shingles, offsets, passages.width, seeds)
                 text = np.searchsorted(offsets, centre, "right") - 1

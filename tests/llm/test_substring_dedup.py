@@ -42,6 +42,14 @@ def test_word_for_word_repeats_equal_brute_force(spark, monkeypatch, everything_
     assert [row.text.split() for row in sorted(found.collect())] == expected
 
 
+def test_shortest_repeats_with_a_changed_word_are_found(spark):
+    """Each copy has one passage, of similarity 41 / 51. The recall allows one miss in a thousand on average."""
+    passages = [prose(f"passage {i}", 50) for i in range(1000)]
+    rows = list(enumerate([*passages, *(edited(passage, 25) for passage in passages)]))
+    found = remove_repeated_passages(table(spark, rows)).where("n_removed_words = 50").count()
+    assert 997 <= found <= 1000
+
+
 def test_near_repeats_go_and_everything_else_stays(spark):
     passage = prose("passage", 600)
     rows = [
