@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tablesieve.llm.arrays import (
     binary_array,
+    changes,
     flat_bytes,
     flat_values,
     list_array,
@@ -51,13 +53,18 @@ _SALTS = 4096
 
 _COMPARED_AT_ONCE = 2**13
 
+_MATCHES = f"key {KEY_TYPE}, start int, stop int, origin_key {KEY_TYPE}, origin_start int, origin_stop int"
+
 
 @dataclass(frozen=True)
 class Passages:
     """A run of ``min_words`` words repeats another if the Jaccard similarity of their shingles reaches ``threshold``.
 
     It must begin and end with shared shingles, so that the words around a repeat stay, and may overlap the
-    other only if it equals it, since every passage is much like itself moved on by a word.
+    other only if it equals it, since every passage is much like itself moved on by a word. Where it lacks
+    words of the other, its ends lie further apart there, so they are looked for within ``slack`` around it.
+    No run can end just after an edit, which would leave up to ``shingle_words`` words at the far end of a near
+    repeat. It therefore takes in that many words on either side, as long as they equal the other's.
 
     A near repeat of similarity s becomes a candidate with probability 1 - (1 - s ** band_hashes) ** bands,
     which is ``recall`` at least, and a longer passage has that chance many times.
@@ -84,9 +91,42 @@ class Passages:
         """The shingles in a shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def slack(self) -> int:
+        """By how many shingles a passage can grow and still be like what it was."""
+        return math.floor(self.width / self.threshold) - self.width
+
+    @property
+    def reach(self) -> int:
+        """How many shingles on either side of a passage a comparison reads."""
+        return self.slack + self.shingle_words
+
+    @property
+    def margin(self) -> int:
+        """How far from its centre the comparison of a passage can reach."""
+        return self.width - 1 + self.reach
+
     def tile_start(self, tile: np.ndarray) -> np.ndarray:
         """Where a tile's shingles begin. They cover every passage around a centre that lies in the tile."""
-        return np.maximum(tile * TILE_SHINGLES - self.width + 1, 0)
+        return np.maximum(tile * TILE_SHINGLES - self.margin, 0)
+
+
+class _Excerpts(NamedTuple):
+    """Rows of ``shingles`` between ``offsets``. ``zero`` is where each row's whole text would begin among them."""
+
+    shingles: np.ndarray
+    offsets: np.ndarray
+    zero: np.ndarray
+
+    @classmethod
+    def of(cls, shingles: pa.Array, starts: np.ndarray) -> "_Excerpts":
+        content, offsets = flat_bytes(shingles)
+        return cls(content.view(np.uint32), offsets // 4, offsets[:-1] // 4 - starts)
+
+    def at(self, row: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shingles at several ``places`` for each ``row``, and whether they belong to it."""
+        inside = (places >= self.offsets[row, None]) & (places < self.offsets[row + 1, None])
+        return self.shingles.take(places, mode="clip"), inside
 
 
 def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
@@ -117,11 +157,9 @@ def find_repeated_passages(docs: DataFrame, passages: Passages = Passages()) ->
 
         failed = outcomes.where(F.isnotnull("signature")).select("signature", "key", F.col("start").alias("centre"))
         verbatim = _tie_to_earliest(failed, failed.sample(_SAMPLE_SHARE, seed=0), keep)
-        matches = (
-            outcomes.where(F.isnull("signature"))
-            .select("key", "start", "origin_key", "origin_start", "length")
-            .union(verbatim.select("key", "centre", "origin.key", "origin.centre", F.lit(passages.min_words)))
-        )
+        words = passages.min_words
+        ends = ["key", "centre", f"centre + {words}", "origin.key", "origin.centre", f"origin.centre + {words}"]
+        matches = outcomes.where(F.isnull("signature")).drop("signature").union(verbatim.selectExpr(*ends))
         return stage(_spans_by_document(matches, passages.min_words))
 
 
@@ -199,7 +237,7 @@ def _tile_shingles(wanted: DataFrame, texts: DataFrame, passages: Passages, keep
         tiles, bounds = flat_values(rows["tiles"])
         tiles, text = tiles.to_numpy(), owners(np.diff(bounds))
         starts = offsets[text] + passages.tile_start(tiles)
-        sizes = np.minimum(offsets[text] + (tiles + 1) * TILE_SHINGLES + passages.width - 1, offsets[text + 1]) - starts
+        sizes = np.minimum(offsets[text] + (tiles + 1) * TILE_SHINGLES + passages.margin, offsets[text + 1]) - starts
         content = binary_array(shingles.astype(np.uint32)[ranges(starts, sizes)], to_offsets(sizes))
         return [rows["key"].take(text), tiles, content]
 
@@ -209,7 +247,7 @@ def _tile_shingles(wanted: DataFrame, texts: DataFrame, passages: Passages, keep
 
 
 def _verify(candidates: DataFrame, texts: DataFrame, passages: Passages, keep: Stage) -> DataFrame:
-    """Matches of ``length`` words; and, with a ``signature`` of all their words, the passages that failed."""
+    """Matching spans of words; and, with a ``signature`` of all their words, the passages that failed."""
     own, origin = ["key", "tile"], ["origin_key", "origin_tile"]
     own_tiles, origin_tiles = (_tile_shingles(candidates.select(side), texts, passages, keep) for side in (own, origin))
     paired = lookup(candidates, origin_tiles.toDF(*origin, "origin_shingles"), origin, "inner", table_bytes=math.inf)
@@ -219,22 +257,15 @@ def _verify(candidates: DataFrame, texts: DataFrame, passages: Passages, keep: S
         for rows in text_slices(batches, "shingles"):
             yield from _verify_slice(rows, passages)
 
-    schema = f"key {KEY_TYPE}, start int, origin_key {KEY_TYPE}, origin_start int, length int, signature bigint"
-    return map_batches(paired.join(own_tiles.hint("merge"), own), verify, schema)
+    return map_batches(paired.join(own_tiles.hint("merge"), own), verify, f"{_MATCHES}, signature bigint")
 
 
 def _verify_slice(rows: pa.RecordBatch, passages: Passages) -> Iterator[Columns]:
     runs, bounds = flat_values(rows["runs"])
     first, last, shift, band = (field.to_numpy() for field in runs.flatten())
     row, sizes = owners(np.diff(bounds)), last - first + 1
-
-    def side(shingles: str, tile: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All shingles, each row's offsets in them, and where each row's text would begin."""
-        content, offsets = flat_bytes(rows[shingles])
-        return content.view(np.uint32), offsets // 4, offsets[:-1] // 4 - passages.tile_start(rows[tile].to_numpy())
-
-    ours, _, our_zero = side("shingles", "tile")
-    theirs, their_offsets, their_zero = side("origin_shingles", "origin_tile")
+    ours = _Excerpts.of(rows["shingles"], passages.tile_start(rows["tile"].to_numpy()))
+    theirs = _Excerpts.of(rows["origin_shingles"], passages.tile_start(rows["origin_tile"].to_numpy()))
 
     # Runs with one row and shift lie on one diagonal, and are merged so that no passage is compared twice.
     diagonals, diagonal = np.unique(row << 32 | shift.astype(np.uint32), return_inverse=True)
@@ -242,46 +273,84 @@ def _verify_slice(rows: pa.RecordBatch, passages: Passages) -> Iterator[Columns]
     starts, stops = merge_spans(run_starts, run_starts + sizes)
     tested = ranges(starts, stops - starts)
     row, start = diagonals[tested >> 32] >> 32, tested.astype(np.int32)
-    here = our_zero[row] + start
-    there = their_zero[row] + start + diagonals[tested >> 32].astype(np.int32)
-    there = there.clip(their_offsets[row], their_offsets[row + 1] - passages.width)
-    overlaps = rows["same_text"].to_numpy(zero_copy_only=False)[row]
-    overlaps &= start - (there - their_zero[row]) < passages.min_words
-    alike = _are_alike(ours, here, theirs, there, overlaps, passages)
-
-    starts, stops = merge_spans(tested[alike], tested[alike] + passages.min_words)
-    heads = np.searchsorted(tested, starts)
-    keys, origins = (rows[name].take(row[heads]) for name in ("key", "origin_key"))
-    yield [keys, start[heads], origins, there[heads] - their_zero[row[heads]], stops - starts, pa.nulls(len(heads))]
+    here = ours.zero[row] + start
+    there = theirs.zero[row] + start + diagonals[tested >> 32].astype(np.int32)
+    there = there.clip(theirs.offsets[row], theirs.offsets[row + 1] - passages.width)
+    same_text = rows["same_text"].to_numpy(zero_copy_only=False)[row]
+    alike, spans = _compare(ours, row, here, theirs, row, there, same_text, passages)
+
+    # Passages that start one after the other make one match.
+    found = np.flatnonzero(alike)
+    heads = np.flatnonzero(changes(tested[found] - np.arange(len(found))))
+    keys, origins = (rows[name].take(row[found[heads]]) for name in ("key", "origin_key"))
+    starts, stops = np.minimum.reduceat(spans[found, :, 0], heads), np.maximum.reduceat(spans[found, :, 1], heads)
+    yield [keys, starts[:, 0], stops[:, 0], origins, starts[:, 1], stops[:, 1], pa.nulls(len(heads))]
 
     in_first_band = np.zeros(len(tested), np.bool_)
     in_first_band[ranges(np.searchsorted(tested, run_starts[band == 0]), sizes[band == 0])] = True
     failed = np.flatnonzero(in_first_band & ~alike)
-    signatures = hash_windows_at(ours, here[failed], passages.width).view(np.int64)
-    yield [rows["key"].take(row[failed]), start[failed], *[pa.nulls(len(failed))] * 3, signatures]
-
+    signatures = hash_windows_at(ours.shingles, here[failed], passages.width).view(np.int64)
+    yield [rows["key"].take(row[failed]), start[failed], *[pa.nulls(len(failed))] * 4, signatures]
+
+
+def _compare(
+    ours: _Excerpts,
+    our_row: np.ndarray,
+    here: np.ndarray,
+    theirs: _Excerpts,
+    their_row: np.ndarray,
+    there: np.ndarray,
+    same_text: np.ndarray,
+    passages: Passages,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Whether the passages that start ``here`` repeat those that start ``there``, pair by pair.
+
+    Each pair also gets two spans of words, ours and theirs, as start and stop.
+    """
 
-def _are_alike(
-    ours: np.ndarray, here: np.ndarray, theirs: np.ndarray, there: np.ndarray, overlaps: np.ndarray, passages: Passages
-) -> np.ndarray:
-    """Whether the passages that start ``here`` repeat those that start ``there``, pair by pair."""
+    def count_equal(pair: np.ndarray, our_end: np.ndarray, their_end: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        one, in_ours = ours.at(our_row[pair], our_end[:, None] + steps)
+        other, in_theirs = theirs.at(their_row[pair], their_end[:, None] + steps)
+        return ((one == other) & in_ours & in_theirs).cumprod(axis=1).sum(axis=1)
 
     def count_distinct(shingles: np.ndarray) -> np.ndarray:
         shingles.sort()
         return 1 + np.count_nonzero(shingles[:, 1:] != shingles[:, :-1], axis=1)
 
-    ours, theirs = (sliding_window_view(shingles, passages.width) for shingles in (ours, theirs))
+    width = passages.width
+    start, origin_start = here - ours.zero[our_row], there - theirs.zero[their_row]
+    overlaps = same_text & (start - origin_start < passages.min_words)
+    lowest, highest = theirs.offsets[their_row], theirs.offsets[their_row + 1] - 1
+    # The slack stops short of the passage's own words, where it would always find its first shingle.
+    before_itself = theirs.zero[their_row] + start - passages.shingle_words
+    highest = np.where(same_text, np.minimum(highest, before_itself), highest)
+    beyond, outwards = np.arange(1, passages.slack + 1), np.arange(1, passages.shingle_words + 1)
+    nearest_first = np.append(np.arange(width), np.column_stack([-beyond, width - 1 + beyond]))
+
+    our_windows, their_windows = (sliding_window_view(side.shingles, width) for side in (ours, theirs))
     alike = np.empty(len(here), np.bool_)
+    spans = np.column_stack([start, origin_start])[:, :, None] + [0, passages.min_words]
     for low in range(0, len(here), _COMPARED_AT_ONCE):
         lot = slice(low, low + _COMPARED_AT_ONCE)
-        one, other = ours[here[lot]], theirs[there[lot]]
+        one, other = our_windows[here[lot]], their_windows[there[lot]]
         alike[lot] = (one == other).all(axis=1)
-        ends_shared = (other == one[:, :1]).any(axis=1) & (other == one[:, -1:]).any(axis=1)
-        near = np.flatnonzero(ends_shared & ~alike[lot] & ~overlaps[lot])
-        one, other = one[near], other[near]
-        unions = count_distinct(np.hstack([one, other]))
-        alike[low + near] = (count_distinct(one) + count_distinct(other) - unions) / unions >= passages.threshold
-    return alike
+        near = np.flatnonzero(~alike[lot] & ~overlaps[lot])
+        unions = count_distinct(np.hstack([one[near], other[near]]))
+        possible = width / unions >= passages.threshold
+        near, unions = near[possible], unions[possible]
+        near = near[(count_distinct(one[near]) + count_distinct(other[near]) - unions) / unions >= passages.threshold]
+
+        pair = low + near
+        around = theirs.shingles[(there[pair, None] + nearest_first).clip(lowest[pair, None], highest[pair, None])]
+        is_end = np.stack([around == one[near, :1], around == one[near, -1:]])
+        alike[pair] = is_end.any(axis=2).all(axis=0)
+        head, tail = ends = nearest_first[is_end.argmax(axis=2)]
+        before = count_equal(pair, here[pair], there[pair] + head, -outwards)
+        after = count_equal(pair, here[pair] + width - 1, there[pair] + tail, outwards)
+        spans[pair, 0] += np.column_stack([-before, after])
+        ends = np.vstack([ends, head - before, tail + after])
+        spans[pair, 1] += np.column_stack([ends.min(axis=0, initial=0), (ends - width + 1).max(axis=0, initial=0)])
+    return alike & ~(same_text & (origin_start >= start)), spans
 
 
 def _spans_by_document(matches: DataFrame, min_words: int) -> DataFrame:
@@ -290,11 +359,11 @@ def _spans_by_document(matches: DataFrame, min_words: int) -> DataFrame:
     Spans that start within one stretch of ``min_words`` overlap, and are made one before they are gathered.
     So a document has few spans, however often it is copied.
     """
-    ends = "stack(2, key, start, true, origin_key, origin_start, false) AS (key, start, is_repeat)"
+    ends = "stack(2, key, start, stop, true, origin_key, origin_start, origin_stop, false)"
     return (
-        matches.selectExpr("length", ends)
+        matches.selectExpr(f"{ends} AS (key, start, stop, is_repeat)")
         .groupBy("key", F.floor(F.col("start") / min_words), "is_repeat")
-        .agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("stop"))
+        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
         .groupBy("key")
         .agg(F.collect_list(F.struct("start", "stop", "is_repeat")).alias("spans"))
     )

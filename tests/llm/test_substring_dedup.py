@@ -74,5 +74,24 @@ def test_near_repeats_go_and_everything_else_stays(spark):
     assert all(len(words_of(row.text)) == row.n_words - row.n_removed_words for row in found)
 
 
+def test_repeats_that_lack_words_go_whole(spark):
+    """The passages lie at many distances from the borders of the tiles."""
+    gaps = [(size, [size // 2]) for size in range(60, 100)] + [(470, range(46, 460, 47))]
+    rows, expected = [], []
+    for i, (size, dropped) in enumerate(gaps):
+        passage = prose(f"passage {i}", size)
+        copy = [word for place, word in enumerate(passage.split()) if place not in dropped]
+        rows.append((2 * i, f"{prose(f'before {i}', 170 + 2 * i)} {passage} {prose(f'after {i}', 30)}"))
+        rows.append((2 * i + 1, " ".join([prose(f"head {i}", 20), *copy, prose(f"tail {i}", 20)])))
+        expected += [([], size), ([(20, 20 + len(copy))], len(copy))]
+    found = sorted(remove_repeated_passages(table(spark, rows)).collect())
+    assert [(row.removed, row.n_shared_words) for row in found] == expected
+
+
+def test_a_passage_does_not_share_its_ends_with_itself(spark):
+    passage = prose("passage", 50)
+    assert remove_repeated_passages(table(spark, [(1, f"{passage} {edited(passage, 0)}")])).first().removed == []
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_passages(table(spark, [])).collect() == []
