@@ -4,8 +4,8 @@
 2. Each signature's occurrences are tied to its earliest one, so a passage in a million documents makes a
    million candidates and no more.
 3. Candidates are verified on their shingles, which are fetched tile by tile, so no text moves whole.
-4. A signature's earliest passage may be unlike the later ones. What fails against it is therefore grouped
-   once more by a hash of all its words, and so no word-for-word repeat is ever missed.
+4. A signature's earliest passage may be unlike the later ones. What is left unmatched is therefore looked
+   for among all earlier passages with that signature, through an index of their shingles.
 """
 
 import math
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tablesieve.llm.arrays import (
     binary_array,
+    bounded_runs,
     changes,
     flat_bytes,
     flat_values,
@@ -36,7 +37,7 @@ from tablesieve.llm.arrays import (
 from tablesieve.llm.batches import Columns, map_batches, map_texts, text_slices
 from tablesieve.llm.compact_windows import band_signatures
 from tablesieve.llm.documents import KEY_TYPE, keyed_texts, one_per_key
-from tablesieve.llm.words import Words, hash_windows_at
+from tablesieve.llm.words import Words
 from tablesieve.operators.joins import lookup
 from tablesieve.sources.scratch import Stage, release_shuffles, stage, staging
 
@@ -53,6 +54,9 @@ _SALTS = 4096
 
 _COMPARED_AT_ONCE = 2**13
 
+# The runs of one signature are searched in blocks of about this many, two blocks at a time.
+_BLOCK_RUNS = 2**13
+
 _MATCHES = f"key {KEY_TYPE}, start int, stop int, origin_key {KEY_TYPE}, origin_start int, origin_stop int"
 
 
@@ -155,11 +159,10 @@ def find_repeated_passages(docs: DataFrame, passages: Passages = Passages()) ->
         outcomes = keep(_verify(candidates, texts, passages, keep))
         release_shuffles(docs.sparkSession)
 
-        failed = outcomes.where(F.isnotnull("signature")).select("signature", "key", F.col("start").alias("centre"))
-        verbatim = _tie_to_earliest(failed, failed.sample(_SAMPLE_SHARE, seed=0), keep)
-        words = passages.min_words
-        ends = ["key", "centre", f"centre + {words}", "origin.key", "origin.centre", f"origin.centre + {words}"]
-        matches = outcomes.where(F.isnull("signature")).drop("signature").union(verbatim.selectExpr(*ends))
+        matches = outcomes.where(F.isnull("signature")).drop("signature")
+        unsettled = keep(outcomes.select("signature").dropna().distinct())
+        later = lookup(tied, unsettled, ["signature"], "left_semi")
+        matches = matches.union(_search(later, matches, texts, passages, keep))
         return stage(_spans_by_document(matches, passages.min_words))
 
 
@@ -182,27 +185,26 @@ def _signatures(texts: DataFrame, bands: Sequence[int], passages: Passages) -> D
                 signatures, (first, last, centre) = band_signatures(shingles, offsets, passages.width, seeds)
                 text = np.searchsorted(offsets, centre, "right") - 1
                 places = [centre - offsets[text], first - centre, last - centre]
-                yield [signatures.view(np.int64), rows["key"].take(text), *places, np.full(len(text), band)]
+                yield [signatures.view(np.int64), rows["key"].take(text), *places]
 
-    return map_batches(texts, sign, f"signature bigint, key {KEY_TYPE}, centre int, first int, last int, band int")
+    return map_batches(texts, sign, f"signature bigint, key {KEY_TYPE}, centre int, first int, last int")
 
 
 def _tie_to_earliest(rows: DataFrame, sample: DataFrame, keep: Stage) -> DataFrame:
-    """The rows that are not the earliest of their ``signature``, with its ``key`` and ``centre`` as ``origin``.
+    """The rows that are not the earliest of their ``signature``, with the place of that one as ``origin``.
 
     Signatures that are frequent in the ``sample`` find an earliest row per salt, and then the earliest of
     those. The sample so decides where the work is done, but not its result.
     """
     counts = sample.groupBy("signature").count().where(F.col("count") >= _HOT_SAMPLE_ROWS)
     hot = counts.orderBy(F.desc("count")).limit(_HOT_SIGNATURES)
-    place, is_hot = F.struct("key", "centre"), F.isnotnull("salt")
-    group = Window.partitionBy("signature", "salt").orderBy("key", "centre")
+    place, is_hot = F.struct("key", "centre", "first", "last"), F.isnotnull("salt")
+    group = Window.partitionBy("signature", "salt").orderBy("key", "centre", "first")
     tied = keep(
         rows.join(F.broadcast(hot), "signature", "left")
         .select(*rows.columns, F.when(F.isnotnull("count"), F.pmod(F.xxhash64(place), _SALTS)).alias("salt"))
         .withColumn("origin", F.nth_value(place, 1).over(group.rowsBetween(Window.unboundedPreceding, 0)))
         .where(is_hot | (F.col("origin") != place))
-        .withColumn("signature", F.when(is_hot, F.col("signature")))
     )
     earliest = tied.where(is_hot).groupBy("signature").agg(F.min("origin").alias("earliest"))
     return (
@@ -219,7 +221,7 @@ def _by_tile(tied: DataFrame) -> DataFrame:
         (centre + F.col("first")).alias("first"),
         (centre + F.col("last")).alias("last"),
         (origin_centre - centre).alias("shift"),
-        "band",
+        "signature",
     )
     return tied.groupBy(
         "key",
@@ -247,7 +249,7 @@ def _tile_shingles(wanted: DataFrame, texts: DataFrame, passages: Passages, keep
 
 
 def _verify(candidates: DataFrame, texts: DataFrame, passages: Passages, keep: Stage) -> DataFrame:
-    """Matching spans of words; and, with a ``signature`` of all their words, the passages that failed."""
+    """Matching spans of words; and, in rows of their own, each ``signature`` of a passage that failed."""
     own, origin = ["key", "tile"], ["origin_key", "origin_tile"]
     own_tiles, origin_tiles = (_tile_shingles(candidates.select(side), texts, passages, keep) for side in (own, origin))
     paired = lookup(candidates, origin_tiles.toDF(*origin, "origin_shingles"), origin, "inner", table_bytes=math.inf)
@@ -262,7 +264,7 @@ def _verify(candidates: DataFrame, texts: DataFrame, passages: Passages, keep: S
 
 def _verify_slice(rows: pa.RecordBatch, passages: Passages) -> Iterator[Columns]:
     runs, bounds = flat_values(rows["runs"])
-    first, last, shift, band = (field.to_numpy() for field in runs.flatten())
+    first, last, shift, signature = (field.to_numpy() for field in runs.flatten())
     row, sizes = owners(np.diff(bounds)), last - first + 1
     ours = _Excerpts.of(rows["shingles"], passages.tile_start(rows["tile"].to_numpy()))
     theirs = _Excerpts.of(rows["origin_shingles"], passages.tile_start(rows["origin_tile"].to_numpy()))
@@ -279,18 +281,189 @@ def _verify_slice(rows: pa.RecordBatch, passages: Passages) -> Iterator[Columns]
     same_text = rows["same_text"].to_numpy(zero_copy_only=False)[row]
     alike, spans = _compare(ours, row, here, theirs, row, there, same_text, passages)
 
-    # Passages that start one after the other make one match.
-    found = np.flatnonzero(alike)
-    heads = np.flatnonzero(changes(tested[found] - np.arange(len(found))))
-    keys, origins = (rows[name].take(row[found[heads]]) for name in ("key", "origin_key"))
-    starts, stops = np.minimum.reduceat(spans[found, :, 0], heads), np.maximum.reduceat(spans[found, :, 1], heads)
-    yield [keys, starts[:, 0], stops[:, 0], origins, starts[:, 1], stops[:, 1], pa.nulls(len(heads))]
-
-    in_first_band = np.zeros(len(tested), np.bool_)
-    in_first_band[ranges(np.searchsorted(tested, run_starts[band == 0]), sizes[band == 0])] = True
-    failed = np.flatnonzero(in_first_band & ~alike)
-    signatures = hash_windows_at(ours.shingles, here[failed], passages.width).view(np.int64)
-    yield [rows["key"].take(row[failed]), start[failed], *[pa.nulls(len(failed))] * 4, signatures]
+    heads, (own, origin) = _join_neighbours(tested[alike], spans[alike])
+    keys, origins = (rows[name].take(row[alike][heads]) for name in ("key", "origin_key"))
+    yield [keys, *own, origins, *origin, pa.nulls(len(heads))]
+
+    failures, places = to_offsets(~alike), np.searchsorted(tested, run_starts)
+    failed = np.unique(signature[failures[places + sizes] > failures[places]])
+    yield [*[pa.nulls(len(failed))] * 6, failed]
+
+
+def _join_neighbours(places: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One match for each stretch of consecutive ``places``: its first pair, and the starts and stops of both sides."""
+    heads = np.flatnonzero(changes(places - np.arange(len(places))))
+    starts, stops = np.minimum.reduceat(spans[:, :, 0], heads), np.maximum.reduceat(spans[:, :, 1], heads)
+    return heads, np.stack([starts.T, stops.T], axis=1)
+
+
+def _search(later: DataFrame, matches: DataFrame, texts: DataFrame, passages: Passages, keep: Stage) -> DataFrame:
+    """Matches with any earlier passage of their signature, for the ``later`` passages that lie in no match yet."""
+    groups = keep(later.groupBy("signature").agg(F.count("*").alias("runs"), F.min("origin").alias("origin")))
+    earliest = groups.select("signature", "origin.*")
+    runs = later.select(earliest.columns).union(earliest)
+    excerpts = _run_shingles(runs, matches, texts, passages, keep)
+    release_shuffles(texts.sparkSession)
+
+    # Each block of a frequent signature meets each other one, in a group of their own.
+    large = groups.select("signature", F.ceil(F.col("runs") / _BLOCK_RUNS).alias("blocks")).where("blocks > 2")
+    blocks = F.coalesce("blocks", F.lit(2))
+    block = F.pmod(F.xxhash64("key", "first"), blocks)
+    other = (block + F.col("step")) % blocks
+    grouped = (
+        excerpts.join(F.broadcast(large), "signature", "left")
+        .withColumn("step", F.explode(F.sequence(F.lit(1), blocks - 1)))
+        .withColumn("group", F.xxhash64("signature", F.least(block, other), F.greatest(block, other)))
+        .select("group", "key", "first", "is_open", "shingles")
+        .repartition("group")
+        .sortWithinPartitions("group", "key", "first")
+        .withColumn("text", F.xxhash64("key", F.isnull("key.doc_id")))
+    )
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows in _whole_groups(text_slices(batches, "shingles")):
+            yield from _search_groups(rows, passages)
+
+    return map_batches(grouped, search, _MATCHES)
+
+
+def _run_shingles(runs: DataFrame, matches: DataFrame, texts: DataFrame, passages: Passages, keep: Stage) -> DataFrame:
+    """The ``shingles`` around each run from ``first``, and a byte per passage: whether it ``is_open``, in no match."""
+
+    def cut_runs(rows: pa.RecordBatch) -> Iterator[Columns]:
+        shingles, offsets = Words.of(rows["text"]).ngrams(passages.shingle_words)
+        shingles = shingles.astype(np.uint32)
+
+        def fields(name: str) -> list[np.ndarray]:
+            values, bounds = flat_values(rows[name])
+            return [owners(np.diff(bounds)), *(field.to_numpy() for field in values.flatten())]
+
+        text, start, stop = fields("matched")
+        starts, stops = merge_spans(offsets[text] + start, offsets[text] + stop - passages.min_words + 1)
+        is_open = np.ones(len(shingles), np.uint8)
+        is_open[ranges(starts, stops - starts)] = 0
+
+        columns = fields("runs")
+        for low in range(0, len(columns[0]), _COMPARED_AT_ONCE):
+            text, signature, first, count = (column[low : low + _COMPARED_AT_ONCE] for column in columns)
+            starts = offsets[text] + np.maximum(first - passages.reach, 0)
+            sizes = np.minimum(offsets[text] + first + count + passages.margin, offsets[text + 1]) - starts
+            flags = binary_array(is_open[ranges(offsets[text] + first, count)], to_offsets(count))
+            content = binary_array(shingles[ranges(starts, sizes)], to_offsets(sizes))
+            yield [signature, rows["key"].take(text), first, flags, content]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows in text_slices(batches):
+            yield from cut_runs(rows)
+
+    wanted = keep(
+        runs.selectExpr("key", "struct(signature, centre + first AS first, last - first + 1 AS count) AS run")
+        .unionByName(matches.select("key", F.struct("start", "stop").alias("span")), allowMissingColumns=True)
+        .groupBy("key")
+        .agg(F.collect_list("run").alias("runs"), F.collect_set("span").alias("matched"))
+        .where(F.size("runs") > 0)
+    )
+    schema = f"signature bigint, key {KEY_TYPE}, first int, is_open binary, shingles binary"
+    return map_batches(lookup(texts, wanted, ["key"], "inner"), cut, schema)
+
+
+def _whole_groups(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by ``group``, cut anew between groups only."""
+    held: list[pa.RecordBatch] = []
+    for rows in slices:
+        group = rows["group"].to_numpy()
+        last = np.searchsorted(group, group[-1])
+        if last or (held and held[0]["group"][0].as_py() != group[0]):
+            yield pa.concat_batches([*held, rows.slice(0, last)])
+            held = []
+        held.append(rows.slice(last))
+    if held:
+        yield pa.concat_batches(held)
+
+
+class _Index(NamedTuple):
+    """For each shingle of each group, the ``rows`` that hold it, in order.
+
+    ``entry`` leads from a place in the excerpts to its own row in that list, which ``n_earlier`` rows precede.
+    """
+
+    rows: np.ndarray
+    n_earlier: np.ndarray
+    entry: np.ndarray
+
+    @classmethod
+    def of(cls, excerpts: _Excerpts, group: np.ndarray) -> "_Index":
+        row = owners(np.diff(excerpts.offsets)).astype(np.int32)
+        codes = group[row] << 32 | excerpts.shingles
+        order = np.argsort(codes, kind="stable")
+        row, is_head = row[order], changes(codes[order])
+        is_new = is_head | changes(row)
+        entry = np.empty(len(row), np.int32)
+        entry[order] = np.cumsum(is_new, dtype=np.int32) - 1
+        number = np.arange(np.count_nonzero(is_new), dtype=np.int32)
+        return cls(row[is_new], number - np.maximum.accumulate(number * is_head[is_new]), entry)
+
+    def probes(self, here: np.ndarray, fewest: np.ndarray, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+        """Passage numbers and entries, such that whatever a passage repeats is listed before one of its entries.
+
+        An origin of ``fewest`` distinct shingles or more holds both ends, and can lack only so many shingles.
+        So either the rarer end will do, or one more than that many of the rarest; the shorter lists are taken.
+        """
+        windows = sliding_window_view(self.entry, passages.width)[here]
+        head, tail = windows[:, 0], windows[:, -1]
+        end = np.where(self.n_earlier[head] <= self.n_earlier[tail], head, tail)
+        windows.sort()
+        is_distinct = np.diff(windows, prepend=-1) != 0
+        size, threshold = is_distinct.sum(axis=1), passages.threshold
+        needed = np.ceil(threshold * np.maximum(size, (size + fewest) / (1 + threshold)) - 1e-9)
+        costs = np.where(is_distinct, self.n_earlier[windows], len(self.rows)).astype(np.int64)
+        by_cost = np.sort(costs << 32 | windows)
+        is_rarest = np.arange(passages.width) <= (size - needed)[:, None]
+        by_end = self.n_earlier[end] <= (by_cost >> 32).sum(axis=1, where=is_rarest)
+        is_rarest[by_end] = False
+        passage = np.append(np.flatnonzero(by_end), np.nonzero(is_rarest)[0])
+        return passage, np.append(end[by_end], by_cost[is_rarest].astype(np.int32))
+
+
+def _search_groups(rows: pa.RecordBatch, passages: Passages) -> Iterator[Columns]:
+    """Match each open passage with the earliest one of its group that it repeats."""
+    first, text, width = rows["first"].to_numpy(), rows["text"].to_numpy(), passages.width
+    is_head = changes(rows["group"].to_numpy())
+    group = np.cumsum(is_head) - 1
+    excerpts = _Excerpts.of(rows["shingles"], np.maximum(first - passages.reach, 0))
+    index, run_starts = _Index.of(excerpts, group), excerpts.zero + first
+    recurring = np.diff(excerpts.offsets) - np.bincount(index.rows)
+    fewest = width - np.maximum.reduceat(recurring, np.flatnonzero(is_head))
+
+    is_open, bounds = flat_bytes(rows["is_open"])
+    sizes, nowhere = np.diff(bounds), len(excerpts.shingles)
+    asked, is_seen = ranges(run_starts, sizes)[is_open > 0], (index.n_earlier > 0)[index.entry]
+    asked = asked[is_seen[asked] & is_seen[asked + width - 1]]
+    row_at = owners(np.diff(excerpts.offsets))
+
+    def compare(here: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        row, origin = row_at[here], row_at[there]
+        return _compare(excerpts, row, here, excerpts, origin, there, text[row] == text[origin], passages)
+
+    for low in range(0, len(asked), _COMPARED_AT_ONCE):
+        here = asked[low : low + _COMPARED_AT_ONCE]
+        passage, stop = index.probes(here, fewest[group[row_at[here]]], passages)
+        entry, best, stride = stop - index.n_earlier[stop], np.full(len(here), nowhere), 1
+        # Lists are read in growing strides up to the first match, so copies of one passage cost little.
+        while (alive := (entry < stop) & (run_starts[index.rows[entry]] < best[passage])).any():
+            passage, entry, stop = passage[alive], entry[alive], stop[alive]
+            counts = np.minimum(stop - entry, stride)
+            for lot in (slice(*ends) for ends in bounded_runs(counts, _COMPARED_AT_ONCE)):
+                origin = index.rows[ranges(entry[lot], counts[lot])]
+                asking = passage[lot].repeat(counts[lot]).repeat(sizes[origin])
+                there = ranges(run_starts[origin], sizes[origin])
+                alike, _ = compare(here[asking], there)
+                np.minimum.at(best, asking[alike], there[alike])
+            entry, stride = entry + counts, 2 * stride
+
+        here, there = here[best < nowhere], best[best < nowhere]
+        heads, (own, origin) = _join_neighbours((here - there) << 32 | here, compare(here, there)[1])
+        yield [rows["key"].take(row_at[here[heads]]), *own, rows["key"].take(row_at[there[heads]]), *origin]
 
 
 def _compare(

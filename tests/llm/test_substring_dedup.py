@@ -2,12 +2,14 @@ import random
 
 import hypothesis
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import strategies as st
 
 from tablesieve.llm.arrays import to_offsets
-from tablesieve.llm.compact_windows import compact_windows
+from tablesieve.llm.compact_windows import band_signatures, compact_windows
 from tablesieve.llm.substring_dedup import Passages, remove_repeated_passages
+from tablesieve.llm.words import Words
 from tests.llm.corpus import ODD_ROWS, bag, edited, prose, table, words_of
 
 
@@ -93,5 +95,52 @@ def test_a_passage_does_not_share_its_ends_with_itself(spark):
     assert remove_repeated_passages(table(spark, [(1, f"{passage} {edited(passage, 0)}")])).first().removed == []
 
 
+def near_repeats(texts: list[str]) -> list[set[int]]:
+    """The places of the repeated words in each text, by comparing every passage with all of the earlier texts."""
+    earlier, repeated = [], []
+    for words in map(str.split, texts):
+        shingles = [" ".join(words[start : start + 5]) for start in range(len(words) - 4)]
+        windows = [set(shingles[start : start + 46]) for start in range(len(words) - 49)]
+        repeated.append(set())
+        for start, one in enumerate(windows):
+            ends = {shingles[start], shingles[start + 45]}
+            if any(ends <= other and len(one & other) / len(one | other) >= 0.8 for other in earlier):
+                repeated[-1] |= set(range(start, start + 50))
+        earlier += windows
+    return repeated
+
+
+def share_a_signature(one: str, other: str) -> bool:
+    """Whether two passages of 50 words agree in any band."""
+    shingles, offsets = Words.of(pa.array([one, other])).ngrams(5)
+    bands = (band_signatures(shingles, offsets, 46, [2 * band, 2 * band + 1]) for band in range(Passages().bands))
+    return any(signatures[0] == signatures[1] for signatures, _ in bands)
+
+
+@pytest.mark.parametrize("in_blocks", [False, True])
+def test_near_repeats_around_a_frequent_line_equal_brute_force(spark, monkeypatch, in_blocks):
+    """Each line first stands amid other text. Of three versions of a passage, the last is like the second only."""
+    if in_blocks:
+        monkeypatch.setattr("tablesieve.llm.substring_dedup._BLOCK_RUNS", 5)
+        monkeypatch.setattr("tablesieve.operators.joins.BROADCAST_BYTES", -1)
+    texts, no_candidates = [], []
+    for line in (prose(f"line {i}", 40) for i in range(8)):
+        texts.append(f"{prose(f'before {line}', 30)} {line} {prose(f'after {line}', 30)}")
+        for i in range(10):
+            passage = f"{line} {prose(f'{i} {line}', 10)}"
+            versions = [passage, edited(passage, 44), edited(passage, 10 + i, 44)]
+            no_candidates += [len(texts) + n for n in (1, 2) if not share_a_signature(versions[n - 1], versions[n])]
+            for version in versions:
+                texts.append(f"{prose(f'head {len(texts)}', i)} {version} {prose(f'tail {len(texts)}', 3)}")
+    expected = near_repeats(texts)
+    assert sum(map(len, expected)) == 8 * 10 * 2 * 50
+    # The recall lets about one pair in a thousand go without a common signature. All others must be found.
+    assert len(no_candidates) <= 1
+    expected = [set() if i in no_candidates else places for i, places in enumerate(expected)]
+
+    found = sorted(remove_repeated_passages(table(spark, list(enumerate(texts)))).collect())
+    assert [{place for span in row.removed for place in range(*span)} for row in found] == expected
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_passages(table(spark, [])).collect() == []
