@@ -5,21 +5,21 @@
    million candidates and no more.
 3. Candidates are verified on their shingles, which are fetched tile by tile, so no text moves whole.
 4. A signature's earliest passage may be unlike the later ones. What is left unmatched is therefore looked
-   for among all earlier passages with that signature, through an index of their shingles.
+   for among all earlier passages with that signature, through an index of their shingles. All signatures
+   whose earliest passage lies in one tile are searched together, so a later tile moves once for them all.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesieve.llm.arrays import (
@@ -35,28 +35,24 @@ from tablesieve.llm.arrays import (
     to_offsets,
 )
 from tablesieve.llm.batches import Columns, map_batches, map_texts, text_slices
-from tablesieve.llm.compact_windows import band_signatures
-from tablesieve.llm.documents import KEY_TYPE, keyed_texts, one_per_key
+from tablesieve.llm.documents import KEY_TYPE, document_key, keyed_texts, one_per_key
+from tablesieve.llm.passage_candidates import STRETCH, TILE_SHINGLES, Signer, find_candidates, finish
 from tablesieve.llm.words import Words
-from tablesieve.operators.joins import lookup
-from tablesieve.sources.scratch import Stage, release_shuffles, stage, staging
+from tablesieve.operators.joins import lookup, measure_bytes
+from tablesieve.sources.scratch import Stage, stage, staging
 
-TILE_SHINGLES = 256
-
-# Bands are shuffled a few at a time, so that the signatures of all never lie on disk together.
-_BANDS_AT_ONCE = 3
-
-# Frequent signatures are spotted in a sample of the rows, and this many of them are spread over salts.
+# Frequent signatures are spotted in this share of the rows.
 _SAMPLE_SHARE = 0.02
-_HOT_SAMPLE_ROWS = 4
-_HOT_SIGNATURES = 100_000
-_SALTS = 4096
 
 _COMPARED_AT_ONCE = 2**13
 
 # The runs of one signature are searched in blocks of about this many, two blocks at a time.
 _BLOCK_RUNS = 2**13
 
+# One pass of the search shuffles each tile about once, and may always shuffle this many.
+_FEWEST_TILES_AT_ONCE = 2**17
+
+_ORIGIN = ["origin_key", "origin_tile"]
 _MATCHES = f"key {KEY_TYPE}, start int, stop int, origin_key {KEY_TYPE}, origin_start int, origin_stop int"
 
 
@@ -110,6 +106,11 @@ class Passages:
         """How far from its centre the comparison of a passage can reach."""
         return self.width - 1 + self.reach
 
+    @property
+    def signer(self) -> Signer:
+        """What gives these passages their signatures."""
+        return Signer(self.shingle_words, self.width, self.bands, self.band_hashes)
+
     def tile_start(self, tile: np.ndarray) -> np.ndarray:
         """Where a tile's shingles begin. They cover every passage around a centre that lies in the tile."""
         return np.maximum(tile * TILE_SHINGLES - self.margin, 0)
@@ -151,129 +152,74 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
 
 def find_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
     """The ``key`` of each document with shared passages, and their word ``spans``: start, stop and is_repeat."""
-    texts = one_per_key(keyed_texts(docs))
+    texts = one_per_key(_with_short_keys(docs))
     with staging(docs.sparkSession) as keep:
-        tied = reduce(DataFrame.union, _tie_bands(texts, passages, keep))
-        candidates = keep(_by_tile(tied))
-        release_shuffles(docs.sparkSession)
-        outcomes = keep(_verify(candidates, texts, passages, keep))
-        release_shuffles(docs.sparkSession)
-
-        matches = outcomes.where(F.isnull("signature")).drop("signature")
-        unsettled = keep(outcomes.select("signature").dropna().distinct())
-        later = lookup(tied, unsettled, ["signature"], "left_semi")
-        matches = matches.union(_search(later, matches, texts, passages, keep))
-        return stage(_spans_by_document(matches, passages.min_words))
-
-
-def _tie_bands(texts: DataFrame, passages: Passages, keep: Stage) -> Iterator[DataFrame]:
-    """The runs of passages whose signature occurs earlier too, in one table for every few bands."""
-    sample = texts.sample(_SAMPLE_SHARE, seed=0)
-    for bands in batched(range(passages.bands), _BANDS_AT_ONCE):
-        yield _tie_to_earliest(_signatures(texts, bands, passages), _signatures(sample, bands, passages), keep)
-        release_shuffles(texts.sparkSession)
-
-
-def _signatures(texts: DataFrame, bands: Sequence[int], passages: Passages) -> DataFrame:
-    """One row for each run of passages with one signature: they start from ``first`` to ``last``, from ``centre``."""
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows in text_slices(batches):
-            shingles, offsets = Words.of(rows["text"]).ngrams(passages.shingle_words)
-            for band in bands:
-                seeds = range(band * passages.band_hashes, (band + 1) * passages.band_hashes)
-                signatures, (first, last, centre) = band_signatures(shingles, offsets, passages.width, seeds)
-                text = np.searchsorted(offsets, centre, "right") - 1
-                places = [centre - offsets[text], first - centre, last - centre]
-                yield [signatures.view(np.int64), rows["key"].take(text), *places]
-
-    return map_batches(texts, sign, f"signature bigint, key {KEY_TYPE}, centre int, first int, last int")
-
-
-def _tie_to_earliest(rows: DataFrame, sample: DataFrame, keep: Stage) -> DataFrame:
-    """The rows that are not the earliest of their ``signature``, with the place of that one as ``origin``.
-
-    Signatures that are frequent in the ``sample`` find an earliest row per salt, and then the earliest of
-    those. The sample so decides where the work is done, but not its result.
-    """
-    counts = sample.groupBy("signature").count().where(F.col("count") >= _HOT_SAMPLE_ROWS)
-    hot = counts.orderBy(F.desc("count")).limit(_HOT_SIGNATURES)
-    place, is_hot = F.struct("key", "centre", "first", "last"), F.isnotnull("salt")
-    group = Window.partitionBy("signature", "salt").orderBy("key", "centre", "first")
-    tied = keep(
-        rows.join(F.broadcast(hot), "signature", "left")
-        .select(*rows.columns, F.when(F.isnotnull("count"), F.pmod(F.xxhash64(place), _SALTS)).alias("salt"))
-        .withColumn("origin", F.nth_value(place, 1).over(group.rowsBetween(Window.unboundedPreceding, 0)))
-        .where(is_hot | (F.col("origin") != place))
-    )
-    earliest = tied.where(is_hot).groupBy("signature").agg(F.min("origin").alias("earliest"))
-    return (
-        tied.join(F.broadcast(earliest), "signature", "left")
-        .withColumn("origin", F.coalesce("earliest", "origin"))
-        .where(F.col("origin") != place)
-    )
+        candidates = find_candidates(texts, passages.signer, _SAMPLE_SHARE, keep)
+        tiles = finish(_tile_shingles(candidates, texts, passages, keep), keep)
+        matches = finish(_verify(candidates, tiles, passages), keep)
+        matches = reduce(DataFrame.union, _search(candidates, tiles, matches, passages, keep), matches)
+        keys = texts.select("key", "key.doc_id", "text").select("key", document_key().alias("whole_key"))
+        spans = _spans_by_document(matches, passages.min_words).join(keys.hint("merge"), "key")
+        return finish(spans.select(F.col("whole_key").alias("key"), "spans"), stage)
 
 
-def _by_tile(tied: DataFrame) -> DataFrame:
-    """The candidates of each pair of tiles: runs of passage starts, and the ``shift`` that leads to their origin."""
-    centre, origin_centre = F.col("centre"), F.col("origin.centre")
-    run = F.struct(
-        (centre + F.col("first")).alias("first"),
-        (centre + F.col("last")).alias("last"),
-        (origin_centre - centre).alias("shift"),
-        "signature",
-    )
-    return tied.groupBy(
-        "key",
-        F.floor(centre / TILE_SHINGLES).alias("tile"),
-        F.col("origin.key").alias("origin_key"),
-        F.floor(origin_centre / TILE_SHINGLES).alias("origin_tile"),
-    ).agg(F.collect_list(run).alias("runs"))
+def _with_short_keys(docs: DataFrame) -> DataFrame:
+    """Like ``keyed_texts``, but where the id alone tells a row from all others its digest is 0, and takes no room."""
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    shared = stage(rows.groupBy("doc_id").count().where(F.col("count") > 1))
+    digest = F.lit(0).cast("bigint")
+    if size := measure_bytes(shared):
+        rows = lookup(rows, shared, ["doc_id"], table_bytes=size)
+        digest = F.when(F.isnull("doc_id") | F.isnotnull("count"), document_key()["digest"]).otherwise(digest)
+    return rows.select(F.struct("doc_id", digest.alias("digest")).alias("key"), "text")
 
 
-def _tile_shingles(wanted: DataFrame, texts: DataFrame, passages: Passages, keep: Stage) -> DataFrame:
-    """``key``, ``tile`` and 32-bit ``shingles`` for each distinct row of ``wanted``, a table of keys and tiles."""
+def _tile_shingles(candidates: DataFrame, texts: DataFrame, passages: Passages, keep: Stage) -> DataFrame:
+    """``key``, ``tile`` and 32-bit ``shingles`` of each tile that ``is_later`` or ``is_origin`` in a candidate."""
 
     def cut_tiles(rows: pa.RecordBatch) -> Columns:
         shingles, offsets = Words.of(rows["text"]).ngrams(passages.shingle_words)
-        tiles, bounds = flat_values(rows["tiles"])
+        listed, bounds = flat_values(rows["tiles"])
+        tiles, *sides = listed.flatten()
         tiles, text = tiles.to_numpy(), owners(np.diff(bounds))
         starts = offsets[text] + passages.tile_start(tiles)
         sizes = np.minimum(offsets[text] + (tiles + 1) * TILE_SHINGLES + passages.margin, offsets[text + 1]) - starts
         content = binary_array(shingles.astype(np.uint32)[ranges(starts, sizes)], to_offsets(sizes))
-        return [rows["key"].take(text), tiles, content]
+        return [rows["key"].take(text), tiles, *sides, content]
 
-    wanted = keep(wanted.toDF("key", "tile").groupBy("key").agg(F.collect_set("tile").alias("tiles")))
-    schema = f"key {KEY_TYPE}, tile bigint, shingles binary"
+    wanted = keep(
+        candidates.selectExpr("stack(2, key, tile, true, origin_key, origin_tile, false) AS (key, tile, later)")
+        .groupBy("key", "tile")
+        .agg(F.max("later").alias("is_later"), F.max(~F.col("later")).alias("is_origin"))
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("tile", "is_later", "is_origin")).alias("tiles"))
+    )
+    schema = f"key {KEY_TYPE}, tile bigint, is_later boolean, is_origin boolean, shingles binary"
     return map_texts(lookup(texts, wanted, ["key"], "inner"), cut_tiles, schema)
 
 
-def _verify(candidates: DataFrame, texts: DataFrame, passages: Passages, keep: Stage) -> DataFrame:
-    """Matching spans of words; and, in rows of their own, each ``signature`` of a passage that failed."""
-    own, origin = ["key", "tile"], ["origin_key", "origin_tile"]
-    own_tiles, origin_tiles = (_tile_shingles(candidates.select(side), texts, passages, keep) for side in (own, origin))
-    paired = lookup(candidates, origin_tiles.toDF(*origin, "origin_shingles"), origin, "inner", table_bytes=math.inf)
-    paired = paired.withColumn("same_text", F.col("key") == F.col("origin_key"))
+def _sides(tiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The later tiles, and under the names of that side the tiles that hold origins."""
+    later, origins = (tiles.where(side).select("key", "tile", "shingles") for side in ("is_later", "is_origin"))
+    return later, origins.toDF(*_ORIGIN, "origin_shingles")
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows in text_slices(batches, "shingles"):
-            yield from _verify_slice(rows, passages)
 
-    return map_batches(paired.join(own_tiles.hint("merge"), own), verify, f"{_MATCHES}, signature bigint")
+def _verify(candidates: DataFrame, tiles: DataFrame, passages: Passages) -> DataFrame:
+    """The spans of words that match the earliest passage of one of their signatures."""
+    later, origins = _sides(tiles)
+    paired = lookup(candidates.drop("runs"), origins, _ORIGIN, "inner", table_bytes=math.inf)
+    paired = paired.withColumn("same_text", F.col("key") == F.col("origin_key"))
+    paired = paired.join(later.hint("merge"), ["key", "tile"])
+    return map_texts(paired, lambda rows: _verify_slice(rows, passages), _MATCHES, "shingles")
 
 
-def _verify_slice(rows: pa.RecordBatch, passages: Passages) -> Iterator[Columns]:
-    runs, bounds = flat_values(rows["runs"])
-    first, last, shift, signature = (field.to_numpy() for field in runs.flatten())
-    row, sizes = owners(np.diff(bounds)), last - first + 1
+def _verify_slice(rows: pa.RecordBatch, passages: Passages) -> Columns:
+    stretches, row = _records(rows["stretches"], STRETCH)
     ours = _Excerpts.of(rows["shingles"], passages.tile_start(rows["tile"].to_numpy()))
     theirs = _Excerpts.of(rows["origin_shingles"], passages.tile_start(rows["origin_tile"].to_numpy()))
 
-    # Runs with one row and shift lie on one diagonal, and are merged so that no passage is compared twice.
-    diagonals, diagonal = np.unique(row << 32 | shift.astype(np.uint32), return_inverse=True)
-    run_starts = diagonal << 32 | first
-    starts, stops = merge_spans(run_starts, run_starts + sizes)
-    tested = ranges(starts, stops - starts)
+    diagonals, diagonal = np.unique(row << 32 | stretches["shift"].astype(np.uint32), return_inverse=True)
+    tested = ranges(diagonal << 32 | stretches["first"], stretches["stop"] - stretches["first"])
     row, start = diagonals[tested >> 32] >> 32, tested.astype(np.int32)
     here = ours.zero[row] + start
     there = theirs.zero[row] + start + diagonals[tested >> 32].astype(np.int32)
@@ -283,11 +229,13 @@ def _verify_slice(rows: pa.RecordBatch, passages: Passages) -> Iterator[Columns]
 
     heads, (own, origin) = _join_neighbours(tested[alike], spans[alike])
     keys, origins = (rows[name].take(row[alike][heads]) for name in ("key", "origin_key"))
-    yield [keys, *own, origins, *origin, pa.nulls(len(heads))]
+    return [keys, *own, origins, *origin]
 
-    failures, places = to_offsets(~alike), np.searchsorted(tested, run_starts)
-    failed = np.unique(signature[failures[places + sizes] > failures[places]])
-    yield [*[pa.nulls(len(failed))] * 6, failed]
+
+def _records(packed: pa.Array, record: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The records in a binary column, and the row of each."""
+    content, bounds = flat_bytes(packed)
+    return content.view(record), owners(np.diff(bounds) // record.itemsize)
 
 
 def _join_neighbours(places: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -297,74 +245,118 @@ def _join_neighbours(places: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray,
     return heads, np.stack([starts.T, stops.T], axis=1)
 
 
-def _search(later: DataFrame, matches: DataFrame, texts: DataFrame, passages: Passages, keep: Stage) -> DataFrame:
-    """Matches with any earlier passage of their signature, for the ``later`` passages that lie in no match yet."""
-    groups = keep(later.groupBy("signature").agg(F.count("*").alias("runs"), F.min("origin").alias("origin")))
-    earliest = groups.select("signature", "origin.*")
-    runs = later.select(earliest.columns).union(earliest)
-    excerpts = _run_shingles(runs, matches, texts, passages, keep)
-    release_shuffles(texts.sparkSession)
+def _search(
+    candidates: DataFrame, tiles: DataFrame, matches: DataFrame, passages: Passages, keep: Stage
+) -> Iterator[DataFrame]:
+    """Matches with any earlier passage of their signature, for the later passages that lie in no match yet."""
+    sizes = keep(candidates.groupBy(_ORIGIN).count())
+    blocks = F.greatest(F.ceil(F.col("count") / _BLOCK_RUNS), F.lit(2))
+    once, moved = sizes.agg(*(F.zeroifnull(F.sum(F.col("count") * times)) for times in (1, blocks - 1))).first()
+    passes = math.ceil(moved / max(1.25 * once, _FEWEST_TILES_AT_ONCE))
+
+    later, origins = _sides(tiles)
+    later = later.join(_matched_by_tile(matches, passages).hint("merge"), ["key", "tile"], "left")
+    later = candidates.drop("stretches").join(later.hint("merge"), ["key", "tile"])
+    origins = origins.selectExpr(*_ORIGIN, "origin_key AS key", "origin_tile AS tile", "origin_shingles AS shingles")
 
-    # Each block of a frequent signature meets each other one, in a group of their own.
-    large = groups.select("signature", F.ceil(F.col("runs") / _BLOCK_RUNS).alias("blocks")).where("blocks > 2")
-    blocks = F.coalesce("blocks", F.lit(2))
-    block = F.pmod(F.xxhash64("key", "first"), blocks)
+    # Each block of the tiles tied to one origin meets each other one, in a group that begins with that origin.
+    is_later, block = F.isnotnull("runs"), F.col("block")
+    homes = F.when(is_later, F.array(F.pmod(F.xxhash64("key", "tile"), blocks)))
     other = (block + F.col("step")) % blocks
-    grouped = (
-        excerpts.join(F.broadcast(large), "signature", "left")
+    group = F.xxhash64(*_ORIGIN, F.isnull("origin_key.doc_id"), F.least(block, other), F.greatest(block, other))
+    dealt = (
+        later.unionByName(origins, allowMissingColumns=True)
+        .join(F.broadcast(sizes.where(blocks > 2)), _ORIGIN, "left")
+        .withColumn("block", F.explode(homes.otherwise(F.sequence(F.lit(0), blocks - 1))))
         .withColumn("step", F.explode(F.sequence(F.lit(1), blocks - 1)))
-        .withColumn("group", F.xxhash64("signature", F.least(block, other), F.greatest(block, other)))
-        .select("group", "key", "first", "is_open", "shingles")
-        .repartition("group")
-        .sortWithinPartitions("group", "key", "first")
-        .withColumn("text", F.xxhash64("key", F.isnull("key.doc_id")))
+        .where(is_later | (block < other))
+        .select(group.alias("group"), "key", "tile", "runs", "matched", "shingles")
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in _whole_groups(text_slices(batches, "shingles")):
-            yield from _search_groups(rows, passages)
+            for runs in _unsettled_runs(rows, passages):
+                yield from _search_groups(runs, passages)
 
-    return map_batches(grouped, search, _MATCHES)
+    for number in range(passes):
+        grouped = (
+            dealt.where(F.pmod("group", F.lit(passes)) == number)
+            .repartition("group")
+            .sortWithinPartitions("group", is_later, "key", "tile")
+            .withColumn("text", F.xxhash64("key", F.isnull("key.doc_id")))
+        )
+        yield finish(map_batches(grouped, search, _MATCHES), keep)
 
 
-def _run_shingles(runs: DataFrame, matches: DataFrame, texts: DataFrame, passages: Passages, keep: Stage) -> DataFrame:
-    """The ``shingles`` around each run from ``first``, and a byte per passage: whether it ``is_open``, in no match."""
+def _matched_by_tile(matches: DataFrame, passages: Passages) -> DataFrame:
+    """For each ``key`` and ``tile``, the ``matched`` spans of words in which the passages around it can lie."""
+    ends = (F.floor(place / TILE_SHINGLES) for place in (F.col("start"), F.col("stop") - passages.shingle_words))
+    spans = matches.withColumn("tile", F.explode(F.sequence(*ends)))
+    return spans.groupBy("key", "tile").agg(F.collect_set(F.struct("start", "stop")).alias("matched"))
 
-    def cut_runs(rows: pa.RecordBatch) -> Iterator[Columns]:
-        shingles, offsets = Words.of(rows["text"]).ngrams(passages.shingle_words)
-        shingles = shingles.astype(np.uint32)
-
-        def fields(name: str) -> list[np.ndarray]:
-            values, bounds = flat_values(rows[name])
-            return [owners(np.diff(bounds)), *(field.to_numpy() for field in values.flatten())]
-
-        text, start, stop = fields("matched")
-        starts, stops = merge_spans(offsets[text] + start, offsets[text] + stop - passages.min_words + 1)
-        is_open = np.ones(len(shingles), np.uint8)
-        is_open[ranges(starts, stops - starts)] = 0
-
-        columns = fields("runs")
-        for low in range(0, len(columns[0]), _COMPARED_AT_ONCE):
-            text, signature, first, count = (column[low : low + _COMPARED_AT_ONCE] for column in columns)
-            starts = offsets[text] + np.maximum(first - passages.reach, 0)
-            sizes = np.minimum(offsets[text] + first + count + passages.margin, offsets[text + 1]) - starts
-            flags = binary_array(is_open[ranges(offsets[text] + first, count)], to_offsets(count))
-            content = binary_array(shingles[ranges(starts, sizes)], to_offsets(sizes))
-            yield [signature, rows["key"].take(text), first, flags, content]
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows in text_slices(batches):
-            yield from cut_runs(rows)
 
-    wanted = keep(
-        runs.selectExpr("key", "struct(signature, centre + first AS first, last - first + 1 AS count) AS run")
-        .unionByName(matches.select("key", F.struct("start", "stop").alias("span")), allowMissingColumns=True)
-        .groupBy("key")
-        .agg(F.collect_list("run").alias("runs"), F.collect_set("span").alias("matched"))
-        .where(F.size("runs") > 0)
-    )
-    schema = f"signature bigint, key {KEY_TYPE}, first int, is_open binary, shingles binary"
-    return map_batches(lookup(texts, wanted, ["key"], "inner"), cut, schema)
+def _open_passages(rows: pa.RecordBatch, tiles: _Excerpts, group: np.ndarray, passages: Passages) -> np.ndarray:
+    """For each place in the tiles, whether a passage from there lies in no match, and yet can repeat one of its group.
+
+    It cannot if it begins or ends with a shingle that occurs at no earlier place, or has too many of those.
+    """
+    sizes, width = np.diff(tiles.offsets), passages.width
+    codes = (group << 32).repeat(sizes) | tiles.shingles
+    order = np.argsort(codes, kind="stable")
+    heads = np.flatnonzero(changes(codes[order]))
+    del codes
+    # Neighbouring tiles overlap, so occurrences are told apart by their place in the whole text.
+    places = ((np.cumsum(changes(rows["text"].to_numpy())) << 32) - tiles.zero).repeat(sizes)[order]
+    places += order
+    is_new = np.ones(len(order) + width - 1, np.bool_)
+    is_new[order] = places == places[heads].repeat(np.diff(heads, append=len(order)))
+    del places, order
+
+    n_new = to_offsets(is_new)
+    is_open = n_new[width:] - n_new[:-width] <= width * (1 - passages.threshold) + 1e-9
+    is_open &= ~is_new[: len(is_open)] & ~is_new[width - 1 :]
+
+    spans, bounds = flat_values(rows["matched"])
+    row, (start, stop) = owners(np.diff(bounds)), (field.to_numpy() for field in spans.flatten())
+    ends = tiles.zero[row] + [start, stop - passages.min_words + 1]
+    starts, stops = merge_spans(*ends.clip(tiles.offsets[row], tiles.offsets[row + 1]))
+    is_open[ranges(starts, stops - starts)] = False
+    return is_open
+
+
+def _unsettled_runs(rows: pa.RecordBatch, passages: Passages) -> Iterator[pa.RecordBatch]:
+    """From whole groups of tiles, all runs of each signature that has an open passage, as a ``group`` in order.
+
+    Each has the ``shingles`` around its passages from ``first``, and a byte per passage: whether it ``is_open``.
+    """
+    is_origin, tile = changes(rows["group"].to_numpy()), rows["tile"].to_numpy()
+    group, tiles = np.cumsum(is_origin) - 1, _Excerpts.of(rows["shingles"], passages.tile_start(tile))
+    is_open = _open_passages(rows, tiles, group, passages)
+
+    def extent(row: np.ndarray, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return tile[row] * TILE_SHINGLES + run["centre"] + run["first"], run["last"].astype(np.int32) - run["first"] + 1
+
+    runs, row = _records(rows["runs"], passages.signer.tiled)
+    origin = np.flatnonzero(is_origin)[group][row]
+    (first, count), (origin_first, origin_count) = extent(row, runs["own"]), extent(origin, runs["origin"])
+    signature = (origin * passages.bands + runs["band"]) << 32 | origin_first
+    opened, here = np.append(np.flatnonzero(is_open), len(is_open)), tiles.zero[row] + first
+    asking = np.flatnonzero(opened[np.searchsorted(opened, here)] < here + count)
+    one = asking[np.unique(signature[asking], return_index=True)[1]]
+    later = np.isin(signature, signature[one])
+    sides = [(signature, signature), (origin, row), (origin_first, first), (origin_count, count)]
+    columns = [np.append(earliest[one], own[later]) for earliest, own in sides]
+
+    order = np.lexsort(columns[2::-1])
+    bounds = np.append(np.flatnonzero(changes(columns[0][order])), len(order))
+    for low, high in bounded_runs(np.diff(bounds), _COMPARED_AT_ONCE // 4):
+        signature, row, first, count = (column[order[bounds[low] : bounds[high]]] for column in columns)
+        starts = tiles.zero[row] + np.maximum(first - passages.reach, 0)
+        sizes = np.minimum(tiles.zero[row] + first + count + passages.margin, tiles.offsets[row + 1]) - starts
+        flags = binary_array(is_open[ranges(tiles.zero[row] + first, count)], to_offsets(count))
+        content = binary_array(tiles.shingles[ranges(starts, sizes)], to_offsets(sizes))
+        names = ["group", "key", "text", "first", "is_open", "shingles"]
+        yield pa.record_batch([signature, rows["key"].take(row), rows["text"].take(row), first, flags, content], names)
 
 
 def _whole_groups(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -385,23 +377,28 @@ class _Index(NamedTuple):
     """For each shingle of each group, the ``rows`` that hold it, in order.
 
     ``entry`` leads from a place in the excerpts to its own row in that list, which ``n_earlier`` rows precede.
+    ``inner_entry`` leads to a second list, of the rows that hold the shingle within a passage and not just near
+    one. Only those can count it as shared, and among many near copies they are often few.
     """
 
     rows: np.ndarray
     n_earlier: np.ndarray
     entry: np.ndarray
+    inner_entry: np.ndarray
 
     @classmethod
-    def of(cls, excerpts: _Excerpts, group: np.ndarray) -> "_Index":
+    def of(cls, excerpts: _Excerpts, group: np.ndarray, is_inner: np.ndarray) -> "_Index":
         row = owners(np.diff(excerpts.offsets)).astype(np.int32)
         codes = group[row] << 32 | excerpts.shingles
         order = np.argsort(codes, kind="stable")
+        size, order = len(order), np.append(order, order[is_inner[order]])
         row, is_head = row[order], changes(codes[order])
+        is_head[size] = True
         is_new = is_head | changes(row)
-        entry = np.empty(len(row), np.int32)
-        entry[order] = np.cumsum(is_new, dtype=np.int32) - 1
+        entry, inner_entry = np.zeros((2, size), np.int32)
+        entry[order[:size]], inner_entry[order[size:]] = np.split(np.cumsum(is_new, dtype=np.int32) - 1, [size])
         number = np.arange(np.count_nonzero(is_new), dtype=np.int32)
-        return cls(row[is_new], number - np.maximum.accumulate(number * is_head[is_new]), entry)
+        return cls(row[is_new], number - np.maximum.accumulate(number * is_head[is_new]), entry, inner_entry)
 
     def probes(self, here: np.ndarray, fewest: np.ndarray, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
         """Passage numbers and entries, such that whatever a passage repeats is listed before one of its entries.
@@ -409,8 +406,8 @@ class _Index(NamedTuple):
         An origin of ``fewest`` distinct shingles or more holds both ends, and can lack only so many shingles.
         So either the rarer end will do, or one more than that many of the rarest; the shorter lists are taken.
         """
-        windows = sliding_window_view(self.entry, passages.width)[here]
-        head, tail = windows[:, 0], windows[:, -1]
+        windows = sliding_window_view(self.inner_entry, passages.width)[here]
+        head, tail = self.entry[here], self.entry[here + passages.width - 1]
         end = np.where(self.n_earlier[head] <= self.n_earlier[tail], head, tail)
         windows.sort()
         is_distinct = np.diff(windows, prepend=-1) != 0
@@ -431,12 +428,14 @@ def _search_groups(rows: pa.RecordBatch, passages: Passages) -> Iterator[Columns
     is_head = changes(rows["group"].to_numpy())
     group = np.cumsum(is_head) - 1
     excerpts = _Excerpts.of(rows["shingles"], np.maximum(first - passages.reach, 0))
-    index, run_starts = _Index.of(excerpts, group), excerpts.zero + first
-    recurring = np.diff(excerpts.offsets) - np.bincount(index.rows)
+    is_open, bounds = flat_bytes(rows["is_open"])
+    sizes, nowhere, run_starts = np.diff(bounds), len(excerpts.shingles), excerpts.zero + first
+    is_inner = np.zeros(nowhere, np.bool_)
+    is_inner[ranges(run_starts, sizes + width - 1)] = True
+    index = _Index.of(excerpts, group, is_inner)
+    recurring = sizes + width - 1 - np.bincount(index.rows[index.entry.max() + 1 :])
     fewest = width - np.maximum.reduceat(recurring, np.flatnonzero(is_head))
 
-    is_open, bounds = flat_bytes(rows["is_open"])
-    sizes, nowhere = np.diff(bounds), len(excerpts.shingles)
     asked, is_seen = ranges(run_starts, sizes)[is_open > 0], (index.n_earlier > 0)[index.entry]
     asked = asked[is_seen[asked] & is_seen[asked + width - 1]]
     row_at = owners(np.diff(excerpts.offsets))

@@ -1,4 +1,6 @@
 import random
+from contextlib import suppress
+from pathlib import Path
 
 import hypothesis
 import numpy as np
@@ -10,6 +12,8 @@ from tablesieve.llm.arrays import to_offsets
 from tablesieve.llm.compact_windows import band_signatures, compact_windows
 from tablesieve.llm.substring_dedup import Passages, remove_repeated_passages
 from tablesieve.llm.words import Words
+from tablesieve.sources import scratch
+from tablesieve.sources.readers import local_table
 from tests.llm.corpus import ODD_ROWS, bag, edited, prose, table, words_of
 
 
@@ -142,5 +146,31 @@ def test_near_repeats_around_a_frequent_line_equal_brute_force(spark, monkeypatc
     assert [{place for span in row.removed for place in range(*span)} for row in found] == expected
 
 
+def test_near_copies_are_found_with_shuffles_of_a_few_times_the_text(spark, monkeypatch):
+    """Every copy has edits that fail some of its passages, so that the search among earlier ones runs too."""
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    write, sizes = scratch._through_parquet, {}
+
+    def shuffle_files() -> dict[Path, int]:
+        found = {}
+        for path in (path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[path] = path.stat().st_size
+        return found
+
+    def measured_write(df, path):
+        stored = write(df, path)
+        sizes.update(shuffle_files())
+        return stored
+
+    monkeypatch.setattr(scratch, "_through_parquet", measured_write)
+    originals = [prose(i, 1000) for i in range(100)]
+    texts, before = [*originals, *(edited(text, *range(50, 1000, 100)) for text in originals)], shuffle_files()
+    docs = local_table(spark, list(enumerate(texts)), "doc_id bigint, text string")
+    found = sorted(remove_repeated_passages(docs).collect())
+    assert [row.n_removed_words for row in found] == [0] * 100 + [1000] * 100
+    assert 0 < sum(size for path, size in sizes.items() if path not in before) / len("".join(texts).encode()) < 8
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_passages(table(spark, [])).collect() == []
