@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tablesieve.functions.names import column, name_at, quoted
 from tablesieve.operators.user_code import map_batches
 
-# A task counts this many rows at a time, which bounds its memory.
+# A task counts about this many rows at a time, and fewer if their codes and levels take more than these bytes.
 CHUNK_ROWS = 200_000
+CHUNK_BYTES = 8 * 2**20
 
 _CELL_COLUMNS = ("a", "b", "level_a", "level_b", "row_count", "positives")
 _CELL_SCHEMA = "a int, b int, level_a string, level_b string, row_count bigint, positives bigint"
@@ -49,19 +50,20 @@ def pairwise_rates(df: DataFrame, cols: Sequence[str], target: str) -> DataFrame
 def _tally_cells(batches: Iterable[pa.RecordBatch], chunk_rows: int) -> Iterator[pa.RecordBatch]:
     for chunk in _chunks(batches, chunk_rows):
         *cells, target = (values.combine_chunks() for values in chunk.columns)
-        encoded = [values.dictionary_encode(null_encoding="encode") for values in cells]
-        levels = [values.dictionary for values in encoded]
-        codes = [values.indices.to_numpy().astype(np.int64) for values in encoded]
-        tallies = []
+        levels = [pa.concat_arrays([values.dictionary, pa.nulls(1, values.dictionary.type)]) for values in cells]
+        codes = [values.indices.fill_null(len(values.dictionary)).to_numpy() for values in cells]
+        tallies, size = [], 0
         for a, b in combinations(range(len(codes)), 2):
             width = len(levels[b])
-            found, counts = _count_by_target(codes[a] * width + codes[b], len(levels[a]) * width, target.to_numpy())
+            pairs = codes[a].astype(np.int64) * width + codes[b]
+            found, counts = _count_by_target(pairs, len(levels[a]) * width, target.to_numpy())
             indexes = [np.full(len(found), index, np.int32) for index in (a, b)]
             names = [levels[a].take(found // width), levels[b].take(found % width)]
             tallies.append(pa.record_batch([*indexes, *names, counts.sum(axis=1), counts[:, 1]], _CELL_COLUMNS))
-            if b == len(codes) - 1:
+            size += tallies[-1].get_total_buffer_size()
+            if b == len(codes) - 1 or size >= CHUNK_BYTES:
                 yield pa.concat_batches(tallies)
-                tallies = []
+                tallies, size = [], 0
 
 
 def _count_by_target(cells: np.ndarray, cell_count: int, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,12 +78,16 @@ def _count_by_target(cells: np.ndarray, cell_count: int, target: np.ndarray) ->
 
 
 def _chunks(batches: Iterable[pa.RecordBatch], chunk_rows: int) -> Iterator[pa.Table]:
-    pending, rows = [], 0
+    """The rows in tables of bounded size. Levels are turned into codes as they arrive, so no text is held per row."""
+    pending, rows, size = [], 0, 0
     for batch in batches:
-        pending.append(batch)
-        rows += batch.num_rows
-        if rows >= chunk_rows:
+        *cells, target = batch.columns
+        # The columns of a batch share one buffer, which the target would keep alive unless it is copied.
+        encoded = [*(values.dictionary_encode() for values in cells), target.to_numpy().astype(np.int8)]
+        pending.append(pa.record_batch(encoded, batch.schema.names))
+        rows, size = rows + batch.num_rows, size + pending[-1].nbytes
+        if rows >= chunk_rows or size >= CHUNK_BYTES:
             yield pa.Table.from_batches(pending)
-            pending, rows = [], 0
+            pending, rows, size = [], 0, 0
     if rows:
         yield pa.Table.from_batches(pending)

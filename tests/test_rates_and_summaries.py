@@ -3,6 +3,7 @@ from collections import defaultdict
 from itertools import combinations
 from statistics import fmean
 
+import pyarrow as pa
 import pytest
 
 from tablesieve.operators import interactions, rates, summaries
@@ -77,6 +78,23 @@ def test_pairwise_rates_agree_with_brute_force_across_chunks(spark, settings, mo
     assert_same_rows(rows_of(found), [(*cell, len(targets), fmean(targets)) for cell, targets in cells.items()])
 
 
+@pytest.mark.parametrize("levels", [3, 2000])
+def test_pairwise_tallies_hold_little_memory_however_long_the_levels(levels):
+    """The rows come as they do from Spark, each batch in a buffer of its own, and take 100 MB together."""
+    cells = pa.array([f"{row % levels:0250}" for row in range(2000)])
+    batch = pa.record_batch([cells, cells, [1] * len(cells)], ["a", "b", "target"])
+    before, held = pa.total_allocated_bytes(), []
+
+    def batches():
+        for _ in range(100):
+            held.append(pa.total_allocated_bytes() - before)
+            yield pa.ipc.read_record_batch(batch.serialize(), batch.schema)
+
+    tallies = interactions._tally_cells(batches(), interactions.CHUNK_ROWS)
+    assert sum(tally["row_count"].sum().as_py() for tally in tallies) == 200_000
+    assert max(held) < 32 * 2**20
+
+
 def test_cohort_summary(spark):
     people = table(spark, "ok int, sex string, age double", (1, "male", 20.0), (0, "Male", 30.0), (1, None, None))
     assert rows_of(summaries.cohort_summary(people, "ok", "sex", "male", "age")) == [(3, 2, 1, 2, 25.0)]
