@@ -1,6 +1,7 @@
 """Training and applying binary classifiers."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from tablesieve.functions.names import column, quoted
 from tablesieve.ml.encoding import FeatureEncoder
 from tablesieve.ml.splitting import SEED
+from tablesieve.ml.spreading import spread_rows
 from tablesieve.operators.columns import Roles, all_finite
 from tablesieve.sources.filesystem import Location
 from tablesieve.sources.scratch import cached
@@ -118,6 +120,13 @@ class TrainingSet:
     row_count: int
     positives: int
 
+    @classmethod
+    @contextmanager
+    def of(cls, encoder: FeatureEncoder, rows: DataFrame) -> Iterator["TrainingSet"]:
+        """Cache the rows for a ``with`` block, in partitions that are small enough to train on."""
+        with cached(spread_rows(rows, encoder.size)) as held:
+            yield cls.counted(encoder, held)
+
     @classmethod
     def counted(cls, encoder: FeatureEncoder, rows: DataFrame) -> "TrainingSet":
         """Count the rows and positives, which also fills their cache."""
@@ -157,8 +166,8 @@ def fit_classifier(
     check_kind(kind)
     train = train.where(is_trainable(train, roles))
     encoder = encoder or FeatureEncoder.fit(train, roles)
-    with cached(encode_rows(train, encoder, roles.label)) as rows:
-        return TrainingSet.counted(encoder, rows).fit(kind, **params)
+    with TrainingSet.of(encoder, encode_rows(train, encoder, roles.label)) as training:
+        return training.fit(kind, **params)
 
 
 def predicted_class(probability: Column) -> Column:

@@ -24,7 +24,7 @@ from tablesieve.ml.evaluation import evaluate
 from tablesieve.ml.splitting import assign_subsets, subset
 from tablesieve.operators.columns import Roles
 from tablesieve.session import run_together
-from tablesieve.sources.scratch import cached, checkpoint
+from tablesieve.sources.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -50,8 +50,8 @@ class Experiment:
         encoder = encoder or FeatureEncoder.fit(subset(table, "train"), roles)
         carried = [*keep, "subset", roles.label]
         train, test = (encode_rows(subset(table, name), encoder, roles.label, carried) for name in ("train", "test"))
-        with cached(train):
-            yield cls(TrainingSet.counted(encoder, train), test)
+        with TrainingSet.of(encoder, train) as training:
+            yield cls(training, test)
 
     @property
     def rows(self) -> DataFrame:
