@@ -51,3 +51,8 @@ def test_compared_models_share_small_partitions(rows, fitted_on):
     with Experiment.on(rows, ROLES) as experiment:
         assert [row.accuracy for row in experiment.compare_models().collect()] == [1, 1, 1]
     assert fitted_on == [[200, 200, 200]] * 3
+
+
+def test_a_single_forest_is_fitted_on_small_partitions(rows, fitted_on):
+    fit_classifier(rows, ROLES, "forest")
+    assert fitted_on == [[200, 200, 200]]
