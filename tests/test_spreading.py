@@ -56,3 +56,9 @@ def test_compared_models_share_small_partitions(rows, fitted_on):
 def test_a_single_forest_is_fitted_on_small_partitions(rows, fitted_on):
     fit_classifier(rows, ROLES, "forest")
     assert fitted_on == [[200, 200, 200]]
+
+
+def test_importances_come_from_small_partitions(spark, rows, fitted_on):
+    with Experiment.on(rows, ROLES) as experiment:
+        assert inspection.column_importances(spark, experiment.training.fit("forest")).collect() == [("size", 1, 1)]
+    assert fitted_on == [[200, 200, 200]]
