@@ -27,6 +27,27 @@ from tablesieve.sources.filesystem import Location
 from tablesieve.sources.scratch import cached
 
 
+class _FitsSpreadRows:
+    """Makes one of MLlib's tree estimators deal out its rows by ``spread_rows`` before it is fitted."""
+
+    def _fit(self, dataset: DataFrame) -> Model:
+        inputs = [param for param in (self.featuresCol, self.labelCol, self.weightCol) if self.isDefined(param)]
+        rows = dataset.select(*[quoted(name) for name in dict.fromkeys(map(self.getOrDefault, inputs)) if name])
+        slots = rows.schema[0].metadata.get("ml_attr", {}).get("num_attrs")
+        return super()._fit(spread_rows(rows, slots or sum(len(row[0]) for row in rows.take(1))))
+
+
+class _SpreadTree(_FitsSpreadRows, DecisionTreeClassifier):
+    """A decision tree for rows in partitions of any size."""
+
+
+class _SpreadForest(_FitsSpreadRows, RandomForestClassifier):
+    """A random forest for rows in partitions of any size."""
+
+
+_SPREADING = {DecisionTreeClassifier: _SpreadTree, RandomForestClassifier: _SpreadForest}
+
+
 class _Kind(NamedTuple):
     estimator: type
     model: type
@@ -52,10 +73,15 @@ def check_kind(kind: str) -> None:
         raise ValueError(f"unknown model kind {kind!r}; choose from {', '.join(KINDS)}")
 
 
-def new_estimator(kind: str, **params) -> Estimator:
-    """MLlib's estimator of one of ``KINDS`` for the label in ``TARGET``. ``params`` override the defaults."""
+def new_estimator(kind: str, *, spread: bool = True, **params) -> Estimator:
+    """MLlib's estimator of one of ``KINDS`` for the label in ``TARGET``. ``params`` override the defaults.
+
+    Trees and forests first ``spread`` their rows over small partitions, unless the caller has done so.
+    """
     check_kind(kind)
-    return _KINDS[kind].estimator(labelCol=TARGET, **_KINDS[kind].defaults | params)
+    plain = _KINDS[kind].estimator
+    estimator = _SPREADING.get(plain, plain) if spread else plain
+    return estimator(labelCol=TARGET, **_KINDS[kind].defaults | params)
 
 
 def is_trainable(df: DataFrame, roles: Roles) -> Column:
@@ -141,7 +167,7 @@ class TrainingSet:
         check_kind(kind)
         model = None
         if 0 < self.positives < self.row_count and self.encoder.size:
-            model = new_estimator(kind, **params).fit(self.rows)
+            model = new_estimator(kind, spread=False, **params).fit(self.rows)
             model.setRawPredictionCol("").setPredictionCol("").setProbabilityCol("_chances")
         return Classifier(kind, self.encoder, model, self.positives / self.row_count if self.row_count else 0.5)
 

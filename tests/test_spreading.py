@@ -58,6 +58,12 @@ def test_a_single_forest_is_fitted_on_small_partitions(rows, fitted_on):
     assert fitted_on == [[200, 200, 200]]
 
 
+@pytest.mark.parametrize("kind", ["tree", "forest"])
+def test_a_pipeline_stage_spreads_its_own_rows(rows, fitted_on, kind):
+    model = new_estimator(kind).fit(encode_rows(rows, FeatureEncoder.fit(rows, ROLES), "label"))
+    assert fitted_on == [[200, 200, 200]] and list(model.featureImportances) == [1]
+
+
 def test_importances_come_from_small_partitions(spark, rows, fitted_on):
     with Experiment.on(rows, ROLES) as experiment:
         assert inspection.column_importances(spark, experiment.training.fit("forest")).collect() == [("size", 1, 1)]
