@@ -68,3 +68,11 @@ def test_importances_come_from_small_partitions(spark, rows, fitted_on):
     with Experiment.on(rows, ROLES) as experiment:
         assert inspection.column_importances(spark, experiment.training.fit("forest")).collect() == [("size", 1, 1)]
     assert fitted_on == [[200, 200, 200]]
+
+
+def test_the_modelling_job_spreads_a_saved_table(spark, rows, fitted_on, tmp_path):
+    features = [*(f"'level' AS {name}" for name in MODEL_CATEGORICALS), *(f"size AS {name}" for name in NUMERICS)]
+    rows.selectExpr(f"string(id) AS {KEY}", *features, f"label AS {LABEL}").write.parquet(f"{tmp_path}/cleaned")
+    metrics = run_modelling(spark, f"{tmp_path}/cleaned", "tree", f"{tmp_path}/report", KEY)["metrics"]
+    (sizes,) = fitted_on
+    assert max(sizes) < 100 and sum(sizes) == metrics.where("subset = 'train'").first().row_count
