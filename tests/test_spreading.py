@@ -64,6 +64,12 @@ def test_a_pipeline_stage_spreads_its_own_rows(rows, fitted_on, kind):
     assert fitted_on == [[200, 200, 200]] and list(model.featureImportances) == [1]
 
 
+def test_folds_are_fitted_on_small_partitions(rows, fitted_on):
+    with Experiment.on(rows, ROLES, ["id"]) as experiment:
+        tune_tree(experiment, "id", [1, 2])
+    assert max(map(max, fitted_on)) == 200 and sum(map(sum, fitted_on)) == 3 * 600
+
+
 def test_importances_come_from_small_partitions(spark, rows, fitted_on):
     with Experiment.on(rows, ROLES) as experiment:
         assert inspection.column_importances(spark, experiment.training.fit("forest")).collect() == [("size", 1, 1)]
