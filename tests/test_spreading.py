@@ -76,6 +76,13 @@ def test_importances_come_from_small_partitions(spark, rows, fitted_on):
     assert fitted_on == [[200, 200, 200]]
 
 
+def test_tree_nodes_count_the_rows_of_all_small_partitions(rows, fitted_on):
+    with Experiment.on(rows, ROLES) as experiment:
+        nodes = inspection.tree_rules(experiment.training.fit("tree"), experiment.training).collect()
+    assert nodes == [(1, "size", 0.5, 600, 300), (2, None, None, 300, 0), (3, None, None, 300, 300)]
+    assert fitted_on == [[200, 200, 200]]
+
+
 def test_the_modelling_job_spreads_a_saved_table(spark, rows, fitted_on, tmp_path):
     features = [*(f"'level' AS {name}" for name in MODEL_CATEGORICALS), *(f"size AS {name}" for name in NUMERICS)]
     rows.selectExpr(f"string(id) AS {KEY}", *features, f"label AS {LABEL}").write.parquet(f"{tmp_path}/cleaned")
