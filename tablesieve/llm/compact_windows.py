@@ -29,13 +29,16 @@ def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> Wind
     Equal minima of a subtree are all taken at once, so repetitive text does not make a tree deep.
     """
     left, right, nodes = offsets[:-1], offsets[1:], [np.zeros((3, 0), np.int64)]
+    contenders = _contenders(hashes, width)
     while (wide := right - left >= width).any():
         left, right = left[wide], right[wide]
-        sizes = right - left
-        values, starts = hashes[ranges(left, sizes)], to_offsets(sizes)[:-1]
+        low = np.searchsorted(contenders, left)
+        sizes = np.searchsorted(contenders, right) - low
+        places, starts = contenders[ranges(low, sizes)], to_offsets(sizes)[:-1]
+        values = hashes[places]
         lowest = np.flatnonzero(values == np.repeat(np.minimum.reduceat(values, starts), sizes))
         subtree = np.searchsorted(starts, lowest, "right") - 1
-        centre = lowest + (left - starts)[subtree]
+        centre = places[lowest]
         after_twin = np.maximum(left[subtree], np.append(0, centre[:-1] + 1))
         nodes.append([np.maximum(after_twin, centre - width + 1), np.minimum(centre, right[subtree] - width), centre])
         left, right = np.sort(np.append(left, centre + 1)), np.sort(np.append(right, centre))
@@ -44,6 +47,18 @@ def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> Wind
     return Windows(*windows[:, np.argsort(windows[0])])
 
 
+def _contenders(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The places that can hold a minimum of ``width`` tokens: those with no smaller hash close by on some side."""
+    if width < 2:
+        return np.arange(len(hashes))
+    doublings = width.bit_length() - 2
+    reach = 2**doublings
+    lowest = np.pad(hashes, reach)
+    for step in 2 ** np.arange(doublings):
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+    return np.flatnonzero(hashes <= np.maximum(lowest[: len(hashes)], lowest[reach + 1 :]))
+
+
 def band_signatures(
     tokens: np.ndarray, offsets: np.ndarray, width: int, seeds: Sequence[int]
 ) -> tuple[np.ndarray, Windows]:

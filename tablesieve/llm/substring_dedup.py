@@ -37,7 +37,7 @@ from tablesieve.llm.arrays import (
 from tablesieve.llm.batches import Columns, map_batches, map_texts, text_slices
 from tablesieve.llm.documents import KEY_TYPE, document_key, keyed_texts, one_per_key
 from tablesieve.llm.passage_candidates import STRETCH, TILE_SHINGLES, Signer, find_candidates, finish
-from tablesieve.llm.words import Words
+from tablesieve.llm.words import Words, scramble
 from tablesieve.operators.joins import lookup, measure_bytes
 from tablesieve.sources.scratch import Stage, stage, staging
 
@@ -46,9 +46,20 @@ _SAMPLE_SHARE = 0.02
 
 _COMPARED_AT_ONCE = 2**13
 
-# The runs of one signature are searched in blocks of about this many, two blocks at a time.
+# The tiles tied to one origin are dealt into blocks of about this many, and a task holds two blocks at a time.
 _BLOCK_RUNS = 2**13
 
+# Repetitive text has a run at almost every word. A tile with more runs than this counts for more in its block.
+_RUNS_PER_TILE = 2**9
+
+# Bands are unpacked together while they have this many runs at most.
+_UNPACKED_RUNS = 2**18
+
+# However many runs a signature has, origins are looked for among this many at a time.
+_INDEXED_RUNS = 2**13
+
+_DIGEST_BASE = 0x9E3779B97F4A7C15
+
 # One pass of the search shuffles each tile about once, and may always shuffle this many.
 _FEWEST_TILES_AT_ONCE = 2**17
 
@@ -133,6 +144,40 @@ class _Excerpts(NamedTuple):
         inside = (places >= self.offsets[row, None]) & (places < self.offsets[row + 1, None])
         return self.shingles.take(places, mode="clip"), inside
 
+    def digests(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """A 64-bit polynomial hash of each of these stretches of shingles, without a copy of any."""
+        powers = np.full(len(self.shingles), _DIGEST_BASE, np.uint64).cumprod()
+        sums = np.zeros(len(powers) + 1, np.uint64)
+        np.cumsum(self.shingles * powers, out=sums[1:])
+        return (sums[starts + sizes] - sums[starts]) * powers[::-1][starts]
+
+
+class _Runs(NamedTuple):
+    """Runs of ``size`` passages with one ``signature``, which start from ``first`` on in a ``row`` of tiles."""
+
+    signature: np.ndarray
+    row: np.ndarray
+    first: np.ndarray
+    size: np.ndarray
+
+    def take(self, chosen: np.ndarray | slice) -> "_Runs":
+        return _Runs(*(column[chosen] for column in self))
+
+    def places(self, tiles: _Excerpts) -> np.ndarray:
+        """Where in the tiles each passage of each run starts."""
+        return ranges(tiles.zero[self.row] + self.first, self.size)
+
+    def around(self, tiles: _Excerpts, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+        """The start and number of the shingles in the tiles that comparisons with each run can read."""
+        starts = tiles.zero[self.row] + np.maximum(self.first - passages.reach, 0)
+        stops = tiles.zero[self.row] + self.first + self.size + passages.margin
+        return starts, np.minimum(stops, tiles.offsets[self.row + 1]) - starts
+
+    def are_open(self, tiles: _Excerpts, is_open: np.ndarray) -> np.ndarray:
+        """Whether each run has an open passage."""
+        opened, here = np.append(np.flatnonzero(is_open), len(is_open)), tiles.zero[self.row] + self.first
+        return opened[np.searchsorted(opened, here)] < here + self.size
+
 
 def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
     """One row per input row, with the ``removed`` spans of words, counted from 0, and the ``text`` that is left.
@@ -249,7 +294,8 @@ def _search(
     candidates: DataFrame, tiles: DataFrame, matches: DataFrame, passages: Passages, keep: Stage
 ) -> Iterator[DataFrame]:
     """Matches with any earlier passage of their signature, for the later passages that lie in no match yet."""
-    sizes = keep(candidates.groupBy(_ORIGIN).count())
+    weight = F.greatest(F.length("runs") / (passages.signer.tiled.itemsize * _RUNS_PER_TILE), F.lit(1))
+    sizes = keep(candidates.groupBy(_ORIGIN).agg(F.ceil(F.sum(weight)).alias("count")))
     blocks = F.greatest(F.ceil(F.col("count") / _BLOCK_RUNS), F.lit(2))
     once, moved = sizes.agg(*(F.zeroifnull(F.sum(F.col("count") * times)) for times in (1, blocks - 1))).first()
     passes = math.ceil(moved / max(1.25 * once, _FEWEST_TILES_AT_ONCE))
@@ -275,8 +321,7 @@ def _search(
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in _whole_groups(text_slices(batches, "shingles")):
-            for runs in _unsettled_runs(rows, passages):
-                yield from _search_groups(runs, passages)
+            yield from _search_tiles(rows, passages)
 
     for number in range(passes):
         grouped = (
@@ -324,39 +369,85 @@ def _open_passages(rows: pa.RecordBatch, tiles: _Excerpts, group: np.ndarray, pa
     return is_open
 
 
-def _unsettled_runs(rows: pa.RecordBatch, passages: Passages) -> Iterator[pa.RecordBatch]:
-    """From whole groups of tiles, all runs of each signature that has an open passage, as a ``group`` in order.
+def _search_tiles(rows: pa.RecordBatch, passages: Passages) -> Iterator[Columns]:
+    """The matches of the open passages in whole groups of tiles, a few bands and then a few signatures at a time."""
+    is_origin = changes(rows["group"].to_numpy())
+    group = np.cumsum(is_origin) - 1
+    origins = np.flatnonzero(is_origin)[group]
+    tiles = _Excerpts.of(rows["shingles"], passages.tile_start(rows["tile"].to_numpy()))
+    is_open = _open_passages(rows, tiles, group, passages)
+
+    band = flat_bytes(rows["runs"])[0].view(passages.signer.tiled)["band"]
+    band_sizes = np.array([np.count_nonzero(band == number) for number in range(passages.bands)])
+    for start, stop in bounded_runs(band_sizes, _UNPACKED_RUNS):
+        runs = _unsettled_runs(rows, np.flatnonzero((band >= start) & (band < stop)), origins, tiles, is_open, passages)
+        runs = _without_twins(runs, tiles, is_open, passages)
+        bounds = np.append(np.flatnonzero(changes(runs.signature)), len(runs.row))
+        for low, high in bounded_runs(np.diff(bounds), _INDEXED_RUNS // 4):
+            yield from _search_in_parts(rows, runs.take(slice(bounds[low], bounds[high])), tiles, is_open, passages)
+
+
+def _unsettled_runs(
+    rows: pa.RecordBatch,
+    chosen: np.ndarray,
+    origins: np.ndarray,
+    tiles: _Excerpts,
+    is_open: np.ndarray,
+    passages: Passages,
+) -> _Runs:
+    """In order, the ``chosen`` runs of each signature that has an open passage, led by the signature's earliest run.
 
-    Each has the ``shingles`` around its passages from ``first``, and a byte per passage: whether it ``is_open``.
+    ``origins`` has, for each row, the row in which those earliest runs lie.
     """
-    is_origin, tile = changes(rows["group"].to_numpy()), rows["tile"].to_numpy()
-    group, tiles = np.cumsum(is_origin) - 1, _Excerpts.of(rows["shingles"], passages.tile_start(tile))
-    is_open = _open_passages(rows, tiles, group, passages)
+    record, tile = passages.signer.tiled, rows["tile"].to_numpy().astype(np.int32)
+    content, bounds = flat_bytes(rows["runs"])
+    tied = content.view(record).take(chosen)
+    row = owners(np.diff(np.searchsorted(chosen, bounds // record.itemsize)))
 
-    def extent(row: np.ndarray, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return tile[row] * TILE_SHINGLES + run["centre"] + run["first"], run["last"].astype(np.int32) - run["first"] + 1
+    def extent(tile: np.ndarray, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return tile * TILE_SHINGLES + run["centre"] + run["first"], run["last"].astype(np.int32) - run["first"] + 1
 
-    runs, row = _records(rows["runs"], passages.signer.tiled)
-    origin = np.flatnonzero(is_origin)[group][row]
-    (first, count), (origin_first, origin_count) = extent(row, runs["own"]), extent(origin, runs["origin"])
-    signature = (origin * passages.bands + runs["band"]) << 32 | origin_first
-    opened, here = np.append(np.flatnonzero(is_open), len(is_open)), tiles.zero[row] + first
-    asking = np.flatnonzero(opened[np.searchsorted(opened, here)] < here + count)
+    signature = (origins[row] * passages.bands + tied["band"]) << 32 | extent(tile[origins][row], tied["origin"])[0]
+    runs = _Runs(signature, row, *extent(tile[row], tied["own"]))
+    asking = np.flatnonzero(runs.are_open(tiles, is_open))
     one = asking[np.unique(signature[asking], return_index=True)[1]]
-    later = np.isin(signature, signature[one])
-    sides = [(signature, signature), (origin, row), (origin_first, first), (origin_count, count)]
-    columns = [np.append(earliest[one], own[later]) for earliest, own in sides]
-
-    order = np.lexsort(columns[2::-1])
-    bounds = np.append(np.flatnonzero(changes(columns[0][order])), len(order))
-    for low, high in bounded_runs(np.diff(bounds), _COMPARED_AT_ONCE // 4):
-        signature, row, first, count = (column[order[bounds[low] : bounds[high]]] for column in columns)
-        starts = tiles.zero[row] + np.maximum(first - passages.reach, 0)
-        sizes = np.minimum(tiles.zero[row] + first + count + passages.margin, tiles.offsets[row + 1]) - starts
-        flags = binary_array(is_open[ranges(tiles.zero[row] + first, count)], to_offsets(count))
-        content = binary_array(tiles.shingles[ranges(starts, sizes)], to_offsets(sizes))
-        names = ["group", "key", "text", "first", "is_open", "shingles"]
-        yield pa.record_batch([signature, rows["key"].take(row), rows["text"].take(row), first, flags, content], names)
+    earliest = _Runs(signature[one], origins[row[one]], *extent(tile[origins[row[one]]], tied["origin"][one]))
+    later = np.isin(signature, earliest.signature)
+    runs = _Runs(*(np.append(head, rest[later]) for head, rest in zip(earliest, runs, strict=True)))
+    return runs.take(np.lexsort([runs.first, runs.row, runs.signature]))
+
+
+def _without_twins(runs: _Runs, tiles: _Excerpts, is_open: np.ndarray, passages: Passages) -> _Runs:
+    """Leave out the runs that have no open passage and equal an earlier run, the shingles around them included.
+
+    Whatever repeats such a run repeats the earlier one too, and only the earliest match is wanted.
+    """
+    starts, sizes = runs.around(tiles, passages)
+    digests = tiles.digests(starts, sizes)
+    for trait in (runs.signature, np.minimum(runs.first, passages.reach), runs.size, sizes):
+        digests = scramble(digests) + trait.astype(np.uint64)
+    is_kept = runs.are_open(tiles, is_open)
+    is_kept[np.unique(digests, return_index=True)[1]] = True
+    return runs.take(is_kept)
+
+
+def _search_in_parts(
+    rows: pa.RecordBatch, runs: _Runs, tiles: _Excerpts, is_open: np.ndarray, passages: Passages
+) -> Iterator[Columns]:
+    """Search one part of the runs after another, for its own open passages and for the later ones still open."""
+    is_open, n_runs = is_open.copy(), len(runs.row)
+    asking = np.arange(n_runs)
+    for start in range(0, n_runs, _INDEXED_RUNS):
+        part = np.arange(start, min(start + _INDEXED_RUNS, n_runs))
+        yield from _search_runs(rows, runs.take(part), len(part), tiles, is_open, passages)
+        asking = asking[asking > part[-1]]
+        if not len(asking):
+            return
+        is_open[runs.take(part).places(tiles)] = False
+        asking = asking[runs.take(asking).are_open(tiles, is_open)]
+        for low in range(0, len(asking), _INDEXED_RUNS):
+            both = runs.take(np.append(part, asking[low : low + _INDEXED_RUNS]))
+            yield from _search_runs(rows, both, len(part), tiles, is_open, passages)
 
 
 def _whole_groups(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -422,21 +513,27 @@ class _Index(NamedTuple):
         return passage, np.append(end[by_end], by_cost[is_rarest].astype(np.int32))
 
 
-def _search_groups(rows: pa.RecordBatch, passages: Passages) -> Iterator[Columns]:
-    """Match each open passage with the earliest one of its group that it repeats."""
-    first, text, width = rows["first"].to_numpy(), rows["text"].to_numpy(), passages.width
-    is_head = changes(rows["group"].to_numpy())
-    group = np.cumsum(is_head) - 1
-    excerpts = _Excerpts.of(rows["shingles"], np.maximum(first - passages.reach, 0))
-    is_open, bounds = flat_bytes(rows["is_open"])
-    sizes, nowhere, run_starts = np.diff(bounds), len(excerpts.shingles), excerpts.zero + first
-    is_inner = np.zeros(nowhere, np.bool_)
+def _search_runs(
+    rows: pa.RecordBatch, runs: _Runs, n_origins: int, tiles: _Excerpts, is_open: np.ndarray, passages: Passages
+) -> Iterator[Columns]:
+    """Match each open passage with the earliest one of its signature that it repeats, and close it in ``is_open``.
+
+    Origins are taken from the first ``n_origins`` runs only.
+    """
+    text, sizes, width = rows["text"].to_numpy()[runs.row], runs.size, passages.width
+    keys, is_head = rows["key"].take(runs.row), changes(runs.signature)
+    group, (starts, lengths) = np.cumsum(is_head) - 1, runs.around(tiles, passages)
+    offsets = to_offsets(lengths)
+    to_tiles = starts - offsets[:-1]
+    excerpts = _Excerpts(tiles.shingles[ranges(starts, lengths)], offsets, tiles.zero[runs.row] - to_tiles)
+    nowhere, run_starts = offsets[n_origins], excerpts.zero + runs.first
+    is_inner = np.zeros(offsets[-1], np.bool_)
     is_inner[ranges(run_starts, sizes + width - 1)] = True
     index = _Index.of(excerpts, group, is_inner)
     recurring = sizes + width - 1 - np.bincount(index.rows[index.entry.max() + 1 :])
     fewest = width - np.maximum.reduceat(recurring, np.flatnonzero(is_head))
 
-    asked, is_seen = ranges(run_starts, sizes)[is_open > 0], (index.n_earlier > 0)[index.entry]
+    asked, is_seen = ranges(run_starts, sizes)[is_open[runs.places(tiles)]], (index.n_earlier > 0)[index.entry]
     asked = asked[is_seen[asked] & is_seen[asked + width - 1]]
     row_at = owners(np.diff(excerpts.offsets))
 
@@ -444,6 +541,15 @@ def _search_groups(rows: pa.RecordBatch, passages: Passages) -> Iterator[Columns
         row, origin = row_at[here], row_at[there]
         return _compare(excerpts, row, here, excerpts, origin, there, text[row] == text[origin], passages)
 
+    def share_enough(here: np.ndarray, origin: np.ndarray) -> np.ndarray:
+        """Whether all passages of run ``origin`` together hold as many shingles of one ``here`` as a match needs."""
+        inner = np.minimum(np.arange(sizes[origin].max() + width - 1), sizes[origin, None] + width - 2)
+        one = sliding_window_view(excerpts.shingles, width)[here]
+        other = excerpts.shingles[run_starts[origin, None] + inner]
+        size = _count_distinct(one)
+        shared = size + _count_distinct(other) - _count_distinct(np.hstack([one, other]))
+        return shared / np.maximum(size, size + fewest[group[origin]] - shared) >= passages.threshold
+
     for low in range(0, len(asked), _COMPARED_AT_ONCE):
         here = asked[low : low + _COMPARED_AT_ONCE]
         passage, stop = index.probes(here, fewest[group[row_at[here]]], passages)
@@ -453,16 +559,24 @@ def _search_groups(rows: pa.RecordBatch, passages: Passages) -> Iterator[Columns
             passage, entry, stop = passage[alive], entry[alive], stop[alive]
             counts = np.minimum(stop - entry, stride)
             for lot in (slice(*ends) for ends in bounded_runs(counts, _COMPARED_AT_ONCE)):
-                origin = index.rows[ranges(entry[lot], counts[lot])]
-                asking = passage[lot].repeat(counts[lot]).repeat(sizes[origin])
-                there = ranges(run_starts[origin], sizes[origin])
+                asking, origin = passage[lot].repeat(counts[lot]), index.rows[ranges(entry[lot], counts[lot])]
+                possible = share_enough(here[asking], origin)
+                asking, origin = asking[possible], origin[possible]
+                asking, there = asking.repeat(sizes[origin]), ranges(run_starts[origin], sizes[origin])
                 alike, _ = compare(here[asking], there)
                 np.minimum.at(best, asking[alike], there[alike])
             entry, stride = entry + counts, 2 * stride
 
         here, there = here[best < nowhere], best[best < nowhere]
+        is_open[here + to_tiles[row_at[here]]] = False
         heads, (own, origin) = _join_neighbours((here - there) << 32 | here, compare(here, there)[1])
-        yield [rows["key"].take(row_at[here[heads]]), *own, rows["key"].take(row_at[there[heads]]), *origin]
+        yield [keys.take(row_at[here[heads]]), *own, keys.take(row_at[there[heads]]), *origin]
+
+
+def _count_distinct(shingles: np.ndarray) -> np.ndarray:
+    """The number of different shingles in each row, which is sorted in place."""
+    shingles.sort()
+    return 1 + np.count_nonzero(shingles[:, 1:] != shingles[:, :-1], axis=1)
 
 
 def _compare(
@@ -485,10 +599,6 @@ def _compare(
         other, in_theirs = theirs.at(their_row[pair], their_end[:, None] + steps)
         return ((one == other) & in_ours & in_theirs).cumprod(axis=1).sum(axis=1)
 
-    def count_distinct(shingles: np.ndarray) -> np.ndarray:
-        shingles.sort()
-        return 1 + np.count_nonzero(shingles[:, 1:] != shingles[:, :-1], axis=1)
-
     width = passages.width
     start, origin_start = here - ours.zero[our_row], there - theirs.zero[their_row]
     overlaps = same_text & (start - origin_start < passages.min_words)
@@ -507,10 +617,11 @@ def _compare(
         one, other = our_windows[here[lot]], their_windows[there[lot]]
         alike[lot] = (one == other).all(axis=1)
         near = np.flatnonzero(~alike[lot] & ~overlaps[lot])
-        unions = count_distinct(np.hstack([one[near], other[near]]))
+        unions = _count_distinct(np.hstack([one[near], other[near]]))
         possible = width / unions >= passages.threshold
         near, unions = near[possible], unions[possible]
-        near = near[(count_distinct(one[near]) + count_distinct(other[near]) - unions) / unions >= passages.threshold]
+        shared = _count_distinct(one[near]) + _count_distinct(other[near]) - unions
+        near = near[shared / unions >= passages.threshold]
 
         pair = low + near
         around = theirs.shingles[(there[pair, None] + nearest_first).clip(lowest[pair, None], highest[pair, None])]

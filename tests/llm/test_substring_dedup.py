@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from contextlib import suppress
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import strategies as st
 
+from tablesieve.llm import substring_dedup
 from tablesieve.llm.arrays import to_offsets
 from tablesieve.llm.compact_windows import band_signatures, compact_windows
 from tablesieve.llm.substring_dedup import Passages, remove_repeated_passages
@@ -172,5 +174,68 @@ def test_near_copies_are_found_with_shuffles_of_a_few_times_the_text(spark, monk
     assert 0 < sum(size for path, size in sizes.items() if path not in before) / len("".join(texts).encode()) < 8
 
 
+@pytest.fixture
+def searches(monkeypatch) -> list[tuple]:
+    """Each search among earlier passages: its function and the rows that it was given."""
+    plain, seen = substring_dedup.map_batches, []
+
+    def recording(df, work, schema):
+        seen.append((work, df.toArrow()))
+        return plain(df, work, schema)
+
+    monkeypatch.setattr(substring_dedup, "map_batches", recording)
+    return seen
+
+
+def chants(count: int) -> list[tuple[int, str]]:
+    """Made up for the test: texts that repeat one pair of words. The last two break it with the same word."""
+    chant = " ".join(["tick", "tock"] * 200)
+    bodies = [chant] * (count - 2) + [edited(chant, 201)] * 2
+    return [(i, f"head{i} " * 20 + body + f" tail{i}" * 20) for i, body in enumerate(bodies)]
+
+
+def test_repetitive_texts_are_searched_in_little_memory(spark, searches):
+    found = sorted(remove_repeated_passages(table(spark, chants(300))).collect())
+    assert [row.removed for row in found[1:]] == [[(20, 420)]] * 297 + [[(20, 221), (222, 420)], [(20, 420)]]
+    ((search, rows),) = searches
+    tracemalloc.start()
+    try:
+        list(search(rows.to_batches()))
+        assert len(rows) >= 300 and tracemalloc.get_traced_memory()[1] < 50 * 2**20
+    finally:
+        tracemalloc.stop()
+
+
+def test_tiles_with_many_runs_are_dealt_into_more_blocks(spark, monkeypatch, searches):
+    monkeypatch.setattr(substring_dedup, "_BLOCK_RUNS", 100)
+    found = sorted(remove_repeated_passages(table(spark, [(i, "same " * 300) for i in range(150)])).collect())
+    assert [row.n_removed_words for row in found] == [299] + [300] * 149
+    ((_, rows),) = searches
+    assert np.unique(rows["group"], return_counts=True)[1].max() < 75
+
+
+def test_neither_twins_nor_parts_change_what_is_matched(spark, monkeypatch, searches):
+    """Made up for the test: texts of one repeated word with a few others strewn in, which share most signatures."""
+    rng = random.Random(0)
+    texts = [" ".join(rng.choices(["la", "di", "da"], [30, 1, 1], k=rng.randint(50, 300))) for _ in range(15)]
+    remove_repeated_passages(table(spark, list(enumerate(texts * 2))))
+    ((search, rows),) = searches
+
+    def matched_words() -> set[tuple]:
+        found = set()
+        for keys, *spans, origins, origin_starts, origin_stops in search(rows.to_batches()):
+            pairs = list(zip(keys.field("doc_id").to_pylist(), origins.field("doc_id").to_pylist(), strict=True))
+            for side, ends in enumerate([spans, (origin_starts, origin_stops)]):
+                found |= {(pair, side, word) for pair, *span in zip(pairs, *ends, strict=True) for word in range(*span)}
+        return found
+
+    with monkeypatch.context() as patch:
+        patch.setattr(substring_dedup, "_without_twins", lambda runs, *_: runs)
+        expected = matched_words()
+    monkeypatch.setattr(substring_dedup, "_INDEXED_RUNS", 64)
+    monkeypatch.setattr(substring_dedup, "_UNPACKED_RUNS", 1)
+    assert len(expected) > 1000 and matched_words() == expected
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_passages(table(spark, [])).collect() == []
